@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.operators.bars import bar_series, newest_bars
-from wickflow.operators.detectors import WINDOW_SIZE, AnomalyDetector, TrendDetector
+from wickflow.operators.detectors import WINDOW_SIZE, AnomalyDetector, TrendDetector, exceeds
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, score
@@ -34,7 +34,7 @@ _ANSWER = r"(?i)\b(BULLISH|BEARISH|NEUTRAL)\b\W*?(0?\.\d+|0|1(?:\.0+)?)(?!\.?\d)
 
 def _with_phrases(series: Series) -> Series:
     """Add one of ten ``phrase`` values: volume above or below its baseline, and the trend class."""
-    weight = F.when(F.col("anomaly.details.volume_ratio") > 1, "heavy").otherwise("light")
+    weight = F.when(exceeds(F.col("anomaly.details.volume_ratio"), 1), "heavy").otherwise("light")
     trend = F.lower(F.translate("trend.direction", "_", " "))
     return score(series, [TrendDetector(), AnomalyDetector()]).with_columns(phrase=F.concat_ws(" ", weight, trend))
 

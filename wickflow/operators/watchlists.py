@@ -14,23 +14,24 @@ from wickflow.schemas import BAR_KEY, OHLCV
 
 
 def _entries(watchlists: DataFrame) -> DataFrame:
-    return watchlists.where(F.col("symbol") != "").withColumn("symbol", F.upper("symbol"))
+    """Entries are upper-cased but not trimmed: a padded symbol is another symbol."""
+    return watchlists.where(F.isnotnull("symbol")).withColumn("symbol", F.upper("symbol"))
 
 
-def list_members(watchlists: DataFrame) -> DataFrame:
-    """Each list's distinct symbols: upper-cased, not trimmed, never null or empty."""
-    return _entries(watchlists).select("watchlist_id", "symbol").distinct()
+def _non_empty(watchlists: DataFrame) -> DataFrame:
+    return watchlists.where(F.col("symbol") != "")
 
 
 def subscription(watchlists: DataFrame) -> DataFrame:
-    """The distinct symbols of all lists. The input needs only a ``symbol`` column."""
-    return _entries(watchlists).select("symbol").distinct()
+    """The distinct non-empty symbols of all lists. The input needs only a ``symbol`` column."""
+    return _entries(_non_empty(watchlists)).select("symbol").distinct()
 
 
 def join_members(watchlists: DataFrame, by_symbol: DataFrame, how: str = "inner") -> DataFrame:
     """Attach per-symbol rows to every list that holds the symbol. A popular one is on most lists."""
-    profile = KeyProfile.measure(_entries(watchlists), ["symbol"], row_count=watchlists.count())
-    return salted_join(list_members(watchlists), by_symbol, ["symbol"], how, spread_by=["watchlist_id"], profile=profile)
+    entries = _entries(watchlists).select("watchlist_id", "symbol")
+    profile = KeyProfile.measure(entries, ["symbol"], row_count=watchlists.count())
+    return salted_join(entries.distinct(), by_symbol, ["symbol"], how, spread_by=["watchlist_id"], profile=profile)
 
 
 def screener(watchlists: DataFrame, history: DataFrame) -> DataFrame:
@@ -44,4 +45,4 @@ def screener(watchlists: DataFrame, history: DataFrame) -> DataFrame:
     newest = greatest_per_group(scored, ["symbol"], "bar_time").select(
         *BAR_KEY, "close", "ema", "rsi", "session_vwap", *directions
     )
-    return join_members(watchlists, newest, "left").select("watchlist_id", *newest.columns)
+    return join_members(_non_empty(watchlists), newest, "left").select("watchlist_id", *newest.columns)
