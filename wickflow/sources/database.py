@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from wickflow.workspace import cached
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 
@@ -66,12 +68,14 @@ class DatabaseTable:
         key: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
-        if combine and self.exists():
-            span = changes.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
-            first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-            nearby = self.read(changes.schema).where(F.col("bar_time").between(first, last))
-            changes = combine(nearby.join(changes, list(key), "semi"), changes)
-        self.load(changes, key)
+        if not (combine and self.exists()):
+            self.load(changes, key)
+            return
+        span = changes.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+        nearby = self.read(changes.schema).where(F.col("bar_time").between(first, last))
+        with cached(nearby.join(changes, list(key), "semi")) as stored:
+            self.load(combine(stored, changes), key)
 
     def recover(self, schema: StructType) -> None:
         """Nothing to do: the database rolls an interrupted merge back."""
