@@ -50,7 +50,9 @@ def _history(rng):
                         low=min(open_, close) - wick * rng.random(),
                         close=close,
                         price=close,
-                        volume=rng.choice([0, 5, 8, 10, 12.5, 90]) * (4.0 ** (index % 50 - 44) if index % 50 > 44 else 1.0),
+                        volume=rng.choice([0, 5, 8, 10, 12.5, 90]) * (
+                            4.0 ** (index % 50 - 44) if index % 50 > 44 else 1.0
+                        ),
                         trades=rng.choice([None, 0, 3, 9, 2**31 - 1]),
                         vwap=rng.choice([None, math.nan, close]),
                         bar_interval=rng.choice(["1m"] * 8 + ["1s", None]),
@@ -69,7 +71,9 @@ def _history(rng):
 def _spelled(rng, time):
     zone = dt.timezone(dt.timedelta(minutes=rng.choice([0, 330, -240])))
     plain = time.replace(tzinfo=None)
-    return rng.choice([time.astimezone(zone).isoformat(), plain.isoformat(), plain.isoformat("T", "microseconds") + "9Z"])
+    return rng.choice(
+        [time.astimezone(zone).isoformat(), plain.isoformat(), plain.isoformat("T", "microseconds") + "9Z"]
+    )
 
 
 def _wire_bar(rng, row):
@@ -130,8 +134,17 @@ def _short_numbers(row):
 def _stock_frames(rng, bars):
     items = []
     for row in bars:
-        item = {"T": "b", "S": row["symbol"], "t": _spelled(rng, row["bar_time"]), **_short_numbers(row), "n": 4, "vw": 1.5}
-        items += [_mangled(rng, item)] + rng.choice([[]] * 8 + [[{"T": "q"}], [rng.choice(ODD_VALUES)], [item | {"v": 3}]])
+        item = {
+            "T": "b",
+            "S": row["symbol"],
+            "t": _spelled(rng, row["bar_time"]),
+            **_short_numbers(row),
+            "n": 4,
+            "vw": 1.5,
+        }
+        items += [_mangled(rng, item)] + rng.choice(
+            [[]] * 8 + [[{"T": "q"}], [rng.choice(ODD_VALUES)], [item | {"v": 3}]]
+        )
         if rng.random() < 0.4:
             yield row["received_at"], _payload(rng, items)
             items = []
@@ -142,7 +155,15 @@ def _crypto_frames(rng, bars):
         start = int(row["bar_time"].timestamp()) * 1000 + rng.choice([0] * 9 + [70])
         for is_final in rng.choice([[True], [True], [False, True], [True, False], [False, False]]):
             numbers = {key: f"{value:.8f}" for key, value in _short_numbers(row).items()}
-            candle = {"s": row["symbol"], "t": start, "T": 1, "i": "1m", **numbers, "n": rng.randrange(3), "x": is_final}
+            candle = {
+                "s": row["symbol"],
+                "t": start,
+                "T": 1,
+                "i": "1m",
+                **numbers,
+                "n": rng.randrange(3),
+                "x": is_final,
+            }
             event = _mangled(rng, {"e": "kline", "E": 5, "k": _mangled(rng, candle)}, 0.08)
             yield row["received_at"], _payload(rng, _mangled(rng, {"data": event}, 0.03))
 
@@ -174,14 +195,22 @@ def write_all(folder, seed=0):
     return write_tables(
         folder,
         bar_history=history,
-        backfill_bars=[dict(backfill_id=number, fetched_at=time, **_wire_bar(rng, row)) for number, (time, row) in enumerate(fetches)],
+        backfill_bars=[
+            dict(backfill_id=number, fetched_at=time, **_wire_bar(rng, row))
+            for number, (time, row) in enumerate(fetches)
+        ],
         raw_messages=_raw_messages(rng, some(1500)),
         stock_frames=_frames(_stock_frames(rng, some(900))),
         crypto_frames=_frames(_crypto_frames(rng, some(700))),
-        watchlists=[dict(entry_id=number, watchlist_id=max(0, number // 3 - 12), symbol=rng.choice(typed)) for number in range(150)],
+        watchlists=[
+            dict(entry_id=number, watchlist_id=max(0, number // 3 - 12), symbol=rng.choice(typed))
+            for number in range(150)
+        ],
         dashboard_requests=[dict(request_id=number, **row) for number, row in enumerate(requests + requests[:4] * 20)],
         bar_reviews=[
-            dict(review_id=number, reviewed_at=row["received_at"], **row, is_fraud=rng.choice([None, False, False, True]))
+            dict(
+                review_id=number, reviewed_at=row["received_at"], **row, is_fraud=rng.choice([None, False, False, True])
+            )
             for number, row in enumerate(some(300))
         ],
     )

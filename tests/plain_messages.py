@@ -110,7 +110,9 @@ def parse(messages):
     bars = []
     for message, fields in objects(messages):
         bar = {name: as_text(fields.get(key)) for name, key in TEXTS.items()}
-        bar |= {name: float(fields[name]) if type(fields.get(name)) in (int, float) else None for name in (*NUMBERS, "vwap")}
+        bar |= {
+            name: float(fields[name]) if type(fields.get(name)) in (int, float) else None for name in (*NUMBERS, "vwap")
+        }
         trades, closed = fields.get("trades"), fields.get("closed")
         bar["trades"] = trades if type(trades) is int and -(2**31) <= trades < 2**31 else None
         bar["closed"] = closed if type(closed) is bool else None
@@ -120,7 +122,9 @@ def parse(messages):
 
 
 def read_time(text):
-    if not re.fullmatch(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?", text or "", re.ASCII):
+    if not re.fullmatch(
+        r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?", text or "", re.ASCII
+    ):
         return None
     try:
         time = dt.datetime.fromisoformat(text)
@@ -141,7 +145,9 @@ def enrich(bars):
         if in_line and price > 0 and not volume <= 0:
             sizes = dict(zip(SIZES, (high - low, abs(close - open_), high - top, bottom - low)))
             topic = {"stock": "clean.stocks", "crypto": "clean.crypto"}.get(bar["market"], "unknown")
-            enriched.append({**bar, **sizes, "is_bullish": close > open_, "topic": topic, "bar_time": read_time(bar["time_text"])})
+            enriched.append(
+                {**bar, **sizes, "is_bullish": close > open_, "topic": topic, "bar_time": read_time(bar["time_text"])}
+            )
     return enriched
 
 
@@ -175,13 +181,19 @@ def conform(messages):
             raise ValueError(value)
         return loose_count(value)
 
-    optional = {"trades": whole, "is_bullish": lambda value: typed(value, bool), **dict.fromkeys(("vwap", *SIZES), loose_number)}
+    optional = {
+        "trades": whole,
+        "is_bullish": lambda value: typed(value, bool),
+        **dict.fromkeys(("vwap", *SIZES), loose_number),
+    }
     records = []
     for message, fields in objects(messages):
         try:
             record = {name: typed(fields.get(TEXTS[name]), str) for name in ("symbol", "market", "time_text")}
             record |= {name: loose_number(fields.get(name)) for name in NUMBERS}
-            record |= {name: None if fields.get(name) is None else read(fields[name]) for name, read in optional.items()}
+            record |= {
+                name: None if fields.get(name) is None else read(fields[name]) for name, read in optional.items()
+            }
         except (ValueError, OverflowError):
             continue
         if not record["high"] < record["low"]:

@@ -43,7 +43,9 @@ def _trend(bar, _):
     ratio = abs(close - open_) / (high - low) if high != low else 0.0
     colour = "BULLISH" if close > open_ else "BEARISH"
     direction = f"STRONG_{colour}" if ratio > 0.7 else f"WEAK_{colour}" if ratio > 0.4 else "NEUTRAL"
-    return direction, ratio, None, dict(body_ratio=ratio, upper_shadow=high - max(open_, close), lower_shadow=min(open_, close) - low)
+    return direction, ratio, None, dict(
+        body_ratio=ratio, upper_shadow=high - max(open_, close), lower_shadow=min(open_, close) - low
+    )
 
 
 def _anomaly(bar, past):
@@ -69,7 +71,9 @@ def _prediction(bar, past):
     estimate, fit = line([each["close"] for each in past])
     delta = estimate - bar["close"] if abs(estimate - bar["close"]) > 1e-9 * abs(bar["close"]) else 0.0
     details = dict(
-        current_close=bar["close"], predicted_close=estimate, price_delta=delta, window_size=len(past), model="linear_regression"
+        current_close=bar[
+            "close"
+        ], predicted_close=estimate, price_delta=delta, window_size=len(past), model="linear_regression"
     )
     return "UP" if delta > 0 else "DOWN", fit, estimate, details
 
@@ -80,7 +84,10 @@ def signals(bars, order="bar_time", key="symbol"):
         for index, bar in enumerate(series):
             rules = {"trend": _trend} | ({"anomaly": _anomaly, "prediction": _prediction} if index >= 10 else {})
             for signal_type, rule in rules.items():
-                verdict = zip(("direction", "confidence", "predicted_price", "details"), rule(bar, series[max(index - 20, 0) : index]))
+                verdict = zip(
+                    ("direction", "confidence", "predicted_price", "details"),
+                    rule(bar, series[max(index - 20, 0) : index]),
+                )
                 rows.append({**bar, "signal_type": signal_type, **dict(verdict)})
     return rows
 
@@ -105,7 +112,9 @@ def indicators(bars):
     rows = []
     for series in grouped(bars, "symbol", "bar_time").values():
         closes, days = [bar["close"] for bar in series], {}
-        columns = {name: _smoothed(closes, 2 / (span + 1)) for name, span in dict(ema=20, fast_ema=12, slow_ema=26).items()}
+        columns = {
+            name: _smoothed(closes, 2 / (span + 1)) for name, span in dict(ema=20, fast_ema=12, slow_ema=26).items()
+        }
         columns["rsi"] = _rsi(closes)
         for index, bar in enumerate(series):
             day = days.setdefault(bar["bar_time"].date(), [0.0, 0.0])
@@ -132,7 +141,9 @@ def candles(bars, minutes):
     def start(time):
         return time.replace(minute=time.minute // minutes * minutes, second=0, microsecond=0)
 
-    buckets = grouped([{**bar, "bucket_start": start(bar["bar_time"])} for bar in bars], "symbol bucket_start", "bar_time")
+    buckets = grouped(
+        [{**bar, "bucket_start": start(bar["bar_time"])} for bar in bars], "symbol bucket_start", "bar_time"
+    )
     return [
         {
             **group[0],

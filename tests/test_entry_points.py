@@ -35,14 +35,21 @@ def test_the_command_line_stores_a_query(spark, odd_dir, tmp_path):
 
 def test_the_command_line_chains_jobs(spark, odd_dir, tmp_path, capsys):
     raw = input_path(odd_dir, "raw_messages")
-    command(spark, f"process-raw --source {raw} --target {tmp_path}/bars --clean-topics {tmp_path}/clean --home {tmp_path}/home")
+    command(
+        spark,
+        f"process-raw --source {raw} --target {tmp_path}/bars --clean-topics {tmp_path}/clean --home {tmp_path}/home",
+    )
     command(spark, f"archive-history --source table:{tmp_path}/bars --target {tmp_path}/archive")
-    command(spark, f"read-archive --source {tmp_path}/archive --market crypto --first-day 2025-11-02 --last-day 2025-11-02")
+    command(
+        spark, f"read-archive --source {tmp_path}/archive --market crypto --first-day 2025-11-02 --last-day 2025-11-02"
+    )
     assert "HOTUSD" in capsys.readouterr().out
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "test").inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "test").inputFiles()
+    )
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -54,7 +61,9 @@ def test_a_cluster_must_name_a_shared_folder():
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - {"ingest_watched_feeds"}))
 def test_queries_take_empty_tables(spark, tmp_path, name):
     only_total = [dict(grain="total", topic=None, market=None, bar_count=0)]
-    assert rows_of(all_queries()[name](spark, write_tables(tmp_path))) == (only_total if name == "routing_counts" else [])
+    assert rows_of(
+        all_queries()[name](spark, write_tables(tmp_path))
+    ) == (only_total if name == "routing_counts" else [])
 
 
 def test_all_detectors_share_one_shuffle_and_sort(spark, sample_dir, routes, plan_of):
@@ -65,7 +74,9 @@ def test_all_detectors_share_one_shuffle_and_sort(spark, sample_dir, routes, pla
 
 
 def test_filters_do_not_repeat_the_json_parse(spark, sample_dir, plan_of):
-    assert plan_of(processing.routing_counts(spark, sample_dir)).count("from_json") == 1
+    plan = plan_of(processing.routing_counts(spark, sample_dir))
+    typed, through_tokens = plan.count("from_json(StructField"), plan.count("from_json(ArrayType")
+    assert (typed, through_tokens) == (1, 1)
 
 
 def test_one_symbol_chart_filters_at_the_scan_and_limits_before_the_shuffle(spark, sample_dir, plan_of):

@@ -97,7 +97,9 @@ def test_parse(spark, data_dir, messages):
 
 
 def test_contract(spark, data_dir, messages):
-    expected = [row | dict(zip(("verdict", "missing_fields"), plain.contract_verdict(row["payload"]))) for row in messages]
+    expected = [
+        row | dict(zip(("verdict", "missing_fields"), plain.contract_verdict(row["payload"]))) for row in messages
+    ]
     assert_same(processing.check_message_contract(spark, data_dir), expected, "message_id")
 
 
@@ -114,7 +116,12 @@ def test_schema_drift(spark, data_dir, messages):
         for key, value in fields.items()
     ]
     expected = [
-        {**group[0], "message_count": len(group), "first_seen": group[0]["broker_time"], "last_seen": group[-1]["broker_time"]}
+        {
+            **group[0],
+            "message_count": len(group),
+            "first_seen": group[0]["broker_time"],
+            "last_seen": group[-1]["broker_time"],
+        }
         for group in grouped(sightings, "topic field_name json_type", "broker_time").values()
     ]
     assert_same(processing.message_schema_drift(spark, data_dir), expected, "topic field_name json_type")
@@ -123,7 +130,9 @@ def test_schema_drift(spark, data_dir, messages):
 def test_routing_counts(spark, data_dir, messages):
     counts = Counter()
     for bar in plain.enrich(plain.parse(messages)):
-        counts.update([("total", None, None), ("topic", bar["topic"], None), ("topic_market", bar["topic"], bar["market"])])
+        counts.update(
+            [("total", None, None), ("topic", bar["topic"], None), ("topic_market", bar["topic"], bar["market"])]
+        )
     expected = [dict(zip(("grain", "topic", "market"), key), bar_count=count) for key, count in counts.items()]
     assert_same(processing.routing_counts(spark, data_dir), expected, "grain topic market")
 
@@ -135,7 +144,9 @@ def test_bar_table(spark, data_dir, messages):
 def test_every_message_is_stored_or_quarantined(spark, data_dir, messages):
     stored = {bar["message_id"] for bar in plain.stored_bars(messages)}
     result = processing.quarantine_messages(spark, data_dir)
-    assert_same(result.drop("reject_reason"), [row for row in messages if row["message_id"] not in stored], "message_id")
+    assert_same(
+        result.drop("reject_reason"), [row for row in messages if row["message_id"] not in stored], "message_id"
+    )
     untimed = {bar["message_id"] for bar in plain.enrich(plain.parse(messages))} - stored
     for row in rows_of(result):
         assert (row["reject_reason"] == "not_object") != isinstance(plain.load(row["payload"]), dict)
@@ -153,7 +164,11 @@ def test_clean_topics(spark, data_dir, messages):
 
 def test_archive_stream(spark, data_dir, messages):
     bars = [
-        {**bar, "market": bar["market"] or None, **{part: getattr(bar["bar_time"], part) for part in ("year", "month", "day")}}
+        {
+            **bar,
+            "market": bar["market"] or None,
+            **{part: getattr(bar["bar_time"], part) for part in ("year", "month", "day")},
+        }
         for bar in plain.stored_bars(messages)
     ]
     expected = [
@@ -181,7 +196,9 @@ def test_market_counts(spark, data_dir, messages):
 
 
 def test_feed_sessions(spark, data_dir, messages):
-    assert_same(processing.stream_feed_sessions(spark, data_dir), plain.sessions(messages), "topic message_key first_time")
+    assert_same(
+        processing.stream_feed_sessions(spark, data_dir), plain.sessions(messages), "topic message_key first_time"
+    )
 
 
 def test_price_board(spark, data_dir, messages):

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.odd_tables import ODD_PAYLOADS, ODD_VALUES
 from tests.plain_messages import NOT_JSON, load
 from tests.support import assert_same
+from wickflow import schemas
 from wickflow.functions import json_tokens as js
 
 FORGERIES = ['{"a":1},{"end":"end"}]', '[1],["end"]]', '1],["end"]]', "1],[2", '{"a":"x":1}', '{"a" "b"}', '{"a":1,}']
+FORGERIES += ['{"a":1}]}', '{"a":1}],"b":[2', '{"a":"\\u004eaN"}', '{"a":"+INF"}', '{"a":1,"a":"x"}', '{"a":1},{"a":2}']
 
 
 def damaged_documents(count):
@@ -49,7 +51,7 @@ def test_agreement_with_the_standard_library(spark):
         dict(
             valid=js.is_valid(payload),
             items=F.array_size(js.parse_array(payload)),
-            has_key=js.has_key(js.parse_object(payload), "a"),
+            has_key=F.array_size(js.absent_keys(js.parse_object(payload), ["a"])) == 0,
             text=js.as_text(token),
             amount=js.as_number(token),
             integer=js.as_integer(token),
@@ -57,3 +59,9 @@ def test_agreement_with_the_standard_library(spark):
         )
     )
     assert_same(result, expected, "number payload", 0)
+
+    types = dict(amount=schemas.DOUBLE, flag=schemas.FLAG)
+    records = {name: js.parse_record(payload, schemas.struct(a=data_type)) for name, data_type in types.items()}
+    typed = result.withColumns({name: record["a"] for name, record in records.items()})
+    assert_same(typed, expected, "number payload", 0)
+    assert result.where(records["amount"].isNull() != F.isnull("has_key")).isEmpty()

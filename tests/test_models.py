@@ -35,25 +35,39 @@ def test_volume_smoothing(spark, data_dir, series):
             loss += (each["volume"] - level) ** 2 / (len(bars) - 1)
             level = weights * each["volume"] + (1 - weights) * level
         best = loss.argmin()
-        expected.append(dict(symbol=symbol, bar_count=len(bars), alpha=weights[best], mse=loss[best], next_volume=level[best]))
-    assert_same(models.fit_volume_smoothing(spark, data_dir), [row for row in expected if row["bar_count"] > 10], "symbol")
+        expected.append(
+            dict(symbol=symbol, bar_count=len(bars), alpha=weights[best], mse=loss[best], next_volume=level[best])
+        )
+    assert_same(
+        models.fit_volume_smoothing(spark, data_dir), [row for row in expected if row["bar_count"] > 10], "symbol"
+    )
 
 
 def test_pooled_returns(spark, data_dir, series):
     examples = []
     for bars in series.values():
-        returns = [1e4 * (new["close"] / old["close"] - 1) if old["close"] > 0 else None for old, new in zip(bars, bars[1:])]
+        returns = [
+            1e4 * (new["close"] / old["close"] - 1) if old["close"] > 0 else None for old, new in zip(bars, bars[1:])
+        ]
         for index in range(4, len(bars)):
             if None not in (values := returns[index - 4 : index][::-1]):
                 examples.append({**bars[index], "values": values})
     expected = []
     for (market,), rows in grouped(examples, "market").items():
-        values, trains = np.array([row["values"] for row in rows]), np.array([row["bar_time"] < TEST_FROM for row in rows])
+        values, trains = np.array([row["values"] for row in rows]), np.array(
+            [row["bar_time"] < TEST_FROM for row in rows]
+        )
         train, test = values[trains], values[~trains]
         if len(train) >= 30:
             intercept, weights = ridge(train[:, 1:], train[:, 0])
             errors = dict(test_mse=test[:, 0] - intercept - test[:, 1:] @ weights, baseline_mse=test[:, 0])
-            row = dict(zip(("w1", "w2", "w3"), weights), market=market, train_count=len(train), test_count=len(test), intercept=intercept)
+            row = dict(
+                zip(("w1", "w2", "w3"), weights),
+                market=market,
+                train_count=len(train),
+                test_count=len(test),
+                intercept=intercept,
+            )
             expected.append(row | {name: np.mean(error**2) if len(test) else None for name, error in errors.items()})
     assert_same(models.pooled_return_model(spark, data_dir), expected, "market")
 
@@ -67,7 +81,9 @@ def test_seasonal_forecast(spark, data_dir, series):
     for (symbol,), bars in series.items():
         points = plain.candles(bars, 1)
         if len(points) >= 30:
-            intercept, weights = ridge(design(each["bucket_start"] for each in points), np.array([each["close"] for each in points]))
+            intercept, weights = ridge(
+                design(each["bucket_start"] for each in points), np.array([each["close"] for each in points])
+            )
             hours = [points[-1]["bucket_start"].replace(minute=0) + dt.timedelta(hours=ahead) for ahead in range(1, 25)]
             for hour, close in zip(hours, intercept + design(hours) @ weights):
                 expected.append(dict(symbol=symbol, forecast_time=hour, forecast_close=close, point_count=len(points)))
@@ -114,12 +130,16 @@ def risk_labels(data_dir):
 
 def test_risk_covers_every_held_out_example(spark, data_dir):
     result = models.anomaly_risk_model(spark, data_dir)
-    assert_same(result.drop("risk"), [row for row in risk_labels(data_dir) if row["bar_time"] >= TEST_FROM], "symbol bar_time")
+    assert_same(
+        result.drop("risk"), [row for row in risk_labels(data_dir) if row["bar_time"] >= TEST_FROM], "symbol bar_time"
+    )
     assert all(0 < row["risk"] < 1 for row in rows_of(result))
 
 
 def test_risk_beats_the_base_rate(spark, large_sample_dir):
-    base_rate = np.mean([row["next_is_anomaly"] for row in risk_labels(large_sample_dir) if row["next_time"] < TEST_FROM])
+    base_rate = np.mean(
+        [row["next_is_anomaly"] for row in risk_labels(large_sample_dir) if row["next_time"] < TEST_FROM]
+    )
     result = models.anomaly_risk_model(spark, large_sample_dir).toArrow()
 
     def log_loss(risk):
@@ -140,7 +160,9 @@ def test_fraud_scores_cover_every_held_out_bar(spark, data_dir, series):
 
 def test_fraud_scores_rank_better_than_anomaly_confidence(spark, large_sample_dir):
     labelled = rows_of(models.fraud_score_model(spark, large_sample_dir).dropna(subset="is_fraud"))
-    confidence = {(row["symbol"], row["bar_time"]): row["confidence"] for row in run_sql(large_sample_dir, "anomaly_signals")}
+    confidence = {
+        (row["symbol"], row["bar_time"]): row["confidence"] for row in run_sql(large_sample_dir, "anomaly_signals")
+    }
     is_fraud = np.array([row["is_fraud"] for row in labelled])
 
     def area_under_curve(scores):
@@ -178,7 +200,11 @@ def test_network_learns_a_cycle_that_it_can_continue(spark, routes):
     def close(phase, number):
         return 100 + math.sin(phase + number * 0.9)
 
-    bars = [bar(number, close(phase, number), symbol=str(phase), bar_id=1000 * phase + number) for phase in range(40) for number in range(800)]
+    bars = [
+        bar(number, close(phase, number), symbol=str(phase), bar_id=1000 * phase + number)
+        for phase in range(40)
+        for number in range(800)
+    ]
     history = to_frame(spark, bars)
     rows = rows_of(recurrent.forecast(history, recurrent.train(history)))
     truth = np.array([close(int(row["symbol"]), 799 + row["bars_ahead"]) for row in rows])
@@ -225,4 +251,9 @@ def test_prompted_judge_reads_replies(spark):
     history = to_frame(spark, [bar(number, symbol=symbol) for number, symbol in enumerate([*replies, *replies])])
     rows = rows_of(sentiment.sentiment_signals(history, sentiment.prompted_judge(ask, "test")))
     opinions = {row["symbol"]: (row["direction"], row["confidence"]) for row in rows}
-    assert opinions == {"AAA": ("BULLISH", 0.8), "BBB": ("BEARISH", 1), "CCC": ("NO_OPINION", 0), "DDD": ("NO_OPINION", 0)}
+    assert opinions == {
+        "AAA": ("BULLISH", 0.8),
+        "BBB": ("BEARISH", 1),
+        "CCC": ("NO_OPINION", 0),
+        "DDD": ("NO_OPINION", 0),
+    }

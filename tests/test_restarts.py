@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_messages, plain_series
-from tests.support import assert_same, bar, best_of_each, land, minute, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same, bar, best_of_each, land, read_rows, rows_of, run_sql, write_tables
 from wickflow import schemas
 from wickflow.jobs.rebuild import REBUILT_SIGNALS, rebuild
 from wickflow.operators.messages import from_clean_messages, from_published_messages
@@ -90,7 +90,8 @@ FRAMES = {"stock_source": "stock_frames", "crypto_source": "crypto_frames"}
 def test_ingest(spark, replay):
     replay(ingest.ingest_feeds, FRAMES, target=replay.target, emit_open=True)
     stocks, crypto = (plain_messages.decode_frames(feed, replay.rows(f"{feed}_frames")) for feed in ("stock", "crypto"))
-    published = from_published_messages(FolderTopics(spark, replay.target).read()).withColumnRenamed("message_id", "frame_id")
+    messages = FolderTopics(spark, replay.target).read()
+    published = from_published_messages(messages).withColumnRenamed("message_id", "frame_id")
     assert_same(published, stocks[0] + crypto[0], "topic frame_id item_index")
     rejects = replay.side_output("quarantine", feed=TEXT, frame_id=LONG, item_index=schemas.INT, reject_reason=TEXT)
     assert_same(rejects, stocks[1] + crypto[1], "feed frame_id item_index")
@@ -189,7 +190,9 @@ def test_sessions(spark, replay):
 
 def test_mismatches(replay):
     replay(monitors.alert_on_mismatches, {**BARS, "backup_source": "backfill_bars"})
-    assert_same(replay.result(monitors.MISMATCHES), run_sql(replay.data_dir, "stream_backup_mismatches"), "bar_id backfill_id")
+    assert_same(
+        replay.result(monitors.MISMATCHES), run_sql(replay.data_dir, "stream_backup_mismatches"), "bar_id backfill_id"
+    )
 
 
 def test_price_board(replay):
@@ -250,7 +253,8 @@ def test_arrival_times_that_step_back_lose_and_repeat_nothing(spark, tmp_path):
         source = land(tmp_path / "bars", rows, BAR_HISTORY)
     run = StreamRun(str(tmp_path), batch_limit=1)
     shaping.dedupe_bars(spark, run.stage("dedupe"), source=source, target=f"{tmp_path}/once")
-    assert sorted(row["bar_id"] for row in rows_of(open_table(spark, f"{tmp_path}/once").read(BAR_HISTORY))) == [0, 500, 502]
+    passed = rows_of(open_table(spark, f"{tmp_path}/once").read(BAR_HISTORY))
+    assert sorted(row["bar_id"] for row in passed) == [0, 500, 502]
     shaping.build_candles(spark, run.stage("candles"), source=source, target=f"{tmp_path}/five")
     assert read_with_open_part(spark, f"{tmp_path}/five", shaping.CANDLES).count() == 2
     assert run.stage("candles").side_output(spark, "late").read(BAR_HISTORY).count() == 2

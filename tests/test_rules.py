@@ -47,13 +47,32 @@ def test_a_bar_is_charged_with_the_first_rule_it_breaks(spark):
 
 
 def test_trend_limits_are_strict(spark):
-    cases = [(8, "NEUTRAL"), (9, "WEAK_BULLISH"), (14, "WEAK_BULLISH"), (16, "STRONG_BULLISH"), (-9, "WEAK_BEARISH"), (-16, "STRONG_BEARISH")]
+    cases = [
+        (8, "NEUTRAL"),
+        (9, "WEAK_BULLISH"),
+        (14, "WEAK_BULLISH"),
+        (16, "STRONG_BULLISH"),
+        (-9, "WEAK_BEARISH"),
+        (-16, "STRONG_BEARISH"),
+    ]
     expected = [
-        bar(number, 100 + body / 2, open=100 - body / 2, high=110.0, low=90.0, direction=direction, confidence=abs(body) / 20)
+        bar(
+            number,
+            100 + body / 2,
+            open=100 - body / 2,
+            high=110.0,
+            low=90.0,
+            direction=direction,
+            confidence=abs(body) / 20,
+        )
         for number, (body, direction) in enumerate(cases)
     ]
     expected.append(bar(9, high=100.0, low=100.0, direction="NEUTRAL", confidence=0.0))
-    assert_same(signals.trend_signals(to_frame(spark, expected)).select("bar_time", "direction", "confidence"), expected, "bar_time")
+    assert_same(
+        signals.trend_signals(to_frame(spark, expected)).select("bar_time", "direction", "confidence"),
+        expected,
+        "bar_time",
+    )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +88,10 @@ def test_trend_limits_are_strict(spark):
     ],
 )
 def test_anomaly_limits_and_window(spark, volumes_and_ranges, anomaly_type, confidence):
-    bars = [bar(number, volume=volume, high=100.0 + width, low=100.0) for number, (volume, width) in enumerate(volumes_and_ranges)]
+    bars = [
+        bar(number, volume=volume, high=100.0 + width, low=100.0)
+        for number, (volume, width) in enumerate(volumes_and_ranges)
+    ]
     rows = rows_of(signals.anomaly_signals(to_frame(spark, bars)).orderBy("bar_time"))
     assert [row["direction"] == "INSUFFICIENT_DATA" for row in rows[:11]] == [True] * 10 + [False]
     assert (rows[-1]["anomaly_type"], rows[-1]["confidence"]) == (anomaly_type, pytest.approx(confidence))
@@ -104,15 +126,24 @@ def test_detectors_do_not_affect_each_other(spark):
 
 def test_only_real_iso_times_are_read(spark):
     instant = dt.datetime(2026, 7, 2, 14, tzinfo=UTC)
-    same = ["2026-07-02T14:00:00", "2026-07-02T14:00:00.000000999Z", "2026-07-02T19:30:00+05:30", "2026-07-01T14:01:00-23:59"]
+    same = [
+        "2026-07-02T14:00:00",
+        "2026-07-02T14:00:00.000000999Z",
+        "2026-07-02T19:30:00+05:30",
+        "2026-07-01T14:01:00-23:59",
+    ]
     dates = ["2026-02-30T14:00:00", "2026-7-2T14:00:00", "0000-01-01T00:00:00", "2026-07-02", "", "now", None]
-    clocks = [f"2026-07-02T{rest}" for rest in ("14:00", "24:00:00", "14:00:60", "14:00:00\n", "14:00:00+0530", "14:00:00.")]
+    clocks = [
+        f"2026-07-02T{rest}" for rest in ("14:00", "24:00:00", "14:00:60", "14:00:00\n", "14:00:00+0530", "14:00:00.")
+    ]
     assert evaluate(spark, times.parse_iso_time, same + dates + clocks) == [instant] * 4 + [None] * 13
 
 
 def test_epoch_milliseconds_as_text(spark):
     millis = [0, -1, 1_783_000_800_070, 1_759_591_800_000, *times.ISO_MILLIS_RANGE]
-    expected = [(dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=value)).isoformat() for value in millis]
+    expected = [
+        (dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=value)).isoformat() for value in millis
+    ]
     assert evaluate(spark, times.iso_text_of_millis, millis, "long") == expected
 
 

@@ -37,7 +37,11 @@ def test_resampled_signals(spark, data_dir, history):
 def test_repair_reports_changed_directions(spark, data_dir, history):
     old = directions(plain.signals(plain.current(history)))
     compared = [
-        {**row, "new_direction": row["direction"], "old_direction": old.get((row["symbol"], row["bar_time"], row["signal_type"]))}
+        {
+            **row,
+            "new_direction": row["direction"],
+            "old_direction": old.get((row["symbol"], row["bar_time"], row["signal_type"])),
+        }
         for row in plain.signals(run_sql(data_dir, "upsert_backfill_bars"))
     ]
     expected = [row for row in compared if row["new_direction"] != row["old_direction"]]
@@ -69,7 +73,9 @@ def test_crossovers(spark, data_dir, history):
 
 
 def test_live_indicators(spark, data_dir, history):
-    assert_same(indicators.stream_indicators(spark, data_dir), plain.indicators(plain.timely(history)), "symbol bar_time")
+    assert_same(
+        indicators.stream_indicators(spark, data_dir), plain.indicators(plain.timely(history)), "symbol bar_time"
+    )
 
 
 def test_screener(spark, data_dir, history):
@@ -80,7 +86,9 @@ def test_screener(spark, data_dir, history):
         for kind in ("trend", "anomaly", "prediction"):
             row[f"{kind}_direction"] = scored.get((symbol, row["bar_time"], kind), "INSUFFICIENT_DATA")
     result = dashboard.watchlist_screener(spark, data_dir)
-    entries = {(row["watchlist_id"], row["symbol"].upper()) for row in read_rows(data_dir, "watchlists") if row["symbol"]}
+    entries = {
+        (row["watchlist_id"], row["symbol"].upper()) for row in read_rows(data_dir, "watchlists") if row["symbol"]
+    }
     expected = [
         {**newest.get(symbol, dict.fromkeys(result.columns)), "watchlist_id": watchlist, "symbol": symbol}
         for watchlist, symbol in entries
@@ -97,7 +105,10 @@ def assert_near_quantile(estimate, values, level):
 def test_delay_percentiles(spark, data_dir, history):
     days = grouped([{**row, "day": row["received_at"].date()} for row in history if row["bar_time"]], "market day")
     for row in rows_of(storage.approx_delay_percentiles(spark, data_dir)):
-        delays = [(bar["received_at"] - bar["bar_time"]).total_seconds() for bar in days.pop((row["market"], row["received_date"]))]
+        delays = [
+            (bar["received_at"] - bar["bar_time"]).total_seconds()
+            for bar in days.pop((row["market"], row["received_date"]))
+        ]
         assert row["row_count"] == len(delays)
         for percent in (50, 95, 99):
             assert_near_quantile(row[f"p{percent}_seconds"], delays, percent / 100)

@@ -30,7 +30,9 @@ def skewed(spark):
 def test_a_cut_series_matches_a_plain_window(skewed, split):
     series, value = Series.of(skewed, ["key"], "position", before=5, after=3), F.col("value")
     assert series.is_cut
-    near = series.with_columns(back=series.lag(value, 5), ahead=series.lead(value, 3), recent=F.sum(value).over(series.preceding(5)))
+    near = series.with_columns(
+        back=series.lag(value, 5), ahead=series.lead(value, 3), recent=F.sum(value).over(series.preceding(5))
+    )
     result = near.running(total=(SUM, value)).running(include_current=False, record=(MAX, value)).extremes("value")
 
     window = Window.partitionBy("key").orderBy("position")
@@ -55,7 +57,9 @@ def test_cuts_from_a_thin_sample_are_exact_too(skewed, split):
     result = series.with_columns(back=series.lag("id", 4), ahead=series.lead("id", 4)).frame()
     window = Window.partitionBy("key").orderBy("position")
     assert series.is_cut
-    assert_same(result, skewed.withColumns({"back": F.lag("id", 4).over(window), "ahead": F.lead("id", 4).over(window)}), "id")
+    assert_same(
+        result, skewed.withColumns({"back": F.lag("id", 4).over(window), "ahead": F.lead("id", 4).over(window)}), "id"
+    )
 
 
 def test_no_chunk_holds_much_of_a_dominant_key(skewed, split):
@@ -94,7 +98,9 @@ def test_components_of_long_chains_and_a_hub(spark, routes):
     groups = [nodes[:150], nodes[150:152], nodes[152:]]
     links = [*zip(groups[0], groups[0][1:]), tuple(groups[1]), *((groups[2][0], node) for node in groups[2][1:])]
     roots = component_roots(spark.createDataFrame([sorted(link) for link in links], "low long, high long"))
-    assert sorted(roots.collect()) == sorted((min(group), node) for group in groups for node in group if node > min(group))
+    assert sorted(roots.collect()) == sorted(
+        (min(group), node) for group in groups for node in group if node > min(group)
+    )
 
 
 @given(st.lists(st.tuples(st.sampled_from([0.0, 0.3, 13 / 14, 1.0]), st.floats(0, 1e6)), min_size=1), st.floats(0, 1e6))
@@ -106,4 +112,5 @@ def test_the_vector_scan_matches_a_loop(terms, start):
 
 
 def test_an_overflow_stays_in_its_own_series():
-    assert linear_scan(np.array([0, 0.5, 0, 0.5]), np.array([np.inf, 1, 2, 1]), np.nan).tolist() == [np.inf, np.inf, 2, 2]
+    keep, add = np.array([0, 0.5, 0, 0.5]), np.array([np.inf, 1, 2, 1])
+    assert linear_scan(keep, add, np.nan).tolist() == [np.inf, np.inf, 2, 2]

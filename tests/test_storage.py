@@ -109,7 +109,9 @@ def test_jobs_write_to_and_serve_from_either_kind_of_table(spark, location, tmp_
     assert dashboard.serve_charts(spark, requests=requests, source=location).count() == 3
     assert dashboard.serve_signals(spark, requests=requests, source=f"{location}_signals").count() == 4
 
-    scoring.score_signals(spark, StreamRun(f"{tmp_path}/home"), source=input_path(tmp_path, "bar_history"), target=f"{location}_live")
+    scoring.score_signals(
+        spark, StreamRun(f"{tmp_path}/home"), source=input_path(tmp_path, "bar_history"), target=f"{location}_live"
+    )
     assert_same(open_table(spark, f"{location}_live").read(scoring.LIVE_SIGNALS), expected, "bar_id signal_type")
 
 
@@ -123,7 +125,9 @@ def test_candle_updates_accumulate_in_either_kind_of_table(spark, location, samp
 
 
 def test_an_interrupted_backfill_merge_loses_nothing(spark, odd_dir, tmp_path, lose_a_partition_once):
-    options = dict(source=input_path(odd_dir, "backfill_bars"), target=f"{tmp_path}/bars", quarantine=f"{tmp_path}/rejects")
+    options = dict(
+        source=input_path(odd_dir, "backfill_bars"), target=f"{tmp_path}/bars", quarantine=f"{tmp_path}/rejects"
+    )
     bar_table.load_current_bars(spark, source=input_path(odd_dir, "bar_history"), target=options["target"])
     lose_a_partition_once("bar_date=2026-01-30")
     with pytest.raises(OSError):
@@ -178,7 +182,11 @@ def test_archive_repair_rewrites_only_touched_days(spark, tmp_path, lose_a_parti
 
 def test_a_range_read_opens_only_its_folders(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
-    archive.write(to_frame(spark, [bar(day * DAY, symbol=market, market=market) for day in range(-7, 2) for market in ("a/b", "")]))
+    archive.write(
+        to_frame(
+            spark, [bar(day * DAY, symbol=market, market=market) for day in range(-7, 2) for market in ("a/b", "")]
+        )
+    )
     read = archive.read_range("a/b", dt.date(2025, 12, 31), dt.date(2026, 1, 2))
     assert len(read.inputFiles()) == 3
     assert sorted((row["market"], row["day"]) for row in rows_of(read)) == [("a/b", 1), ("a/b", 2), ("a/b", 31)]
@@ -188,7 +196,9 @@ def test_a_range_read_opens_only_its_folders(spark, tmp_path):
 def test_an_export_returns_exactly_and_replaces_its_days(spark, tmp_path):
     symbols = ["AAA", "aaa", "AAA ", "", "..", "a/b", "a_b", "星", "L" * 400]
     time = START + dt.timedelta(microseconds=1)
-    signals = all_signals(to_frame(spark, [bar(number, symbol=name, bar_time=time) for number, name in enumerate(symbols)]))
+    signals = all_signals(
+        to_frame(spark, [bar(number, symbol=name, bar_time=time) for number, name in enumerate(symbols)])
+    )
     other_day = all_signals(to_frame(spark, [bar(DAY)]))
     for rows in (signals, other_day, signals):
         export.write_export(rows, str(tmp_path))
@@ -196,11 +206,12 @@ def test_an_export_returns_exactly_and_replaces_its_days(spark, tmp_path):
     assert len({folder.name.lower() for folder in tmp_path.glob("*/symbol_label=*")}) == len(symbols)
 
 
-def test_envelopes_survive_the_kafka_record_format(spark):
-    message = dict(message_id=7, item_index=None, broker_time=START, message_key="星", payload="{}", topic="raw.stocks")
-    envelopes = to_frame(spark, [message, {**message, "item_index": 2, "message_key": None}], ENVELOPE)
-    from_broker = {"offset": F.lit(99), "timestamp": F.lit(START), **{name: F.col(name).cast("binary") for name in ("key", "value")}}
-    records = topics.to_kafka_records(envelopes).withColumns(from_broker)
-    assert_same(topics.from_kafka_records(records), envelopes, "message_id item_index")
-    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert topics.from_kafka_records(foreign).first().message_id == 99
+def test_kafka_records_keep_the_content_and_order_of_a_key(spark):
+    message = dict(broker_time=START, message_key="星", topic="raw.stocks")
+    ids = [(7, 1, "c"), (7, 0, "b"), (5, 2, "a")]
+    sent = [dict(message, message_id=frame, item_index=item, payload=text) for frame, item, text in ids]
+    records = topics.to_kafka_records(to_frame(spark, sent, ENVELOPE)).coalesce(1)
+    as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
+    stored = records.withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.lit(START), **as_bytes})
+    expected = [dict(message, message_id=offset, item_index=None, payload=text) for offset, text in enumerate("abc")]
+    assert_same(topics.from_kafka_records(stored), expected, "message_id")

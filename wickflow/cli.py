@@ -96,7 +96,9 @@ def _add_job(commands, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="wickflow", description="Stock and crypto price bars on Apache Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of through spark-submit")
+    parser.add_argument(
+        "--local", type=int, metavar="CORES", help="run on this machine instead of through spark-submit"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         _add_job(commands, job)

@@ -7,8 +7,13 @@ and the payload is read as a map of text. Each value of that map is a *token*: m
 string, null for a null, and JSON text for anything else.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from wickflow.functions.numbers import any_of
 
 _MARK = "'"
 _STRICT = {"allowSingleQuotes": "false"}
@@ -19,6 +24,8 @@ _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+)"{{}}({_STRING_BOD
 _QUOTED_DECIMAL = rf"\A{_MARK}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
 # from_json hands bare non-finite numbers back in quotes, but without the mark of a string.
 _REQUOTED_NUMBER = r'(?<!\\)"(NaN|-?Infinity)"(?!:)'
+# What can mislead a typed parse: a bracket that closes its wrapper, or a non-finite number in quotes.
+_DOUBTFUL_TEXTS = ("]", "NaN", "Infinity", "INF", "\\")
 
 
 def _parse_whole(payload: Column, value_type: str, sentinel: str) -> Column:
@@ -69,16 +76,29 @@ def as_object(token: Column) -> Column:
     return _members(F.when(token.startswith("{"), F.from_json(token, "map<string,string>")))
 
 
-def has_key(members: Column, key: str) -> Column:
-    """Whether the object has the case-sensitive key, even with a null value."""
-    return F.array_contains(members["keys"], key)
-
-
 def member(members: Column, key: str | Column) -> Column:
     """The token under the case-sensitive key; null if it is absent or null."""
     return F.get(members["tokens"], (F.array_position(members["keys"], key) - 1).cast("int"))
 
 
+def pick(members: Column, keys: Mapping[str, str]) -> Column:
+    """A struct of the tokens under some keys, by the names given; null for null members.
+
+    Its field ``keys`` lists all keys of the object, to tell an absent key from a null value.
+    """
+
+    def picked(parsed: Column) -> Column:
+        tokens = (member(parsed, key).alias(name) for name, key in keys.items())
+        return F.when(parsed.isNotNull(), F.struct(parsed["keys"].alias("keys"), *tokens))
+
+    return _bind(members, picked)
+
+
+def absent_keys(members: Column, keys: Iterable[str]) -> Column:
+    """Those of the case-sensitive keys that an object, or a pick from it, does not have."""
+    return F.array_except(F.lit(list(keys)), members["keys"])
+
+
 def json_type(token: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     return (
@@ -130,6 +150,34 @@ def as_loose_count(token: Column) -> Column:
     return F.coalesce(_loose_digits(token).try_cast("long"), truncated)
 
 
+def parse_record(payload: Column, schema: StructType) -> Column:
+    """Read a JSON object into flat typed fields; null for any other payload.
+
+    A value of the wrong type nulls only its own field. Most payloads raise no doubt that a typed
+    ``from_json`` could hide, and are spared the slower way through tokens.
+    """
+    readers = {
+        "string": as_text_or_json,
+        "double": as_number,
+        "int": lambda token: as_integer(token, "int"),
+        "boolean": as_boolean,
+    }
+
+    def from_tokens(tokens: Column) -> Column:
+        values = (readers[field.dataType.simpleString()](tokens[field.name]).alias(field.name) for field in schema)
+        return F.when(tokens.isNotNull(), F.struct(*values))
+
+    def checked(typed: Column) -> Column:
+        is_one_record = typed["fault"].isNull() & (F.array_size(typed["records"]) == 1)
+        exact = _bind(pick(parse_object(payload), {name: name for name in schema.names}), from_tokens)
+        is_doubtful = any_of(map(payload.contains, _DOUBTFUL_TEXTS))
+        return F.when(is_one_record & ~is_doubtful, F.get(typed["records"], 0)).otherwise(exact)
+
+    wrapped = F.concat(F.lit('{"records":['), payload, F.lit("]}"))
+    wrapper = StructType().add("records", ArrayType(schema)).add("fault", "string")
+    return _bind(F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"}), checked)
+
+
 def _bare_digits(token: Column) -> Column:
     return F.replace(token, F.lit('"'))
 

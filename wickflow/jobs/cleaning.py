@@ -7,6 +7,7 @@ from wickflow import schemas
 from wickflow.operators import frames, quality
 from wickflow.operators.messages import to_raw_messages
 from wickflow.schemas import BACKFILL_BARS, FRAMES
+from wickflow.sources.inputs import spread
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import open_topics
 
@@ -28,9 +29,9 @@ def split_backfill(spark: SparkSession, *, source: str, target: str, quarantine:
 
 def quarantine_frames(spark: SparkSession, *, stock_source: str, crypto_source: str, target: str) -> None:
     """Write the frames and items of both feeds that cannot be decoded, with their reason, as a new table."""
-    stocks = frames.decode_stock_frames(open_table(spark, stock_source).read(FRAMES))
-    crypto = frames.decode_crypto_frames(open_table(spark, crypto_source).read(FRAMES))
-    open_table(spark, target).create(frames.rejected_frames(stocks.unionByName(crypto)))
+    sources = {"stock": stock_source, "crypto": crypto_source}
+    landed = {feed: spread(open_table(spark, source).read(FRAMES)) for feed, source in sources.items()}
+    open_table(spark, target).create(frames.rejected_frames(frames.decode_feeds(landed)))
 
 
 def publish_backfill(spark: SparkSession, *, source: str, target: str, label: str) -> dict[str, int]:
@@ -38,7 +39,11 @@ def publish_backfill(spark: SparkSession, *, source: str, target: str, label: st
 
     ``label`` names this delivery; folder topics take it only once.
     """
-    stamps = {"message_id": F.col("backfill_id"), "item_index": F.lit(None).cast("int"), "broker_time": F.col("fetched_at")}
+    stamps = {
+        "message_id": F.col("backfill_id"),
+        "item_index": F.lit(None).cast("int"),
+        "broker_time": F.col("fetched_at"),
+    }
     outgoing = to_raw_messages(open_table(spark, source).read(BACKFILL_BARS).withColumns(stamps))
     open_topics(spark, target).publish(outgoing, label)
     return dict(outgoing.groupBy("topic").count().collect())

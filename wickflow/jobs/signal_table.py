@@ -48,7 +48,9 @@ def repair_signals(
     values = F.struct(*(name for name in SIGNAL_TABLE.names if name not in SIGNAL_KEY))
     stored = table.read(SIGNAL_TABLE).select(*SIGNAL_KEY, values.alias("old"))
     differing = fresh.join(stored, list(SIGNAL_KEY), "left").where(~values.eqNullSafe(F.col("old")))
-    changes = materialize(differing.select(*SIGNAL_TABLE.names, F.col("old.direction").alias("old_direction")), "changes")
+    changes = materialize(
+        differing.select(*SIGNAL_TABLE.names, F.col("old.direction").alias("old_direction")), "changes"
+    )
     table.merge(changes.drop("old_direction"), SIGNAL_KEY)
     return changes
 

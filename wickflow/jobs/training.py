@@ -20,7 +20,7 @@ def train_anomaly_risk(spark: SparkSession, *, source: str, model: str, until: d
 
 
 def score_anomaly_risk(spark: SparkSession, *, source: str, model: str, since: dt.datetime) -> DataFrame:
-    """Give the bars from ``since`` on the ``risk`` of an anomalous next bar, beside what then happened."""
+    """Give the bars from ``since`` on the ``risk`` of an anomalous next bar, beside the outcome if known."""
     examples, _ = risk_examples(read_history(spark, source))
     risk = LogisticModel.load(spark, model).probability().alias("risk")
     return examples.where(F.col("bar_time") >= since).select(*BAR_KEY, "next_is_anomaly", risk)
@@ -30,10 +30,12 @@ def train_fraud_score(spark: SparkSession, *, source: str, reviews: str, model:
     """Learn from analysts' verdicts on bars before ``until`` what fraud looks like, and save the model."""
     history = read_history(spark, source).where(F.col("bar_time") < until)
     bars, features = fraud_examples(history, open_table(spark, reviews).read(BAR_REVIEWS))
-    LogisticModel.fit(bars.where(F.isnotnull("is_fraud")), features, "is_fraud", penalty=0.01).save(spark, model)
+    LogisticModel.fit(bars, features, "is_fraud", penalty=0.01).save(spark, model)
 
 
-def score_fraud(spark: SparkSession, *, source: str, model: str, since: dt.datetime, reviews: str | None = None) -> DataFrame:
+def score_fraud(
+    spark: SparkSession, *, source: str, model: str, since: dt.datetime, reviews: str | None = None
+) -> DataFrame:
     """Give the bars from ``since`` on a ``fraud_score`` from 0 to 1, beside the verdict of any review."""
     verdicts = open_table(spark, reviews).read(BAR_REVIEWS) if reviews else no_rows(spark, BAR_REVIEWS)
     bars, _ = fraud_examples(read_history(spark, source), verdicts)

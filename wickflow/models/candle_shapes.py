@@ -6,7 +6,7 @@ algorithm over all bars.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickflow.functions.candles import candle_features
@@ -55,7 +55,7 @@ def cluster_shapes(history: DataFrame, clusters: int = 8, tolerance: float = 0.0
 def _assign(shapes: DataFrame, centres: np.ndarray) -> list[Row]:
     """One pass over all bars: per centre that is nearest to any, their count, mean and farthest shape."""
 
-    def squared_distance(centre: list[float]):
+    def squared_distance(centre: list[float]) -> Column:
         offsets = [F.col(axis) - value for axis, value in zip(AXES, centre)]
         return sum(offset * offset for offset in offsets)
 

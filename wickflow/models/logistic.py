@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wickflow import schemas
 from wickflow.functions.numbers import clamp
 from wickflow.sources.tables import open_table
+from wickflow.workspace import cached
 
 _INTERCEPT = "intercept"
 _WEIGHT_TABLE = schemas.struct(feature=schemas.TEXT, weight=schemas.DOUBLE)
@@ -31,14 +32,17 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> LogisticModel:
         """Fit a boolean ``label`` to finite features, with an L2 penalty on their standardised weights.
 
-        One blank example of each label is added, which keeps the fit defined when either has none.
+        Rows without a label are ignored. One blank example of each label is added, which keeps the
+        fit defined when either has none.
         """
         blanks = examples.sparkSession.range(2, numPartitions=1).select(
             F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
         )
-        rows = examples.select(F.array(*features).alias("values"), F.col(label).cast("double").alias("label"))
+        labelled = examples.where(F.isnotnull(label))
+        rows = labelled.select(F.array(*features).alias("values"), F.col(label).cast("double").alias("label"))
         vectors = rows.union(blanks).select(array_to_vector("values").alias("features"), "label")
-        fitted = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(vectors)
+        with cached(rows):
+            fitted = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
@@ -51,7 +55,8 @@ class LogisticModel:
         """Publish the weights as a table."""
         weights = {_INTERCEPT: self.intercept, **self.weights}
         pairs = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-        open_table(spark, location).publish(spark.range(1, numPartitions=1).select(F.explode(pairs).alias(*_WEIGHT_TABLE.names)))
+        rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias(*_WEIGHT_TABLE.names))
+        open_table(spark, location).publish(rows)
 
     def probability(self) -> Column:
         """The probability of a true label, on rows that have the feature columns."""

@@ -4,16 +4,13 @@ Means and covariances determine both the fit and its test error, so one pass ove
 """
 
 import datetime as dt
-import functools
 import itertools
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from wickflow import schemas
 from wickflow.functions.numbers import all_of, simple_return
 from wickflow.operators.bars import bar_series
 
@@ -21,30 +18,44 @@ LAGS = 3
 _BASIS_POINTS = 10_000
 
 _WEIGHTS = tuple(f"w{lag}" for lag in range(1, LAGS + 1))
-_RESULT = schemas.struct(
-    market=schemas.TEXT,
-    train_count=schemas.LONG,
-    test_count=schemas.LONG,
-    **schemas.doubles("intercept", *_WEIGHTS, "test_mse", "baseline_mse"),
-)
+_RESULT = {
+    "market": "string",
+    **dict.fromkeys(("train_count", "test_count"), "long"),
+    **dict.fromkeys(("intercept", *_WEIGHTS, "test_mse", "baseline_mse"), "double"),
+}
 
 
-def pooled_return_model(history: DataFrame, test_from: dt.datetime, min_examples: int = 30, penalty: float = 1.0) -> DataFrame:
+def pooled_return_model(
+    history: DataFrame, test_from: dt.datetime, min_examples: int = 30, penalty: float = 1.0
+) -> DataFrame:
     """Fit each market on bars before ``test_from`` and test it on the rest, against always predicting 0.
 
     Returns are in basis points, and ``w1`` weighs the newest. The intercept is not penalised.
     """
+
+    def fit(moments: pd.DataFrame) -> pd.DataFrame:
+        parts = {row["trains"]: row for row in moments.to_dict("records")}
+        has_enough = True in parts and parts[True]["count"] >= min_examples
+        fits = [_fit_market(parts[True], parts.get(False), penalty)] if has_enough else []
+        return pd.DataFrame(fits, columns=list(_RESULT))
+
     series = bar_series(history, before=LAGS + 1)
     closes = [F.col("close"), *(series.lag("close", lag) for lag in range(1, LAGS + 2))]
     returns = {f"r{lag}": _BASIS_POINTS * simple_return(closes[lag + 1], closes[lag]) for lag in range(LAGS + 1)}
-    examples = series.with_columns(**returns).frame().where(all_of(map(F.isnotnull, returns)))
-    moments = examples.groupBy("market", (F.col("bar_time") < test_from).alias("trains")).agg(
-        F.count("*").alias("count"),
-        F.array(*map(F.avg, returns)).alias("means"),
-        F.array(*itertools.starmap(F.covar_pop, itertools.combinations_with_replacement(returns, 2))).alias("covariances"),
+    covariances = (F.covar_pop(*pair) for pair in itertools.combinations_with_replacement(returns, 2))
+    return (
+        series.with_columns(**returns)
+        .frame()
+        .where(all_of(map(F.isnotnull, returns)))
+        .groupBy("market", (F.col("bar_time") < test_from).alias("trains"))
+        .agg(
+            F.count("*").alias("count"),
+            F.array(*map(F.avg, returns)).alias("means"),
+            F.array(*covariances).alias("covariances"),
+        )
+        .groupBy("market")
+        .applyInPandas(fit, ", ".join(map(" ".join, _RESULT.items())))
     )
-    fit = functools.partial(_fit_market, min_examples=min_examples, penalty=penalty)
-    return moments.groupBy("market").applyInArrow(lambda rows: fit(rows), _RESULT)
 
 
 def _unpack(moments: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -53,12 +64,7 @@ def _unpack(moments: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.array(moments["means"]), covariances + np.triu(covariances, 1).T
 
 
-def _fit_market(moments: pa.Table, min_examples: int, penalty: float) -> pa.Table:
-    parts = {row["trains"]: row for row in moments.to_pylist()}
-    train, test, schema = parts.get(True), parts.get(False), to_arrow_schema(_RESULT)
-    if train is None or train["count"] < min_examples:
-        return schema.empty_table()
-
+def _fit_market(train: dict, test: dict | None, penalty: float) -> dict:
     means, covariances = _unpack(train)
     ridge = penalty / train["count"] * np.eye(LAGS)
     weights = np.linalg.solve(covariances[1:, 1:] + ridge, covariances[1:, 0])
@@ -71,4 +77,4 @@ def _fit_market(moments: pa.Table, min_examples: int, penalty: float) -> pa.Tabl
         row["test_count"] = test["count"]
         row["test_mse"] = error @ covariances @ error + (error @ means - intercept) ** 2
         row["baseline_mse"] = covariances[0, 0] + means[0] ** 2
-    return pa.Table.from_pylist([row], schema)
+    return row

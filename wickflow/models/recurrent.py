@@ -5,9 +5,11 @@ sequences and deals them into shards. In every epoch each shard trains its own c
 and the copies are averaged (McDonald et al., 2010).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.functions.numbers import clamp, ratio_or_zero, simple_return
@@ -89,12 +91,13 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _with_moves(series: Series) -> Series:
     """Add ``scale``, the mean size of the recent returns, and ``move``, a return over the scale before it."""
     returns = series.with_columns(gain=simple_return(series.lag("close"), F.col("close")))
-    scaled = returns.with_columns(scale=F.avg(F.abs("gain")).over(series.preceding(_SCALE_BARS - 1, include_current=True)))
+    recent = series.preceding(_SCALE_BARS - 1, include_current=True)
+    scaled = returns.with_columns(scale=F.avg(F.abs("gain")).over(recent))
     move = ratio_or_zero(F.coalesce("gain", F.lit(0.0)), series.lag("scale"))
     return scaled.with_columns(move=clamp(move, -_MAX_MOVE, _MAX_MOVE))
 
 
-def _padded_moves():
+def _padded_moves() -> Column:
     """An aggregate over at most ``SEQUENCE_LENGTH`` bars: their moves in time order, padded in front."""
     padding = F.array_repeat(F.lit(float("nan")), SEQUENCE_LENGTH - F.count("*").cast("int"))
     return F.concat(padding, F.sort_array(F.collect_list(F.struct("bar_time", "move")))["move"]).alias("moves")
@@ -134,14 +137,16 @@ def forecast(history: DataFrame, weights: np.ndarray, steps: int = 5) -> DataFra
         _padded_moves(),
     )
 
-    def roll_forward(batches):
+    def roll_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             state, close = _states(weights, _matrix(batch))[-1], batch["last_close"].to_numpy()
             for ahead in range(1, steps + 1):
                 move = state @ _layers(weights)[2]
                 state, close = _step(weights, state, move), close * (1 + move * batch["scale"].to_numpy())
                 known = {name: batch[name] for name in ("symbol", "last_time", "last_close")}
-                yield pa.record_batch({**known, "bars_ahead": np.full(len(batch), ahead, np.int32), "forecast_close": close})
+                yield pa.record_batch(
+                    {**known, "bars_ahead": np.full(len(batch), ahead, np.int32), "forecast_close": close}
+                )
 
     return latest.mapInArrow(
         roll_forward, "symbol string, last_time timestamp, last_close double, bars_ahead int, forecast_close double"

@@ -84,7 +84,9 @@ def ngram_judge(history: DataFrame) -> Judge:
         return F.coalesce(opinion, F.lit(0)) + 1
 
     total = sum(map(smoothed, OPINIONS))
-    options = (F.struct((smoothed(name) / total).alias("confidence"), F.lit(name).alias("direction")) for name in OPINIONS)
+    options = (
+        F.struct((smoothed(name) / total).alias("confidence"), F.lit(name).alias("direction")) for name in OPINIONS
+    )
     likeliest = F.greatest(*options)
 
     def judge(told: DataFrame) -> DataFrame:

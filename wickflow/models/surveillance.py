@@ -16,6 +16,7 @@ from wickflow.operators.signals import score
 from wickflow.schemas import BAR_KEY
 
 _RECENT_BARS = 4
+_ACTIVITY = ("volume", "price_range", "trades")
 
 
 def _log_ratio(value: Column, baseline: Column) -> Column:
@@ -29,9 +30,9 @@ def _share_of_range(size: str) -> Column:
 
 
 def _risk_features() -> dict[str, Column]:
-    usual = {"volume": F.col("anomaly.details.average_volume"), "price_range": F.col("anomaly.details.average_price_range")}
     features = {"flat_share": F.col("flat_share"), "flat_odds": F.col("flat_share") * (1 - F.col("flat_share"))}
-    for name, baseline in usual.items():
+    for name in ("volume", "price_range"):
+        baseline = F.col(f"anomaly.details.average_{name}")
         now = _log_ratio(F.col(name), baseline)
         features |= {
             f"{name}_now": now,
@@ -42,26 +43,25 @@ def _risk_features() -> dict[str, Column]:
 
 
 def risk_examples(history: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Every scored bar that has a next one, with ``next_time`` and ``next_is_anomaly``; and the feature names."""
+    """Every bar past warm-up with ``next_is_anomaly``, null on a symbol's newest; and the feature names."""
     detector = AnomalyDetector()
     scored = score(bar_series(history, before=detector.window_size, after=1), [detector])
     recent = scored.preceding(_RECENT_BARS - 1, include_current=True)
     next_baseline = scored.preceding(detector.window_size - 1, include_current=True)
     bars = scored.with_columns(
-        next_time=scored.lead("bar_time"),
         next_is_anomaly=scored.lead(is_anomalous()),
         recent_volume=F.avg("volume").over(recent),
         recent_price_range=F.avg("price_range").over(recent),
         flat_share=F.avg((F.col("price_range") == 0).cast("double")).over(next_baseline),
     ).frame()
     features = _risk_features()
-    examples = bars.where((F.col("anomaly.direction") != WARMING_UP) & F.isnotnull("next_time")).withColumns(features)
-    return examples.select(*BAR_KEY, "next_time", "next_is_anomaly", *features), list(features)
+    examples = bars.where(F.col("anomaly.direction") != WARMING_UP).withColumns(features)
+    return examples.select(*BAR_KEY, "next_is_anomaly", *features), list(features)
 
 
 def _fraud_features() -> dict[str, Column]:
     """Marks of wash trading (much volume in few trades, going nowhere) and of pumps (a spike that falls back)."""
-    volume, width, trades = (_log_ratio(F.col(name), F.col(f"usual_{name}")) for name in ("volume", "price_range", "trades"))
+    volume, width, trades = (_log_ratio(F.col(name), F.col(f"usual_{name}")) for name in _ACTIVITY)
     trade_size = F.when(F.isnotnull("trades") & F.isnotnull("usual_trades"), volume - trades).otherwise(0.0)
     body, upper, lower = map(_share_of_range, ("body_size", "upper_shadow", "lower_shadow"))
     heavy, wide = F.greatest(volume, F.lit(0.0)), F.greatest(width, F.lit(0.0))
@@ -83,7 +83,7 @@ def fraud_examples(history: DataFrame, reviews: DataFrame) -> tuple[DataFrame, l
     series = bar_series(history, before=WINDOW_SIZE).with_columns(
         **candle_features(), trades=F.when(F.col("trades") > 0, F.col("trades"))
     )
-    usual = {f"usual_{name}": F.avg(name).over(series.preceding(WINDOW_SIZE)) for name in ("volume", "price_range", "trades")}
+    usual = {f"usual_{name}": F.avg(name).over(series.preceding(WINDOW_SIZE)) for name in _ACTIVITY}
     features = _fraud_features()
     bars = series.with_columns(**usual).frame().withColumns(features).select(*BAR_KEY, *features)
     decided = reviews.where(F.isnotnull("is_fraud"))

@@ -77,14 +77,20 @@ def _summarise_chunk(bars: pa.Table) -> pa.Table:
     blocks = np.split(volumes, range(_ROWS_AT_ONCE, len(volumes), _ROWS_AT_ONCE))
     summary = Stretches.stacked([Stretches.of_bars(block).merged() for block in blocks]).merged()
     first = bars.slice(0, 1)
-    return pa.table({"symbol": first["symbol"], CHUNK: first[CHUNK], "bars": [len(volumes)], "summary": [np.ravel(summary)]})
+    return pa.table(
+        {"symbol": first["symbol"], CHUNK: first[CHUNK], "bars": [len(volumes)], "summary": [np.ravel(summary)]}
+    )
 
 
 def _choose_weight(chunks: pa.Table) -> pa.Table:
     summaries = np.stack(chunks.sort_by(CHUNK)["summary"].to_numpy())
     whole = Stretches(*np.hsplit(summaries, len(Stretches._fields))).merged()
     bar_count, best = chunks["bars"].to_numpy().sum(), whole.error[0].argmin()
-    fit = {"alpha": WEIGHTS[best], "mse": whole.error[0, best] / max(bar_count - 1, 1), "next_volume": whole.end[0, best]}
+    fit = {
+        "alpha": WEIGHTS[best],
+        "mse": whole.error[0, best] / max(bar_count - 1, 1),
+        "next_volume": whole.end[0, best],
+    }
     return pa.Table.from_pylist([{"symbol": chunks["symbol"][0].as_py(), "bar_count": bar_count, **fit}])
 
 

@@ -12,7 +12,7 @@ from wickflow.functions.times import floor_divide
 from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.series import MAX, SUM, Series
 from wickflow.operators.serving import PREVIEW_ROWS, SIGNAL_VALUES
-from wickflow.operators.skew import KeyProfile, salted_join
+from wickflow.operators.skew import KeyProfile, is_worth_splitting, salted_join
 from wickflow.schemas import BAR_KEY, OHLCV
 from wickflow.workspace import materialize
 
@@ -38,10 +38,6 @@ def _is_row() -> Column:
     return F.isnull("requested_at")
 
 
-def _computed_once(rows: DataFrame, timeline: Series) -> DataFrame:
-    return materialize(rows, "timeline") if timeline.profile.is_large else rows
-
-
 def _answer_moments(requests: DataFrame, answers: DataFrame, how: str, request_count: int) -> DataFrame:
     """Hand each request the one answer of its moment. Self-refreshing pages make a moment very common."""
     profile = KeyProfile.measure(requests, _MOMENT, row_count=request_count)
@@ -54,15 +50,20 @@ def _fetch_newest(numbered: Series, requests: DataFrame, request_count: int, lim
     def page(number: str) -> Column:
         return floor_divide(F.col(number), _PAGE_ROWS)
 
-    timeline = _computed_once(numbered.frame().drop("tick"), numbered)
+    may_skew = is_worth_splitting(requests.sparkSession, request_count * _PAGE_ROWS)
+    timeline = numbered.frame().drop("tick")
+    if may_skew or numbered.profile.is_large:
+        timeline = materialize(timeline, "timeline")
     reached = timeline.where(~_is_row() & (F.col("row_no") > 0)).select(*_MOMENT, F.col("row_no").alias("last_no"))
     asking = requests.select("request_id", *_MOMENT, limit.alias("limit")).where(F.col("limit") > 0)
-    ranges = _answer_moments(asking, reached, "inner", request_count).select(
-        "request_id", "symbol", F.greatest(F.col("last_no") - F.col("limit") + 1, F.lit(1)).alias("first_no"), "last_no"
+    first_no = F.greatest(F.col("last_no") - F.col("limit") + 1, F.lit(1)).alias("first_no")
+    wanted = (
+        _answer_moments(asking, reached, "inner", request_count)
+        .select("request_id", "symbol", first_no, "last_no")
+        .withColumn("page", F.explode(F.sequence(page("first_no"), page("last_no"))))
     )
-    wanted = ranges.withColumn("page", F.explode(F.sequence(page("first_no"), page("last_no"))))
     pages = timeline.where(_is_row()).withColumn("page", page("row_no"))
-    profile = KeyProfile.measure(wanted, _PAGE, row_count=request_count, work_per_row=_PAGE_ROWS)
+    profile = KeyProfile.measure(wanted, _PAGE, work_per_row=_PAGE_ROWS) if may_skew else KeyProfile()
     fetched = salted_join(wanted, pages, _PAGE, spread_by=["request_id"], profile=profile)
     return fetched.where(F.col("row_no").between(F.col("first_no"), F.col("last_no")))
 
@@ -115,7 +116,8 @@ def price_as_known(requests: DataFrame, history: DataFrame) -> DataFrame:
     known = best.where(~_is_row() & F.isnotnull("best")).select(
         *_MOMENT, "best.bar_id", "best.bar_time", F.col("best.close").alias("known_close")
     )
-    known = _computed_once(known, timeline)
+    if is_worth_splitting(requests.sparkSession, request_count):
+        known = materialize(known, "known-prices")
     final = current_bars(history).select(*BAR_KEY, F.col("close").alias("final_close"))
     profile = KeyProfile.measure(known, BAR_KEY, row_count=request_count)
     audited = salted_join(known, final, BAR_KEY, spread_by=["requested_at"], profile=profile)

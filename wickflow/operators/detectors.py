@@ -24,54 +24,83 @@ STEP = "_step"
 
 
 class History:
-    """The up to ``window_size`` bars before the one being judged."""
+    """The up to ``window_size`` bars before the one being judged.
+
+    Its methods return columns that the scoring adds in two steps: first
+    ``window_columns``, then the ``derived_columns`` that are computed from those.
+    """
 
     def __init__(self, series: Series, window_size: int, name: str):
         self.size = F.least(F.col(STEP) - 1, F.lit(window_size))
-        self.columns: dict[str, Column] = {}
+        self.window_columns: dict[str, Column] = {}
+        self.derived_columns: dict[str, Column] = {}
         self._frame = series.preceding(window_size) if window_size else None
+        self._window_size = window_size
         self._name = name
 
     def aggregate(self, function: Column) -> Column:
         """Any aggregate over these bars, such as ``F.max("high")``."""
-        name = f"_{self._name}_{len(self.columns)}"
-        self.columns[name] = function.over(self._frame)
-        return F.col(name)
+        return F.col(self._add(self.window_columns, function.over(self._frame)))
+
+    def mean(self, value: Column) -> Column:
+        """The mean of a value that is never null. Over a sliding frame a sum is much cheaper than ``avg``."""
+        return F.try_divide(self.aggregate(F.sum(value)), self.size)
 
     def close_line(self) -> "Line":
         """The least-squares line through the closes of these bars."""
-        return Line(self.size, *map(self.aggregate, Line.moments(STEP, "close")))
+        closes = self._add(self.window_columns, F.collect_list("close").over(self._frame))
+        sums = (self._add(self.derived_columns, each) for each in Line.sums(closes, self._window_size))
+        return Line(self.size, *map(F.col, sums))
+
+    def _add(self, columns: dict[str, Column], value: Column) -> str:
+        name = f"_{self._name}_{len(self.window_columns) + len(self.derived_columns)}"
+        columns[name] = value
+        return name
 
 
 @dataclass(frozen=True)
 class Line:
-    """A least-squares line through ``size`` values at consecutive whole steps."""
+    """A least-squares line through ``size`` values at the steps 0, 1, 2 and so on."""
 
     size: Column
-    mean: Column
-    covariance: Column
-    variance: Column
+    first: Column
+    total: Column
+    moment: Column
+    squares: Column
 
     @staticmethod
-    def moments(step: str, value: str) -> tuple[Column, Column, Column]:
-        """The three aggregates that determine the line. Being centred, they stay exact at any price level."""
-        return F.avg(value), F.covar_pop(step, value), F.var_pop(value)
+    def sums(array: str, max_size: int) -> list[Column]:
+        """The first value of an array column, and the sums of y, step * y and y squared.
+
+        Measuring y from the first value keeps the sums precise at any price level. Written out
+        term by term, they take a fraction of the time of ``regr_*`` over a sliding frame.
+        """
+        first = f"get(`{array}`, 0)"
+        rises = [f"coalesce(get(`{array}`, {step}) - {first}, 0d)" for step in range(max_size)]
+        terms = (rises, [f"{step} * {y}" for step, y in enumerate(rises)], [f"pow({y}, 2)" for y in rises])
+        return [F.expr(first), *(F.expr(" + ".join(each)) for each in terms)]
+
+    @property
+    def _co_moment(self) -> Column:
+        return self.moment - self.total * (self.size - 1) * 0.5
 
     @property
     def slope(self) -> Column:
         """The rise per step."""
-        return F.try_divide(12 * self.covariance, self.size * self.size - 1)
+        return F.try_divide(12 * self._co_moment, F.pow(self.size, 3) - self.size)
 
     @property
     def next_value(self) -> Column:
         """The line one step past the last value."""
-        return self.mean + self.slope * (self.size + 1) / 2
+        return self.first + (F.try_divide(self.total, self.size) + self.slope * (self.size + 1) * 0.5)
 
     @property
     def r_squared(self) -> Column:
         """The share of variance explained: 1 for constant values, 0 when negligible."""
-        explained = self.slope * self.covariance / self.variance
-        return F.when(self.variance == 0, 1.0).when(explained < NOISE, 0.0).otherwise(F.least(explained, F.lit(1.0)))
+        spread = self.squares - F.try_divide(self.total * self.total, self.size)
+        explained = F.try_divide(self.slope * self._co_moment, spread)
+        # Without any spread the share is null, which least() skips.
+        return F.when(explained < NOISE, 0.0).otherwise(F.least(explained, F.lit(1.0)))
 
 
 @dataclass(frozen=True)
@@ -132,7 +161,7 @@ class AnomalyDetector(Detector):
 
     def judge(self, history: History) -> Verdict:
         volume, price_range = F.col("volume"), F.col("price_range")
-        usual_volume, usual_range = history.aggregate(F.avg(volume)), history.aggregate(F.avg(price_range))
+        usual_volume, usual_range = history.mean(volume), history.mean(price_range)
         volume_ratio, price_ratio = ratio_or_zero(volume, usual_volume), ratio_or_zero(price_range, usual_range)
         heavy, wide = exceeds(volume_ratio, self.volume_limit), exceeds(price_ratio, self.price_limit)
         causes = F.concat_ws("_and_", F.when(heavy, "volume"), F.when(wide, "price"))

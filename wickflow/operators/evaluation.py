@@ -1,6 +1,5 @@
 """How good the detectors are, and how other settings would have done."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from wickflow.functions.numbers import simple_return
 from wickflow.operators.audits import QUANTILE_ACCURACY
 from wickflow.operators.bars import arrival_series, bar_series
-from wickflow.operators.detectors import BUILT_IN, WARMING_UP, AnomalyDetector, LinePredictor, exceeds
+from wickflow.operators.detectors import BUILT_IN, WARMING_UP, AnomalyDetector, Detector, LinePredictor, exceeds
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.signals import anomaly_signals, reach, score, scored_bars, signal_rows
 from wickflow.schemas import BAR_KEY
@@ -18,8 +17,8 @@ from wickflow.schemas import BAR_KEY
 _EQUAL_ERROR = 1.000001
 
 
-def _past_warm_up(signal_type: str) -> Column:
-    return F.col(signal_type)["direction"] != WARMING_UP
+def _past_warm_up(detector: Detector) -> Column:
+    return F.col(detector.signal_type)["history_size"] >= detector.min_history
 
 
 def prediction_accuracy(history: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def prediction_accuracy(history: DataFrame) -> DataFrame:
     return (
         score(moves, [predictor])
         .frame()
-        .where(_past_warm_up("prediction"))
+        .where(_past_warm_up(predictor))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("scored_bars"),
@@ -57,7 +56,7 @@ def prediction_window_search(history: DataFrame, sizes: Sequence[int] = (10, 20,
     )
     results = (
         scored_bars(history, predictors)
-        .where(_past_warm_up(predictors[0].signal_type))
+        .where(_past_warm_up(predictors[0]))
         .groupBy("symbol")
         .agg(F.count("*").alias("scored_bars"), F.array(*errors).alias("errors"))
         .select("symbol", "scored_bars", F.inline("errors"))
@@ -76,32 +75,40 @@ def anomaly_threshold_sweep(
 ) -> DataFrame:
     """The alerts per market that every combination of window size and limits would have raised.
 
-    All settings are counted side by side per symbol, so bars are never multiplied by settings.
+    Bars are first counted by the greatest limits that they exceed, so it is those counts, and not
+    the bars, that are set against every pair of limits.
     """
     detectors = [AnomalyDetector(window_size=size, signal_type=f"anomaly_{size}") for size in sizes]
 
-    def alerts(detector: AnomalyDetector, volume_limit: float, price_limit: float) -> Column:
-        ratios = F.col(detector.signal_type)["details"]
-        flagged = exceeds(ratios["volume_ratio"], volume_limit) | exceeds(ratios["price_ratio"], price_limit)
-        return F.struct(
-            F.lit(detector.window_size).alias("window_size"),
-            F.lit(float(volume_limit)).alias("volume_limit"),
-            F.lit(float(price_limit)).alias("price_limit"),
-            F.count_if(flagged).alias("flagged"),
-        )
+    def ratios(detector: AnomalyDetector) -> Column:
+        details = (f"{detector.signal_type}.details.{name}" for name in ("volume_ratio", "price_ratio"))
+        return F.struct(F.lit(detector.window_size).alias("window_size"), *details)
 
-    settings = itertools.starmap(alerts, itertools.product(detectors, volume_limits, price_limits))
-    return (
+    def greatest_exceeded(ratio: str, limits: Sequence[float]) -> Column:
+        return F.coalesce(*(F.when(exceeds(F.col(ratio), limit), limit) for limit in sorted(limits, reverse=True)))
+
+    counts = (
         scored_bars(history, detectors)
-        .where(_past_warm_up(detectors[0].signal_type))
-        .groupBy("market", "symbol")
-        .agg(F.count("*").alias("scored"), F.array(*settings).alias("settings"))
-        .select("market", "scored", F.inline("settings"))
+        .where(_past_warm_up(detectors[0]))
+        .select("market", "symbol", F.inline(F.array(*map(ratios, detectors))))
+        .groupBy(
+            "market",
+            "symbol",
+            "window_size",
+            greatest_exceeded("volume_ratio", volume_limits).alias("volume_level"),
+            greatest_exceeded("price_ratio", price_limits).alias("price_level"),
+        )
+        .count()
+    )
+    flagged = (F.col("volume_level") >= F.col("volume_limit")) | (F.col("price_level") >= F.col("price_limit"))
+    return (
+        counts.withColumn("volume_limit", F.explode(F.lit(list(map(float, volume_limits)))))
+        .withColumn("price_limit", F.explode(F.lit(list(map(float, price_limits)))))
         .groupBy("market", "window_size", "volume_limit", "price_limit")
         .agg(
-            F.sum("scored").alias("scored_bars"),
-            F.sum("flagged").alias("flagged_bars"),
-            F.count_if(F.col("flagged") > 0).alias("flagged_symbols"),
+            F.sum("count").alias("scored_bars"),
+            F.sum(F.when(flagged, F.col("count")).otherwise(0)).alias("flagged_bars"),
+            F.count_distinct(F.when(flagged, F.col("symbol"))).alias("flagged_symbols"),
         )
     )
 
@@ -143,14 +150,19 @@ def signal_order_drift(history: DataFrame) -> DataFrame:
     types = [detector.signal_type for detector in BUILT_IN]
 
     def directions(side: str) -> list[Column]:
-        return [F.when(_past_warm_up(name), F.col(name)["direction"]).alias(f"{side}_{name}") for name in types]
+        return [
+            F.when(_past_warm_up(detector), F.col(name)["direction"]).alias(f"{side}_{name}")
+            for detector, name in zip(BUILT_IN, types)
+        ]
 
     # History only grows, so a bar's last arrival has every signal that any earlier one had.
     arrivals = score(arrival_series(history, before=reach(BUILT_IN))).frame()
     live = greatest_per_group(arrivals.select(*BAR_KEY, "bar_id", *directions("live")), BAR_KEY, "bar_id")
     both = scored_bars(history).select(*BAR_KEY, *directions("batch")).join(live, list(BAR_KEY))
     views = (
-        F.struct(F.lit(name).alias("signal_type"), F.col(f"live_{name}").alias("live"), F.col(f"batch_{name}").alias("batch"))
+        F.struct(
+            F.lit(name).alias("signal_type"), F.col(f"live_{name}").alias("live"), F.col(f"batch_{name}").alias("batch")
+        )
         for name in types
     )
     return (

@@ -6,85 +6,99 @@ quarantine and counting. The reasons are ``not_json``, ``wrong_shape``, ``missin
 ``bad_value``. Prices and times are not judged here.
 """
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.functions import json_tokens as js
-from wickflow.functions.numbers import all_of, any_of
+from wickflow.functions.numbers import any_of
 from wickflow.functions.times import ISO_MILLIS_RANGE, iso_text_of_millis, utc_date
+from wickflow.operators.messages import token
 from wickflow.operators.relational import with_columns_once
 from wickflow.schemas import WIRE_BAR
 
 WHOLE_FRAME = -1
 
-# The keys under which both feeds send a bar's numbers, and the keys that each feed must send.
+# The keys under which each feed sends a bar's columns. Only stocks may omit any, and those then are 0.
 NUMBER_KEYS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
-STOCK_KEYS = ("S", "t", *NUMBER_KEYS.values())
-CRYPTO_KEYS = ("s", "t", "i", *NUMBER_KEYS.values(), "n", "x")
+STOCK_KEYS = {"symbol": "S", "time_text": "t", **NUMBER_KEYS}
+OPTIONAL_STOCK_KEYS = {"trades": "n", "vwap": "vw"}
+CRYPTO_KEYS = {"symbol": "s", "start": "t", "bar_interval": "i", **NUMBER_KEYS, "trades": "n", "closed": "x"}
 
 
 def decode_stock_frames(frames: DataFrame) -> DataFrame:
     """One outcome per item of a frame's JSON array. A bad item never affects its neighbours."""
-    parsed = with_columns_once(frames, {"items": js.parse_array(F.col("payload"))})
-    unreadable = F.col("items").isNull()
-    # The payload stays behind, or a frame of hundreds of items would be copied as many times.
-    items = parsed.withColumns(
-        {"fault": F.when(unreadable, _frame_fault()), "payload": F.when(unreadable, F.col("payload"))}
-    ).select("frame_id", "received_at", "fault", "payload", F.posexplode_outer("items").alias("item_index", "item"))
-    opened = with_columns_once(items, {"members": js.as_object(F.col("item"))})
-
-    members, is_item = F.col("members"), F.col("item_index").isNotNull()
-
-    def zero_if_absent(key: str, read) -> Column:
-        return F.when(js.has_key(members, key), read(js.member(members, key))).otherwise(0)
-
+    unreadable, is_item = F.isnull("items"), F.isnotnull("place")
+    items = with_columns_once(frames, {"items": js.parse_array(F.col("payload"))}).withColumns(
+        {
+            "fault": F.when(unreadable, _frame_fault()),
+            # A readable payload stays behind, or a frame of hundreds of items would be copied as often.
+            "payload": F.when(unreadable, F.col("payload")),
+        }
+    )
+    keys = {"kind": "T", **STOCK_KEYS, **OPTIONAL_STOCK_KEYS}
+    opened = with_columns_once(
+        items.select("*", F.posexplode_outer("items").alias("place", "item")),
+        {"tokens": js.pick(js.as_object(F.col("item")), keys)},
+    )
     located = opened.withColumns(
         {
-            "item_index": F.coalesce("item_index", F.lit(WHOLE_FRAME)),
-            "fault": F.when(is_item & members.isNull(), "wrong_shape").otherwise(F.col("fault")),
-            "claims_bar": js.as_text(js.member(members, "T")).eqNullSafe("b"),
+            "item_index": F.coalesce("place", F.lit(WHOLE_FRAME)),
+            "fault": F.when(is_item & F.isnull("tokens"), "wrong_shape").otherwise(F.col("fault")),
+            "claims_bar": js.as_text(token("kind")).eqNullSafe("b"),
         }
     )
+
+    def or_zero(name: str, read: Callable[[Column], Column]) -> Column:
+        is_sent = F.array_contains("tokens.keys", OPTIONAL_STOCK_KEYS[name])
+        return F.when(is_sent, read(token(name))).otherwise(0)
+
     values = {
-        "symbol": js.as_text(js.member(members, "S")),
-        "time_text": js.as_text(js.member(members, "t")),
-        "trades": zero_if_absent("n", js.as_loose_count),
-        "vwap": zero_if_absent("vw", js.as_loose_number),
+        "time_text": js.as_text(token("time_text")),
+        "trades": or_zero("trades", js.as_loose_count),
+        "vwap": or_zero("vwap", js.as_loose_number),
         "closed": F.lit(True),
         "bar_interval": F.lit("1Min"),
     }
     item_text = F.coalesce(js.as_text_or_json(F.col("item")), F.lit("null"))
-    return _outcomes(located, "stock", STOCK_KEYS, values, F.when(is_item, item_text).otherwise(F.col("payload")))
+    text = F.when(is_item, item_text).otherwise(F.col("payload"))
+    return _outcomes(located, "stock", STOCK_KEYS.values(), values, text)
 
 
 def decode_crypto_frames(frames: DataFrame) -> DataFrame:
     """One outcome per frame. Candles in progress are bars too, with ``closed`` false."""
-    parsed = with_columns_once(frames, {"root": js.parse_object(F.col("payload"))})
-    events = with_columns_once(parsed, {"event": js.as_object(js.member(F.col("root"), "data"))})
-    opened = with_columns_once(events, {"members": js.as_object(js.member(F.col("event"), "k"))})
-    located = opened.withColumns(
+    levels = {
+        "root": js.pick(js.parse_object(F.col("payload")), {"event": "data"}),
+        "event": js.pick(js.as_object(F.col("root.event")), {"kind": "e", "candle": "k"}),
+        "tokens": js.pick(js.as_object(F.col("event.candle")), CRYPTO_KEYS),
+    }
+    for name, picked in levels.items():
+        frames = with_columns_once(frames, {name: picked})
+    located = frames.withColumns(
         {
             "item_index": F.lit(WHOLE_FRAME),
-            "fault": F.when(F.col("root").isNull(), _frame_fault()),
-            "claims_bar": js.as_text(js.member(F.col("event"), "e")).eqNullSafe("kline"),
+            "fault": F.when(F.isnull("root"), _frame_fault()),
+            "claims_bar": js.as_text(F.col("event.kind")).eqNullSafe("kline"),
+            "vwap": F.lit(None).cast("double"),
         }
     )
-    members = F.col("members")
-    start = js.as_integer(js.member(members, "t"))
+    start = js.as_integer(token("start"))
     values = {
-        "symbol": js.as_text(js.member(members, "s")),
         "time_text": F.when(start.between(*ISO_MILLIS_RANGE), iso_text_of_millis(start)),
-        "trades": js.as_loose_count(js.member(members, "n")),
-        "closed": js.as_boolean(js.member(members, "x")),
-        "bar_interval": js.as_text(js.member(members, "i")),
+        "trades": js.as_loose_count(token("trades")),
+        "closed": js.as_boolean(token("closed")),
+        "bar_interval": js.as_text(token("bar_interval")),
     }
-    with_vwap = located.withColumn("vwap", F.lit(None).cast("double"))
-    return _outcomes(with_vwap, "crypto", CRYPTO_KEYS, values, F.col("payload"))
+    return _outcomes(located, "crypto", CRYPTO_KEYS.values(), values, F.col("payload"))
 
 
-DECODERS = {"stock": decode_stock_frames, "crypto": decode_crypto_frames}
+def decode_feeds(frames_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    """The outcomes of the feeds ``stock`` and ``crypto``, or of either, in one table."""
+    decoders = {"stock": decode_stock_frames, "crypto": decode_crypto_frames}
+    outcomes = (decoders[feed](frames) for feed, frames in frames_by_feed.items())
+    return functools.reduce(DataFrame.unionByName, outcomes)
 
 
 def _frame_fault() -> Column:
@@ -92,11 +106,11 @@ def _frame_fault() -> Column:
 
 
 def _outcomes(
-    items: DataFrame, feed: str, required: tuple[str, ...], values: Mapping[str, Column], text: Column
+    items: DataFrame, feed: str, required: Iterable[str], values: Mapping[str, Column], text: Column
 ) -> DataFrame:
-    members, claims_bar = F.col("members"), F.col("claims_bar")
-    values = {**values, **{name: js.as_loose_number(js.member(members, key)) for name, key in NUMBER_KEYS.items()}}
-    complete = members.isNotNull() & all_of(js.has_key(members, key) for key in required)
+    numbers = {name: js.as_loose_number(token(name)) for name in NUMBER_KEYS}
+    values = {"symbol": js.as_text(token("symbol")), **numbers, **values}
+    claims_bar, complete = F.col("claims_bar"), F.array_size(js.absent_keys(F.col("tokens"), required)) == 0
     unusable = claims_bar & any_of(F.isnull(name) for name in values)
     reason = F.coalesce("fault", F.when(unusable, F.when(complete, "bad_value").otherwise("missing_key")))
     return (
@@ -109,7 +123,7 @@ def _outcomes(
             "received_at",
             (claims_bar & ~unusable).alias("is_bar"),
             "reject_reason",
-            F.when(F.col("reject_reason").isNotNull(), text).alias("rejected_text"),
+            F.when(F.isnotnull("reject_reason"), text).alias("rejected_text"),
             *WIRE_BAR,
         )
     )

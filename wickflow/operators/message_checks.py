@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickflow.functions import json_tokens as js
 from wickflow.functions.numbers import all_of, any_of, below
-from wickflow.operators.messages import wire_key, wire_token, with_members
+from wickflow.operators.messages import token, wire_key, with_tokens
 from wickflow.operators.relational import with_columns_once
 from wickflow.schemas import BAR_NUMBERS, CANDLE_SIZES, WIRE_BAR
 
@@ -17,17 +17,16 @@ def check_contract(messages: DataFrame) -> DataFrame:
 
     Unlike validation this allows no tolerance, accepts zero volume and lets NaN pass.
     """
-    members = F.col("members")
-    required = [wire_key(name) for name in (*_REQUIRED_TEXTS, *BAR_NUMBERS, "bar_interval")]
-    values = {name: js.as_number(wire_token(name)) for name in BAR_NUMBERS}
-    values |= {name: F.nullif(js.as_text(wire_token(name)), F.lit("")) for name in ("symbol", "time_text")}
-    absent = F.concat_ws(",", *(F.when(~js.has_key(members, key), key) for key in required))
-    read = with_columns_once(with_members(messages), {**values, "missing_fields": F.nullif(absent, F.lit(""))})
+    required = (*_REQUIRED_TEXTS, *BAR_NUMBERS, "bar_interval")
+    values = {name: js.as_number(token(name)) for name in BAR_NUMBERS}
+    values |= {name: F.nullif(js.as_text(token(name)), F.lit("")) for name in ("symbol", "time_text")}
+    absent = F.array_join(js.absent_keys(F.col("tokens"), map(wire_key, required)), ",")
+    read = with_columns_once(with_tokens(messages, values), {**values, "absent": absent})
 
     open_, high, low, close, price, volume = (F.col(name) for name in BAR_NUMBERS)
     verdict = (
-        F.when(members.isNull(), "not_object")
-        .when(F.col("missing_fields").isNotNull(), "missing_field")
+        F.when(F.isnull("tokens"), "not_object")
+        .when(F.col("absent") != "", "missing_field")
         .when(any_of(F.isnull(name) for name in values), "wrong_type")
         .when(below(high, low), "high_below_low")
         .when(below(high, open_) | below(high, close), "high_not_highest")
@@ -36,7 +35,8 @@ def check_contract(messages: DataFrame) -> DataFrame:
         .when(price <= 0, "non_positive_price")
         .otherwise("ok")
     )
-    return read.select("message_id", "topic", verdict.alias("verdict"), "missing_fields")
+    missing_fields = F.nullif("absent", F.lit("")).alias("missing_fields")
+    return read.select("message_id", "topic", verdict.alias("verdict"), missing_fields)
 
 
 def conform(messages: DataFrame) -> DataFrame:
@@ -51,11 +51,11 @@ def conform(messages: DataFrame) -> DataFrame:
         "is_bullish": js.as_boolean,
     }
     readers = required | optional
-    tokens = with_columns_once(with_members(messages), {f"{name}_token": wire_token(name) for name in readers})
-    typed = with_columns_once(tokens, {name: read(F.col(f"{name}_token")) for name, read in readers.items()})
+    values = {name: read(token(name)) for name, read in readers.items()}
+    typed = with_columns_once(with_tokens(messages, readers), values)
     return typed.where(
         all_of(F.isnotnull(name) for name in required)
-        & all_of(F.isnotnull(name) | F.isnull(f"{name}_token") for name in optional)
+        & all_of(F.isnotnull(name) | token(name).isNull() for name in optional)
         & ~below(F.col("high"), F.col("low"))
     ).select("message_id", *readers)
 
@@ -67,9 +67,8 @@ def _whole_number(token: Column) -> Column:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each topic carried each top-level key with each JSON type."""
     members = F.col("members")
-    fields = with_members(messages).select(
-        "topic", "broker_time", "members", F.explode(F.array_distinct(members["keys"])).alias("field_name")
-    )
+    parsed = with_columns_once(messages, {"members": js.parse_object(F.col("payload"))})
+    fields = parsed.withColumn("field_name", F.explode(F.array_distinct(members["keys"])))
     return fields.groupBy(
         "topic",
         "field_name",

@@ -1,6 +1,6 @@
 """Bars as keyed JSON messages: encoding, routing and decoding, for the raw and the clean topics."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,33 +21,28 @@ _WIRE_NAMES = {"time_text": "timestamp", "bar_interval": "interval", "broker_tim
 
 _CLEAN_BAR = {"broker_time": schemas.TIME, **schemas.WIRE_BAR, **schemas.CANDLE_FEATURES}
 
-_STRICT_READERS = {
-    schemas.TEXT: js.as_text_or_json,
-    schemas.DOUBLE: js.as_number,
-    schemas.INT: lambda token: js.as_integer(token, "int"),
-    schemas.FLAG: js.as_boolean,
-}
-
 
 def wire_key(column: str) -> str:
     """The payload key of a bar column."""
     return _WIRE_NAMES.get(column, column)
 
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``, the parsed payload; null unless that is a JSON object."""
-    return with_columns_once(messages, {"members": js.parse_object(F.col("payload"))})
+def with_tokens(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add ``tokens``, a struct of the JSON tokens for some bar columns; null unless the payload is an object."""
+    keys = {name: wire_key(name) for name in columns}
+    return with_columns_once(messages, {"tokens": js.pick(js.parse_object(F.col("payload")), keys)})
 
 
-def wire_token(column: str) -> Column:
-    """The JSON token for a bar column, on rows from :func:`with_members`."""
-    return js.member(F.col("members"), wire_key(column))
+def token(column: str) -> Column:
+    """The JSON token for a bar column, on rows that have ``tokens``."""
+    return F.col(f"tokens.{column}")
 
 
-def _decode(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
-    values = {name: _STRICT_READERS[schemas.WIRE_BAR[name]](wire_token(name)) for name in columns}
-    values["is_object"] = F.col("members").isNotNull()
-    return with_columns_once(with_members(messages), values).drop("members")
+def _decode(messages: DataFrame, columns: Collection[str]) -> DataFrame:
+    wire = schemas.struct(**{wire_key(name): schemas.WIRE_BAR[name] for name in columns})
+    parsed = with_columns_once(messages, {"bar": js.parse_record(F.col("payload"), wire)})
+    fields = {name: F.col("bar")[wire_key(name)] for name in columns}
+    return parsed.withColumns({**fields, "is_object": F.isnotnull("bar")}).drop("bar")
 
 
 def parse_bars(messages: DataFrame, columns: Sequence[str] = tuple(schemas.WIRE_BAR)) -> DataFrame:

@@ -6,7 +6,8 @@ zero and notes how much of its unknown starting value would be left at every row
 values follow from the same recurrence over the chunks' last rows.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -28,66 +29,68 @@ class Recurrence(NamedTuple):
 
 def with_recurrences(series: Series, **recurrences: Recurrence) -> Series:
     """Add one column per recurrence. All other columns pass through Python, so keep them few."""
+    names = list(recurrences)
     terms = {"_first": ~F.coalesce(F.lag(OWN).over(series.window), F.lit(False))}
-    local = {}
     for name, (keep, add) in recurrences.items():
-        terms |= {f"_keep_{name}": keep, name: add}
-        keep = F.col(f"_keep_{name}")
-        local[name] = Recurrence(keep, F.col(name))
-        if series.is_cut:
-            local[f"_left_{name}"] = Recurrence(keep, F.when(F.col("_first"), keep).otherwise(0.0))
+        terms |= {_kept(name): keep.cast("double"), name: add.cast("double")}
     own = series.with_columns(**terms).where(F.lit(True))
-    order = (*series.chunk_key, series.order, *series.ties)
-    solved = replace(own, rows=_solve(own.rows, order, local))
+    order = (*series.chunk_key, series.order)
+    solved = replace(own, rows=_solve(own.rows, order, names, with_kept=series.is_cut))
     if not series.is_cut:
         return solved
 
-    ends = (
-        _solve(own.cut_rows(), order, local)
-        .groupBy(KEY_HASH, CHUNK)
-        .agg(*(F.max_by(name, series.order).alias(name) for name in local))
-    )
-    exact = {
-        name: F.col(name) + F.col(f"_left_{name}") * F.coalesce(f"_start_{name}", F.lit(0.0))
-        for name in recurrences
-    }
-    started = solved.with_chunk_values(_starting_values(ends, list(recurrences)))
-    helpers = [f"{prefix}{name}" for name in recurrences for prefix in ("_left_", "_start_")]
-    return replace(started, rows=started.rows.withColumns(exact).drop(*helpers))
+    chunks = _solve(own.cut_rows(), order, names, with_kept=True, carry=[KEY_HASH, CHUNK, series.order], only_ends=True)
+    last_values = (F.max_by(name, series.order).alias(name) for name in (*names, *map(_kept, names)))
+    started = solved.with_chunk_values(_starting_values(chunks.groupBy(KEY_HASH, CHUNK).agg(*last_values), names))
+    exact = {name: F.col(name) + F.col(_kept(name)) * F.coalesce(f"_start.{name}", F.lit(0.0)) for name in names}
+    return replace(started, rows=started.rows.withColumns(exact).drop("_start", *map(_kept, names)))
+
+
+def _kept(name: str) -> str:
+    return f"_kept_{name}"
 
 
 def _starting_values(ends: DataFrame, names: Sequence[str]) -> DataFrame:
     """The value with which each chunk starts: the true last value of the chunk before it."""
     chunks = Window.partitionBy(KEY_HASH).orderBy(CHUNK)
-    ordered = ends.withColumns({"_first": F.row_number().over(chunks) == 1, "_next": F.lead(CHUNK).over(chunks)})
-    across = {name: Recurrence(F.col(f"_left_{name}"), F.col(name)) for name in names}
-    return _solve(ordered, (KEY_HASH, CHUNK), across).select(
-        KEY_HASH, F.col("_next").alias(CHUNK), *(F.col(name).alias(f"_start_{name}") for name in names)
-    )
-
-
-def _solve(rows: DataFrame, order: Sequence[Column | str], recurrences: Mapping[str, Recurrence]) -> DataFrame:
+    flagged = ends.withColumn("_first", F.row_number().over(chunks) == 1)
+    solved = _solve(flagged, (KEY_HASH, CHUNK), names)
+    return solved.select(KEY_HASH, (F.col(CHUNK) + 1).alias(CHUNK), F.struct(*names).alias("_start"))
+
+
+def _solve(
+    rows: DataFrame,
+    order: Sequence[str],
+    names: Sequence[str],
+    *,
+    with_kept: bool = False,
+    carry: Sequence[str] | None = None,
+    only_ends: bool = False,
+) -> DataFrame:
     """Run the recurrences down each partition, restarting on every row flagged ``_first``.
 
     The window that made the flag has already brought the rows of each run into one partition.
+    ``with_kept`` also returns the product of the run's ``keep`` factors so far. ``only_ends`` leaves
+    out rows that are certainly not the last of their run.
     """
-    names = list(recurrences)
-    terms = {name: add.cast("double") for name, (_, add) in recurrences.items()}
-    keeps = {f"_keep_{name}": F.when(F.col("_first"), 0.0).otherwise(keep) for name, (keep, _) in recurrences.items()}
-    prepared = rows.sortWithinPartitions(*order).withColumns(terms | keeps).drop("_first")
-    schema = prepared.drop(*keeps).schema
-    kept = schema.names
+    terms = ["_first", *names, *map(_kept, names)]
+    carry = carry or [name for name in rows.columns if name not in terms]
+    outputs = [*carry, *names, *(map(_kept, names) if with_kept else ())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = dict.fromkeys(names, 0.0)
+        last = defaultdict(float)
         for batch in batches:
-            columns = {name: batch[name] for name in kept}
+            first, values = batch["_first"].to_numpy(zero_copy_only=False), {}
             for name in names:
-                values = linear_scan(batch[f"_keep_{name}"].to_numpy(), batch[name].to_numpy(), last[name])
-                columns[name], last[name] = values, values[-1]
-            yield pa.record_batch(columns)
-
-    return prepared.mapInArrow(run, schema)
+                keep = batch[_kept(name)].to_numpy()
+                adds = {name: batch[name].to_numpy()} | ({_kept(name): keep * first} if with_kept else {})
+                for output, add in adds.items():
+                    values[output] = linear_scan(keep * ~first, add, last[output])
+                    last[output] = values[output][-1]
+            result = pa.record_batch({name: values[name] if name in values else batch[name] for name in outputs})
+            yield result.filter(np.append(first[1:], True)) if only_ends else result
+
+    return rows.sortWithinPartitions(*order).select(*carry, *terms).mapInArrow(run, rows.select(*outputs).schema)
 
 
 def linear_scan(keep: np.ndarray, add: np.ndarray, start: float) -> np.ndarray:

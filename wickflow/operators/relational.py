@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def outside_whole_stage(value: Column) -> Column:
+    """``value``, in a form that keeps the step computing it out of whole-stage code generation.
+
+    Spark fuses consecutive steps into one method, and the JVM never compiles a method of more than
+    8,000 bytes. A wide step is several times faster on its own, where any lambda puts it.
+    """
+    return F.get(F.transform(F.array(F.lit(0)), lambda _: value), 0)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to repeat.
 
     Catalyst copies a projected expression into every filter that it pushes below the projection.
     It never pushes a filter below the generator that makes the filtered column.
     """
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    computed = outside_whole_stage(F.struct(*(value.alias(name) for name, value in columns.items())))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 

@@ -206,7 +206,8 @@ def _assign_chunks(rows: DataFrame, key: Sequence[str], order: str, cuts: pa.Tab
     most_cuts = max(len(starts) for starts in cuts["_starts"])
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + 2**bit
-        searched = searched.withColumn("_passed", F.when(has_reached("_starts", further - 1), further).otherwise(passed))
+        narrowed = F.when(has_reached("_starts", further - 1), further).otherwise(passed)
+        searched = searched.withColumn("_passed", narrowed)
 
     own = passed + F.col("_starts").isNotNull().cast("int")
     lent_back = (passed > 0) & ~has_reached("_run_outs", passed - 1)

@@ -14,9 +14,11 @@ from wickflow.operators.detectors import (
     AnomalyDetector,
     Detector,
     History,
+    Line,
     LinePredictor,
     TrendDetector,
 )
+from wickflow.operators.relational import outside_whole_stage, with_columns_once
 from wickflow.operators.series import Series
 from wickflow.schemas import BAR_KEY
 
@@ -36,18 +38,19 @@ def score(series: Series, detectors: Sequence[Detector] = BUILT_IN) -> Series:
     """
     if len({detector.signal_type for detector in detectors}) < len(detectors):
         raise ValueError("every detector needs a signal type of its own")
-    statistics, verdicts = {}, {}
+    windows, derived, verdicts = {}, {}, {}
     for detector in detectors:
         history = History(series, detector.window_size, detector.signal_type)
         verdicts[detector.signal_type] = _verdict_struct(detector, history)
-        statistics |= history.columns
+        windows |= history.window_columns
+        derived |= history.derived_columns
     counted = series.with_columns(**candle_features(), **{STEP: series.step()})
-    return counted.with_columns(**statistics).with_columns(**verdicts)
+    return counted.with_columns(**windows).with_columns(**derived).with_columns(**verdicts)
 
 
 def _verdict_struct(detector: Detector, history: History) -> Column:
     verdict = detector.judge(history)
-    ready = history.size >= detector.min_history if detector.min_history else F.lit(True)
+    ready = outside_whole_stage(history.size >= detector.min_history) if detector.min_history else F.lit(True)
     return F.struct(
         F.when(ready, verdict.direction).otherwise(WARMING_UP).alias("direction"),
         F.when(ready, verdict.confidence.cast("double")).otherwise(0.0).alias("confidence"),
@@ -122,3 +125,17 @@ def prediction_signals(history: DataFrame, detector: LinePredictor = LinePredict
         "details.price_delta",
         F.col("history_size").alias("window_size"),
     )
+
+
+def next_close_forecasts(newest: DataFrame, predictor: LinePredictor = LinePredictor()) -> DataFrame:
+    """Extend the line through each symbol's closes by one bar. ``newest`` has no more bars than the window."""
+    windows = newest.groupBy("symbol").agg(
+        F.max("bar_time").alias("last_time"),
+        F.max_by("close", "bar_time").alias("last_close"),
+        F.count("*").cast("int").alias("window_size"),
+        F.sort_array(F.collect_list(F.struct("bar_time", "close")))["close"].alias("closes"),
+    )
+    sums = dict(zip(("first", "total", "moment", "squares"), Line.sums("closes", predictor.window_size)))
+    line = Line(F.col("window_size"), *map(F.col, sums))
+    fitted = with_columns_once(windows.where(line.size >= predictor.min_history), sums)
+    return fitted.withColumns({"next_close": line.next_value, "confidence": line.r_squared}).drop("closes", *sums)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -40,6 +40,15 @@ def order_value(rows: DataFrame, order: str) -> Column:
     return F.unix_micros(order) if isinstance(rows.schema[order].dataType, TimestampType) else F.col(order)
 
 
+def _min_chunk_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS)))
+
+
+def is_worth_splitting(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many rows could hold up a task if they all had one key."""
+    return row_count > _CHUNKS_WORTH_SPLITTING * _min_chunk_rows(spark)
+
+
 @dataclass(frozen=True)
 class KeyProfile:
     """Sampled ``(key hash, position)`` points, and how many of them stand for one task's share.
@@ -66,13 +75,12 @@ class KeyProfile:
         spares a pass when an upper bound is known; ``work_per_row`` is for rows that will fan out.
         """
         spark = rows.sparkSession
-        smallest = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS)))
         row_count = rows.count() if row_count is None else row_count
         work = row_count * work_per_row
-        if work <= _CHUNKS_WORTH_SPLITTING * smallest:
+        if not is_worth_splitting(spark, work):
             return cls()
         fair_share = work / (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        chunk_rows = max(smallest, min(fair_share, _MAX_CHUNK_ROWS)) / work_per_row
+        chunk_rows = max(_min_chunk_rows(spark), min(fair_share, _MAX_CHUNK_ROWS)) / work_per_row
         fraction = min(1.0, _POINTS_PER_CHUNK / chunk_rows, _MAX_POINTS / row_count)
         position = order_value(rows, order) if order else F.lit(0)
         points = rows.select(key_hash(key).alias(KEY_HASH), position.alias("position"))

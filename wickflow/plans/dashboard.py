@@ -35,7 +35,8 @@ def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar beside its predicted price from the signal table."""
-    return serving.prediction_overlay(read_input(spark, data_dir, "bar_history"), backfill_signal_table(spark, data_dir))
+    history = read_input(spark, data_dir, "bar_history")
+    return serving.prediction_overlay(history, backfill_signal_table(spark, data_dir))
 
 
 def serve_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def serve_signal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close that every page load could show, and what became of it."""
-    return as_of.price_as_known(read_input(spark, data_dir, "dashboard_requests"), read_input(spark, data_dir, "bar_history"))
+    requests = read_input(spark, data_dir, "dashboard_requests")
+    return as_of.price_as_known(requests, read_input(spark, data_dir, "bar_history"))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wickflow.operators.messages import from_published_messages
 from wickflow.operators.signals import SIGNAL_ORIGIN
 from wickflow.plans.scratch import drain
 from wickflow.schemas import INT, LONG, TEXT, WIRE_BAR
-from wickflow.sources.inputs import input_path, read_input
+from wickflow.sources.inputs import input_path, read_input, spread
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import FolderTopics
 from wickflow.streaming.ingest import CANDLE_TABLE, ingest_feeds, track_open_candles
@@ -59,9 +59,8 @@ def quarantine_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily throughput of each feed."""
-    stocks = frames.decode_stock_frames(read_input(spark, data_dir, "stock_frames"))
-    crypto = frames.decode_crypto_frames(read_input(spark, data_dir, "crypto_frames"))
-    return frames.feed_counts(stocks.unionByName(crypto))
+    landed = {feed: spread(read_input(spark, data_dir, f"{feed}_frames")) for feed in ("stock", "crypto")}
+    return frames.feed_counts(frames.decode_feeds(landed))
 
 
 def stream_open_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +72,19 @@ def stream_open_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the backup feed's bars put on the raw topics."""
     topics = scratch_folder(spark, "backfill-topics")
-    counts = cleaning.publish_backfill(spark, source=input_path(data_dir, "backfill_bars"), target=topics, label="backfill")
+    counts = cleaning.publish_backfill(
+        spark, source=input_path(data_dir, "backfill_bars"), target=topics, label="backfill"
+    )
     log.info("bars published: %s", counts)
-    return FolderTopics(spark, topics).read().select(F.col("message_id").alias("backfill_id"), "topic", "message_key", "payload")
+    published = FolderTopics(spark, topics).read()
+    return published.select(F.col("message_id").alias("backfill_id"), "topic", "message_key", "payload")
 
 
 def rebuild_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table after replaying both feeds' frames through every stage."""
     home = scratch_folder(spark, "rebuild")
-    rebuild(spark, StreamRun(home), **_frame_sources(data_dir), bar_table=f"{home}/bars", signal_table=f"{home}/signals")
+    rebuild(
+        spark, StreamRun(home), **_frame_sources(data_dir), bar_table=f"{home}/bars", signal_table=f"{home}/signals"
+    )
     signals = open_table(spark, f"{home}/signals").read(REBUILT_SIGNALS)
     return signals.select(*SIGNAL_ORIGIN, "close", "signal_type", "direction", "confidence", "predicted_price")

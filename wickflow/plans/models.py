@@ -36,10 +36,11 @@ def pooled_return_model(spark: SparkSession, data_dir: str, test_from: dt.dateti
 
 
 def anomaly_risk_model(spark: SparkSession, data_dir: str, test_from: dt.datetime = TEST_FROM) -> DataFrame:
-    """For every held-out bar, the learned probability that the next one is anomalous."""
+    """For every held-out bar that has a next one, the learned probability that the next is anomalous."""
     source, model = input_path(data_dir, "bar_history"), scratch_folder(spark, "anomaly-risk-model")
     training.train_anomaly_risk(spark, source=source, model=model, until=test_from)
-    return training.score_anomaly_risk(spark, source=source, model=model, since=test_from)
+    scored = training.score_anomaly_risk(spark, source=source, model=model, since=test_from)
+    return scored.dropna(subset="next_is_anomaly")
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str, test_from: dt.datetime = TEST_FROM) -> DataFrame:

@@ -7,43 +7,47 @@ from wickflow.operators import audits, message_checks, messages, quality
 from wickflow.plans.scratch import drain, read_with_open_part
 from wickflow.schemas import BAR_KEY, BAR_TABLE, ENRICHED_BAR, WIRE_BAR
 from wickflow.sources.archive import Archive
-from wickflow.sources.inputs import input_path, read_input
+from wickflow.sources.inputs import input_path, read_input, spread
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import FolderTopics
 from wickflow.streaming import consumers, monitors, process
 from wickflow.workspace import scratch_folder
 
 
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "raw_messages"))
+
+
 def parse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that name a symbol, decoded but not validated."""
-    bars = messages.parse_bars(read_input(spark, data_dir, "raw_messages"))
+    bars = messages.parse_bars(_payloads(spark, data_dir))
     return bars.select("message_id", "topic", "broker_time", *WIRE_BAR)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that never reach the bar table, with the first rule each breaks."""
-    screened = messages.screen_messages(read_input(spark, data_dir, "raw_messages"))
+    screened = messages.screen_messages(_payloads(spark, data_dir))
     return quality.rejected(screened).select("message_id", "topic", "reject_reason", "payload")
 
 
 def check_message_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message's first fault of shape, type or price logic."""
-    return message_checks.check_contract(read_input(spark, data_dir, "raw_messages"))
+    return message_checks.check_contract(_payloads(spark, data_dir))
 
 
 def conform_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that can be coerced to a typed record."""
-    return message_checks.conform(read_input(spark, data_dir, "raw_messages"))
+    return message_checks.conform(_payloads(spark, data_dir))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that producers really send."""
-    return message_checks.schema_drift(read_input(spark, data_dir, "raw_messages"))
+    return message_checks.schema_drift(_payloads(spark, data_dir))
 
 
 def routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean bars go to each topic, and from which markets."""
-    return messages.routing_counts(read_input(spark, data_dir, "raw_messages"))
+    return messages.routing_counts(_payloads(spark, data_dir))
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

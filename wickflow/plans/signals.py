@@ -86,7 +86,9 @@ def repair_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
         target=build_signal_table(spark, data_dir),
     )
     turned = changes.where(~F.col("direction").eqNullSafe(F.col("old_direction")))
-    return turned.select(*SIGNAL_KEY, "old_direction", F.col("direction").alias("new_direction"), "confidence", "predicted_price")
+    return turned.select(
+        *SIGNAL_KEY, "old_direction", F.col("direction").alias("new_direction"), "confidence", "predicted_price"
+    )
 
 
 def export_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantine = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
     cleaning.split_backfill(spark, source=input_path(data_dir, "backfill_bars"), target=accepted, quarantine=quarantine)
     labels = dict.fromkeys(("reject_reason", "symbol", "market", "time_text"), TEXT)
-    return open_table(spark, quarantine).read(schemas.struct(backfill_id=LONG, **labels, **schemas.doubles(*BAR_NUMBERS)))
+    columns = schemas.struct(backfill_id=LONG, **labels, **schemas.doubles(*BAR_NUMBERS))
+    return open_table(spark, quarantine).read(columns)
 
 
 def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,9 @@ def upsert_backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bars after merging the backfill into it, and what happened to each."""
     target, quarantine = scratch_folder(spark, "current-bars"), scratch_folder(spark, "quarantine")
     bar_table.load_current_bars(spark, source=input_path(data_dir, "bar_history"), target=target)
-    actions = bar_table.merge_backfill(spark, source=input_path(data_dir, "backfill_bars"), target=target, quarantine=quarantine)
+    actions = bar_table.merge_backfill(
+        spark, source=input_path(data_dir, "backfill_bars"), target=target, quarantine=quarantine
+    )
     merged = open_table(spark, target).read(bar_table.CURRENT_BARS)
     return merged.join(actions, list(BAR_KEY), "left").fillna({"merge_action": "kept"})
 
@@ -82,7 +85,8 @@ def repair_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = archive.repair(bars.current_bars(history.where(is_late)))
 
     after, added, removed = F.col("bars_after"), F.col("bars_added"), F.col("bars_removed")
-    days = archive.read().groupBy("market", utc_date("bar_time").alias("bar_date")).agg(F.count("*").alias("bars_after"))
+    bar_date = utc_date("bar_time").alias("bar_date")
+    days = archive.read().groupBy("market", bar_date).agg(F.count("*").alias("bars_after"))
     return days.join(changes, ["market", "bar_date"], "full").fillna(0).select(
         "market",
         "bar_date",

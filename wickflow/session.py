@@ -10,6 +10,8 @@ _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, so such stages are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,6 +19,8 @@ _EVERYWHERE = {
 _ONE_MACHINE = {
     # Listing a local folder directly beats launching a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Windows cost more per byte than Spark assumes when it merges small shuffle partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -60,11 +60,9 @@ class Archive:
         self._refuse_if_streamed()
         self._days.overwrite(_to_stored(bars))
 
-    def stream_writer(self, bars: DataFrame, files_per_day: int = 24) -> DataStreamWriter:
-        """A sink that appends each streamed bar once, spreading a day over up to ``files_per_day`` tasks."""
-        lane = F.pmod(F.xxhash64("bar_id"), F.lit(files_per_day))
-        gathered = _to_stored(bars).repartition(*PARTITIONS, lane)
-        return gathered.writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", self._folder.path)
+    def stream_writer(self, bars: DataFrame) -> DataStreamWriter:
+        """A sink that appends each streamed bar once. Bars arrive roughly by day, so it needs no shuffle."""
+        return _to_stored(bars).writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", self._folder.path)
 
     def read(self) -> DataFrame:
         """All archived bars."""

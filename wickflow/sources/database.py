@@ -1,7 +1,7 @@
 """Tables in a SQL database, written so that a retry never stores a row twice.
 
 Executors fill a staging table in parallel, and one transaction then moves its rows to the target.
-Only standard SQL is used. The JDBC driver must be on Spark's class path.
+Only standard SQL is used. The database's JDBC jar must be on Spark's class path.
 """
 
 import re
@@ -50,10 +50,8 @@ class DatabaseTable:
         if not self._has_table(ledger):
             self._transact(f'CREATE TABLE {_quoted(ledger)} ("label" VARCHAR(200) NOT NULL PRIMARY KEY)')
         literal = "'" + label.replace("'", "''") + "'"
-        with self._connect() as connection:
-            found = connection.createStatement().executeQuery(f'SELECT 1 FROM {_quoted(ledger)} WHERE "label" = {literal}')
-            if found.next():
-                return
+        if self._first_value(f'SELECT 1 FROM {_quoted(ledger)} WHERE "label" = {literal}'):
+            return
         with self._staged(rows) as (_, insert):
             self._transact(f"INSERT INTO {_quoted(ledger)} VALUES ({literal})", insert)
 
@@ -90,13 +88,11 @@ class DatabaseTable:
         whole = reader.load()
         if "bar_time" not in whole.columns:
             return whole
-        with self._connect() as connection:
-            span = connection.createStatement().executeQuery(f'SELECT MIN("bar_time"), MAX("bar_time") FROM {self._table}')
-            span.next()
-            first, last = span.getString(1), span.getString(2)
+        first, last = (self._first_value(f'SELECT {end}("bar_time") FROM {self._table}') for end in ("MIN", "MAX"))
         if first == last:
             return whole
-        return reader.load(partitionColumn="bar_time", lowerBound=first, upperBound=last, numPartitions=self._max_connections)
+        split = reader.options(partitionColumn="bar_time", lowerBound=first, upperBound=last)
+        return split.load(numPartitions=self._max_connections)
 
     @contextmanager
     def _staged(self, rows: DataFrame, key: Sequence[str] = ()) -> Iterator[tuple[str, str]]:
@@ -121,6 +117,11 @@ class DatabaseTable:
     def _connect(self):
         return closing(self._spark._jvm.java.sql.DriverManager.getConnection(self._url))
 
+    def _first_value(self, query: str) -> str | None:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getString(1) if result.next() else None
+
     def _has_table(self, name: str) -> bool:
         with self._connect() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickflow.functions.times import utc_date
 from wickflow.schemas import SIGNAL_TABLE
+from wickflow.sources.files import Folder
 from wickflow.sources.partitions import folder_label, partition_writer
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": False}
@@ -21,7 +22,7 @@ def write_export(signals: DataFrame, path: str) -> None:
         "bar_date": utc_date("bar_time"),
     }
     rows = signals.select(*SIGNAL_TABLE.names).withColumns(folders)
-    partition_writer(rows, list(folders)).options(**_JSON_OPTIONS).json(path)
+    partition_writer(rows, Folder(rows.sparkSession, path), list(folders)).options(**_JSON_OPTIONS).json(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -26,12 +26,10 @@ class Folder:
         """Whether the path names a plain file."""
         return self.exists() and self._files.getFileStatus(self._handle).isFile()
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._handle))
-        return sorted(name for name in names if name.startswith(prefix))
+        matches = self._files.globStatus((self / f"{prefix}*")._handle) or []
+        return sorted(status.getPath().getName() for status in matches)
 
     def touch(self) -> None:
         """Create an empty file at this path."""

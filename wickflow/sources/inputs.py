@@ -18,6 +18,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal an input of fewer splits than cores to all of them, ahead of costly decoding.
+
+    Payloads compress so well, and topics have so few partitions, that even much work can come in
+    few splits. An input with enough of them is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that Catalyst knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -1,7 +1,7 @@
 """Parquet folders whose partitions are replaced one by one."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -24,12 +24,14 @@ def folder_label(text: Column, plain: str) -> Column:
     return F.when(text.rlike(rf"\A{plain}\z"), text).otherwise(digested)
 
 
-def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces just the partitions that ``rows`` fall into.
+def partition_writer(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces just the partitions of ``folder`` that ``rows`` fall into.
 
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if not folder.exists():
+        return writer
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
@@ -43,8 +45,7 @@ class PartitionedFolder:
 
     def read(self, subfolders: Sequence[str]) -> DataFrame:
         """The rows under some subfolders, without listing any other. Missing ones are empty."""
-        paths = [folder.path for name in subfolders if (folder := self.folder / name).exists()]
-        return self._read_paths(paths)
+        return self._read_paths(self._existing(subfolders))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. The rows must not come from this folder."""
@@ -58,9 +59,8 @@ class PartitionedFolder:
         new contents are first saved whole, and :meth:`recover` applies them again if need be.
         """
         self.recover()
-        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.partition_by))
-        names = touched.select(*self.partition_by).distinct().select(name).collect()
-        paths = [folder.path for (name,) in names if (folder := self.folder / name).exists()]
+        partitions = touched.select(*self.partition_by).distinct().collect()
+        paths = self._existing("/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions)
         rows = change(self._read_paths(paths))
         if not paths:
             self._apply(rows)
@@ -78,6 +78,9 @@ class PartitionedFolder:
                 self._apply(self._read_saved(pending / name))
                 (pending / name / _APPLIED).touch()
 
+    def _existing(self, subfolders: Iterable[str]) -> list[str]:
+        return [folder.path for name in subfolders if (folder := self.folder / name).exists()]
+
     def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         if not paths:
@@ -88,4 +91,4 @@ class PartitionedFolder:
         return self.folder.spark.read.schema(self.schema).parquet(saved.path)
 
     def _apply(self, rows: DataFrame) -> None:
-        partition_writer(rows.select(*self.schema.names), self.partition_by).parquet(self.folder.path)
+        partition_writer(rows.select(*self.schema.names), self.folder, self.partition_by).parquet(self.folder.path)

@@ -9,6 +9,7 @@ is written in one of four ways, always the same one:
 * ``publish``: as a whole, again and again, for small tables such as a price board.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
@@ -89,12 +90,11 @@ class FolderTable:
         self._days(rows.schema).overwrite(_dated(rows))
 
     def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
-        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            both = stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
-            return greatest_per_group(both, key, "_new").drop("_new")
+        def merged(stored: DataFrame) -> DataFrame:
+            return _dated(combine(stored.drop("bar_date"), changes))
 
-        combine = combine or replace
-        self._days(changes.schema).rewrite(_dated(changes), lambda stored: _dated(combine(stored.drop("bar_date"), changes)))
+        combine = combine or functools.partial(_replace_by_key, key=key)
+        self._days(changes.schema).rewrite(_dated(changes), merged)
 
     def recover(self, schema: StructType) -> None:
         self._days(schema).recover()
@@ -106,5 +106,10 @@ class FolderTable:
         return PartitionedFolder(self._folder, StructType(list(schema)).add("bar_date", "date"), ["bar_date"])
 
 
+def _replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    both = stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
+    return greatest_per_group(both, key, "_new").drop("_new")
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bar_date", utc_date("bar_time"))

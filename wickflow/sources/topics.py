@@ -1,12 +1,13 @@
 """Message topics, on Kafka or in a folder. Both carry rows of ``schemas.ENVELOPE``.
 
-A location is ``kafka://host:port[,host:port]`` or a path.
+A location is ``kafka://host:port[,host:port]`` or a path. The id of a message orders it among those
+of its key: on Kafka it is the offset, and in a folder it is the id that the producer gave it.
 """
 
 from collections.abc import Collection
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +17,6 @@ from wickflow.sources.inputs import stream_files
 
 KAFKA_SCHEME = "kafka://"
 
-# The envelope columns that travel as Kafka headers.
-_HEADERS = ("message_id", "item_index")
-
 
 class Topics(Protocol):
     """A set of topics that jobs publish and subscribe to."""
@@ -62,7 +60,7 @@ class FolderTopics:
 
 
 class KafkaTopics:
-    """Topics on Kafka, through Spark's connector. A retried batch is delivered again under the same ids."""
+    """Topics on Kafka, through Spark's connector. A retried batch is delivered again, as resent bars."""
 
     def __init__(self, spark: SparkSession, servers: str):
         self._spark = spark
@@ -70,7 +68,7 @@ class KafkaTopics:
 
     def subscribe(self, names: Collection[str], batch_limit: int | None = None) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(
-            subscribe=",".join(names), startingOffsets="earliest", failOnDataLoss=False, includeHeaders=True
+            subscribe=",".join(names), startingOffsets="earliest", failOnDataLoss=False
         )
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
@@ -82,22 +80,20 @@ class KafkaTopics:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Envelopes in the columns of Spark's Kafka sink."""
-    headers = (F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in _HEADERS)
-    return messages.select(
-        "topic", F.col("message_key").alias("key"), F.col("payload").alias("value"), F.array(*headers).alias("headers")
-    )
+    """Envelopes in the columns of Spark's Kafka sink.
 
+    Offsets are all the order that Kafka keeps, so each key is sent by one task, in order. That costs
+    no parallelism that the broker could use: it appends all of a key's messages to one partition.
+    """
+    ordered = messages.repartition("topic", "message_key").sortWithinPartitions("message_id", "item_index")
+    return ordered.select("topic", F.col("message_key").alias("key"), F.col("payload").alias("value"))
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as envelopes. Without an id header, the offset orders a key's messages."""
-
-    def header(name: str) -> Column:
-        return F.get(F.filter("headers", lambda each: each["key"] == name), 0)["value"].cast("string")
 
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as envelopes."""
     return records.select(
-        F.coalesce(header("message_id").try_cast("long"), "offset").alias("message_id"),
-        header("item_index").try_cast("int").alias("item_index"),
+        F.col("offset").alias("message_id"),
+        F.lit(None).cast("int").alias("item_index"),
         F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),

@@ -17,7 +17,14 @@ from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
 Consumer = Callable[[Batch], DataFrame | None]
 
 PRICE_BOARD = schemas.struct(
-    topic=TEXT, symbol=TEXT, message_id=LONG, item_index=INT, bar_time=TIME, price=DOUBLE, is_bullish=FLAG, bars_seen=LONG
+    topic=TEXT,
+    symbol=TEXT,
+    message_id=LONG,
+    item_index=INT,
+    bar_time=TIME,
+    price=DOUBLE,
+    is_bullish=FLAG,
+    bars_seen=LONG,
 )
 
 

@@ -34,14 +34,12 @@ CANDLE_TABLE = schemas.struct(
 )
 
 
-def _outcomes(spark: SparkSession, sources: Mapping[str, str | None], run: StreamRun) -> DataFrame:
-    streams = [
-        frames.DECODERS[feed](stream_files(spark, path, schemas.FRAMES, run.batch_limit))
+def _frame_stream(spark: SparkSession, run: StreamRun, sources: Mapping[str, str]) -> DataFrame:
+    """The frames of all feeds as one stream, told apart by ``feed``."""
+    streams = (
+        stream_files(spark, path, schemas.FRAMES, run.batch_limit).withColumn("feed", F.lit(feed))
         for feed, path in sources.items()
-        if path
-    ]
-    if not streams:
-        raise ValueError("name the frames of at least one feed")
+    )
     return functools.reduce(DataFrame.unionByName, streams)
 
 
@@ -60,6 +58,9 @@ def ingest_feeds(
     With a ``watchlists`` table only the symbols on it are published. Undecodable frames and items
     go to the side output ``quarantine``. Returns how many bars of each feed this run published.
     """
+    sources = {feed: path for feed, path in (("stock", stock_source), ("crypto", crypto_source)) if path}
+    if not sources:
+        raise ValueError("name the frames of at least one feed")
     subscribed = None
     if watchlists:
         symbols = open_table(spark, watchlists).read(schemas.struct(symbol=schemas.TEXT))
@@ -78,7 +79,10 @@ def ingest_feeds(
         published.update(dict(bars.groupBy("market").count().collect()))
         log.info("bars published up to batch %d: %s", batch.number, dict(published))
 
-    run.each_batch(_outcomes(spark, {"stock": stock_source, "crypto": crypto_source}, run), publish)
+    def decode(landed: DataFrame) -> DataFrame:
+        return frames.decode_feeds({feed: landed.where(F.col("feed") == feed) for feed in sources})
+
+    run.each_batch(_frame_stream(spark, run, sources), publish, decode=decode)
     return published
 
 
@@ -108,5 +112,8 @@ def track_open_candles(spark: SparkSession, run: StreamRun, *, source: str, targ
 
         table.merge(best_versions(batch.rows, F.lit(batch.label)), CANDLE_KEY, combine)
 
-    updates = quality.with_bar_time(frames.decoded_bars(_outcomes(spark, {"crypto": source}, run), emit_open=True))
-    run.each_batch(updates.withColumn("update_count", F.lit(1)).select(*CANDLE_TABLE.names), merge)
+    def decode(landed: DataFrame) -> DataFrame:
+        updates = quality.with_bar_time(frames.decoded_bars(frames.decode_crypto_frames(landed), emit_open=True))
+        return updates.withColumn("update_count", F.lit(1)).select(*CANDLE_TABLE.names)
+
+    run.each_batch(stream_files(spark, source, schemas.FRAMES, run.batch_limit), merge, decode=decode)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +50,14 @@ def _append(run: StreamRun, stream: DataFrame, target: str) -> None:
     run.each_batch(stream, store)
 
 
-def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
-    """Publish the running count of parsed bars per market after every batch."""
-    table = open_table(spark, target)
+def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: str | None = None) -> None:
+    """Publish the running count of parsed bars per market after every batch; without a target, print it."""
     counts = messages.market_counts(raw_stream(spark, run, source))
-    run.each_batch(counts, lambda batch: table.publish(batch.rows), output_mode="complete", cache=False)
+    if target is None:
+        run.each_batch(counts, lambda batch: batch.rows.show(batch.rows.count(), False), output_mode="complete")
+    else:
+        table = open_table(spark, target)
+        run.each_batch(counts, lambda batch: table.publish(batch.rows), output_mode="complete", cache=False)
 
 
 def track_feed_sessions(spark: SparkSession, run: StreamRun, *, source: str, target: str, gap_minutes: int = 5) -> None:
@@ -91,31 +93,32 @@ def alert_on_mismatches(
     Every version of a bar is matched with the other feed's versions that arrive within
     ``max_hours_apart`` of it, and is forgotten once both feeds have moved past that.
     """
-    live = usable(stream_history(spark, source, run.batch_limit)).select(
-        "bar_id", *schemas.BAR_KEY, "received_at", F.col("close").alias("live_close"), F.col("volume").alias("live_volume")
-    )
-    live = (
-        live.mapInArrow(_drop_nearby_copies, live.schema)
-        .withWatermark("received_at", _DISORDER)
-        .dropDuplicates(["bar_id", "received_at"])
-    )
-    fetched = stream_files(spark, backup_source, schemas.BACKFILL_BARS, run.batch_limit)
-    fetched = (
-        backup.trusted(quality.screen(fetched))
-        .select("backfill_id", "fetched_at", *(F.col(name).alias(f"backup_{name}") for name in (*schemas.BAR_KEY, "close", "volume")))
-        .withWatermark("fetched_at", _DISORDER)
-    )
-
+    live = _live_versions(stream_history(spark, source, run.batch_limit))
+    fetched = _backup_versions(stream_files(spark, backup_source, schemas.BACKFILL_BARS, run.batch_limit))
     apart, received_at = F.expr(f"INTERVAL {max_hours_apart} HOURS"), F.col("received_at")
     same_bar = (F.col("symbol") == F.col("backup_symbol")) & (F.col("bar_time") == F.col("backup_bar_time"))
     in_time = F.col("fetched_at").between(received_at - apart, received_at + apart)
     closes_differ = F.abs(F.col("live_close") - F.col("backup_close")) >= quality.PRICE_TOLERANCE
-    alerts = live.join(fetched, same_bar & in_time).where(closes_differ | (F.col("live_volume") != F.col("backup_volume")))
+    volumes_differ = F.col("live_volume") != F.col("backup_volume")
+    alerts = live.join(fetched, same_bar & in_time).where(closes_differ | volumes_differ)
     with session_settings(spark, _STATE_ON_DISK):
         _append(run, alerts.select(*MISMATCHES.names), target)
 
 
+def _live_versions(history: DataFrame) -> DataFrame:
+    values = (F.col(name).alias(f"live_{name}") for name in ("close", "volume"))
+    live = usable(history).select("bar_id", *schemas.BAR_KEY, "received_at", *values)
+    thinned = live.mapInArrow(_drop_nearby_copies, live.schema)
+    return thinned.withWatermark("received_at", _DISORDER).dropDuplicates(["symbol", "bar_id", "received_at"])
+
+
+def _backup_versions(backfill: DataFrame) -> DataFrame:
+    values = (F.col(name).alias(f"backup_{name}") for name in (*schemas.BAR_KEY, "close", "volume"))
+    trusted = backup.trusted(quality.screen(backfill))
+    return trusted.select("backfill_id", "fetched_at", *values).withWatermark("fetched_at", _DISORDER)
+
+
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out copies before the shuffle, which a streaming ``dropDuplicates`` does not do itself."""
     for batch in batches:
-        yield batch.take(np.unique(batch["bar_id"].to_numpy(), return_index=True)[1])
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -17,6 +17,7 @@ from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
 log = logging.getLogger(__name__)
 
 MARKET_COUNTS = schemas.struct(market=schemas.TEXT, bar_count=schemas.LONG)
+_MARKETS_LOGGED = 10
 
 
 def raw_stream(spark: SparkSession, run: StreamRun, source: str) -> DataFrame:
@@ -24,6 +25,10 @@ def raw_stream(spark: SparkSession, run: StreamRun, source: str) -> DataFrame:
     return open_topics(spark, source).subscribe(messages.RAW_TOPICS.values(), run.batch_limit)
 
 
+def _storable_bars(raw: DataFrame) -> DataFrame:
+    return messages.bar_table_rows(messages.screen_messages(raw))
+
+
 def process_raw(spark: SparkSession, run: StreamRun, *, source: str, target: str, clean_topics: str) -> None:
     """Parse, validate and enrich raw messages for the bar table ``target`` and the clean topics.
 
@@ -40,22 +45,27 @@ def process_raw(spark: SparkSession, run: StreamRun, *, source: str, target: str
         quarantine.append_once(messages.rejected_messages(batch.rows), batch.label)
         parsed = batch.rows.where(F.isnotnull("symbol")).select("market", F.lit(1).alias("bar_count"))
         totals = counts.before(batch).unionByName(parsed).groupBy("market").agg(F.sum("bar_count").alias("bar_count"))
-        counts.leave(batch, totals)
-        log.info("stored batch %d", batch.number)
+        stored = counts.leave(batch, totals)
+        if log.isEnabledFor(logging.INFO):
+            largest = dict(stored.orderBy(F.desc("bar_count")).take(_MARKETS_LOGGED))
+            log.info("bars parsed up to batch %d, by market: %s", batch.number, largest)
 
-    run.each_batch(messages.screen_messages(raw_stream(spark, run, source)), store)
+    run.each_batch(raw_stream(spark, run, source), store, decode=messages.screen_messages)
 
 
 def publish_clean(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Publish the valid bars of the raw topics, enriched, to their market's clean topic."""
     topics = open_topics(spark, target)
-    clean = messages.to_clean_messages(quality.enrich(messages.parse_bars(raw_stream(spark, run, source))))
-    run.each_batch(clean, lambda batch: topics.publish(batch.rows, batch.label), cache=False)
+
+    def publish(batch: Batch) -> None:
+        topics.publish(messages.to_clean_messages(quality.enrich(batch.rows)), batch.label)
+
+    run.each_batch(raw_stream(spark, run, source), publish, decode=messages.parse_bars, cache=False)
 
 
 def archive_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Append the valid bars of the raw topics to the archive, each under the day of its own time."""
-    bars = messages.bar_table_rows(messages.screen_messages(raw_stream(spark, run, source)))
+    bars = _storable_bars(raw_stream(spark, run, source))
     run.execute(Archive(spark, target).stream_writer(as_history(bars)))
 
 
@@ -72,4 +82,4 @@ def upsert_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str
     def merge(batch: Batch) -> None:
         table.merge(last_messages(batch.rows), schemas.BAR_KEY, lambda old, new: last_messages(old.unionByName(new)))
 
-    run.each_batch(messages.bar_table_rows(messages.screen_messages(raw_stream(spark, run, source))), merge)
+    run.each_batch(raw_stream(spark, run, source), merge, decode=_storable_bars)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wickflow.sources.files import Folder
-from wickflow.sources.inputs import no_rows
+from wickflow.sources.inputs import no_rows, spread
 from wickflow.sources.snapshots import Snapshots
 from wickflow.sources.tables import Table, open_table
 from wickflow.workspace import cached
@@ -63,12 +63,22 @@ class StreamRun:
             query.stop()
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[Batch], None], *, output_mode: str = "append", cache: bool = True
+        self,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        *,
+        decode: Callable[[DataFrame], DataFrame] | None = None,
+        output_mode: str = "append",
+        cache: bool = True,
     ) -> None:
-        """Hand every micro-batch to ``handle``; with ``cache`` it can be read often but is computed once."""
+        """Hand every micro-batch to ``handle``, after running ``decode`` on all cores.
+
+        With ``cache`` the batch can be read often but is computed once.
+        """
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            rows = decode(spread(rows)) if decode else rows
             with cached(rows) if cache else nullcontext():
                 handle(Batch(rows, number, f"{query_id}-{number}"))
 

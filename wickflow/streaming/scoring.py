@@ -7,16 +7,16 @@ a market closure does not restart its warm-up.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickflow import schemas
 from wickflow.operators import bars, indicators
-from wickflow.operators.detectors import BUILT_IN, AnomalyDetector, Detector, Line, LinePredictor
+from wickflow.operators.detectors import BUILT_IN, AnomalyDetector, Detector, LinePredictor
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import MAX, Series
-from wickflow.operators.signals import SIGNAL_ORIGIN, reach, score, signal_rows
+from wickflow.operators.signals import SIGNAL_ORIGIN, next_close_forecasts, reach, score, signal_rows
 from wickflow.operators.skew import lookup_join
 from wickflow.schemas import BAR_HISTORY, DOUBLE, INT, LONG, TEXT, TIME
 from wickflow.sources.bar_store import stream_history
@@ -74,11 +74,13 @@ def score_signals(
 
 
 def _mark_late(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct usable rows, with ``on_time`` and the number of their ``late_copies``."""
-    arrivals = bars.usable(rows).groupBy(*BAR_HISTORY.names).count().withColumn("arrival", F.col("bar_id"))
+    """The usable rows, with ``on_time`` and the number of ``late_copies`` that each stands for."""
+    usable, profile = bars.usable(rows), bars.symbol_profile(rows, "bar_id")
+    counted = usable.groupBy(*usable.columns).count() if profile.piled_up else usable.withColumn("count", F.lit(1))
+    arrivals = counted.withColumn("arrival", F.col("bar_id"))
     marks = earlier.select("symbol", "bar_time", F.lit(_BEFORE_ALL_IDS).alias("arrival"))
     both = arrivals.unionByName(marks, allowMissingColumns=True)
-    series = Series.of(both, ["symbol"], "arrival", profile=bars.symbol_profile(rows, "bar_id"))
+    series = Series.of(both, ["symbol"], "arrival", profile=profile)
     compared = series.running(include_current=False, newest=(MAX, F.col("bar_time"))).frame()
     on_time = F.isnull("newest") | (F.col("bar_time") > F.col("newest"))
     return compared.where(F.isnotnull("count")).select(
@@ -141,18 +143,9 @@ def forecast_next_close(
 ) -> None:
     """Publish each symbol's line forecast for its next bar. Late bars and corrections take their proper place."""
     table, windows = open_table(spark, target), CarriedRows(spark, run, schemas.struct(**_BAR))
-    line = Line(F.count("*").cast("int"), *Line.moments("step", "close"))
 
     def publish(batch: Batch) -> None:
         newest = bars.newest_bars(_after(windows.before(batch), batch.rows), predictor.window_size)
-        step = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_time"))
-        forecasts = windows.leave(batch, newest).withColumn("step", step).groupBy("symbol").agg(
-            F.max("bar_time").alias("last_time"),
-            F.max_by("close", "bar_time").alias("last_close"),
-            line.size.alias("window_size"),
-            line.next_value.alias("next_close"),
-            line.r_squared.alias("confidence"),
-        )
-        table.publish(forecasts.where(F.col("window_size") >= predictor.min_history))
+        table.publish(next_close_forecasts(windows.leave(batch, newest), predictor))
 
     run.each_batch(stream_history(spark, source, run.batch_limit), publish, cache=False)
