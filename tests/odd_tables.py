@@ -110,8 +110,8 @@ def _raw_messages(rng, bars):
         wire = _wire_bar(rng, row)
         wire["timestamp"], wire["interval"] = wire.pop("time_text"), wire.pop("bar_interval")
         wire |= rng.choice([{}] * 6 + [{"is_bullish": rng.choice(ODD_VALUES)}, {"body_size": rng.choice(ODD_VALUES)}])
-        place = (rng.choice(["raw.stocks", "raw.crypto"]), rng.randrange(2))
-        offsets[place] = offsets.get(place, 5) + rng.choice([1] * 12 + [2, 40])
+        place = (rng.choice(["raw.stocks", "raw.crypto"] * 8 + ["raw.other"]), rng.randrange(2))
+        offsets[place] = offsets.get(place, 5) + rng.choice([1] * 12 + [0, 2, 40])
         time += dt.timedelta(microseconds=rng.choice([0, 1, 1_234_567, 20e6, 20e6, 300e6, 300e6 + 1]))
         rows.append(
             dict(

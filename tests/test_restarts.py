@@ -231,7 +231,7 @@ def test_processing_fails_when_an_output_does(spark, odd_dir, tmp_path):
 
 
 def test_live_jobs_chain_through_the_topics(spark, odd_dir, tmp_path):
-    run, raw, clean = StreamRun(str(tmp_path)), f"{tmp_path}/raw", f"{tmp_path}/clean"
+    run, raw, clean = StreamRun(str(tmp_path), batch_limit=1), f"{tmp_path}/raw", f"{tmp_path}/clean"
     ingest.ingest_feeds(spark, run.stage("ingest"), stock_source=input_path(odd_dir, "stock_frames"), target=raw)
     process.publish_clean(spark, run.stage("process"), source=raw, target=clean)
     scoring.score_signals(spark, run.stage("score"), source=f"topics:{clean}", target=f"{tmp_path}/signals")
@@ -241,6 +241,9 @@ def test_live_jobs_chain_through_the_topics(spark, odd_dir, tmp_path):
     expected = plain_series.signals(plain_series.arrivals(history), "bar_id")
     assert_same(open_table(spark, f"{tmp_path}/signals").read(scoring.LIVE_SIGNALS), expected, "bar_id signal_type")
 
+    with pytest.raises(ValueError, match="separate folders"):
+        process.publish_clean(spark, run.stage("loop"), source=raw, target=raw)
+
     received = []
     for topic in ("clean.stocks", "clean.crypto"):
         options = dict(source=clean, topics=[topic], consumer=lambda batch: received.append(batch.rows.count()))
@@ -248,6 +251,14 @@ def test_live_jobs_chain_through_the_topics(spark, odd_dir, tmp_path):
     assert received == [len(valid), 0]
 
 
+def test_one_job_reads_the_table_of_another(spark, odd_dir, tmp_path):
+    run, once, enriched = StreamRun(str(tmp_path), batch_limit=1), f"{tmp_path}/once", f"{tmp_path}/enriched"
+    shaping.dedupe_bars(spark, run.stage("dedupe"), source=input_path(odd_dir, "bar_history"), target=once)
+    scoring.add_indicators(spark, run.stage("indicators"), source=once, target=enriched)
+    expected = plain_series.indicators(plain_series.timely(run_sql(odd_dir, "stream_dedupe_bars")))
+    assert_same(open_table(spark, enriched).read(scoring.INDICATORS), expected, "symbol bar_time")
+
+
 def test_arrival_times_that_step_back_lose_and_repeat_nothing(spark, tmp_path):
     for rows in ([bar(0)], [bar(500)], [bar(0, bar_id=501), bar(1, bar_id=502)]):
         source = land(tmp_path / "bars", rows, BAR_HISTORY)

@@ -116,7 +116,8 @@ def test_delay_percentiles(spark, data_dir, history):
 
 
 def test_anomaly_thresholds(spark, data_dir):
-    symbols = grouped([row for row in run_sql(data_dir, "anomaly_signals") if row["history_size"] >= 10], "symbol")
+    ratios = rows_of(signals.anomaly_signals(spark, data_dir))
+    symbols = grouped([row for row in ratios if row["history_size"] >= 10], "symbol")
     for row in rows_of(signals.approx_anomaly_thresholds(spark, data_dir)):
         scored = symbols.pop((row["symbol"],))
         assert row["scored_bars"] == len(scored)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickflow.functions.times import SECOND, elapsed, utc_date
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import MAX, Series
-from wickflow.operators.skew import KeyProfile
+from wickflow.operators.skew import KeyProfile, thin_copies
 from wickflow.schemas import BAR_KEY
 
 # Quantile sketches err by at most one rank in this many.
@@ -19,7 +19,13 @@ _HLL_BITS = 14
 
 def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between two stored messages of a topic partition."""
-    series = Series.of(messages, ["topic", "topic_partition"], "topic_offset", before=1, version=["broker_time"])
+    partition = ["topic", "topic_partition"]
+    profile = KeyProfile.measure(messages, partition, "topic_offset")
+    if profile.piled_up:
+        # Of the messages stored under one offset, only the first and the last can border on a hole.
+        ends = F.array(F.min("broker_time"), F.max("broker_time")).alias("ends")
+        messages = messages.groupBy(*partition, "topic_offset").agg(ends).withColumn("broker_time", F.explode("ends"))
+    series = Series.of(messages, partition, "topic_offset", before=1, ties=["broker_time"], profile=profile)
     pairs = series.with_columns(lower=series.lag("topic_offset"), time_before=series.lag("broker_time")).frame()
     lower, higher = F.col("lower"), F.col("topic_offset")
     return pairs.where(higher - 1 > lower).select(
@@ -37,13 +43,15 @@ def late_bar_audit(history: DataFrame) -> DataFrame:
     """Per symbol, how many stored rows were copies, in order, repeats of a known time, or late."""
     timed = history.where(F.isnotnull("bar_time"))
     profile = KeyProfile.measure(timed, ["symbol"], "bar_id", row_count=history.count())
-    arrivals = Series.of(timed.groupBy(*BAR_KEY, "bar_id").count(), ["symbol"], "bar_id", profile=profile)
-    compared = arrivals.running(include_current=False, newest=(MAX, F.col("bar_time"))).frame()
+    rows = thin_copies(timed.select(*BAR_KEY, "bar_id"), profile)
+    series = Series.of(rows, ["symbol"], "bar_id", before=1, profile=profile)
+    compared = series.running(include_current=False, newest=(MAX, F.col("bar_time")))
+    flagged = compared.with_columns(is_copy=series.lag("bar_id").eqNullSafe(F.col("bar_id"))).frame()
     # Only a time's first arrival can be late or in order; all others are repeats.
-    times = compared.groupBy(*BAR_KEY).agg(
-        F.sum("count").alias("stored"),
-        F.count("*").alias("arrivals"),
-        F.min_by(elapsed("bar_time", "newest"), "bar_id").alias("behind"),
+    times = flagged.groupBy(*BAR_KEY).agg(
+        F.sum("copies").alias("stored"),
+        F.count_if(~F.col("is_copy")).alias("arrivals"),
+        F.min_by(elapsed("bar_time", "newest"), F.when(~F.col("is_copy"), F.col("bar_id"))).alias("behind"),
     )
     late = F.col("behind") > 0
     return times.groupBy("symbol").agg(

@@ -27,14 +27,18 @@ def _resumed(series: Series, name: str, otherwise: Column) -> Column:
     return F.coalesce(F.col(RESUME)[name], otherwise) if RESUME in series.rows.columns else otherwise
 
 
-def with_session_vwap(series: Series) -> Series:
-    """Add the volume, traded value and volume-weighted typical price of the UTC day so far."""
-    sessions = series.with_columns(bar_date=utc_date("bar_time")).regrouped(*series.key, "bar_date")
-    summed = sessions.running(
-        session_volume=(SUM, _resumed(series, "session_volume", F.col("volume"))),
-        session_value=(SUM, _resumed(series, "session_value", typical_price() * F.col("volume"))),
-    )
-    return summed.regrouped(*series.key).with_columns(session_vwap=F.try_divide("session_value", "session_volume"))
+def _session_terms() -> dict[str, Column]:
+    """What a bar adds to the two running sums of its UTC day."""
+    return {"session_volume": F.col("volume"), "session_value": typical_price() * F.col("volume")}
+
+
+def _session_vwap() -> Column:
+    return F.try_divide("session_value", "session_volume")
+
+
+def _session_sums(series: Series) -> dict[str, Recurrence]:
+    same_day = utc_date("bar_time").eqNullSafe(utc_date(series.lag("bar_time")))
+    return {name: Recurrence(same_day, _resumed(series, name, term)) for name, term in _session_terms().items()}
 
 
 def _ema(series: Series, span: int) -> Recurrence:
@@ -69,17 +73,18 @@ def _rsi(period: int) -> Column:
 
 def with_indicators(series: Series, span: int = EMA_SPAN, period: int = RSI_PERIOD) -> Series:
     """Add ``session_vwap``, ``ema``, ``rsi`` and their state. The series must reach ``period + 1`` back."""
-    prepared = _with_changes(with_session_vwap(series), period)
-    smoothed = with_recurrences(prepared, ema=_ema(prepared, span), **_wilder_averages(prepared, period))
-    return smoothed.with_columns(rsi=_rsi(period))
+    series = _with_changes(series, period)
+    recurrences = {**_session_sums(series), "ema": _ema(series, span), **_wilder_averages(series, period)}
+    return with_recurrences(series, **recurrences).with_columns(session_vwap=_session_vwap(), rsi=_rsi(period))
 
 
 def session_vwap(history: DataFrame) -> DataFrame:
     """The running VWAP of each symbol's UTC day, beside the feed's own figure for the bar."""
+    sessions = bar_series(history).with_columns(bar_date=utc_date("bar_time")).regrouped("symbol", "bar_date")
     return (
-        with_session_vwap(bar_series(history))
+        sessions.running(**{name: (SUM, term) for name, term in _session_terms().items()})
         .frame()
-        .withColumns({"typical_price": typical_price(), "feed_vwap": F.col("vwap")})
+        .withColumns({"typical_price": typical_price(), "session_vwap": _session_vwap(), "feed_vwap": F.col("vwap")})
         .select(*BAR_KEY, "typical_price", "session_volume", "session_vwap", "feed_vwap")
     )
 

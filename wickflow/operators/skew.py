@@ -139,6 +139,13 @@ class KeyProfile:
         return pa.table({KEY_HASH: heavy.index.to_numpy(), "_lanes": heavy.to_numpy()}) if len(heavy) else None
 
 
+def thin_copies(rows: DataFrame, profile: KeyProfile) -> DataFrame:
+    """Add ``copies``, the number of equal rows that each row stands for. They are merged only if they pile up."""
+    if profile.piled_up:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.withColumn("copies", F.lit(1).cast("long"))
+
+
 def with_key_plan(rows: DataFrame, key: Sequence[str], plan: pa.Table) -> DataFrame:
     """Attach a profile's cuts or lanes; they are null for keys that are not split.
 

@@ -1,10 +1,13 @@
 """Folder operations on any Hadoop file system, and an all-or-nothing write built on them."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH = "batch="
+# Spark's readers skip names that start with an underscore.
+_DRAFT = "_draft-"
+
 
 class Folder:
     """A path, on whichever file system its scheme names."""
@@ -35,7 +38,15 @@ class Folder:
         """Create an empty file at this path."""
         self._files.createNewFile(self._handle)
 
-    def write_once(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "WrittenFolder | None":
+    def holds_batches(self) -> bool:
+        """Whether :meth:`append_batch` writes here."""
+        return bool(self.names(_DRAFT) or self.names(_BATCH))
+
+    def append_batch(self, rows: DataFrame, label: str) -> None:
+        """Add a batch of rows, unless one of this label is there."""
+        self.write_once(f"{_BATCH}{label}", rows)
+
+    def write_once(self, name: str, rows: DataFrame) -> "WrittenFolder | None":
         """Store ``rows`` as the Parquet subfolder ``name``; None if that exists already.
 
         The rows go to a hidden folder that is then renamed, so readers see all of them or none.
@@ -44,8 +55,8 @@ class Folder:
         target = self / name
         if target.exists():
             return None
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        draft = self / f"{_DRAFT}{uuid.uuid4().hex}"
+        rows.write.parquet(draft.path)
         if not self._files.rename(draft._handle, target._handle):
             raise OSError(f"could not publish {draft.path} as {target.path}")
         return WrittenFolder(self.spark, target.path)

@@ -34,12 +34,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream a Parquet folder, or a single file, oldest file first and ``max_files`` per batch."""
-    if Folder(spark, path).is_file():
+    """Stream a Parquet folder, or a single file, oldest file first and ``max_files`` per batch.
+
+    The limit does not apply to another job's output. The files of one of its batches are in no
+    order, so they have to be read together.
+    """
+    source = Folder(spark, path)
+    if source.is_file():
         # The file source takes only folders and patterns.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if max_files:
+    # Declaring the folder column lets a reader start before the first batch is there.
+    reader = spark.readStream.schema(StructType(list(schema)).add("batch", "string"))
+    if max_files and not source.holds_batches():
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.names)

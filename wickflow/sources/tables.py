@@ -84,7 +84,7 @@ class FolderTable:
         rows.write.parquet(self._folder.path)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        self._folder.write_once(f"batch={label}", rows)
+        self._folder.append_batch(rows, label)
 
     def load(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._days(rows.schema).overwrite(_dated(rows))

@@ -9,9 +9,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wickflow.schemas import ENVELOPE, TEXT
+from wickflow.operators.messages import RAW_TOPICS
+from wickflow.schemas import ENVELOPE
 from wickflow.sources.files import Folder
 from wickflow.sources.inputs import stream_files
 
@@ -22,7 +22,11 @@ class Topics(Protocol):
     """A set of topics that jobs publish and subscribe to."""
 
     def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
-        """Stream the named topics from their start, ``batch_limit`` files or offsets at a time."""
+        """Stream topics from their start, ``batch_limit`` files or offsets at a time.
+
+        Without ``names`` these are the raw topics: on Kafka the two of that name, and in a folder
+        all that it holds. Clean topics therefore need a folder of their own.
+        """
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send a batch of messages, each to the topic that its row names."""
@@ -42,16 +46,14 @@ class FolderTopics:
         self._folder = Folder(spark, path)
 
     def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
-        # Declaring the folder column lets a subscriber start before the first batch is there.
-        stored = StructType(list(ENVELOPE)).add("batch", TEXT)
-        return self._only(stream_files(self._folder.spark, self._folder.path, stored, batch_limit), names)
+        return self._only(stream_files(self._folder.spark, self._folder.path, ENVELOPE, batch_limit), names)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """All messages published so far."""
         return self._only(self._folder.spark.read.schema(ENVELOPE).parquet(self._folder.path), names)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        self._folder.write_once(f"batch={label}", messages)
+        self._folder.append_batch(messages, label)
 
     @staticmethod
     def _only(messages: DataFrame, names: Collection[str] | None) -> DataFrame:
@@ -66,7 +68,8 @@ class KafkaTopics:
         self._spark = spark
         self._servers = {"kafka.bootstrap.servers": servers}
 
-    def subscribe(self, names: Collection[str], batch_limit: int | None = None) -> DataFrame:
+    def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
+        names = names or RAW_TOPICS.values()
         reader = self._spark.readStream.format("kafka").options(
             subscribe=",".join(names), startingOffsets="earliest", failOnDataLoss=False
         )

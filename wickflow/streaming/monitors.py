@@ -39,15 +39,22 @@ _STATE_ON_DISK = {
 }
 
 
-def _append(run: StreamRun, stream: DataFrame, target: str) -> None:
-    table = open_table(stream.sparkSession, target)
+def _append(run: StreamRun, stream: DataFrame, target: str, defaults: dict[str, str]) -> None:
+    """Append a stateful stream to a table, with ``defaults`` for settings that the session leaves open."""
+    spark = stream.sparkSession
+    table = open_table(spark, target)
+    if spark.sparkContext.master.startswith("local["):
+        # State partitions are never merged, and on one machine more of them than cores is pure overhead.
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
     def store(batch: Batch) -> None:
         # Even when its output is stored already, a retried batch has to run to commit its state.
         batch.rows.count()
         table.append_once(batch.rows, batch.label)
 
-    run.each_batch(stream, store)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
+        run.each_batch(stream, store)
 
 
 def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: str | None = None) -> None:
@@ -73,8 +80,7 @@ def track_feed_sessions(spark: SparkSession, run: StreamRun, *, source: str, tar
         .agg(F.min("broker_time"), F.max("broker_time"), F.count("*"))
         .drop("session_window")
     )
-    with session_settings(spark, _MERGE_BEFORE_SHUFFLE):
-        _append(run, sessions.toDF(*SESSIONS.names), target)
+    _append(run, sessions.toDF(*SESSIONS.names), target, _MERGE_BEFORE_SHUFFLE)
     if open_table(spark, target).exists():
         open_table(spark, open_part(target)).publish(open_sessions(spark, run))
 
@@ -101,8 +107,7 @@ def alert_on_mismatches(
     closes_differ = F.abs(F.col("live_close") - F.col("backup_close")) >= quality.PRICE_TOLERANCE
     volumes_differ = F.col("live_volume") != F.col("backup_volume")
     alerts = live.join(fetched, same_bar & in_time).where(closes_differ | volumes_differ)
-    with session_settings(spark, _STATE_ON_DISK):
-        _append(run, alerts.select(*MISMATCHES.names), target)
+    _append(run, alerts.select(*MISMATCHES.names), target, _STATE_ON_DISK)
 
 
 def _live_versions(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wickflow.operators.bars import as_history
 from wickflow.operators.relational import greatest_per_group
 from wickflow.sources.archive import Archive
 from wickflow.sources.tables import open_table
-from wickflow.sources.topics import open_topics
+from wickflow.sources.topics import FolderTopics, Topics, open_topics
 from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,15 @@ _MARKETS_LOGGED = 10
 
 
 def raw_stream(spark: SparkSession, run: StreamRun, source: str) -> DataFrame:
-    """Both raw topics, from their start."""
-    return open_topics(spark, source).subscribe(messages.RAW_TOPICS.values(), run.batch_limit)
+    """The raw topics, from their start."""
+    return open_topics(spark, source).subscribe(None, run.batch_limit)
+
+
+def _clean_topics(spark: SparkSession, location: str, source: str) -> Topics:
+    topics = open_topics(spark, location)
+    if isinstance(topics, FolderTopics) and location.rstrip("/") == source.rstrip("/"):
+        raise ValueError("raw and clean topics need separate folders")
+    return topics
 
 
 def _storable_bars(raw: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def process_raw(spark: SparkSession, run: StreamRun, *, source: str, target: str
     Messages are parsed once for all outputs, and the job fails if any output does. The side outputs
     are ``quarantine``, for messages that yield no stored bar, and the running ``market_counts``.
     """
-    table, topics = open_table(spark, target), open_topics(spark, clean_topics)
+    table, topics = open_table(spark, target), _clean_topics(spark, clean_topics, source)
     quarantine = run.side_output(spark, "quarantine")
     counts = CarriedRows(spark, run, MARKET_COUNTS, "market_counts")
 
@@ -55,7 +62,7 @@ def process_raw(spark: SparkSession, run: StreamRun, *, source: str, target: str
 
 def publish_clean(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Publish the valid bars of the raw topics, enriched, to their market's clean topic."""
-    topics = open_topics(spark, target)
+    topics = _clean_topics(spark, target, source)
 
     def publish(batch: Batch) -> None:
         topics.publish(messages.to_clean_messages(quality.enrich(batch.rows)), batch.label)

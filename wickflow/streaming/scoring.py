@@ -17,7 +17,7 @@ from wickflow.operators.detectors import BUILT_IN, AnomalyDetector, Detector, Li
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import MAX, Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, next_close_forecasts, reach, score, signal_rows
-from wickflow.operators.skew import lookup_join
+from wickflow.operators.skew import lookup_join, thin_copies
 from wickflow.schemas import BAR_HISTORY, DOUBLE, INT, LONG, TEXT, TIME
 from wickflow.sources.bar_store import stream_history
 from wickflow.sources.tables import open_table
@@ -75,16 +75,15 @@ def score_signals(
 
 def _mark_late(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """The usable rows, with ``on_time`` and the number of ``late_copies`` that each stands for."""
-    usable, profile = bars.usable(rows), bars.symbol_profile(rows, "bar_id")
-    counted = usable.groupBy(*usable.columns).count() if profile.piled_up else usable.withColumn("count", F.lit(1))
-    arrivals = counted.withColumn("arrival", F.col("bar_id"))
+    profile = bars.symbol_profile(rows, "bar_id")
+    arrivals = thin_copies(bars.usable(rows), profile).withColumn("arrival", F.col("bar_id"))
     marks = earlier.select("symbol", "bar_time", F.lit(_BEFORE_ALL_IDS).alias("arrival"))
     both = arrivals.unionByName(marks, allowMissingColumns=True)
     series = Series.of(both, ["symbol"], "arrival", profile=profile)
     compared = series.running(include_current=False, newest=(MAX, F.col("bar_time"))).frame()
     on_time = F.isnull("newest") | (F.col("bar_time") > F.col("newest"))
-    return compared.where(F.isnotnull("count")).select(
-        *BAR_HISTORY.names, on_time.alias("on_time"), (F.col("count") - on_time.cast("long")).alias("late_copies")
+    return compared.where(F.isnotnull("copies")).select(
+        *BAR_HISTORY.names, on_time.alias("on_time"), (F.col("copies") - on_time.cast("long")).alias("late_copies")
     )
 
 
