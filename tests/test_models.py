@@ -9,7 +9,7 @@ import pytest
 from tests import plain_series as plain
 from tests.support import UTC, assert_same, bar, grouped, read_rows, rows_of, run_sql, to_frame, write_tables
 from wickflow.models import recurrent, sentiment
-from wickflow.models.candle_shapes import AXES, cluster_shapes
+from wickflow.models.candle_shapes import AXES, candle_shapes, cluster_shapes
 from wickflow.plans import models
 from wickflow.plans.models import TEST_FROM
 
@@ -119,6 +119,13 @@ def test_shapes_that_barely_differ_still_get_their_own_clusters(spark, distinct)
     assert sum(row["bar_count"] for row in clusters) == len(bars)
 
 
+def test_clustering_settles_on_shapes_that_differ_only_by_float_error(spark):
+    prices = [2.1 ** (number % 9) for number in range(900)]
+    bars = [bar(number, price, high=price + 0.1, low=price - 0.2) for number, price in enumerate(prices)]
+    history = to_frame(spark, bars)
+    assert cluster_shapes(history).count() == min(candle_shapes(history).distinct().count(), 8) > 1
+
+
 def risk_labels(data_dir):
     scored = grouped(run_sql(data_dir, "anomaly_signals"), "symbol", "bar_time").values()
     return [

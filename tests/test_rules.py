@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import UTC, assert_same, bar, rows_of, to_frame
 from wickflow.functions import times
 from wickflow.operators import quality, signals
-from wickflow.operators.detectors import BUILT_IN, AnomalyDetector, TrendDetector
+from wickflow.operators.detectors import BUILT_IN, AnomalyDetector, LinePredictor, TrendDetector
 from wickflow.plans.signals import BreakoutDetector
 from wickflow.schemas import BACKFILL_BARS
 
@@ -115,6 +115,12 @@ def test_line_estimates(spark, closes, estimate, direction, confidence):
     assert last.confidence == pytest.approx(confidence, rel=1e-5)
 
 
+def test_a_long_prediction_window(spark):
+    history = to_frame(spark, [bar(0, 999), *(bar(number, number) for number in range(1, 402))])
+    last = signals.prediction_signals(history, LinePredictor(window_size=400)).orderBy(F.desc("bar_time")).first()
+    assert (last.window_size, last.predicted_price, last.confidence) == pytest.approx((400, 401, 1))
+
+
 def test_detectors_do_not_affect_each_other(spark):
     history = to_frame(spark, [bar(number, 100 + number * number % 11) for number in range(40)])
     extra = [BreakoutDetector(), AnomalyDetector(window_size=35, signal_type="slow_anomaly")]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import plain_messages, plain_series
@@ -65,6 +66,20 @@ def test_a_batch_is_appended_once(spark, location):
     assert closes(table) == [1, 2, 4]
 
 
+@pytest.mark.parametrize("location", ["database"], indirect=True)
+def test_a_database_task_that_commits_twice_stores_its_rows_once(spark, location, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode=None):
+        for _ in range(2 if mode == "append" else 1):
+            write(writer, url, table, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    table = open_table(spark, location)
+    table.append_once(to_frame(spark, [bar(0, 1), bar(0, 1), bar(1, 2)]), "a-0")
+    assert closes(table) == [1, 1, 2]
+
+
 def test_create_never_replaces(spark, location):
     table, rows = open_table(spark, location), to_frame(spark, [bar(0, symbol="Ö星 "), bar(DAY, market=None)])
     table.create(rows)
@@ -82,6 +97,23 @@ def test_publish_replaces_everything(spark, location):
     assert closes(open_table(spark, location)) == []
 
 
+def test_a_folder_is_written_in_one_way_only(spark, tmp_path):
+    rows = to_frame(spark, [bar(0)])
+    ways = {
+        "create": lambda table: table.create(rows),
+        "append": lambda table: table.append_once(rows, "a-0"),
+        "merge": lambda table: table.merge(rows, BAR_KEY),
+        "publish": lambda table: table.publish(rows),
+    }
+    for first, write in ways.items():
+        table = open_table(spark, f"{tmp_path}/{first}")
+        write(table)
+        for second in ways.keys() - {first}:
+            with pytest.raises((AnalysisException, ValueError)):
+                ways[second](table)
+        assert closes(table) == [100]
+
+
 def test_merge_replaces_or_combines(spark, location):
     table = open_table(spark, location)
     table.load(to_frame(spark, [bar(0, 1), bar(1, 2), bar(DAY, 3)]), BAR_KEY)

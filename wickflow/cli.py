@@ -4,6 +4,8 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +122,24 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(dict(result))
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C and SIGTERM end a continuous job in good order."""
+
+    def stop_all() -> None:
+        for running in spark.streams.active:
+            running.stop()
+
+    # The main thread's connection to the JVM is busy waiting for the query, so another thread stops it.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=stop_all).start())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """The entry point. A failing job ends the process with an error."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickflow").setLevel(logging.INFO)
     with local_session(arguments.local) if arguments.local else cluster_session() as spark:
+        if getattr(arguments, "every_seconds", None) is not None:
+            _stop_streams_on_signal(spark)
         run_job(spark, arguments)

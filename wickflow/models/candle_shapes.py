@@ -6,7 +6,7 @@ algorithm over all bars.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from wickflow.functions.candles import candle_features
@@ -19,6 +19,7 @@ AXES = ("body", "upper_shadow", "lower_shadow")
 _CELLS_PER_UNIT = 32
 _STARTS = 24
 _HISTOGRAM_STEPS = 40
+_MAX_PASSES = 200
 
 
 def candle_shapes(history: DataFrame) -> DataFrame:
@@ -35,42 +36,46 @@ def cluster_shapes(history: DataFrame, clusters: int = 8, tolerance: float = 0.0
     only if there are fewer distinct shapes.
     """
     with cached(candle_shapes(history)) as shapes:
-        centres, groups = _starting_centres(shapes, clusters), []
-        while len(centres):
-            groups = _assign(shapes, centres)
-            means = np.array([group.mean for group in groups])
-            outlier = max((group.farthest for group in groups if group.is_mixed), default=None)
-            if outlier and len(groups) < clusters:
-                centres = np.vstack([means, outlier.shape])
-            elif len(groups) < len(centres) or np.linalg.norm(means - centres, axis=1).max() > tolerance:
-                centres = means
-            else:
-                break
-            centres = np.unique(centres, axis=0)
-    rows = [(group.cluster + 1, *centre, group.bar_count) for group, centre in zip(groups, centres.tolist())]
+        centres, counts = _refine(shapes, _starting_centres(shapes, clusters), clusters, tolerance)
+    rows = [(number, *centre, count) for number, (centre, count) in enumerate(zip(centres.tolist(), counts), 1)]
     columns = ", ".join(f"{axis} double" for axis in AXES)
     return history.sparkSession.createDataFrame(rows, f"cluster_no int, {columns}, bar_count long")
 
 
-def _assign(shapes: DataFrame, centres: np.ndarray) -> list[Row]:
-    """One pass over all bars: per centre that is nearest to any, their count, mean and farthest shape."""
+def _refine(shapes: DataFrame, centres: np.ndarray, clusters: int, tolerance: float) -> tuple[np.ndarray, list[int]]:
+    """Run Lloyd's algorithm on all bars. Returns the centres and their numbers of bars."""
+    if not len(centres):
+        return centres, []
+    for _ in range(_MAX_PASSES):
+        centres = np.unique(centres, axis=0)
+        members = _by_nearest(shapes, centres)
+        used, counts, means = zip(*sorted(members.agg(F.count("*"), F.array(*map(F.avg, AXES))).collect()))
+        kept = centres[list(used)]
+        is_off = np.linalg.norm(kept - means, axis=1, keepdims=True) > tolerance
+        if is_off.any():
+            centres = np.where(is_off, means, kept)
+        elif len(used) < clusters and (mixed := _mixed_cluster(members)):
+            centres = np.vstack([np.delete(kept, used.index(mixed.cluster), axis=0), mixed.least, mixed.greatest])
+        else:
+            return kept, list(counts)
+    raise RuntimeError(f"the clusters did not settle within {_MAX_PASSES} passes")
+
+
+def _by_nearest(shapes: DataFrame, centres: np.ndarray) -> GroupedData:
+    """The shapes by the index of their nearest centre; ties go to the lowest."""
 
     def squared_distance(centre: list[float]) -> Column:
         offsets = [F.col(axis) - value for axis, value in zip(AXES, centre)]
         return sum(offset * offset for offset in offsets)
 
-    distances = F.col("distances")
     measured = shapes.withColumn("distances", F.array(*map(squared_distance, centres.tolist())))
-    groups = measured.groupBy((F.array_position(distances, F.array_min(distances)) - 1).alias("cluster")).agg(
-        F.count("*").alias("bar_count"),
-        F.array(*map(F.avg, AXES)).alias("mean"),
-        (F.array(*map(F.min, AXES)) != F.array(*map(F.max, AXES))).alias("is_mixed"),
-        F.struct(
-            F.max(F.array_min(distances)).alias("distance"),
-            F.array(*(F.max_by(axis, F.array_min(distances)) for axis in AXES)).alias("shape"),
-        ).alias("farthest"),
-    )
-    return sorted(groups.collect())
+    return measured.groupBy((F.array_position("distances", F.array_min("distances")) - 1).alias("cluster"))
+
+
+def _mixed_cluster(members: GroupedData) -> Row | None:
+    """A cluster that can be split, with two different shapes of it; None if there is none."""
+    extremes = members.agg(F.min(F.array(*AXES)).alias("least"), F.max(F.array(*AXES)).alias("greatest"))
+    return extremes.where(F.col("least") != F.col("greatest")).orderBy("cluster").first()
 
 
 def _starting_centres(shapes: DataFrame, clusters: int) -> np.ndarray:
@@ -81,7 +86,7 @@ def _starting_centres(shapes: DataFrame, clusters: int) -> np.ndarray:
     points, weights = histogram[:, len(AXES) : -1], histogram[:, -1]
     random = np.random.default_rng(0)
     fits = [_weighted_k_means(points, weights, min(clusters, len(points)), random) for _ in range(_STARTS)]
-    return np.unique(min(fits, key=lambda fit: fit[0])[1], axis=0)
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
 def _weighted_k_means(

@@ -58,6 +58,12 @@ class History:
         return name
 
 
+def _sum_text(terms: list[str]) -> str:
+    """SQL for a sum, nested in halves so that a long window does not make a deep expression."""
+    half = len(terms) // 2
+    return f"({_sum_text(terms[:half])} + {_sum_text(terms[half:])})" if half else terms[0]
+
+
 @dataclass(frozen=True)
 class Line:
     """A least-squares line through ``size`` values at the steps 0, 1, 2 and so on."""
@@ -78,7 +84,7 @@ class Line:
         first = f"get(`{array}`, 0)"
         rises = [f"coalesce(get(`{array}`, {step}) - {first}, 0d)" for step in range(max_size)]
         terms = (rises, [f"{step} * {y}" for step, y in enumerate(rises)], [f"pow({y}, 2)" for y in rises])
-        return [F.expr(first), *(F.expr(" + ".join(each)) for each in terms)]
+        return [F.expr(first), *(F.expr(_sum_text(each)) for each in terms)]
 
     @property
     def _co_moment(self) -> Column:

@@ -1,6 +1,7 @@
 """Folder operations on any Hadoop file system, and an all-or-nothing write built on them."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,11 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
-        matches = self._files.globStatus((self / f"{prefix}*")._handle) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return sorted(status.getPath().getName() for status in self._entries(prefix))
+
+    def holds(self, prefix: str) -> bool:
+        """Whether any name in this folder starts with ``prefix``."""
+        return len(self._entries(prefix)) > 0
 
     def touch(self) -> None:
         """Create an empty file at this path."""
@@ -40,7 +44,7 @@ class Folder:
 
     def holds_batches(self) -> bool:
         """Whether :meth:`append_batch` writes here."""
-        return bool(self.names(_DRAFT) or self.names(_BATCH))
+        return self.holds(_DRAFT) or self.holds(_BATCH)
 
     def append_batch(self, rows: DataFrame, label: str) -> None:
         """Add a batch of rows, unless one of this label is there."""
@@ -61,6 +65,9 @@ class Folder:
             raise OSError(f"could not publish {draft.path} as {target.path}")
         return WrittenFolder(self.spark, target.path)
 
+    def _entries(self, prefix: str) -> Sequence:
+        return self._files.globStatus((self / f"{prefix}*")._handle) or []
+
 
 class WrittenFolder(Folder):
     """A folder that this run created itself, which is the only kind it may remove."""

@@ -84,6 +84,7 @@ class FolderTable:
         rows.write.parquet(self._folder.path)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
+        self._require_layout("batch")
         self._folder.append_batch(rows, label)
 
     def load(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -100,11 +101,19 @@ class FolderTable:
         self._days(schema).recover()
 
     def publish(self, rows: DataFrame) -> None:
+        self._require_layout("version")
         self._versions.write(rows)
 
     def _days(self, schema: StructType) -> PartitionedFolder:
+        self._require_layout("bar_date")
         return PartitionedFolder(self._folder, StructType(list(schema)).add("bar_date", "date"), ["bar_date"])
 
+    def _require_layout(self, layout: str) -> None:
+        """Refuse to write to a table in another way than before, which would leave it unreadable."""
+        others = ["part-", *(f"{other}=" for other in ("batch", "bar_date", "version") if other != layout)]
+        if any(map(self._folder.holds, others)):
+            raise ValueError(f"{self._folder.path} holds a table that is not laid out by {layout}")
+
 
 def _replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     both = stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
