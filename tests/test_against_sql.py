@@ -3,7 +3,9 @@
 import pytest
 
 from tests.support import assert_same, rows_of, run_sql
+from wickflow.operators.skew import MIN_CHUNK_ROWS_SETTING
 from wickflow.plans import dashboard, indicators, models, processing, signals, storage
+from wickflow.streaming.runs import session_settings
 
 KEYS = {
     dashboard.bars_preview: "symbol bar_no",
@@ -58,6 +60,16 @@ def test_query_matches_sql(spark, data_dir, query):
     assert_same(result, expected, KEYS[query])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [dashboard.serve_chart_requests, dashboard.price_as_known, dashboard.watchlist_correlations],
+    ids=lambda query: query.__name__,
+)
+def test_dropping_unwanted_rows_early_changes_nothing(spark, odd_dir, query):
+    with session_settings(spark, {MIN_CHUNK_ROWS_SETTING: "1"}):
+        assert_same(query(spark, odd_dir), run_sql(odd_dir, query.__name__), KEYS[query])
+
+
 def test_latest_signals(spark, data_dir):
     result = dashboard.latest_signals(spark, data_dir).drop("details")
     assert_same(result, run_sql(data_dir, "newest_signals"), "symbol signal_no")

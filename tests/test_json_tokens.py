@@ -26,6 +26,13 @@ def damaged_documents(count):
         yield text
 
 
+def test_other_values_in_a_text_field_read_as_their_json_text(spark):
+    values = ["7", "1.50", "1767226440.5", "1e+300", "-0.0", "NaN", "true", '[1,"x"]', '{"a":2}']
+    payloads = spark.createDataFrame([(f'{{"a": {value}, "b": {{"a": 3.25}}}}',) for value in values], "payload string")
+    records = payloads.select(js.parse_record(F.col("payload"), schemas.struct(a=schemas.TEXT))["a"])
+    assert [text for (text,) in records.collect()] == values
+
+
 def test_agreement_with_the_standard_library(spark):
     long_text = json.dumps({"b": 'x"\\' * 100_000, **{str(number): number for number in range(20_000)}, "a": "end"})
     payloads = [*damaged_documents(30_000), *ODD_PAYLOADS, *FORGERIES, long_text]

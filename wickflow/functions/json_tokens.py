@@ -7,11 +7,12 @@ and the payload is read as a map of text. Each value of that map is a *token*: m
 string, null for a null, and JSON text for anything else.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wickflow.functions.numbers import any_of
 
@@ -26,6 +27,7 @@ _QUOTED_DECIMAL = rf"\A{_MARK}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
 _REQUOTED_NUMBER = r'(?<!\\)"(NaN|-?Infinity)"(?!:)'
 # What can mislead a typed parse: a bracket that closes its wrapper, or a non-finite number in quotes.
 _DOUBTFUL_TEXTS = ("]", "NaN", "Infinity", "INF", "\\")
+_FRACTION = r"\A-?\d++\.\d"
 
 
 def _parse_whole(payload: Column, value_type: str, sentinel: str) -> Column:
@@ -40,7 +42,7 @@ def _parse_whole(payload: Column, value_type: str, sentinel: str) -> Column:
     return _bind(pair, lambda both: F.when(F.slice(both, 2, 2).cast("string") == expected, F.get(both, 0)))
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often it is mentioned."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -156,28 +158,37 @@ def parse_record(payload: Column, schema: StructType) -> Column:
     A value of the wrong type nulls only its own field. Most payloads raise no doubt that a typed
     ``from_json`` could hide, and are spared the slower way through tokens.
     """
-    readers = {
-        "string": as_text_or_json,
-        "double": as_number,
-        "int": lambda token: as_integer(token, "int"),
-        "boolean": as_boolean,
-    }
+
+    def read(token: Column, field: StructField) -> Column:
+        kind = field.dataType.simpleString()
+        if kind == "string":
+            return F.coalesce(_number_as_sent(token, payload, field.name), as_text_or_json(token))
+        return {"double": as_number, "boolean": as_boolean}.get(kind, partial(as_integer, data_type=kind))(token)
 
     def from_tokens(tokens: Column) -> Column:
-        values = (readers[field.dataType.simpleString()](tokens[field.name]).alias(field.name) for field in schema)
+        values = (read(tokens[field.name], field).alias(field.name) for field in schema)
         return F.when(tokens.isNotNull(), F.struct(*values))
 
     def checked(typed: Column) -> Column:
-        is_one_record = typed["fault"].isNull() & (F.array_size(typed["records"]) == 1)
+        record = F.get(typed["records"], 0)
+        texts = (record[field.name] for field in schema if isinstance(field.dataType, StringType))
+        doubts = [*map(payload.contains, _DOUBTFUL_TEXTS), *(text.rlike(_FRACTION).eqNullSafe(True) for text in texts)]
+        is_certain = typed["fault"].isNull() & (F.array_size(typed["records"]) == 1) & ~any_of(doubts)
         exact = _bind(pick(parse_object(payload), {name: name for name in schema.names}), from_tokens)
-        is_doubtful = any_of(map(payload.contains, _DOUBTFUL_TEXTS))
-        return F.when(is_one_record & ~is_doubtful, F.get(typed["records"], 0)).otherwise(exact)
+        return F.when(is_certain, record).otherwise(exact)
 
     wrapped = F.concat(F.lit('{"records":['), payload, F.lit("]}"))
     wrapper = StructType().add("records", ArrayType(schema)).add("fault", "string")
     return _bind(F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"}), checked)
 
 
+def _number_as_sent(token: Column, payload: Column, key: str) -> Column:
+    """A number token as the payload spells it under ``key``. from_json spells fractions its own way."""
+    spellings = F.regexp_extract_all(payload, F.lit(rf'"\Q{key}\E"\s*+:\s*+(-?\d[\d.eE+-]*+)'))
+    matching = F.filter(spellings, lambda spelling: spelling.try_cast("double") == as_number(token))
+    return F.when(json_type(token) == "number", F.try_element_at(matching, F.lit(-1)))
+
+
 def _bare_digits(token: Column) -> Column:
     return F.replace(token, F.lit('"'))
 

@@ -3,17 +3,18 @@
 import functools
 import math
 import operator
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions) -> Column:
+def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return functools.reduce(operator.and_, conditions)
 
 
-def any_of(conditions) -> Column:
+def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of one or more conditions."""
     return functools.reduce(operator.or_, conditions)
 

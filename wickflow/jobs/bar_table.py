@@ -38,10 +38,10 @@ def merge_backfill(spark: SparkSession, *, source: str, target: str, quarantine:
     Returns every backup bar's ``merge_action``. Running it again, also after a failure, leaves the same bars.
     """
     table = open_table(spark, target)
-    table.recover(CURRENT_BARS)
     screened = quality.screen(open_table(spark, source).read(BACKFILL_BARS))
     open_table(spark, quarantine).publish(quality.rejected(screened))
-    merged = backup.merge_bars(table.read(CURRENT_BARS), backup.backup_bars(screened), keep_unmatched=False)
+    stored = table.read_for_merge(CURRENT_BARS, backup.trusted(screened))
+    merged = backup.merge_bars(stored, backup.backup_bars(screened), keep_unmatched=False)
     actions = materialize(merged, "merge-actions")
     table.merge(actions.where(backup.is_changed()).select(*CURRENT_BARS.names), BAR_KEY)
     return actions.select(*BAR_KEY, "merge_action")

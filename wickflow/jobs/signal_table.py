@@ -10,7 +10,8 @@ from wickflow.operators import backup, quality
 from wickflow.operators.bars import current_bars
 from wickflow.operators.detectors import BUILT_IN, Detector
 from wickflow.operators.series import Series
-from wickflow.operators.signals import all_signals, reach, score, signal_rows
+from wickflow.operators.signals import SIGNAL_ORIGIN, all_signals, reach, score, signal_rows
+from wickflow.operators.skew import narrow_to
 from wickflow.schemas import BACKFILL_BARS, OHLCV, SIGNAL_KEY, SIGNAL_TABLE
 from wickflow.sources.bar_store import read_history
 from wickflow.sources.export import write_export
@@ -35,26 +36,28 @@ def repair_signals(
     ``old_direction``, which is null for a signal that is new.
     """
     table = open_table(spark, target)
-    table.recover(SIGNAL_TABLE)
-    fetched = backup.backup_bars(quality.screen(open_table(spark, backfill).read(BACKFILL_BARS)))
-    merged = backup.merge_bars(current_bars(read_history(spark, source)), fetched)
-    bars = materialize(merged.select("symbol", "bar_time", "market", *OHLCV, "merge_action"), "merged-bars")
-
-    depth = reach(detectors)
-    series = Series.of(bars, ["symbol"], "bar_time", before=depth)
-    affected = F.bool_or(backup.is_changed()).over(series.preceding(depth, include_current=True))
-    fresh = signal_rows(score(series.with_columns(affected=affected), detectors).frame().where("affected"), detectors)
+    screened = quality.screen(open_table(spark, backfill).read(BACKFILL_BARS))
+    history = narrow_to(read_history(spark, source), screened.select("symbol"))
+    merged = backup.merge_bars(current_bars(history), backup.backup_bars(screened))
+    fresh = materialize(_signals_near_changes(merged, detectors), "fresh-signals")
 
     values = F.struct(*(name for name in SIGNAL_TABLE.names if name not in SIGNAL_KEY))
-    stored = table.read(SIGNAL_TABLE).select(*SIGNAL_KEY, values.alias("old"))
+    stored = table.read_for_merge(SIGNAL_TABLE, fresh).select(*SIGNAL_KEY, values.alias("old"))
     differing = fresh.join(stored, list(SIGNAL_KEY), "left").where(~values.eqNullSafe(F.col("old")))
-    changes = materialize(
-        differing.select(*SIGNAL_TABLE.names, F.col("old.direction").alias("old_direction")), "changes"
-    )
+    old_direction = F.col("old.direction").alias("old_direction")
+    changes = materialize(differing.select(*SIGNAL_TABLE.names, old_direction), "changed-signals")
     table.merge(changes.drop("old_direction"), SIGNAL_KEY)
     return changes
 
 
+def _signals_near_changes(merged: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    bars = materialize(merged.select(*SIGNAL_ORIGIN, *OHLCV, "merge_action"), "merged-bars")
+    series = Series.of(bars, ["symbol"], "bar_time", before=reach(detectors))
+    affected = F.bool_or(backup.is_changed()).over(series.preceding(series.before, include_current=True))
+    scored = score(series.with_columns(affected=affected), detectors).frame()
+    return signal_rows(scored.where("affected"), detectors)
+
+
 def add_sentiment(spark: SparkSession, *, source: str, target: str, judge: Judge | None = None) -> None:
     """Merge every symbol's current sentiment into the signal table, by default from the n-gram judge."""
     history = read_history(spark, source)

@@ -12,7 +12,7 @@ from wickflow.functions.times import floor_divide
 from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.series import MAX, SUM, Series
 from wickflow.operators.serving import PREVIEW_ROWS, SIGNAL_VALUES
-from wickflow.operators.skew import KeyProfile, is_worth_splitting, salted_join
+from wickflow.operators.skew import KeyProfile, is_worth_splitting, narrow_to, salted_join
 from wickflow.schemas import BAR_KEY, OHLCV
 from wickflow.workspace import materialize
 
@@ -62,9 +62,11 @@ def _fetch_newest(numbered: Series, requests: DataFrame, request_count: int, lim
         .select("request_id", "symbol", first_no, "last_no")
         .withColumn("page", F.explode(F.sequence(page("first_no"), page("last_no"))))
     )
-    pages = timeline.where(_is_row()).withColumn("page", page("row_no"))
+    pages = timeline.withColumn("page", page("row_no"))
+    if numbered.profile.is_large:
+        pages = narrow_to(pages, wanted.select(*_PAGE))
     profile = KeyProfile.measure(wanted, _PAGE, work_per_row=_PAGE_ROWS) if may_skew else KeyProfile()
-    fetched = salted_join(wanted, pages, _PAGE, spread_by=["request_id"], profile=profile)
+    fetched = salted_join(wanted, pages.where(_is_row()), _PAGE, spread_by=["request_id"], profile=profile)
     return fetched.where(F.col("row_no").between(F.col("first_no"), F.col("last_no")))
 
 
@@ -116,8 +118,9 @@ def price_as_known(requests: DataFrame, history: DataFrame) -> DataFrame:
     known = best.where(~_is_row() & F.isnotnull("best")).select(
         *_MOMENT, "best.bar_id", "best.bar_time", F.col("best.close").alias("known_close")
     )
-    if is_worth_splitting(requests.sparkSession, request_count):
+    if timeline.profile.is_large:
         known = materialize(known, "known-prices")
+        history = narrow_to(history, known.select(*BAR_KEY))
     final = current_bars(history).select(*BAR_KEY, F.col("close").alias("final_close"))
     profile = KeyProfile.measure(known, BAR_KEY, row_count=request_count)
     audited = salted_join(known, final, BAR_KEY, spread_by=["requested_at"], profile=profile)

@@ -5,7 +5,7 @@ share a list *and* have returns at overlapping hours of one day, and each such m
 arrays instead of a row per minute.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.functions.numbers import simple_return
@@ -13,7 +13,7 @@ from wickflow.functions.times import DAY, MINUTE, elapsed, period_number
 from wickflow.operators.components import component_roots
 from wickflow.operators.resample import candle_series
 from wickflow.operators.skew import KeyProfile, salted_join
-from wickflow.operators.watchlists import join_members
+from wickflow.operators.watchlists import join_members, narrow_to_watched
 from wickflow.workspace import materialize
 
 # Lists are spread as if each member met this many others, and as if each meeting were this many minutes.
@@ -33,7 +33,7 @@ def _daily_returns(history: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
 
-    def after_its_gap(point, index):
+    def after_its_gap(point: Column, index: Column) -> Column:
         gap = F.coalesce(point["minute"] - F.get("points", index - 1)["minute"] - 1, F.lit(0)).cast("int")
         return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), point["gain"])
 
@@ -62,7 +62,7 @@ def _meetings(watchlists: DataFrame, days: DataFrame) -> DataFrame:
 
 def watchlist_correlations(watchlists: DataFrame, history: DataFrame, min_minutes: int = 20) -> DataFrame:
     """The Pearson correlation of minute returns, for symbols that share a list and ``min_minutes`` returns."""
-    days = materialize(_daily_returns(history), "daily-returns")
+    days = materialize(_daily_returns(narrow_to_watched(history, watchlists)), "daily-returns")
     meetings = paired = materialize(_meetings(watchlists, days), "meetings")
     meeting_count = meetings.count()
     for side, partner in ("ab", "ba"):

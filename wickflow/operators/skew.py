@@ -195,3 +195,15 @@ def lookup_join(
     if fits_broadcast(lookup):
         return many.join(F.broadcast(lookup), list(on), how)
     return salted_join(many, lookup, on, how, spread_by=spread_by)
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare later shuffles the rows of a stored table that match none of ``keys``.
+
+    This only saves work, and callers must not rely on it: a small table stays as it is, and so does
+    any table when the distinct keys measure too large to broadcast.
+    """
+    wanted = keys.distinct()
+    if is_worth_splitting(rows.sparkSession, rows.count()) and fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys.columns, "semi")
+    return rows

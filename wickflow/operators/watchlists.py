@@ -9,7 +9,7 @@ from wickflow.operators.indicators import RSI_PERIOD, with_indicators
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import Series
 from wickflow.operators.signals import reach, score
-from wickflow.operators.skew import KeyProfile, salted_join
+from wickflow.operators.skew import KeyProfile, narrow_to, salted_join
 from wickflow.schemas import BAR_KEY, OHLCV
 
 
@@ -27,6 +27,11 @@ def subscription(watchlists: DataFrame) -> DataFrame:
     return _entries(_non_empty(watchlists)).select("symbol").distinct()
 
 
+def narrow_to_watched(history: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The history without the symbols that nobody watches, where leaving them out early pays."""
+    return narrow_to(history, _entries(watchlists).select("symbol"))
+
+
 def join_members(watchlists: DataFrame, by_symbol: DataFrame, how: str = "inner") -> DataFrame:
     """Attach per-symbol rows to every list that holds the symbol. A popular one is on most lists."""
     entries = _entries(watchlists).select("watchlist_id", "symbol")
@@ -36,7 +41,7 @@ def join_members(watchlists: DataFrame, by_symbol: DataFrame, how: str = "inner"
 
 def screener(watchlists: DataFrame, history: DataFrame) -> DataFrame:
     """Every watched symbol's newest bar with its indicators and signals; all null without bars."""
-    series = bar_series(history, before=RSI_PERIOD + 1).keep_columns(*OHLCV)
+    series = bar_series(narrow_to_watched(history, watchlists), before=RSI_PERIOD + 1).keep_columns(*OHLCV)
     # Indicators rest on the whole history, but the newest bar's signals only on the bars just before it.
     length = reach(BUILT_IN) + 1
     recent = greatest_per_group(with_indicators(series).frame(), ["symbol"], "bar_time", count=length)

@@ -69,14 +69,13 @@ class DatabaseTable:
         if not (combine and self.exists()):
             self.load(changes, key)
             return
-        span = changes.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-        nearby = self.read(changes.schema).where(F.col("bar_time").between(first, last))
-        with cached(nearby.join(changes, list(key), "semi")) as stored:
+        with cached(self.read_for_merge(changes.schema, changes).join(changes, list(key), "semi")) as stored:
             self.load(combine(stored, changes), key)
 
-    def recover(self, schema: StructType) -> None:
-        """Nothing to do: the database rolls an interrupted merge back."""
+    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        span = candidates.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+        return self.read(schema).where(F.col("bar_time").between(first, last))
 
     def publish(self, rows: DataFrame) -> None:
         with self._staged(rows) as (_, insert):

@@ -43,6 +43,11 @@ class PartitionedFolder:
         self.schema = schema
         self.partition_by = list(partition_by)
 
+    def subfolders_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        partitions = rows.select(*self.partition_by).distinct().collect()
+        return ["/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions]
+
     def read(self, subfolders: Sequence[str]) -> DataFrame:
         """The rows under some subfolders, without listing any other. Missing ones are empty."""
         return self._read_paths(self._existing(subfolders))
@@ -59,8 +64,7 @@ class PartitionedFolder:
         new contents are first saved whole, and :meth:`recover` applies them again if need be.
         """
         self.recover()
-        partitions = touched.select(*self.partition_by).distinct().collect()
-        paths = self._existing("/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions)
+        paths = self._existing(self.subfolders_of(touched))
         rows = change(self._read_paths(paths))
         if not paths:
             self._apply(rows)

@@ -51,8 +51,8 @@ class Table(Protocol):
         ``combine(stored, changes)`` may decide instead; it returns one row for every key it is given.
         """
 
-    def recover(self, schema: StructType) -> None:
-        """Finish an interrupted merge. A writer calls this before it reads the table to decide on changes."""
+    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        """The stored rows around the times of ``candidates``, once any interrupted merge is finished."""
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the table's whole content at once."""
@@ -97,8 +97,10 @@ class FolderTable:
         combine = combine or functools.partial(_replace_by_key, key=key)
         self._days(changes.schema).rewrite(_dated(changes), merged)
 
-    def recover(self, schema: StructType) -> None:
-        self._days(schema).recover()
+    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        days = self._days(schema)
+        days.recover()
+        return days.read(days.subfolders_of(_dated(candidates))).select(*schema.names)
 
     def publish(self, rows: DataFrame) -> None:
         self._require_layout("version")
