@@ -5,8 +5,7 @@ import pytest
 
 from tests import odd_tables
 from wickflow.operators.skew import BROADCAST_BYTES_SETTING, MIN_CHUNK_ROWS_SETTING
-from wickflow.session import local_session
-from wickflow.streaming.runs import session_settings
+from wickflow.session import local_session, session_settings
 
 # Makes small tables take the routes meant for huge ones: series are cut and joins are salted.
 SPLIT_EVERYTHING = {MIN_CHUNK_ROWS_SETTING: "1", BROADCAST_BYTES_SETTING: "0"}

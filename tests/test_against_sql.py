@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same, rows_of, run_sql
 from wickflow.operators.skew import MIN_CHUNK_ROWS_SETTING
 from wickflow.plans import dashboard, indicators, models, processing, signals, storage
-from wickflow.streaming.runs import session_settings
+from wickflow.session import session_settings
 
 KEYS = {
     dashboard.bars_preview: "symbol bar_no",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_messages, plain_series
-from tests.support import assert_same, bar, best_of_each, land, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same, bar, best_of_each, land, minute, read_rows, rows_of, run_sql, write_tables
 from wickflow import schemas
 from wickflow.jobs.rebuild import REBUILT_SIGNALS, rebuild
 from wickflow.operators.messages import from_clean_messages, from_published_messages
@@ -269,3 +269,12 @@ def test_arrival_times_that_step_back_lose_and_repeat_nothing(spark, tmp_path):
     shaping.build_candles(spark, run.stage("candles"), source=source, target=f"{tmp_path}/five")
     assert read_with_open_part(spark, f"{tmp_path}/five", shaping.CANDLES).count() == 2
     assert run.stage("candles").side_output(spark, "late").read(BAR_HISTORY).count() == 2
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    for number, time in enumerate([minute(500), minute(501), minute(0)]):
+        message = dict(message_id=number, topic="raw.stocks", broker_time=time)
+        source = land(tmp_path / "messages", [message], schemas.RAW_MESSAGES)
+    run = StreamRun(f"{tmp_path}/home", batch_limit=1)
+    monitors.track_feed_sessions(spark, run, source=source, target=f"{tmp_path}/sessions")
+    assert "dropped 1 rows" in caplog.text

@@ -9,12 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, bar, rows_of, to_frame
+from tests.support import assert_same, bar, minute, rows_of, to_frame
+from wickflow.operators.audits import lost_offset_ranges
 from wickflow.operators.bars import bar_series
 from wickflow.operators.components import component_roots
 from wickflow.operators.recurrence import linear_scan
 from wickflow.operators.series import CHUNK, MAX, SUM, Series
 from wickflow.operators.skew import KeyProfile, fits_broadcast, salted_join
+from wickflow.schemas import RAW_MESSAGES
 
 
 @pytest.fixture
@@ -75,6 +77,17 @@ def test_a_pile_of_one_bar_is_reduced_before_the_series_is_shuffled(spark, split
     assert sorted(row["close"] for row in rows_of(series.frame())) == [7] + [100] * 599
 
 
+def test_a_pile_of_messages_under_one_offset_borders_on_its_holes(spark, routes):
+    offsets = [1, *[5] * 300, 9]
+    messages = [
+        dict(message_id=number, topic="raw.stocks", topic_partition=0, topic_offset=offset, broker_time=minute(number))
+        for number, offset in enumerate(offsets)
+    ]
+    holes = rows_of(lost_offset_ranges(to_frame(spark, messages, RAW_MESSAGES)).orderBy("first_missing"))
+    borders = [(hole["time_before"], hole["time_after"]) for hole in holes]
+    assert borders == [(minute(0), minute(1)), (minute(300), minute(301))]
+
+
 def test_a_window_may_not_reach_past_the_borrowed_rows(skewed):
     with pytest.raises(ValueError, match="prepared for 2"):
         Series.of(skewed, ["key"], "position", before=2).lag("value", 3)

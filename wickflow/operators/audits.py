@@ -23,9 +23,10 @@ def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     profile = KeyProfile.measure(messages, partition, "topic_offset")
     if profile.piled_up:
         # Of the messages stored under one offset, only the first and the last can border on a hole.
-        ends = F.array(F.min("broker_time"), F.max("broker_time")).alias("ends")
-        messages = messages.groupBy(*partition, "topic_offset").agg(ends).withColumn("broker_time", F.explode("ends"))
-    series = Series.of(messages, partition, "topic_offset", before=1, ties=["broker_time"], profile=profile)
+        message = F.struct("message_id", "broker_time")
+        ends = messages.groupBy(*partition, "topic_offset").agg(F.array(F.min(message), F.max(message)).alias("ends"))
+        messages = ends.select(*partition, "topic_offset", F.inline("ends"))
+    series = Series.of(messages, partition, "topic_offset", before=1, ties=["message_id"], profile=profile)
     pairs = series.with_columns(lower=series.lag("topic_offset"), time_before=series.lag("broker_time")).frame()
     lower, higher = F.col("lower"), F.col("topic_offset")
     return pairs.where(higher - 1 > lower).select(

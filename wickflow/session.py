@@ -1,6 +1,7 @@
 """Spark sessions for the command line, notebooks and tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,19 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.appName("wickflow").master(f"local[{cores}]")
     return builder.config(map={**_EVERYWHERE, **_ONE_MACHINE, **sizing, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a block. A streaming query copies them when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,11 +10,12 @@ from wickflow import schemas
 from wickflow.operators import backup, messages, quality
 from wickflow.operators.bars import usable
 from wickflow.schemas import LONG, TEXT, TIME
+from wickflow.session import session_settings
 from wickflow.sources.bar_store import stream_history
 from wickflow.sources.inputs import stream_files
 from wickflow.sources.tables import open_table
 from wickflow.streaming.process import raw_stream
-from wickflow.streaming.runs import Batch, StreamRun, open_part, session_settings
+from wickflow.streaming.runs import Batch, StreamRun, open_part
 
 SESSIONS = schemas.struct(topic=TEXT, message_key=TEXT, first_time=TIME, last_time=TIME, message_count=LONG)
 MISMATCHES = schemas.struct(

@@ -1,11 +1,12 @@
 """How a streaming job runs: its checkpoint, its pace, its side outputs and the rows it carries along."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+import logging
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickflow.sources.files import Folder
@@ -14,6 +15,10 @@ from wickflow.sources.snapshots import Snapshots
 from wickflow.sources.tables import Table, open_table
 from wickflow.workspace import cached
 
+log = logging.getLogger(__name__)
+
+_WATCH_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -58,7 +63,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
         query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
-            query.awaitTermination()
+            _watch(query)
         finally:
             query.stop()
 
@@ -78,6 +83,8 @@ class StreamRun:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if query_id is None:
+                raise RuntimeError("batches cannot be labelled unless PYSPARK_PIN_THREAD is left on")
             rows = decode(spread(rows)) if decode else rows
             with cached(rows) if cache else nullcontext():
                 handle(Batch(rows, number, f"{query_id}-{number}"))
@@ -85,6 +92,18 @@ class StreamRun:
         self.execute(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
 
+def _watch(query: StreamingQuery) -> None:
+    """Wait for a query to end, and warn of rows behind its watermark, which Spark drops without a word."""
+    warned_up_to, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_WATCH_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > warned_up_to:
+                log.warning("batch %d dropped %d rows that came too far out of order", progress.batchId, dropped)
+                warned_up_to = progress.batchId
+
+
 class CarriedRows:
     """Rows that one batch leaves for the next, such as each symbol's last 20 bars.
 
@@ -111,22 +130,6 @@ class CarriedRows:
         return self._spark.read.schema(self._schema).parquet(folder.path)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block. A query copies them when it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def open_part(location: str) -> str:
     """The location of the companion table that holds a target's unfinished rows."""
     return f"{location.rstrip('/')}_open"
