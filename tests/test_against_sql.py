@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, read_rows, rows_of, run_sql, write_tables
 from wickflow.operators.skew import MIN_CHUNK_ROWS_SETTING
 from wickflow.plans import dashboard, indicators, models, processing, signals, storage
 from wickflow.session import session_settings
@@ -62,7 +62,7 @@ def test_query_matches_sql(spark, data_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [dashboard.serve_chart_requests, dashboard.price_as_known, dashboard.watchlist_correlations],
+    [dashboard.price_as_known, dashboard.watchlist_correlations],
     ids=lambda query: query.__name__,
 )
 def test_dropping_unwanted_rows_early_changes_nothing(spark, odd_dir, query):
@@ -80,6 +80,23 @@ def test_signal_requests(spark, data_dir):
     assert_same(result, run_sql(data_dir, "requested_signals"), "request_id signal_no")
 
 
+def test_a_few_requests_on_a_large_table(spark, sample_dir, tmp_path):
+    history = read_rows(sample_dir, "bar_history")
+    timed = [row for row in history if row["bar_time"]]
+    requests = [
+        dict(request_id=limit, requested_at=row["bar_time"], symbol=row["symbol"], bar_limit=limit, signal_limit=limit)
+        for limit, row in zip([1, 2, 30, 59, 60, 61, 120, 250, 500, 2**31 - 1], timed[900::1100])
+    ]
+    data_dir = write_tables(tmp_path, bar_history=history, dashboard_requests=requests)
+    with session_settings(spark, {MIN_CHUNK_ROWS_SETTING: "1"}):
+        charts = dashboard.serve_chart_requests(spark, data_dir)
+        tables = dashboard.serve_signal_requests(spark, data_dir).drop("details")
+    assert_same(charts, run_sql(data_dir, "serve_chart_requests"), "request_id bar_no")
+    assert_same(tables, run_sql(data_dir, "requested_signals"), "request_id signal_no")
+    numbered = spark.read.parquet(*(path for path in charts.inputFiles() if "timeline" in path))
+    assert numbered.count() < len(history) / 2
+
+
 def test_latest_change(spark, data_dir):
     result = dashboard.latest_change(spark, data_dir)
     assert_same(result.drop("close_text", "change_text"), run_sql(data_dir, "latest_quotes"), "symbol")

@@ -5,10 +5,10 @@ that symbol's whole past. Instead, requests are sorted in among the symbol's row
 then tells each request which row numbers it wants, and an equi-join on pages of rows fetches them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickflow.functions.times import floor_divide
+from wickflow.functions.times import HOUR, MINUTE, floor_divide, period_number
 from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.series import MAX, SUM, Series
 from wickflow.operators.serving import PREVIEW_ROWS, SIGNAL_VALUES
@@ -19,6 +19,8 @@ from wickflow.workspace import materialize
 DEFAULT_BAR_LIMIT = 120
 DEFAULT_SIGNAL_LIMIT = 20
 
+# With fewer rows than this per request, so many are wanted that picking them out first does not pay.
+_SPARSE_ROWS_PER_REQUEST = 1_000
 _PAGE_ROWS = 32
 _PAGE = ("symbol", "page")
 _MOMENT = ("symbol", "requested_at")
@@ -44,37 +46,65 @@ def _answer_moments(requests: DataFrame, answers: DataFrame, how: str, request_c
     return salted_join(requests, answers, _MOMENT, how, spread_by=["request_id"], profile=profile)
 
 
-def _fetch_newest(numbered: Series, requests: DataFrame, request_count: int, limit: Column) -> DataFrame:
+def _asking(requests: DataFrame, limit: str, default_limit: int) -> DataFrame:
+    """The requests that want any rows, with their ``limit``."""
+    limited = requests.select("request_id", *_MOMENT, F.coalesce(limit, F.lit(default_limit)).alias("limit"))
+    return limited.where(F.col("limit") > 0)
+
+
+def _within_reach(rows: DataFrame, asking: DataFrame, row_count: int, request_count: int) -> DataFrame:
+    """Leave out the hours of a symbol that no request can reach back to, so that they are never sorted.
+
+    An hour has at least as many distinct rows as minutes with any, and a bit mask counts those
+    before the shuffle. The windows here see one row per symbol and hour.
+    """
+    if row_count < _SPARSE_ROWS_PER_REQUEST * request_count or not is_worth_splitting(rows.sparkSession, row_count):
+        return rows
+    hourly = rows.withColumn("hour", period_number("bar_time", HOUR))
+    minute = F.pmod(period_number("bar_time", MINUTE), F.lit(60)).cast("int")
+    stocked = hourly.select("symbol", "hour", F.call_function("shiftleft", F.lit(1).cast("long"), minute).alias("bit"))
+    asked = asking.select("symbol", period_number("requested_at", HOUR).alias("hour"), "limit")
+    by_symbol = Window.partitionBy("symbol")
+    oldest_wanted = F.col("so_far") - F.col("minutes") - F.col("limit")
+    hours = (
+        stocked.unionByName(asked, allowMissingColumns=True)
+        .groupBy("symbol", "hour")
+        .agg(F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(0)).alias("minutes"), F.max("limit").alias("limit"))
+        .withColumn("so_far", F.sum("minutes").over(by_symbol.orderBy("hour")))
+        .withColumn("reach", F.min(oldest_wanted).over(by_symbol.orderBy(F.desc("hour"))))
+        .where(F.col("so_far") > F.col("reach"))
+    )
+    return narrow_to(hourly, materialize(hours.select("symbol", "hour"), "wanted-hours")).drop("hour")
+
+
+def _fetch_newest(numbered: Series, asking: DataFrame, request_count: int) -> DataFrame:
     """Give each request the rows whose ``row_no`` lies between its ``first_no`` and ``last_no``."""
 
     def page(number: str) -> Column:
         return floor_divide(F.col(number), _PAGE_ROWS)
 
-    may_skew = is_worth_splitting(requests.sparkSession, request_count * _PAGE_ROWS)
+    may_skew = is_worth_splitting(asking.sparkSession, request_count * _PAGE_ROWS)
     timeline = numbered.frame().drop("tick")
     if may_skew or numbered.profile.is_large:
         timeline = materialize(timeline, "timeline")
     reached = timeline.where(~_is_row() & (F.col("row_no") > 0)).select(*_MOMENT, F.col("row_no").alias("last_no"))
-    asking = requests.select("request_id", *_MOMENT, limit.alias("limit")).where(F.col("limit") > 0)
     first_no = F.greatest(F.col("last_no") - F.col("limit") + 1, F.lit(1)).alias("first_no")
     wanted = (
         _answer_moments(asking, reached, "inner", request_count)
         .select("request_id", "symbol", first_no, "last_no")
         .withColumn("page", F.explode(F.sequence(page("first_no"), page("last_no"))))
     )
-    pages = timeline.withColumn("page", page("row_no"))
-    if numbered.profile.is_large:
-        pages = narrow_to(pages, wanted.select(*_PAGE))
+    pages = timeline.where(_is_row()).withColumn("page", page("row_no"))
     profile = KeyProfile.measure(wanted, _PAGE, work_per_row=_PAGE_ROWS) if may_skew else KeyProfile()
-    fetched = salted_join(wanted, pages.where(_is_row()), _PAGE, spread_by=["request_id"], profile=profile)
+    fetched = salted_join(wanted, pages, _PAGE, spread_by=["request_id"], profile=profile)
     return fetched.where(F.col("row_no").between(F.col("first_no"), F.col("last_no")))
 
 
 def chart_requests(requests: DataFrame, history: DataFrame, default_limit: int = DEFAULT_BAR_LIMIT) -> DataFrame:
     """For every request its newest bars, oldest first, with the preview rows and the latest change marked."""
-    request_count = requests.count()
-    bars = usable(history).select(*BAR_KEY, "bar_id", *OHLCV)
-    timeline = _timeline(bars, "bar_time", requests, history.count() + request_count, version=["bar_id"])
+    asking, request_count, row_count = _asking(requests, "bar_limit", default_limit), requests.count(), history.count()
+    bars = _within_reach(usable(history).select(*BAR_KEY, "bar_id", *OHLCV), asking, row_count, request_count)
+    timeline = _timeline(bars, "bar_time", asking, row_count + request_count, version=["bar_id"])
     counted = timeline.running(
         include_current=False,
         rows_before=(SUM, _is_row().cast("long")),
@@ -84,9 +114,8 @@ def chart_requests(requests: DataFrame, history: DataFrame, default_limit: int =
         row_no=F.coalesce("rows_before", F.lit(0)) + _is_row().cast("long"),
         change=F.col("close") - F.col("previous.close"),
     ).keep_columns("requested_at", "row_no", "bar_time", *OHLCV, "change")
-    chosen = _fetch_newest(numbered, requests, request_count, F.coalesce("bar_limit", F.lit(default_limit)))
     bar_no = (F.col("row_no") - F.col("first_no") + 1).cast("int")
-    return chosen.select(
+    return _fetch_newest(numbered, asking, request_count).select(
         "request_id",
         bar_no.alias("bar_no"),
         *BAR_KEY,
@@ -98,11 +127,11 @@ def chart_requests(requests: DataFrame, history: DataFrame, default_limit: int =
 
 def signal_requests(requests: DataFrame, signals: DataFrame, default_limit: int = DEFAULT_SIGNAL_LIMIT) -> DataFrame:
     """For every request its newest signals, newest first; one bar's signals go in order of their type."""
-    request_count = requests.count()
-    rows = signals.select("symbol", *SIGNAL_VALUES)
-    timeline = _timeline(rows, "bar_time", requests, signals.count() + request_count, ties=[F.desc("signal_type")])
-    numbered = timeline.running(row_no=(SUM, _is_row().cast("long")))
-    chosen = _fetch_newest(numbered, requests, request_count, F.coalesce("signal_limit", F.lit(default_limit)))
+    asking = _asking(requests, "signal_limit", default_limit)
+    request_count, row_count = requests.count(), signals.count()
+    rows = _within_reach(signals.select("symbol", *SIGNAL_VALUES), asking, row_count, request_count)
+    timeline = _timeline(rows, "bar_time", asking, row_count + request_count, ties=[F.desc("signal_type")])
+    chosen = _fetch_newest(timeline.running(row_no=(SUM, _is_row().cast("long"))), asking, request_count)
     signal_no = (F.col("last_no") - F.col("row_no") + 1).cast("int")
     return chosen.select("request_id", signal_no.alias("signal_no"), "symbol", *SIGNAL_VALUES)
 
