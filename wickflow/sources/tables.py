@@ -43,7 +43,7 @@ class Table(Protocol):
         """Add all of ``rows`` or none, unless a batch of this label has been added before."""
 
     def load(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the complete rows of some days, in place of what was stored for them."""
+        """Store the complete rows of some days. Loading them again leaves one row per key."""
 
     def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
         """Insert or replace rows by key. ``changes`` has one row per key and is read more than once.
