@@ -74,9 +74,20 @@ def _instant(text: str) -> dt.datetime:
 _OPTION_TYPES = {str: str, str | None: str, int: int, dt.date: dt.date.fromisoformat, dt.datetime: _instant}
 
 
+def _query_list() -> str:
+    purposes = (f"  {name:28}{inspect.getdoc(function)}" for name, function in sorted(all_queries().items()))
+    return "\n".join(["queries:", *purposes])
+
+
 def _add_job(commands, job: Callable) -> None:
     text = inspect.getdoc(job).replace("``", "")
-    command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+    command = commands.add_parser(
+        job.__name__.replace("_", "-"),
+        help=text.splitlines()[0],
+        description=text,
+        epilog=_query_list() if job is query else None,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     command.set_defaults(job=job)
     signature = inspect.signature(job)
     for name, parameter in signature.parameters.items():
@@ -84,7 +95,7 @@ def _add_job(commands, job: Callable) -> None:
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif job is query and name == "name":
-            command.add_argument(name, choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+            command.add_argument(name, choices=sorted(all_queries()), metavar="NAME", help="one of the queries below")
         elif kind in _OPTION_TYPES:
             command.add_argument(flag, type=_OPTION_TYPES[kind], required=required, default=argparse.SUPPRESS)
     if "run" in signature.parameters:

@@ -42,8 +42,9 @@ FORECASTS = schemas.struct(
 
 def _after(carried: DataFrame, new: DataFrame) -> DataFrame:
     """Carried and new rows in one table, told apart by ``is_new``."""
-    flagged = carried.withColumn("is_new", F.lit(False))
-    return flagged.unionByName(new.select(*_BAR).withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    shared = [name for name in carried.columns if name in new.columns]
+    fresh = new.select(*shared, F.lit(True).alias("is_new"))
+    return carried.withColumn("is_new", F.lit(False)).unionByName(fresh, allowMissingColumns=True)
 
 
 def score_signals(
@@ -55,7 +56,7 @@ def score_signals(
     passed, go to the side output ``quarantine``. A batch's signals are stored all together or not at all.
     """
     table, quarantine = open_table(spark, target), run.side_output(spark, "quarantine")
-    recent, depth = CarriedRows(spark, run, schemas.struct(**_BAR)), max(reach(detectors), 1)
+    recent, depth = CarriedRows(spark, run, BAR_HISTORY), max(reach(detectors), 1)
 
     def store(batch: Batch) -> None:
         earlier = recent.before(batch)
