@@ -6,24 +6,40 @@ import random
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_PAYLOADS, ODD_VALUES
-from tests.plain_messages import NOT_JSON, load
-from tests.support import assert_same
+from tests.plain_messages import NOT_JSON, decode_frames, load
+from tests.support import assert_same, to_frame
 from wickflow import schemas
 from wickflow.functions import json_tokens as js
+from wickflow.operators import frames
 
 FORGERIES = ['{"a":1},{"end":"end"}]', '[1],["end"]]', '1],["end"]]', "1],[2", '{"a":"x":1}', '{"a" "b"}', '{"a":1,}']
 FORGERIES += ['{"a":1}]}', '{"a":1}],"b":[2', '{"a":"\\u004eaN"}', '{"a":"+INF"}', '{"a":1,"a":"x"}', '{"a":1},{"a":2}']
 
 
+def damaged(rng, text):
+    for _ in range(rng.randrange(3)):
+        at = rng.randrange(len(text) + 1)
+        text = text[:at] + rng.choice(["", *"\"\\{}[]:, '1"]) + text[at + rng.randrange(2) :]
+    return text
+
+
 def damaged_documents(count):
     rng = random.Random(0)
     for _ in range(count):
         values = rng.choices(ODD_VALUES, k=3)
         text = json.dumps(rng.choice([dict(zip(rng.sample(["a", "A", 'q":"', "b"], 3), values)), values, values[0]]))
-        for _ in range(rng.randrange(3)):
-            at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(["", *"\"\\{}[]:, '1"]) + text[at + rng.randrange(2) :]
-        yield text
+        yield damaged(rng, text)
+
+
+def test_damaged_crypto_frames_decode_as_in_plain_python(spark):
+    rng = random.Random(0)
+    candle = dict(s="AAA", t=60_000, T=1, i="1m", o="1.5", h=2, l="1", c=1.25, v="3", V="x", n=4, x=True)
+    text = json.dumps({"stream": "a", "data": {"e": "kline", "E": 5, "k": candle}})
+    landed = [dict(frame_id=number, payload=damaged(rng, text)) for number in range(30_000)]
+    outcomes = frames.decode_crypto_frames(to_frame(spark, landed, schemas.FRAMES))
+    bars, rejects = decode_frames("crypto", landed)
+    assert_same(frames.decoded_bars(outcomes, emit_open=True).drop("received_at"), bars, "frame_id", 0)
+    assert_same(frames.rejected_frames(outcomes).select("frame_id", "reject_reason"), rejects, "frame_id")
 
 
 def test_other_values_in_a_text_field_read_as_their_json_text(spark):

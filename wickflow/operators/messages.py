@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickflow import schemas
 from wickflow.functions import json_tokens as js
 from wickflow.functions.candles import candle_features
+from wickflow.functions.numbers import all_finite
 from wickflow.operators import quality
 from wickflow.operators.relational import with_columns_once
 
@@ -83,8 +84,9 @@ def clean_topic(fallback: str = UNKNOWN_TOPIC) -> Column:
 def _envelopes(bars: DataFrame, topic: Column, fields: dict) -> DataFrame:
     text = F.to_json(F.struct(*(F.col(name).alias(wire_key(name)) for name in fields)), {"timeZone": "UTC"})
     # to_json puts non-finite numbers in quotes, which a strict reader would take for text.
-    numbers = "|".join(name for name, data_type in fields.items() if data_type == schemas.DOUBLE)
-    payload = F.regexp_replace(text, f'("(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2")
+    numbers = [name for name, data_type in fields.items() if data_type == schemas.DOUBLE]
+    quoted = '("(?:' + "|".join(numbers) + ')":)"(NaN|-?Infinity)"'
+    payload = F.when(~all_finite(*numbers), F.regexp_replace(text, quoted, "$1$2")).otherwise(text)
     key = F.coalesce("symbol", F.lit(UNKNOWN_KEY))
     return bars.withColumns({"topic": topic, "message_key": key, "payload": payload}).select(*schemas.ENVELOPE.names)
 
