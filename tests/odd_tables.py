@@ -8,7 +8,11 @@ import random
 from tests.support import UTC, write_tables
 
 HOT = "HOTUSD"
-SYMBOLS = ["AAA", "aaa", "AAA ", "", "B/C.D", "STRASSE", "Ö星", "\U0001f4c8", "\uff21", "L" * 300]
+# These two sort one way by code point and the other way in UTF-16.
+CONSTANT, SHORT = "\U0001f4c8", "\uff21"
+LONG_NAME = "L" * 300
+SYMBOLS = ["AAA", "aaa", "AAA ", "", "B/C.D", "STRASSE", "Ö星", CONSTANT, SHORT, LONG_NAME]
+BARS_PER_STRETCH = {HOT: 200, SHORT: 4, LONG_NAME: 1}
 # Just before a Friday's close, before the held-out period, and before the clocks go back.
 STARTS = [
     dt.datetime(2026, 1, 30, 19, 40, tzinfo=UTC),
@@ -25,39 +29,44 @@ ODD_VALUES = [
 ODD_PAYLOADS = [None, "", " ", "ping", "null", "7", '"text"', "[]", "{}", "[1,", "{'a': 1}", "[[]]", '{"a":"\\q"}']
 
 
+def _stretch(rng, number, symbol, start, market_moves):
+    """One symbol's bars from ``start`` on, with holes. It moves with the market, against it or on its own."""
+    step, close = dt.timedelta(seconds=20 if symbol == HOT else 60), 10.0 ** (number % 5 - 1)
+    for index in range(BARS_PER_STRETCH.get(symbol, 70)):
+        time, open_ = start + index * step, close
+        if symbol != CONSTANT:
+            common = market_moves[(time - start).seconds // 60] * (number % 3 - 1)
+            close = round(close * (1 + common + rng.gauss(0, 0.002)), 6)
+        if rng.random() < 0.06 or 40 < index < 40 + number:
+            continue
+        wick = 0 if symbol == CONSTANT else close * rng.choice([0, 0.001, 0.001, 0.002, 0.03])
+        # Some delays lie on, and just past, the limits of the streaming jobs.
+        delay = rng.choice([61] * 20 + [-5, 600, 601, 3600, 3601, 100_000])
+        # Every 50 bars, volume surges for a run of anomalies.
+        surge = 4.0 ** max(index % 50 - 44, 0)
+        yield dict(
+            received_at=time + dt.timedelta(seconds=delay),
+            bar_time=time + dt.timedelta(microseconds=rng.choice([0] * 30 + [1])),
+            symbol=symbol,
+            market=rng.choice(["stock" if number % 2 else "crypto"] * 60 + [None, "", "Crypto", "a/ö"]),
+            open=open_,
+            high=max(open_, close) + wick,
+            low=min(open_, close) - wick * rng.random(),
+            close=close,
+            price=close,
+            volume=rng.choice([0, 5, 8, 10, 12.5, 90]) * surge,
+            trades=rng.choice([None, 0, 3, 9, 2**31 - 1]),
+            vwap=rng.choice([None, math.nan, close]),
+            bar_interval=rng.choice(["1m"] * 8 + ["1s", None]),
+        )
+
+
 def _history(rng):
+    """All symbols' bars, with corrections, copies, and a pile of each for a single bar."""
     rows, market_moves = [], [rng.gauss(0, 0.004) for _ in range(400)]
     for number, symbol in enumerate([HOT, *SYMBOLS]):
-        step = dt.timedelta(seconds=20 if symbol == HOT else 60)
         for start in STARTS[: 3 if number < 2 else 2]:
-            close = 10.0 ** (number % 5 - 1)
-            for index in range(200 if symbol == HOT else 1 if number == 10 else 4 if number == 9 else 70):
-                time = start + index * step
-                common = market_moves[(time - start).seconds // 60] * (number % 3 - 1)
-                open_, close = close, close if number == 8 else round(close * (1 + common + rng.gauss(0, 0.002)), 6)
-                if rng.random() < 0.06 or 40 < index < 40 + number:
-                    continue
-                wick = 0 if number == 8 else close * rng.choice([0, 0.001, 0.001, 0.002, 0.03])
-                delay = rng.choice([61] * 20 + [-5, 600, 601, 3600, 3601, 100_000])
-                rows.append(
-                    dict(
-                        received_at=time + dt.timedelta(seconds=delay),
-                        bar_time=time + dt.timedelta(microseconds=rng.choice([0] * 30 + [1])),
-                        symbol=symbol,
-                        market=rng.choice(["stock" if number % 2 else "crypto"] * 60 + [None, "", "Crypto", "a/ö"]),
-                        open=open_,
-                        high=max(open_, close) + wick,
-                        low=min(open_, close) - wick * rng.random(),
-                        close=close,
-                        price=close,
-                        volume=rng.choice([0, 5, 8, 10, 12.5, 90]) * (
-                            4.0 ** (index % 50 - 44) if index % 50 > 44 else 1.0
-                        ),
-                        trades=rng.choice([None, 0, 3, 9, 2**31 - 1]),
-                        vwap=rng.choice([None, math.nan, close]),
-                        bar_interval=rng.choice(["1m"] * 8 + ["1s", None]),
-                    )
-                )
+            rows += _stretch(rng, number, symbol, start, market_moves)
     faults = [{}, {"close": 0.0}, {"open": -1.0}, {"volume": math.nan}, {"high": math.inf}, {"bar_time": None}]
     faults += [{"market": "otc"}, {"market": "stock"}, {"volume": 77.0}]
     for row in rng.sample(rows, 150) + [rows[100]] * 60:

@@ -278,3 +278,13 @@ def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
     run = StreamRun(f"{tmp_path}/home", batch_limit=1)
     monitors.track_feed_sessions(spark, run, source=source, target=f"{tmp_path}/sessions")
     assert "dropped 1 rows" in caplog.text
+
+
+def test_carried_rows_are_not_mixed_with_a_new_checkpoint(spark, tmp_path, monkeypatch):
+    for number in range(2):
+        source = land(tmp_path / "bars", [bar(number)], BAR_HISTORY)
+    run = StreamRun(f"{tmp_path}/home", batch_limit=1)
+    scoring.forecast_next_close(spark, run, source=source, target=f"{tmp_path}/forecasts")
+    monkeypatch.setattr(StreamRun, "checkpoint", f"{tmp_path}/new_checkpoint")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        scoring.forecast_next_close(spark, run, source=source, target=f"{tmp_path}/forecasts")

@@ -20,13 +20,13 @@ class Snapshots:
 
     def latest(self, before: float = float("inf")) -> Folder | None:
         """The folder of the greatest version below ``before``, if there is one."""
-        earlier = [version for version in self._versions() if version < before]
+        earlier = [version for version in self.versions() if version < before]
         return self._folder / f"{_PREFIX}{max(earlier)}" if earlier else None
 
     def write(self, rows: DataFrame, version: int | None = None) -> Folder:
         """Store ``version``, by default the next one. A version that exists stays as it is."""
         if version is None:
-            version = max(self._versions(), default=-1) + 1
+            version = max(self.versions(), default=-1) + 1
         name = f"{_PREFIX}{version}"
         if written := self._folder.write_once(name, rows):
             self._written.append(written)
@@ -34,5 +34,6 @@ class Snapshots:
             self._written.popleft().discard()
         return self._folder / name
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
+        """The numbers of the stored versions."""
         return [int(name.removeprefix(_PREFIX)) for name in self._folder.names(_PREFIX)]

@@ -119,6 +119,8 @@ class CarriedRows:
 
     def before(self, batch: Batch) -> DataFrame:
         """What the previous batch left."""
+        if max(self._snapshots.versions(), default=0) > batch.number:
+            raise ValueError("the job's home is ahead of its checkpoint; use a new home to replay from the start")
         folder = self._snapshots.latest(before=batch.number)
         return self._read(folder) if folder else no_rows(self._spark, self._schema)
 
