@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of, run_sql, write_tables
+from tests.support import assert_same, read_rows, rows_of, run_sql, write_tables
 from wickflow import cli
 from wickflow.operators import serving, signals
 from wickflow.operators.bars import current_bars
-from wickflow.plans import processing
+from wickflow.plans import models, processing
 from wickflow.plans.catalog import all_queries
+from wickflow.sources.archive import Archive
+from wickflow.sources.export import export_summary, read_export
 from wickflow.sources.inputs import input_path, read_input
 from wickflow.workspace import materialize, shared_folder
 
@@ -46,6 +48,34 @@ def test_the_command_line_chains_jobs(spark, odd_dir, tmp_path, capsys):
     assert "HOTUSD" in capsys.readouterr().out
 
 
+def test_the_command_line_exports_a_signal_table(spark, odd_dir, tmp_path):
+    command(spark, f"backfill-signals --source {input_path(odd_dir, 'bar_history')} --target {tmp_path}/signals")
+    command(spark, f"export-signals --source {tmp_path}/signals --target {tmp_path}/export")
+    summary = export_summary(read_export(spark, f"{tmp_path}/export"))
+    assert_same(summary, run_sql(odd_dir, "export_daily_signals"), "market symbol bar_date")
+
+
+def test_the_command_line_repairs_an_archive(spark, odd_dir, tmp_path):
+    early = write_tables(tmp_path, bar_history=read_rows(odd_dir, "bar_history")[:900])
+    command(spark, f"archive-history --source {input_path(early, 'bar_history')} --target {tmp_path}/archive")
+    command(spark, f"repair-archive --source {input_path(odd_dir, 'bar_history')} --target {tmp_path}/archive")
+    archived = Archive(spark, f"{tmp_path}/archive").read().drop("year", "month", "day")
+    assert_same(archived, run_sql(odd_dir, "current_bars"), "symbol bar_time")
+
+
+def test_a_saved_model_scores_later_bars_without_reviews(spark, odd_dir, tmp_path):
+    shared = f"--source {input_path(odd_dir, 'bar_history')} --model {tmp_path}/model"
+    command(spark, f"train-fraud-score {shared} --reviews {input_path(odd_dir, 'bar_reviews')} --until 2026-02-01")
+    command(spark, f"score-fraud {shared} --since 2026-02-01T01:00:00+01:00 --output {tmp_path}/scores")
+    scores = spark.read.parquet(f"{tmp_path}/scores").drop("is_fraud")
+    assert_same(scores, models.fraud_score_model(spark, odd_dir), "symbol bar_time")
+
+
+def test_market_counts_are_printed_without_a_target(spark, odd_dir, tmp_path, capsys):
+    command(spark, f"count-markets --source {input_path(odd_dir, 'raw_messages')} --home {tmp_path}")
+    assert "|crypto" in capsys.readouterr().out
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(
         spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "test").inputFiles()
