@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.operators.skew import KeyProfile, salted_join
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,10 +16,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The result has one row per node but those least ones: the node as ``high``, its root as ``low``.
     """
-    while not _are_stars(links):
-        link_count = links.count()
-        links = materialize(_small_star(_large_star(links, link_count), link_count), "links")
-    return links
+    with Scratch() as scratch:
+        while not _are_stars(links):
+            earlier, link_count = links, links.count()
+            links = scratch.table(_small_star(_large_star(links, link_count), link_count), "links")
+            scratch.free(earlier)
+        return scratch.keep(links)
 
 
 def _are_stars(links: DataFrame) -> bool:

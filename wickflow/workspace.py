@@ -8,8 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickflow.session import session_settings
+from wickflow.sources.files import WrittenFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing can ask for the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -21,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder()
 
@@ -32,10 +38,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into a scratch table that stays, because a lazy result will read it."""
+    return Scratch().table(rows, purpose)
+
+
+class Scratch:
+    """The intermediate tables of one step. As a context, it removes those it made when the step ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, WrittenFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._folders)
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once into the shared folder and return that table, free of lineage."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, purpose)
+        with session_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(folder)
+        table = spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = WrittenFolder(spark, folder)
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables early. Those that were not made here are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).discard()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the step."""
+        self._folders.pop(table, None)
+        return table
 
 
 @contextmanager
