@@ -29,8 +29,8 @@ from wickflow.workspace import Scratch, materialize
 PSEUDO_COUNT = 0.5
 
 _END = 0
-_CHUNK_BYTES = 4 * 2**20
-_CHUNK_TOKENS = 600_000
+_SCORED_BYTES, _COUNTED_BYTES = 2 * 2**20, 12 * 2**20
+_CHUNK_TOKENS = 300_000
 _TRAINING_RUN = 2048
 _WARM_UP_TOKENS, _WARM_UP_RUN, _WARM_UP_PASSES = 200_000, 128, 25
 
@@ -96,7 +96,7 @@ class MarkovModel:
 
         texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
         fields = "n_tokens long, base double, model double, rare array<long>"
-        scored = annotate(texts, "text", fields, compute, _CHUNK_BYTES).drop("text")
+        scored = annotate(texts, "text", fields, compute, _SCORED_BYTES).drop("text")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "likelihoods")
 
         # A rare token first counts as unseen. Those in the table then gain what their counts add.
@@ -164,7 +164,7 @@ def _in_runs(offsets: np.ndarray, length: int) -> np.ndarray:
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in chunks(batch["text"], 4 * _CHUNK_BYTES):
+        for texts in chunks(batch["text"], _COUNTED_BYTES):
             codes, tokens = pd.factorize(np.concatenate([_tokens(chunk)[0] for chunk in chunks(texts)]))
             yield pa.record_batch([tokens, np.bincount(codes)], ["token", "count"])
 
