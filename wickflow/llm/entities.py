@@ -57,7 +57,7 @@ _FORMS = (
         head=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))""",
     ),
     Form("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
-    Form("card", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}"),
+    Form("card", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}"),
     Form("national_id", r"\d{3}-\d{2}-\d{4}"),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("hex_address", rf"(?:{_HEX}{{1,4}}+:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"),

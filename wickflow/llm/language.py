@@ -69,17 +69,17 @@ class ByteNetwork:
         return self._read_out(self._states(symbols)[1:])
 
     def gradients(self, symbols: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy of all positions but padding, by backpropagation through time."""
+        """Of the mean cross-entropy of each position's class, padding aside, by backpropagation through time."""
         units, trace = self.recurrent.shape[2], []
         states = self._states(symbols, trace)
         errors = self._read_out(states[1:])
-        errors[:, classes, np.arange(len(classes))] -= 1
+        errors -= classes[:, None] == np.arange(len(self.bias))[:, None]
         counted = symbols != _PADDING
         errors *= counted[:, None] / counted.sum()
         errors = _both_ways(errors)
         from_readout = self.readout.swapaxes(1, 2) @ errors
 
-        by_input = np.empty((len(symbols), 2, 3 * units, len(classes)), states.dtype)
+        by_input = np.empty((len(symbols), 2, 3 * units, symbols.shape[1]), states.dtype)
         by_memory, carried = np.empty_like(by_input), 0
         for step in reversed(range(len(symbols))):
             gates, candidate, recalled = trace[step]
@@ -188,25 +188,32 @@ def train(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> LanguageModel:
-    """Fit a network of ``units`` in each direction on a sample of the documents with a language, within ``bound``.
-
-    Each step learns from short stretches, drawn from anywhere in the texts.
-    """
+    """Fit a network of ``units`` each way on a sample of the documents with a language, within ``bound``."""
     labelled = docs.select(F.xxhash64(doc_id, label).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
     sample, marks = labelled_sample(labelled, labelled, "label", bound, "id", "text")
     languages, classes = np.unique(marks.cast(pa.string()).to_pylist(), return_inverse=True)
-    random, (data, offsets) = np.random.default_rng(0), texts_of(sample)
+    random, texts = np.random.default_rng(0), texts_of(sample)
     network = ByteNetwork.random(units, max(1, len(languages)), random)
     optimiser = Adam(network.parameters, rate=0.05, steps=steps)
     for _ in range(steps if len(languages) > 1 else 0):
-        rows = random.integers(len(sample), size=_TRAINING_BATCH)
-        lengths = random.integers(4, 2 * _TRAINING_BYTES, size=_TRAINING_BATCH).clip(max=_TRAINING_BYTES)
-        starts = random.integers(offsets[rows], np.maximum(offsets[rows + 1] - lengths, offsets[rows]), endpoint=True)
-        symbols = _windows(data, starts, _TRAINING_BYTES, starts, np.minimum(starts + lengths, offsets[rows + 1]))
-        optimiser.step(network.gradients(symbols, classes[rows]))
+        optimiser.step(network.gradients(*_training_batch(texts, classes, random)))
     return LanguageModel(tuple(languages.tolist()), network)
 
 
+def _training_batch(texts: Texts, classes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Short stretches from anywhere in the texts, and each position's class.
+
+    Every fourth goes on with another's end, so that the network learns to notice a change of language.
+    """
+    rows = random.integers(len(classes), size=_TRAINING_BATCH)
+    lows, highs = texts.offsets[rows], texts.offsets[rows + 1]
+    lengths = random.integers(4, 2 * _TRAINING_BYTES, size=_TRAINING_BATCH).clip(max=_TRAINING_BYTES)
+    starts = random.integers(lows, np.maximum(highs - lengths, lows), endpoint=True)
+    symbols = _windows(texts.data, starts, _TRAINING_BYTES, starts, np.minimum(starts + lengths, highs))
+    changed = np.arange(_TRAINING_BYTES)[:, None] >= random.integers(4 * _TRAINING_BYTES, size=_TRAINING_BATCH)
+    return tuple(np.where(changed, np.roll(values, 1, axis=-1), values) for values in (symbols, classes[rows]))
+
+
 def _windows(data: bytes, starts: np.ndarray, width: int, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """The bytes from each start on, by step and window, with padding outside each window's bounds."""
     places = starts + np.arange(width)[:, None]

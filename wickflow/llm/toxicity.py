@@ -42,12 +42,12 @@ class Terms(NamedTuple):
 
 
 def hashed_terms(texts: pa.Array) -> Terms:
-    """The hash bucket of each distinct word, valued at the root of its share of the text's words."""
+    """The hash bucket of each distinct word. Its value grows with its count, and shrinks slowly in longer texts."""
     words = split_words(texts_of(texts), NOT_ALPHANUMERIC)
     buckets = words.hashes & (2**_HASH_BITS - 1)
     entries, counts = np.unique(owners_of(words.offsets) << _HASH_BITS | buckets, return_counts=True)
     rows = entries >> _HASH_BITS
-    values = np.sqrt(counts / np.diff(words.offsets)[rows]).astype(np.float32)
+    values = np.sqrt(counts / np.sqrt(np.diff(words.offsets))[rows]).astype(np.float32)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     return Terms((entries & (2**_HASH_BITS - 1)).astype(np.int32), values, offsets)
 
@@ -104,7 +104,8 @@ def train(
     """Fit the machine by AdaGrad on a sample of the labelled documents, within ``bound``. A label of 1 means toxic.
 
     It knows the ``max_terms`` terms that tell most. ``rank`` is the length of their vectors, and 0
-    gives plain logistic regression. Without any labelled text, every score is one half.
+    gives plain logistic regression. Both labels are drawn equally often, so a score of one half weighs
+    the two kinds of error alike. Without any labelled text, every score is one half.
     """
     texts, marks = labelled_sample(docs, labels, label, bound, doc_id, text)
     toxic = marks.to_numpy(zero_copy_only=False) > 0
@@ -114,10 +115,11 @@ def train(
     buckets, scales = _telling_terms(terms, toxic, max_terms)
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.05, (len(buckets), rank)).astype(np.float32)
-    bias = np.log([(toxic.sum() + 1) / ((~toxic).sum() + 1)])
-    model = ToxicityModel(pd.Index(buckets), scales, np.zeros(len(buckets), np.float32), factors, bias)
+    model = ToxicityModel(pd.Index(buckets), scales, np.zeros(len(buckets), np.float32), factors, np.zeros(1))
     if len(texts):
-        _descend(model, model.known(terms), toxic, random.integers(len(texts), size=(steps, _BATCH_TEXTS)))
+        chances = 1 / np.where(toxic, toxic.sum(), (~toxic).sum())
+        batches = random.choice(len(texts), (steps, _BATCH_TEXTS), p=chances / chances.sum())
+        _descend(model, model.known(terms), toxic, batches)
     return model
 
 
@@ -135,7 +137,7 @@ def _telling_terms(terms: Terms, toxic: np.ndarray, max_terms: int) -> tuple[np.
     repeated = np.flatnonzero(seen.sum(axis=0) > 1)
     kept = repeated[np.argsort(-(statistic + np.log(seen.sum(axis=0)))[repeated], kind="stable")[:max_terms]]
     scales = statistic[kept] ** 2 / (statistic[kept] ** 2 + _TELLING_STATISTIC**2)
-    return buckets[kept], (4 * np.maximum(scales, _LEAST_SCALE)).astype(np.float32)
+    return buckets[kept], np.maximum(scales, _LEAST_SCALE).astype(np.float32)
 
 
 def _descend(model: ToxicityModel, terms: Terms, toxic: np.ndarray, batches: np.ndarray) -> None:
