@@ -19,8 +19,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     with Scratch() as scratch:
         while not _are_stars(links):
             earlier, link_count = links, links.count()
-            links = scratch.table(_small_star(_large_star(links, link_count), link_count), "links")
-            scratch.free(earlier)
+            # Stored on its own, this side lets Spark split even a hub that is too small to be salted.
+            least = scratch.table(_least_neighbours(links), "least")
+            links = scratch.table(_small_star(_large_star(links, least, link_count), link_count), "links")
+            scratch.free(earlier, least)
         return scratch.keep(links)
 
 
@@ -31,21 +33,24 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def _with_least_neighbour(links: DataFrame, end: str, link_count: int) -> DataFrame:
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _with_least_neighbour(links: DataFrame, least: DataFrame, end: str, link_count: int) -> DataFrame:
     """Add ``least``: the least of the node at ``end`` and its neighbours."""
-    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", end)
     profile = KeyProfile.measure(links, [end], row_count=link_count)
-    joined = salted_join(links, least, [end], "left", spread_by=["low", "high"], profile=profile)
+    joined = salted_join(links, least.toDF(end, "least"), [end], "left", spread_by=["low", "high"], profile=profile)
     return joined.withColumn("least", F.coalesce("least", end))
 
 
-def _large_star(links: DataFrame, link_count: int) -> DataFrame:
+def _large_star(links: DataFrame, least: DataFrame, link_count: int) -> DataFrame:
     """Every node hands its greater neighbours to its least one."""
-    return _with_least_neighbour(links, "low", link_count).select(F.col("least").alias("low"), "high")
+    return _with_least_neighbour(links, least, "low", link_count).select(F.col("least").alias("low"), "high")
 
 
 def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     """Every node hands itself and its lesser neighbours to its least one."""
     handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    linked = _with_least_neighbour(links, "high", link_count)
+    linked = _with_least_neighbour(links, _least_neighbours(links), "high", link_count)
     return linked.select(F.col("least").alias("low"), handed.alias("high")).distinct()
