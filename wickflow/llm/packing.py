@@ -23,7 +23,7 @@ from wickflow.llm.tokens import Encoder
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 _ID_BYTES = 4
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _SEQUENCE_BITS = 33
 
 

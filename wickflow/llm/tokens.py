@@ -1,26 +1,32 @@
 """Token ids of whole texts, with each distinct word sent to the tokenizer only once."""
 
+import codecs
 import json
 import os
+import re
 import string
-from itertools import chain
+from array import array
+from collections.abc import Iterable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wickflow.llm.ragged import offsets_of, ranges
 from wickflow.llm.words import Texts, hash_ranges, is_among, texts_of
 
-_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_CACHED_WORDS = 750_000
 
 _VISIBLE = bytes(range(0x21, 0x7F))
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE = bytes([0x80, 0x81, 0x9A, 0xC2])
+# A word of Latin or Cyrillic letters, which a byte-level tokenizer does not split before merging.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -47,9 +53,13 @@ class Encoder:
             settings.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
             and self._tokenizer.normalizer is None
             and not any(token.rstrip or token.single_word for token in added)
+            and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
             and reserved.isdisjoint(" \n")
         )
         self._punctuation = "".join(set(string.punctuation) - reserved).encode()
+        # The vocabulary spells a byte as itself if that is visible, and else as the next character from 256 on.
+        alphabet, spare = set(ByteLevel.alphabet()), map(chr, count(256))
+        self._spelling = "".join(chr(code) if chr(code) in alphabet else next(spare) for code in range(256))
         self._forget()
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,32 +75,37 @@ class Encoder:
         example[codes] = np.arange(len(codes))
         starts, ends = edges[example[missing]].tolist(), edges[example[missing] + 1].tolist()
         slots[missing] = len(self._known) + np.arange(len(missing))
-        self._learn(hashes[missing], [texts.data[start:end].decode(errors="replace") for start, end in zip(starts, ends)])
+        self._learn(hashes[missing], (texts.data[start:end] for start, end in zip(starts, ends)))
         firsts = self._offsets[slots]
         counts = (self._offsets[slots + 1] - firsts)[codes]
         return self._ids[ranges(firsts[codes], counts)], offsets_of(counts)[np.searchsorted(edges, texts.offsets)]
 
     def _edges(self, texts: Texts) -> np.ndarray:
-        """The places at which cutting changes no id: after a word, ahead of white space or punctuation."""
+        """The places at which cutting changes no id: after a word, and after a single line feed."""
         data, cut = texts.data, np.zeros(len(texts.data) + 1, np.bool_)
         if self._by_words:
-            solid = is_among(data, _VISIBLE).copy()
+            visible = is_among(data, _VISIBLE)
+            solid = visible.copy()
             solid[1:] |= (np.frombuffer(data, np.uint8)[1:] > 0x7F) & ~is_among(data, _BEFORE_WIDE_SPACE)[:-1]
             cut[1:-1] = solid[:-1] & is_among(data, b" \n")[1:]
+            cut[1:-1] |= cut[:-2] & is_among(data, b"\n")[:-1] & visible[1:]
             cut[1:-1] |= is_among(data, _ALPHANUMERIC)[:-1] & is_among(data, self._punctuation)[1:]
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [
-            encoding.ids
-            for first in range(0, len(words), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(words[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    def _learn(self, hashes: np.ndarray, words: Iterable[bytes]) -> None:
+        """Cache new words. Plain ones go straight to the tokenizer's merges, which takes a third of the time."""
+        ids, ends, merge = array("I"), array("q"), self._tokenizer.model.tokenize
+        for word in words:
+            text = word.decode(errors="replace")
+            if self._by_words and _PLAIN_WORD.fullmatch(text):
+                ids.extend([token.id for token in merge(codecs.charmap_decode(word, "strict", self._spelling)[0])])
+            else:
+                ids.extend(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            ends.append(len(ids))
         self._known = self._known.append(pd.Index(hashes))
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), "<u4", counts.sum())])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.asarray(ends)])
+        self._ids = np.concatenate([self._ids, np.asarray(ids, "<u4")])
 
     def _forget(self) -> None:
         self._known = pd.Index([], dtype=np.int64)
