@@ -1,7 +1,7 @@
 """Which watched symbols move together.
 
-Minute returns are packed into one array per symbol and UTC day. Two symbols meet only where they
-share a list *and* have returns at overlapping hours of one day, and each such meeting shuffles two
+Minute returns are packed into one array per symbol and UTC day. Pairs are formed from the distinct
+lists, and a pair meets once on each day on which its returns overlap. Each such meeting shuffles two
 arrays instead of a row per minute.
 """
 
@@ -12,9 +12,9 @@ from wickflow.functions.numbers import simple_return
 from wickflow.functions.times import DAY, MINUTE, elapsed, period_number
 from wickflow.operators.components import component_roots
 from wickflow.operators.resample import candle_series
-from wickflow.operators.skew import KeyProfile, salted_join
+from wickflow.operators.skew import KeyProfile, lookup_join, salted_join
 from wickflow.operators.watchlists import join_members, narrow_to_watched
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch, materialize
 
 # Lists are spread as if each member met this many others, and as if each meeting were this many minutes.
 _MEETINGS_PER_MEMBER = 100
@@ -50,20 +50,39 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("symbol", "first", "last", "returns")})
 
 
-def _meetings(watchlists: DataFrame, days: DataFrame) -> DataFrame:
-    """The distinct ``(symbol_a, symbol_b, day)`` of symbols that share a list and overlap on that day."""
-    members = materialize(join_members(watchlists, days.drop("returns")), "list-days")
-    list_day = ["watchlist_id", "day"]
-    profile = KeyProfile.measure(members, list_day, work_per_row=_MEETINGS_PER_MEMBER)
-    met = salted_join(_side(members, "a"), _side(members, "b"), list_day, spread_by=["symbol_a"], profile=profile)
-    overlap = F.greatest("first_a", "first_b") <= F.least("last_a", "last_b")
-    return met.where((F.col("symbol_a") < F.col("symbol_b")) & overlap).select("symbol_a", "symbol_b", "day").distinct()
+def watched_pairs(watchlists: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of symbols of one list whose ``spans`` overlap, once for each distinct list that holds both."""
+    members = scratch.table(join_members(watchlists, spans), "list-members")
+    content = [F.bit_xor(F.xxhash64(F.lit(seed), "symbol")).alias(f"content_{seed}") for seed in range(2)]
+    lists = members.groupBy("watchlist_id").agg(*content, F.count("*").alias("size")).where("size > 1")
+    distinct = lists.groupBy("content_0", "content_1").agg(F.min("watchlist_id").alias("watchlist_id"))
+    distinct = scratch.table(distinct.select("watchlist_id"), "distinct-lists")
+    members = scratch.table(lookup_join(members, distinct, ["watchlist_id"], "semi", spread_by=["symbol"]), "lists")
+    profile = KeyProfile.measure(members, ["watchlist_id"], work_per_row=_MEETINGS_PER_MEMBER)
+    met = salted_join(_side(members, "a"), _side(members, "b"), ["watchlist_id"], spread_by=["symbol_a"], profile=profile)
+    return met.where((F.col("symbol_a") < F.col("symbol_b")) & _overlap()).select("symbol_a", "symbol_b")
+
+
+def _overlap() -> Column:
+    return F.greatest("first_a", "first_b") <= F.least("last_a", "last_b")
+
+
+def _meetings(watchlists: DataFrame, days: DataFrame, min_minutes: int) -> DataFrame:
+    """A table of each ``(symbol_a, symbol_b, day)`` of symbols that share a list and overlap on that day."""
+    minutes = F.sum(F.size(F.array_compact("returns"))).alias("minutes")
+    spans = days.groupBy("symbol").agg(F.min("first").alias("first"), F.max("last").alias("last"), minutes)
+    with Scratch() as scratch:
+        pairs = watched_pairs(watchlists, spans.where(F.col("minutes") >= min_minutes).drop("minutes"), scratch)
+        pairs, hours = scratch.table(pairs.distinct(), "watched-pairs"), days.drop("returns")
+        dated = scratch.table(salted_join(pairs, _side(hours, "a"), ["symbol_a"], spread_by=["symbol_b"]), "pair-days")
+        met = salted_join(dated, _side(hours, "b"), ["symbol_b", "day"], spread_by=["symbol_a"])
+        return materialize(met.where(_overlap()).select("symbol_a", "symbol_b", "day"), "meetings")
 
 
 def watchlist_correlations(watchlists: DataFrame, history: DataFrame, min_minutes: int = 20) -> DataFrame:
     """The Pearson correlation of minute returns, for symbols that share a list and ``min_minutes`` returns."""
     days = materialize(_daily_returns(narrow_to_watched(history, watchlists)), "daily-returns")
-    meetings = paired = materialize(_meetings(watchlists, days), "meetings")
+    meetings = paired = _meetings(watchlists, days, min_minutes)
     meeting_count = meetings.count()
     for side, partner in ("ab", "ba"):
         key = [f"symbol_{side}", "day"]
@@ -73,8 +92,9 @@ def watchlist_correlations(watchlists: DataFrame, history: DataFrame, min_minute
     minutes = paired.select("*", F.posexplode("returns_a").alias("place", "a")).withColumn(
         "b", F.get("returns_b", (F.col("place") + F.col("first_a") - F.col("first_b")).cast("int"))
     )
-    # corr() raises on a constant series under ANSI rules; the spread of one is exactly zero.
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # Rounding can give a constant series a spread, so only its extremes tell that it is one.
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
     return (
         minutes.where(F.isnotnull("a") & F.isnotnull("b"))
         .groupBy("symbol_a", "symbol_b")
