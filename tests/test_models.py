@@ -2,16 +2,20 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests import plain_series as plain
+from tests.conftest import SPLIT_EVERYTHING
 from tests.support import UTC, assert_same, bar, grouped, read_rows, rows_of, run_sql, to_frame, write_tables
 from wickflow.models import recurrent, sentiment
 from wickflow.models.candle_shapes import AXES, candle_shapes, cluster_shapes
 from wickflow.plans import models
 from wickflow.plans.models import TEST_FROM
+from wickflow.session import session_settings
+from wickflow.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -230,20 +234,44 @@ def test_network_forecasts_every_symbol(spark, data_dir, series):
     assert all(math.isfinite(row["forecast_close"]) for row in rows_of(result))
 
 
+def test_the_network_is_the_same_however_the_series_are_cut_and_is_saved_exactly(spark, sample_dir, tmp_path):
+    history = read_input(spark, sample_dir, "bar_history")
+    recurrent.save(spark, recurrent.train(history, epochs=2), f"{tmp_path}/model")
+    with session_settings(spark, {**SPLIT_EVERYTHING, "spark.sql.shuffle.partitions": "7"}):
+        assert recurrent.train(history, epochs=2).tolist() == recurrent.load(spark, f"{tmp_path}/model").tolist()
+
+
+def test_the_network_errs_no_more_than_the_last_close_on_held_out_bars(spark, sample_dir):
+    series = grouped(plain.current(read_rows(sample_dir, "bar_history")), "symbol", "bar_time")
+    history = to_frame(spark, [row for bars in series.values() for row in bars[:-5]])
+    rows = rows_of(recurrent.forecast(history, recurrent.train(history)))
+    truth = np.array([series[row["symbol"],][row["bars_ahead"] - 6]["close"] for row in rows])
+    errors = {name: np.abs([row[name] for row in rows] / truth - 1).mean() for name in ("forecast_close", "last_close")}
+    # The sample's prices are close to a random walk, on which no forecast beats the last close by much.
+    assert errors["forecast_close"] < 1.02 * errors["last_close"]
+
+
 def test_ngram_sentiment(spark, data_dir, series):
-    phrases, followers = {}, {}
+    def bigrams(story):
+        return list(zip(range(len(story), 0, -1), ["", *story], story))
+
+    stories, counts = {}, {opinion: Counter() for opinion in sentiment.OPINIONS}
     for (symbol,), bars in series.items():
-        told = phrases[symbol] = []
+        story = []
         for trend, *others in grouped(plain.signals(bars), "bar_time").values():
             weight = "heavy" if others and others[0]["details"]["volume_ratio"] > 1 + 1e-9 else "light"
-            followers.setdefault(tuple(told[-3:]), []).append(trend["direction"].split("_")[-1])
-            told.append(f"{weight} {trend['direction'].lower().replace('_', ' ')}")
+            told = bigrams(story)
+            counts[trend["direction"].split("_")[-1]].update([*told, *(each[:2] for each in told), bool(told)])
+            story = stories[symbol] = [*story[-19:], f"{weight} {trend['direction'].lower().replace('_', ' ')}"]
     expected = []
-    for symbol, told in phrases.items():
-        seen = followers.get(tuple(told[-3:]), []) + list(sentiment.OPINIONS)
-        confidence, direction = max((seen.count(opinion) / len(seen), opinion) for opinion in sentiment.OPINIONS)
+    for symbol, story in stories.items():
+        odds = {
+            opinion: (seen[True] + 1) * math.prod((seen[each] + 1) / (seen[each[:2]] + 10) for each in bigrams(story))
+            for opinion, seen in counts.items()
+        }
+        confidence, direction = max((value / sum(odds.values()), opinion) for opinion, value in odds.items())
         signal = dict(signal_type="sentiment", direction=direction, confidence=confidence, predicted_price=None)
-        expected.append({**series[symbol,][-1], **signal, "details": {"model": "candle_4gram", "story": told[-20:]}})
+        expected.append({**series[symbol,][-1], **signal, "details": {"model": "story_bigrams", "story": story}})
     assert_same(models.sentiment_signals(spark, data_dir), expected, "symbol")
 
 

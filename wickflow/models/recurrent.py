@@ -2,28 +2,29 @@
 
 It reads returns in units of each symbol's recent typical move. Spark cuts the series into short
 sequences and deals them into shards. In every epoch each shard trains its own copy of the network,
-and the copies are averaged (McDonald et al., 2010).
+and the copies are averaged (McDonald et al., 2010). Sequences and shards follow from the bars alone,
+so the weights do not depend on the cluster or on how the series are cut.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickflow.functions.numbers import clamp, ratio_or_zero, simple_return
 from wickflow.functions.times import floor_divide
 from wickflow.operators.bars import bar_series, newest_bars
-from wickflow.operators.series import OWN, Series
-from wickflow.workspace import cached
+from wickflow.operators.series import SUM, Series
+from wickflow.workspace import Scratch
 
 SEQUENCE_LENGTH = 32
 HIDDEN_UNITS = 12
 
 _SCALE_BARS = 20
 _MAX_MOVE = 5.0
-_SEQUENCES_PER_SHARD = 50_000
+_SEQUENCES_PER_SHARD = 4_096
 _SEQUENCES_PER_STEP = 64
 _LEARNING_RATE = 0.01
 
@@ -106,7 +107,8 @@ def _padded_moves() -> Column:
 def train(history: DataFrame, epochs: int = 6) -> np.ndarray:
     """Fit the network to all current bars and return its weights."""
     series = _with_moves(bar_series(history, before=_SCALE_BARS + 1))
-    bars = series.with_columns(part=floor_divide(series.step() - 1, SEQUENCE_LENGTH)).rows.where(OWN)
+    numbered = series.keep_columns("move").running(bar_no=(SUM, F.lit(1))).frame()
+    parts = numbered.groupBy("symbol", floor_divide(F.col("bar_no") - 1, SEQUENCE_LENGTH))
     shuffled = F.xxhash64("symbol", F.min("bar_time")).alias("place")
     weights = initial_weights()
 
@@ -114,17 +116,28 @@ def train(history: DataFrame, epochs: int = 6) -> np.ndarray:
         trained = _adam_epoch(weights, _matrix(shard.sort_by("place")))
         return pa.table({"number": np.arange(len(trained)), "total": trained * len(shard)})
 
-    with cached(bars.groupBy(*series.chunk_key, "part").agg(shuffled, _padded_moves())) as sequences:
+    with Scratch() as scratch:
+        sequences = scratch.table(parts.agg(shuffled, _padded_moves()).select("place", "moves"), "sequences")
         count = sequences.count()
-        useful_tasks = min(history.sparkSession.sparkContext.defaultParallelism, count // (16 * _SEQUENCES_PER_STEP))
-        shard = F.pmod("place", F.lit(max(useful_tasks, count // _SEQUENCES_PER_SHARD + 1)))
-        shards = sequences.select("place", "moves").groupBy(shard)
+        shards = sequences.groupBy(F.pmod("place", F.lit(count // _SEQUENCES_PER_SHARD + 1)))
+        # Unlike doubles, decimals add up to the same sum in any order.
+        exact_sum = F.sum(F.col("total").cast("decimal(38, 16)"))
         for _ in range(epochs if count else 0):
-            totals = shards.applyInArrow(train_copy, "number long, total double").groupBy("number").sum("total")
-            weights = np.array([total for _, total in sorted(totals.collect())]) / count
+            totals = shards.applyInArrow(train_copy, "number long, total double").groupBy("number").agg(exact_sum)
+            weights = np.array([float(total) for _, total in sorted(totals.collect())]) / count
     return weights
 
 
+def save(spark: SparkSession, weights: np.ndarray, path: str) -> None:
+    """Store the weights as a new table of one row."""
+    spark.range(1, numPartitions=1).select(F.lit(weights).alias("weights")).write.parquet(path)
+
+
+def load(spark: SparkSession, path: str) -> np.ndarray:
+    """The weights that :func:`save` stored."""
+    return np.array(spark.read.parquet(path).first()["weights"])
+
+
 def forecast(history: DataFrame, weights: np.ndarray, steps: int = 5) -> DataFrame:
     """Each symbol's next ``steps`` closes, feeding every forecast move back in as the next input."""
     length = SEQUENCE_LENGTH + _SCALE_BARS + 1

@@ -2,13 +2,15 @@
 
 Every bar is put into words, such as ``heavy strong bullish``, and a symbol's last bars form its
 story. A *judge* turns stories into opinions. :func:`prompted_judge` asks any text model that the
-caller supplies. :func:`ngram_judge` needs no outside service: it is a plain n-gram language model,
-learned from the stored bars, and knows nothing beyond them.
+caller supplies. :func:`ngram_judge` needs no outside service: it learns a bigram language model
+of the stories before each kind of candle from the stored bars, and knows nothing beyond them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ STORY_BARS = 20
 # Adds ``direction``, ``confidence`` and ``model`` to rows that have a ``symbol`` and its ``story``.
 Judge = Callable[[DataFrame], DataFrame]
 
+_TRENDS = ("strong bearish", "weak bearish", "neutral", "weak bullish", "strong bullish")
+_PHRASES = [f"{weight} {trend}" for weight in ("light", "heavy") for trend in _TRENDS]
+_BIGRAM = ["age", "previous", "current"]
 _PROMPT = (
     "The latest price bars of %s, oldest first, were: %s. "
     "Answer with BULLISH, BEARISH or NEUTRAL, followed by your confidence from 0 to 1."
@@ -71,33 +76,43 @@ def prompted_judge(ask: Callable[[list[str]], Sequence[str]], model: str) -> Jud
 
 
 def ngram_judge(history: DataFrame) -> Judge:
-    """A judge that names the likeliest kind of phrase after a story's last three, with add-one smoothing."""
-    context_length = 3
-    series = _with_phrases(bar_series(history, before=WINDOW_SIZE + context_length))
-    earlier = (series.lag("phrase", offset) for offset in range(context_length, 0, -1))
-    phrases = series.with_columns(context=F.concat_ws(", ", *earlier)).frame()
-    counts = phrases.groupBy("context").agg(
-        *(F.count_if(F.col("phrase").endswith(opinion.lower())).alias(opinion) for opinion in OPINIONS)
-    )
-
-    def smoothed(opinion: str) -> Column:
-        return F.coalesce(opinion, F.lit(0)) + 1
-
-    total = sum(map(smoothed, OPINIONS))
-    options = (
-        F.struct((smoothed(name) / total).alias("confidence"), F.lit(name).alias("direction")) for name in OPINIONS
-    )
-    likeliest = F.greatest(*options)
+    """A judge that tells by Bayes' rule which kind of candle a whole story most likely leads up to.
+
+    A phrase's probability depends on the one before it and on how long ago it was, with add-one smoothing.
+    """
+    series = _with_phrases(bar_series(history, before=WINDOW_SIZE + STORY_BARS))
+    bars = series.with_columns(story=F.collect_list("phrase").over(series.preceding(STORY_BARS))).frame()
+    seen = (F.count_if(F.col("phrase").endswith(opinion.lower())).alias(opinion) for opinion in OPINIONS)
+    counts = bars.select("phrase", _bigrams()).groupBy(*_BIGRAM).agg(*seen).toPandas().set_index(_BIGRAM)
+
+    # Ten phrases make 2,200 bigrams, which is all that reaches this machine or is broadcast.
+    grid = pd.MultiIndex.from_product([range(1, STORY_BARS + 1), ["", *_PHRASES], _PHRASES], names=_BIGRAM)
+    counts = counts.reindex(grid, fill_value=0).astype("int64")
+    likelihoods = np.log((counts + 1) / (counts + 1).groupby(level=_BIGRAM[:2]).transform("sum"))
+    priors = np.log(counts.loc[1].sum() + 1)
+    table = F.broadcast(history.sparkSession.createDataFrame(pa.Table.from_pandas(likelihoods.reset_index())))
 
     def judge(told: DataFrame) -> DataFrame:
-        context = F.substring_index(F.array_join("story", ", "), ", ", -context_length)
-        # Ten phrases make at most 1,111 contexts.
-        matched = told.withColumn("context", context).join(F.broadcast(counts), "context", "left")
-        return matched.withColumns({"opinion": likeliest, "model": F.lit("candle_4gram")}).select("*", "opinion.*")
+        terms = told.select("*", _bigrams()).join(table, _BIGRAM).groupBy(*told.columns)
+        scored = terms.agg(*((F.sum(opinion) + float(priors[opinion])).alias(opinion) for opinion in OPINIONS))
+        options = (F.struct(F.round(opinion, 9).alias("score"), F.lit(opinion).alias("name")) for opinion in OPINIONS)
+        confidence = 1 / sum(F.exp(F.col(opinion) - F.greatest(*OPINIONS)) for opinion in OPINIONS)
+        verdict = {"direction": F.greatest(*options)["name"], "confidence": confidence, "model": F.lit("story_bigrams")}
+        return scored.withColumns(verdict)
 
     return judge
 
 
+def _bigrams() -> Column:
+    """A row for each phrase of a ``story``: how many bars ago it was, the phrase before it, and itself."""
+
+    def bigram(phrase: Column, place: Column) -> Column:
+        parts = F.size("story") - place, F.coalesce(F.get("story", place - 1), F.lit("")), phrase
+        return F.struct(*(part.alias(name) for part, name in zip(parts, _BIGRAM)))
+
+    return F.inline(F.transform("story", bigram))
+
+
 def sentiment_signals(history: DataFrame, judge: Judge) -> DataFrame:
     """One signal of type ``sentiment`` per symbol, at its newest bar. An unreadable reply is ``NO_OPINION``."""
     return judge(stories(history)).select(
