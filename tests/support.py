@@ -1,6 +1,8 @@
 """Building small inputs and comparing results as lists of dicts."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import math
 import os
@@ -70,6 +72,12 @@ def rows_of(result):
     return [{name: _plain(name, value) for name, value in row.items()} for row in result]
 
 
+def plan_of(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(name, value):
     if isinstance(value, dt.datetime):
         return value.astimezone(UTC)

@@ -28,6 +28,7 @@ KEYS = {
     signals.anomaly_episodes: "symbol first_time",
     signals.anomaly_signals: "symbol bar_time",
     signals.anomaly_threshold_sweep: "market window_size volume_limit price_limit",
+    signals.backtest_signals: "symbol signal_type",
     signals.custom_detector_signals: "symbol bar_time signal_type",
     signals.export_daily_signals: "market symbol bar_date",
     signals.market_breadth: "market minute_start",
@@ -75,6 +76,19 @@ def test_latest_signals(spark, data_dir):
     assert_same(result, run_sql(data_dir, "newest_signals"), "symbol signal_no")
 
 
+def test_symbol_page(spark, sample_dir):
+    sections = {"bar": run_sql(sample_dir, "latest_bars"), "signal": run_sql(sample_dir, "newest_signals")}
+    page = dashboard.read_symbol_page(spark, sample_dir).drop("details")
+    expected = [
+        dict.fromkeys(page.columns) | row | {"section": section, "row_no": row[f"{section}_no"]}
+        for section, rows in sections.items()
+        for row in rows
+        if row["symbol"] == "ZORVUSD"
+    ]
+    assert len(expected) == 80
+    assert_same(page, expected, "section row_no")
+
+
 def test_signal_requests(spark, data_dir):
     result = dashboard.serve_signal_requests(spark, data_dir).drop("details")
     assert_same(result, run_sql(data_dir, "requested_signals"), "request_id signal_no")

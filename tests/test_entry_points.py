@@ -1,5 +1,6 @@
 """The command line, scratch space, empty inputs and the shape of the main plans."""
 
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +12,14 @@ from wickflow.operators import serving, signals
 from wickflow.operators.bars import current_bars
 from wickflow.plans import models, processing
 from wickflow.plans.catalog import all_queries
+from wickflow.schemas import SIGNAL_TABLE
 from wickflow.sources.archive import Archive
 from wickflow.sources.export import export_summary, read_export
+from wickflow.sources.files import Folder
 from wickflow.sources.inputs import input_path, read_input
-from wickflow.workspace import materialize, shared_folder
+from wickflow.sources.tables import open_table
+from wickflow.sources.topics import FolderTopics
+from wickflow.workspace import Scratch, materialize, shared_folder
 
 
 def command(spark, line):
@@ -71,6 +76,31 @@ def test_a_saved_model_scores_later_bars_without_reviews(spark, odd_dir, tmp_pat
     assert_same(scores, models.fraud_score_model(spark, odd_dir), "symbol bar_time")
 
 
+def test_the_command_line_asks_a_text_model_of_the_caller(spark, odd_dir, tmp_path, monkeypatch):
+    # This model and its reply are made up for the test.
+    model = SimpleNamespace(__spec__=None, ask=lambda prompts: ["Bearish, 0.25"] * len(prompts))
+    monkeypatch.setitem(sys.modules, "made_up", model)
+    source = input_path(odd_dir, "bar_history")
+    command(spark, f"add-sentiment --source {source} --target {tmp_path}/signals --text-model made_up:ask")
+    opinions = open_table(spark, f"{tmp_path}/signals").read(SIGNAL_TABLE).select("direction", "confidence")
+    assert set(opinions.collect()) == {("BEARISH", 0.25)}
+
+
+def test_the_command_line_renames_topics(spark, odd_dir, tmp_path):
+    places = f"--source {input_path(odd_dir, 'raw_messages')} --target {tmp_path}/clean --home {tmp_path}/home"
+    command(spark, f"publish-clean {places} --topic clean_stock=equities --topic fallback=other")
+    topics = FolderTopics(spark, f"{tmp_path}/clean").read().select("topic").distinct()
+    assert {row.topic for row in topics.collect()} == {"equities", "clean.crypto", "other"}
+
+
+def test_a_step_frees_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(1), "test")
+    with Scratch() as scratch:
+        used, kept = scratch.table(spark.range(2), "test"), scratch.keep(scratch.table(spark.range(3), "test"))
+        scratch.free(outside)
+    assert [Folder(spark, table.inputFiles()[0]).exists() for table in (outside, used, kept)] == [True, False, True]
+
+
 def test_market_counts_are_printed_without_a_target(spark, odd_dir, tmp_path, capsys):
     command(spark, f"count-markets --source {input_path(odd_dir, 'raw_messages')} --home {tmp_path}")
     assert "|crypto" in capsys.readouterr().out

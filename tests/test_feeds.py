@@ -1,5 +1,6 @@
 """The queries on frames and raw messages, against plain Python."""
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -30,6 +31,17 @@ def test_stock_feed(spark, data_dir):
     assert_same(ingest.ingest_stock_feed(spark, data_dir), published(data_dir, "stock"), "frame_id item_index", 0)
 
 
+def test_market_hours_feed(spark, data_dir):
+    def in_session(time):
+        local = time.astimezone(dt.timezone(dt.timedelta(hours=-4)))
+        return local.weekday() < 5 and dt.time(9, 30) <= local.time() <= dt.time(16)
+
+    timed = [(bar, plain.read_time(bar["time_text"])) for bar in published(data_dir, "stock")]
+    expected = [bar for bar, time in timed if time and in_session(time)]
+    assert 0 < len(expected) < len(timed)
+    assert_same(ingest.ingest_market_hours_feed(spark, data_dir), expected, "frame_id item_index", 0)
+
+
 def test_crypto_feed(spark, data_dir):
     assert_same(ingest.ingest_crypto_feed(spark, data_dir), published(data_dir, "crypto"), "frame_id", 0)
 
@@ -92,6 +104,16 @@ def test_rebuild(spark, data_dir):
     assert_same(ingest.rebuild_from_frames(spark, data_dir), expected, "market symbol bar_time signal_type")
 
 
+def test_live_chain(spark, data_dir):
+    live = [{**bar, "origin": "live", "source_id": bar["frame_id"]} for bar in published(data_dir, *FEEDS)]
+    fetched = [row for row in read_rows(data_dir, "backfill_bars") if row["market"] in FEEDS]
+    fetched = [{**row, "origin": "backup", "source_id": row["backfill_id"], "item_index": 0} for row in fetched]
+    ordered = sorted(live + fetched, key=lambda bar: (bar["origin"] == "backup", bar["source_id"], bar["item_index"]))
+    usable = plain_series.arrivals([{**bar, "bar_id": number} for number, bar in enumerate(plain.enrich(ordered))])
+    expected = plain_series.signals(usable, "bar_id", key="market symbol")
+    assert_same(ingest.run_live_chain(spark, data_dir), expected, "market origin source_id item_index signal_type")
+
+
 def test_parse(spark, data_dir, messages):
     assert_same(processing.parse_raw_messages(spark, data_dir), plain.parse(messages), "message_id", 0)
 
@@ -153,6 +175,20 @@ def test_every_message_is_stored_or_quarantined(spark, data_dir, messages):
         assert (row["reject_reason"] == "bad_time") == (row["message_id"] in untimed)
 
 
+def test_every_message_is_accounted_for_across_all_outputs(spark, data_dir, messages):
+    result, stored = processing.process_and_archive_stream(spark, data_dir), plain.stored_bars(messages)
+    fates = {row["message_id"]: dict.fromkeys(result.columns) | {"message_id": row["message_id"]} for row in messages}
+    for bar in plain.enrich(plain.parse(messages)):
+        fates[bar["message_id"]]["clean_topic"] = bar["topic"]
+    for bar in stored:
+        fates[bar["message_id"]].update(symbol=bar["symbol"], bar_time=bar["bar_time"])
+    for bar in best_of_each(stored, "symbol bar_time", "message_id"):
+        fates[bar["message_id"]].update(archive_market=bar["market"] or None, archive_date=bar["bar_time"].date())
+    for row in rows_of(processing.quarantine_messages(spark, data_dir)):
+        fates[row["message_id"]]["reject_reason"] = row["reject_reason"]
+    assert_same(result, list(fates.values()), "message_id")
+
+
 def test_clean_topics(spark, data_dir, messages):
     def to_millis(time):
         return time.replace(microsecond=time.microsecond // 1000 * 1000)

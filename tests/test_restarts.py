@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_messages, plain_series
-from tests.support import assert_same, bar, best_of_each, land, minute, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same, bar, best_of_each, land, read_rows, rows_of, run_sql, write_tables
 from wickflow import schemas
 from wickflow.jobs.rebuild import REBUILT_SIGNALS, rebuild
 from wickflow.operators.messages import from_clean_messages, from_published_messages
 from wickflow.plans.ingest import rebuild_from_frames
 from wickflow.plans.scratch import read_with_open_part
-from wickflow.schemas import BAR_HISTORY, BAR_TABLE, INPUT_TABLES, LONG, TEXT
+from wickflow.schemas import BAR_HISTORY, BAR_TABLE, INPUT_TABLES, LIVE_SIGNALS, LONG, PROVENANCE, TEXT
+from wickflow.sources import revisions
 from wickflow.sources.archive import Archive
 from wickflow.sources.inputs import input_path
 from wickflow.sources.tables import open_table
@@ -28,6 +29,7 @@ class Replay:
     """Lands the odd tables in four parts each, and runs a job after the first part and after the last.
 
     In between, the second batch fails once after all its writes, so that it has to be repeated.
+    Revisions are summarised before the last batch, as they would be in a long run.
     """
 
     def __init__(self, spark, data_dir, folder, monkeypatch):
@@ -47,6 +49,7 @@ class Replay:
             each_batch(run, stream, handle_then_fail, **options)
 
         monkeypatch.setattr(StreamRun, "each_batch", with_one_failure)
+        monkeypatch.setattr(revisions, "_REVISIONS_PER_SUMMARY", PARTS - 2)
 
     def __call__(self, job, tables, **options):
         options = options or {"target": self.target}
@@ -91,7 +94,7 @@ def test_ingest(spark, replay):
     replay(ingest.ingest_feeds, FRAMES, target=replay.target, emit_open=True)
     stocks, crypto = (plain_messages.decode_frames(feed, replay.rows(f"{feed}_frames")) for feed in ("stock", "crypto"))
     messages = FolderTopics(spark, replay.target).read()
-    published = from_published_messages(messages).withColumnRenamed("message_id", "frame_id")
+    published = from_published_messages(messages).drop("message_id", "origin").withColumnRenamed("source_id", "frame_id")
     assert_same(published, stocks[0] + crypto[0], "topic frame_id item_index")
     rejects = replay.side_output("quarantine", feed=TEXT, frame_id=LONG, item_index=schemas.INT, reject_reason=TEXT)
     assert_same(rejects, stocks[1] + crypto[1], "feed frame_id item_index")
@@ -101,13 +104,15 @@ def test_open_candles(replay):
     replay(ingest.track_open_candles, {"source": "crypto_frames"})
     expected = plain_messages.open_candles(replay.rows("crypto_frames"))
     assert_same(replay.result(ingest.CANDLE_TABLE), expected, "symbol bar_interval bar_time")
+    rejects = replay.side_output("quarantine", frame_id=LONG, reject_reason=TEXT)
+    assert_same(rejects, plain_messages.decode_frames("crypto", replay.rows("crypto_frames"))[1], "frame_id")
 
 
 def test_processing_stores_every_output_once(spark, replay):
     replay(process.process_raw, MESSAGES, target=replay.target, clean_topics=f"{replay.folder}/clean")
     messages = replay.rows("raw_messages")
     parsed, stored = plain_messages.parse(messages), plain_messages.stored_bars(messages)
-    assert_same(replay.result(BAR_TABLE).drop("item_index"), stored, "message_id")
+    assert_same(replay.result(BAR_TABLE).drop(*PROVENANCE), stored, "message_id")
     clean = from_clean_messages(FolderTopics(spark, f"{replay.folder}/clean").read())
     assert_same(clean.select("message_id", "topic", "close"), plain_messages.enrich(parsed), "message_id")
     assert len(replay.side_output("quarantine", message_id=LONG)) == len(messages) - len(stored)
@@ -122,8 +127,8 @@ def test_archive(spark, replay):
     assert_same(archive.read().select(columns), stored, "bar_id")
     of_day = [row for row in stored if row["market"] == "stock" and row["bar_time"].date() == day]
     assert_same(archive.read_range("stock", day, day).select(columns), of_day, "bar_id")
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        archive.repair(archive.read())
+    archive.drop_superseded()
+    assert_same(archive.read().select(columns), best_of_each(stored, "symbol bar_time", "bar_id"), "bar_id")
 
 
 def test_upsert_survives_a_replay_from_the_start(spark, replay):
@@ -131,14 +136,14 @@ def test_upsert_survives_a_replay_from_the_start(spark, replay):
     first_part = f"{replay.folder}/raw_messages/part-0.parquet"
     process.upsert_bars(spark, StreamRun(f"{replay.folder}/again"), source=first_part, target=replay.target)
     expected = best_of_each(plain_messages.stored_bars(replay.rows("raw_messages")), "symbol bar_time", "message_id")
-    assert_same(replay.result(BAR_TABLE).drop("item_index"), expected, "symbol bar_time")
+    assert_same(replay.result(BAR_TABLE).drop(*PROVENANCE), expected, "symbol bar_time")
 
 
 def test_live_signals(replay, routes):
     replay(scoring.score_signals, BARS)
     history = replay.rows("bar_history")
     arrivals = plain_series.arrivals(history)
-    assert_same(replay.result(scoring.LIVE_SIGNALS), plain_series.signals(arrivals, "bar_id"), "bar_id signal_type")
+    assert_same(replay.result(LIVE_SIGNALS), plain_series.signals(arrivals, "bar_id"), "bar_id signal_type")
     usable = {row["bar_id"] for row in arrivals}
     reported = replay.side_output("quarantine", bar_id=LONG, reject_reason=TEXT)
     unusable = [row["bar_id"] for row in reported if row["reject_reason"] != "replayed"]
@@ -172,7 +177,7 @@ def test_dedupe(replay):
 
 def test_candles(spark, replay):
     replay(shaping.build_candles, BARS)
-    candles = read_with_open_part(spark, replay.target, shaping.CANDLES)
+    candles = replay.result(shaping.CANDLES)
     assert_same(candles, run_sql(replay.data_dir, "stream_resample_bars"), "symbol market bucket_start")
 
 
@@ -201,7 +206,7 @@ def test_price_board(replay):
         consumers.publish_live_prices(spark, run.stage("board"), source=f"{run.home}/clean", target=target)
 
     replay(publish_and_consume, MESSAGES)
-    board = replay.result(consumers.PRICE_BOARD).drop("item_index")
+    board = replay.result(consumers.PRICE_BOARD)
     assert_same(board, plain_messages.price_board(replay.rows("raw_messages")), "topic symbol")
 
 
@@ -237,9 +242,10 @@ def test_live_jobs_chain_through_the_topics(spark, odd_dir, tmp_path):
     scoring.score_signals(spark, run.stage("score"), source=f"topics:{clean}", target=f"{tmp_path}/signals")
 
     valid = plain_messages.enrich(plain_messages.decode_frames("stock", read_rows(odd_dir, "stock_frames"))[0])
-    history = [{**row, "bar_id": row["frame_id"] * 2**20 + row["item_index"]} for row in valid]
+    history = [{**row, "bar_id": n, "origin": "live", "source_id": row["frame_id"]} for n, row in enumerate(valid)]
     expected = plain_series.signals(plain_series.arrivals(history), "bar_id")
-    assert_same(open_table(spark, f"{tmp_path}/signals").read(scoring.LIVE_SIGNALS), expected, "bar_id signal_type")
+    signals = open_table(spark, f"{tmp_path}/signals").read(scoring.TRACED_SIGNALS)
+    assert_same(signals.drop("bar_id"), expected, "source_id item_index signal_type")
 
     with pytest.raises(ValueError, match="separate folders"):
         process.publish_clean(spark, run.stage("loop"), source=raw, target=raw)
@@ -267,19 +273,10 @@ def test_arrival_times_that_step_back_lose_and_repeat_nothing(spark, tmp_path):
     passed = rows_of(open_table(spark, f"{tmp_path}/once").read(BAR_HISTORY))
     assert sorted(row["bar_id"] for row in passed) == [0, 500, 502]
     shaping.build_candles(spark, run.stage("candles"), source=source, target=f"{tmp_path}/five")
-    assert read_with_open_part(spark, f"{tmp_path}/five", shaping.CANDLES).count() == 2
+    assert open_table(spark, f"{tmp_path}/five").read(shaping.CANDLES).count() == 2
     assert run.stage("candles").side_output(spark, "late").read(BAR_HISTORY).count() == 2
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
-    for number, time in enumerate([minute(500), minute(501), minute(0)]):
-        message = dict(message_id=number, topic="raw.stocks", broker_time=time)
-        source = land(tmp_path / "messages", [message], schemas.RAW_MESSAGES)
-    run = StreamRun(f"{tmp_path}/home", batch_limit=1)
-    monitors.track_feed_sessions(spark, run, source=source, target=f"{tmp_path}/sessions")
-    assert "dropped 1 rows" in caplog.text
-
-
 def test_carried_rows_are_not_mixed_with_a_new_checkpoint(spark, tmp_path, monkeypatch):
     for number in range(2):
         source = land(tmp_path / "bars", [bar(number)], BAR_HISTORY)

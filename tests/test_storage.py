@@ -1,25 +1,28 @@
 """Tables, the archive and the export under reruns and failures. The database is an in-process, in-memory Derby."""
 
 import datetime as dt
+import re
 import shutil
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import plain_messages, plain_series
-from tests.support import START, assert_same, bar, land, read_rows, rows_of, run_sql, to_frame, write_tables
+from tests.support import START, assert_same, bar, land, plan_of, read_rows, rows_of, run_sql, to_frame, write_tables
 from wickflow.jobs import bar_table, dashboard, signal_table
-from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.signals import all_signals
-from wickflow.schemas import BAR_HISTORY, BAR_KEY, ENVELOPE, FRAMES, SIGNAL_TABLE
-from wickflow.sources import export, topics
+from wickflow.schemas import BAR_HISTORY, BAR_KEY, FRAMES, LIVE_SIGNALS, SIGNAL_TABLE
+from wickflow.session import session_settings
+from wickflow.sources import export, revisions
 from wickflow.sources.archive import Archive
 from wickflow.sources.inputs import input_path
 from wickflow.sources.partitions import PartitionedFolder
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
 from wickflow.streaming import ingest, scoring
 from wickflow.streaming.runs import StreamRun
@@ -102,7 +105,8 @@ def test_a_folder_is_written_in_one_way_only(spark, tmp_path):
     ways = {
         "create": lambda table: table.create(rows),
         "append": lambda table: table.append_once(rows, "a-0"),
-        "merge": lambda table: table.merge(rows, BAR_KEY),
+        "append_by_day": lambda table: table.append_by_day(rows, "a-0"),
+        "merge": lambda table: table.merge(rows, MergeRule(BAR_KEY)),
         "publish": lambda table: table.publish(rows),
     }
     for first, write in ways.items():
@@ -114,18 +118,96 @@ def test_a_folder_is_written_in_one_way_only(spark, tmp_path):
         assert closes(table) == [100]
 
 
-def test_merge_replaces_or_combines(spark, location):
+def test_loads_and_merges_replace_by_key_and_keep_other_rows(spark, location):
     table = open_table(spark, location)
     table.load(to_frame(spark, [bar(0, 1), bar(1, 2), bar(DAY, 3)]), BAR_KEY)
-    table.merge(to_frame(spark, [bar(1, 20), bar(2 * DAY, 4)]), BAR_KEY)
+    table.merge(to_frame(spark, [bar(1, 20), bar(2 * DAY, 4)]), MergeRule(BAR_KEY))
     assert closes(table) == [1, 3, 4, 20]
+    table.load(to_frame(spark, [bar(1, 30), bar(0, 5, symbol="BBB")]), BAR_KEY)
+    assert closes(table) == [1, 3, 4, 5, 30]
+
+
+def test_a_merge_rule_picks_and_adds_up_once_per_batch(spark, location, monkeypatch):
+    monkeypatch.setattr(revisions, "_REVISIONS_PER_SUMMARY", 2)
+    table, rule = open_table(spark, location), MergeRule(BAR_KEY, order=["close"], totals=["volume"])
+    batches = [[bar(0, 1), bar(1, 20)], [bar(0, 10), bar(1, 5)], [], [bar(0, 7), bar(DAY, 3)], [bar(1, 20, trades=9)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            table.merge(to_frame(spark, rows), rule, f"a-{number}")
+    expected = [bar(0, 10, volume=300.0), bar(1, 20, volume=300.0, trades=9), bar(DAY, 3)]
+    assert_same(table.read(BAR_HISTORY).select(*expected[0]), expected, "bar_time")
+
+
+def test_changes_count_once_when_a_compaction_ends_early(spark, tmp_path, monkeypatch):
+    table, rule = open_table(spark, str(tmp_path)), MergeRule(BAR_KEY, totals=["close"])
+    table.merge(to_frame(spark, [bar(0, 1)]), rule)
+    with monkeypatch.context() as patch:
+        patch.setattr(revisions.Revisions, "summarise", lambda *_: None)
+        table.compact()
+    table.merge(to_frame(spark, [bar(0, 2)]), rule)
+    assert closes(table) == [3]
+
+
+def test_small_merges_leave_the_files_of_their_day_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "_REVISIONS_PER_SUMMARY", 2)
+    table = open_table(spark, str(tmp_path))
+    table.load(to_frame(spark, [bar(n % 100, n**0.5, symbol=str(n // 100)) for n in range(20_000)]), BAR_KEY)
+    files = data_files(tmp_path)
+    for close in range(-8, 0):
+        table.merge(to_frame(spark, [bar(0, close, symbol="7")]), MergeRule(BAR_KEY))
+    assert files.items() <= data_files(tmp_path).items()
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path).keys() - files.keys()) < 20
+    for _ in range(2):
+        assert table.read(BAR_HISTORY).agg(F.count("*"), F.min("close")).first() == (20_000, -1)
+        table.compact()
+    assert "Exchange" not in plan_of(table.read(BAR_HISTORY))
+
+
+def test_appended_days_are_pruned_and_compacted(spark, tmp_path):
+    table, day = open_table(spark, str(tmp_path)), (START + dt.timedelta(1)).date()
+    for number in (0, 1, 1, 2):
+        table.append_by_day(to_frame(spark, [bar(number + DAY * days, days) for days in range(3)]), f"a-{number}")
+    for file_count in (3, 1):
+        rows = table.read(BAR_HISTORY, day, day)
+        assert re.search(r"PartitionFilters: \[[^]]*bar_date", plan_of(rows))
+        assert [row.close for row in rows.collect()] == [1] * 3 and len(rows.inputFiles()) == file_count
+        table.compact()
+
+
+def test_a_page_opens_only_the_last_days_that_it_needs(spark, location, tmp_path):
+    history = [bar(day * DAY + n, n, symbol=symbol) for day in range(12) for n in range(5) for symbol in ("AAA", "BBB")]
+    source = input_path(write_tables(tmp_path, bar_history=history), "bar_history")
+    tables = dict(bars=location, signals=f"{location}_signals")
+    bar_table.load_current_bars(spark, source=source, target=tables["bars"])
+    signal_table.backfill_signals(spark, source=source, target=tables["signals"])
+    page = dashboard.read_page(spark, **tables, symbol="BBB", bar_limit=7, signal_limit=4)
+    found = [row.signal_type or row.close for row in page.orderBy("section", "row_no").collect()]
+    assert found == [3, 4, 0, 1, 2, 3, 4, "anomaly", "prediction", "trend", "anomaly"]
+    if location.startswith("jdbc:"):
+        assert "\"symbol\" = 'BBB'" in plan_of(page)
+    else:
+        assert len(page.inputFiles()) == 8 + 1 and "EqualTo(symbol,BBB)" in plan_of(page)
+    assert dashboard.read_page(spark, **tables, symbol="bbb").isEmpty()
+
+
+@pytest.mark.parametrize("location", ["database"], indirect=True)
+def test_a_database_takes_its_account_and_key_width_from_the_session(spark, location):
+    # This account is made up for the test. Derby keeps each user's tables apart.
+    account = dict(user="ann", password="made-up", driver="org.apache.derby.jdbc.EmbeddedDriver", keyWidth="3000")
+    with session_settings(spark, {f"spark.wickflow.jdbc.{name}": value for name, value in account.items()}):
+        table = open_table(spark, location)
+    table.load(to_frame(spark, [bar(0, symbol="L" * 2000)]), BAR_KEY)
+    assert closes(table) == [100] and not open_table(spark, location).exists()
 
-    def highest(stored, changes):
-        return greatest_per_group(stored.unionByName(changes), BAR_KEY, "close")
 
-    table.merge(to_frame(spark, [bar(0, 10), bar(1, 5)]), BAR_KEY, highest)
-    table.merge(to_frame(spark, []), BAR_KEY, highest)
-    assert closes(table) == [3, 4, 10, 20]
+def test_a_backfill_keeps_other_symbols_and_sentiment(spark, location, tmp_path):
+    sources = {name: land(tmp_path / name, [bar(0, symbol=name)], BAR_HISTORY) for name in ("AAA", "BBB")}
+    signal_table.backfill_signals(spark, source=sources["AAA"], target=location)
+    signal_table.add_sentiment(spark, source=sources["AAA"], target=location)
+    for source in sources.values():
+        signal_table.backfill_signals(spark, source=source, target=location)
+    stored = open_table(spark, location).read(SIGNAL_TABLE).select("symbol", "signal_type")
+    assert sorted(stored.collect()) == [("AAA", "sentiment"), ("AAA", "trend"), ("BBB", "trend")]
 
 
 def test_jobs_write_to_and_serve_from_either_kind_of_table(spark, location, tmp_path):
@@ -144,7 +226,7 @@ def test_jobs_write_to_and_serve_from_either_kind_of_table(spark, location, tmp_
     scoring.score_signals(
         spark, StreamRun(f"{tmp_path}/home"), source=input_path(tmp_path, "bar_history"), target=f"{location}_live"
     )
-    assert_same(open_table(spark, f"{location}_live").read(scoring.LIVE_SIGNALS), expected, "bar_id signal_type")
+    assert_same(open_table(spark, f"{location}_live").read(LIVE_SIGNALS), expected, "bar_id signal_type")
 
 
 def test_candle_updates_accumulate_in_either_kind_of_table(spark, location, sample_dir, tmp_path):
@@ -161,9 +243,10 @@ def test_an_interrupted_backfill_merge_loses_nothing(spark, odd_dir, tmp_path, l
         source=input_path(odd_dir, "backfill_bars"), target=f"{tmp_path}/bars", quarantine=f"{tmp_path}/rejects"
     )
     bar_table.load_current_bars(spark, source=input_path(odd_dir, "bar_history"), target=options["target"])
+    bar_table.merge_backfill(spark, **options)
     lose_a_partition_once("bar_date=2026-01-30")
     with pytest.raises(OSError):
-        bar_table.merge_backfill(spark, **options)
+        bar_table.compact_table(spark, target=options["target"])
     for _ in range(2):
         bar_table.merge_backfill(spark, **options)
         merged = open_table(spark, options["target"]).read(bar_table.CURRENT_BARS)
@@ -238,12 +321,19 @@ def test_an_export_returns_exactly_and_replaces_its_days(spark, tmp_path):
     assert len({folder.name.lower() for folder in tmp_path.glob("*/symbol_label=*")}) == len(symbols)
 
 
-def test_kafka_records_keep_the_content_and_order_of_a_key(spark):
-    message = dict(broker_time=START, message_key="星", topic="raw.stocks")
-    ids = [(7, 1, "c"), (7, 0, "b"), (5, 2, "a")]
-    sent = [dict(message, message_id=frame, item_index=item, payload=text) for frame, item, text in ids]
-    records = topics.to_kafka_records(to_frame(spark, sent, ENVELOPE)).coalesce(1)
-    as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
-    stored = records.withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.lit(START), **as_bytes})
-    expected = [dict(message, message_id=offset, item_index=None, payload=text) for offset, text in enumerate("abc")]
-    assert_same(topics.from_kafka_records(stored), expected, "message_id")
+def test_an_export_holds_a_signal_once_after_its_market_has_changed(spark, tmp_path):
+    for market in ("crypto", "stock", "stock"):
+        export.write_export(all_signals(to_frame(spark, [bar(0, symbol="007", market=market)])), str(tmp_path))
+        assert [row.market for row in export.read_export(spark, str(tmp_path)).collect()] == [market]
+
+
+def test_a_streamed_archive_is_repaired_and_goes_on(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    first = [bar(0), bar(0, bar_id=1), bar(DAY), bar(2 * DAY, market="otc"), bar(2 * DAY, bar_id=9000)]
+    archive.append_once(to_frame(spark, first), "a-0")
+    untouched = data_files(tmp_path / "market=crypto/year=2026/month=1/day=6")
+    archive.drop_superseded()
+    for label, rows in (("a-0", first), ("a-1", [bar(5)])):
+        archive.append_once(to_frame(spark, rows), label)
+    assert sorted(row.bar_id for row in archive.read().collect()) == [1, 5, DAY, 9000]
+    assert untouched and untouched.items() <= data_files(tmp_path).items()

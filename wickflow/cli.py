@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickflow.jobs import bar_table, cleaning, dashboard, rebuild, signal_table, training
+from wickflow.operators.messages import TopicNames
 from wickflow.plans.catalog import all_queries
 from wickflow.session import cluster_session, local_session
 from wickflow.sources.tables import open_table
-from wickflow.streaming import consumers, ingest, monitors, process, scoring, shaping
+from wickflow.streaming import chain, consumers, ingest, monitors, process, scoring, shaping
 from wickflow.streaming.runs import StreamRun
 
 
@@ -24,6 +25,7 @@ def query(spark: SparkSession, *, name: str, data_dir: str) -> DataFrame:
 
 
 JOBS = (
+    chain.run_chain,
     ingest.ingest_feeds,
     ingest.track_open_candles,
     process.process_raw,
@@ -48,8 +50,10 @@ JOBS = (
     bar_table.compact_history,
     bar_table.load_current_bars,
     bar_table.merge_backfill,
+    bar_table.compact_table,
     bar_table.archive_history,
     bar_table.repair_archive,
+    bar_table.dedupe_archive,
     bar_table.read_archive,
     signal_table.backfill_signals,
     signal_table.repair_signals,
@@ -57,10 +61,13 @@ JOBS = (
     signal_table.export_signals,
     dashboard.serve_charts,
     dashboard.serve_signals,
+    dashboard.read_page,
     training.train_anomaly_risk,
     training.score_anomaly_risk,
     training.train_fraud_score,
     training.score_fraud,
+    training.train_sequence_model,
+    training.forecast_sequences,
     query,
 )
 
@@ -70,6 +77,12 @@ def _instant(text: str) -> dt.datetime:
     return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ASSIGNMENTS = dict(type=_assignment, action="append", default=[])
 # Arguments of other types, such as detectors, can only be given from Python.
 _OPTION_TYPES = {str: str, str | None: str, int: int, dt.date: dt.date.fromisoformat, dt.datetime: _instant}
 
@@ -102,6 +115,9 @@ def _add_job(commands, job: Callable) -> None:
         command.add_argument("--home", required=True, help="shared folder for the checkpoint and side outputs")
         command.add_argument("--every-seconds", type=float, help="keep running, with a batch this often")
         command.add_argument("--batch-limit", type=int, help="most files or Kafka offsets in one batch")
+    if signature.parameters.keys() & {"run", "topics"}:
+        roles = ", ".join(vars(TopicNames()))
+        command.add_argument("--topic", **_ASSIGNMENTS, metavar="ROLE=NAME", help=f"rename a topic: {roles}")
     if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="store the result as a new table instead of showing its first rows")
 
@@ -112,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--local", type=int, metavar="CORES", help="run on this machine instead of through spark-submit"
     )
+    parser.add_argument("--conf", **_ASSIGNMENTS, metavar="NAME=VALUE", help="a setting of the Spark session")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         _add_job(commands, job)
@@ -120,10 +137,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed arguments name, and store or print what it returns."""
-    options = {name: value for name, value in vars(arguments).items() if name != "local"}
+    options = {name: value for name, value in vars(arguments).items() if name not in ("local", "conf")}
     job, output = options.pop("job"), options.pop("output", None)
+    if "topic" in options:
+        options["topics"] = TopicNames(**dict(options.pop("topic")))
     if "home" in options:
-        options["run"] = StreamRun(options.pop("home"), options.pop("every_seconds"), options.pop("batch_limit"))
+        options["run"] = StreamRun(*map(options.pop, ("home", "every_seconds", "batch_limit", "topics")))
     result = job(spark, **options)
     if output:
         open_table(spark, output).create(result)
@@ -150,7 +169,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickflow").setLevel(logging.INFO)
-    with local_session(arguments.local) if arguments.local else cluster_session() as spark:
+    settings = dict(arguments.conf)
+    with local_session(arguments.local, settings=settings) if arguments.local else cluster_session(settings) as spark:
         if getattr(arguments, "every_seconds", None) is not None:
             _stop_streams_on_signal(spark)
         run_job(spark, arguments)

@@ -1,5 +1,7 @@
 """UTC clock arithmetic. Durations are whole microseconds."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def within_days(time: str, first_day: dt.date | None, last_day: dt.date | None) -> Column:
+    """Whether ``time`` lies in a range of UTC days, as comparisons that reach the scan. None leaves a side open."""
+    inside = F.lit(True)
+    if first_day:
+        inside &= F.col(time) >= F.lit(f"{first_day}T00:00:00Z").cast("timestamp")
+    if last_day:
+        inside &= F.col(time) <= F.lit(f"{last_day}T23:59:59.999999Z").cast("timestamp")
+    return inside
+
+
 def parse_iso_time(text: Column | str) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS[.fraction][Z|±HH:MM]``, as UTC when it names no zone.
 

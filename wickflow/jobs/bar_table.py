@@ -10,6 +10,7 @@ from wickflow.operators.bars import BAR_VALUES, compact, current_bars
 from wickflow.schemas import BACKFILL_BARS, BAR_HISTORY, BAR_KEY, FLAG, LONG
 from wickflow.sources.archive import Archive
 from wickflow.sources.bar_store import read_history
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
 from wickflow.workspace import materialize
 
@@ -40,13 +41,18 @@ def merge_backfill(spark: SparkSession, *, source: str, target: str, quarantine:
     table = open_table(spark, target)
     screened = quality.screen(open_table(spark, source).read(BACKFILL_BARS))
     open_table(spark, quarantine).publish(quality.rejected(screened))
-    stored = table.read_for_merge(CURRENT_BARS, backup.trusted(screened))
+    stored = table.read_around(CURRENT_BARS, backup.trusted(screened))
     merged = backup.merge_bars(stored, backup.backup_bars(screened), keep_unmatched=False)
     actions = materialize(merged, "merge-actions")
-    table.merge(actions.where(backup.is_changed()).select(*CURRENT_BARS.names), BAR_KEY)
+    table.merge(actions.where(backup.is_changed()).select(*CURRENT_BARS.names), MergeRule(BAR_KEY))
     return actions.select(*BAR_KEY, "merge_action")
 
 
+def compact_table(spark: SparkSession, *, target: str) -> None:
+    """Rewrite the days of a bar or signal table that have many small files or pending changes."""
+    open_table(spark, target).compact()
+
+
 def archive_history(spark: SparkSession, *, source: str, target: str) -> None:
     """Write the current bars to the archive."""
     Archive(spark, target).write(current_bars(read_history(spark, source)))
@@ -57,6 +63,11 @@ def repair_archive(spark: SparkSession, *, source: str, target: str) -> DataFram
     return Archive(spark, target).repair(current_bars(read_history(spark, source)))
 
 
+def dedupe_archive(spark: SparkSession, *, target: str) -> None:
+    """Remove the resent and corrected bars that a stream has archived. The stream can go on afterwards."""
+    Archive(spark, target).drop_superseded()
+
+
 def read_archive(spark: SparkSession, *, source: str, market: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Read one market's archived bars for a range of UTC days, both included."""
     return Archive(spark, source).read_range(market, first_day, last_day)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickflow import schemas
 from wickflow.operators import frames, quality
-from wickflow.operators.messages import to_raw_messages
+from wickflow.operators.messages import TopicNames, to_raw_messages
 from wickflow.schemas import BACKFILL_BARS, FRAMES
 from wickflow.sources.inputs import spread
 from wickflow.sources.tables import open_table
@@ -34,16 +34,18 @@ def quarantine_frames(spark: SparkSession, *, stock_source: str, crypto_source:
     open_table(spark, target).create(frames.rejected_frames(frames.decode_feeds(landed)))
 
 
-def publish_backfill(spark: SparkSession, *, source: str, target: str, label: str) -> dict[str, int]:
+def publish_backfill(
+    spark: SparkSession, *, source: str, target: str, label: str, topics: TopicNames = TopicNames()
+) -> dict[str, int]:
     """Publish backfill bars, unchecked, to the raw topics, and return their number per topic.
 
     ``label`` names this delivery; folder topics take it only once.
     """
     stamps = {
-        "message_id": F.col("backfill_id"),
+        "source_id": F.col("backfill_id"),
         "item_index": F.lit(None).cast("int"),
         "broker_time": F.col("fetched_at"),
     }
-    outgoing = to_raw_messages(open_table(spark, source).read(BACKFILL_BARS).withColumns(stamps))
+    outgoing = to_raw_messages(open_table(spark, source).read(BACKFILL_BARS).withColumns(stamps), "backup", topics)
     open_topics(spark, target).publish(outgoing, label)
     return dict(outgoing.groupBy("topic").count().collect())

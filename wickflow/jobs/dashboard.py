@@ -1,19 +1,76 @@
 """Answering the dashboard's page loads from stored tables, in a folder or a database."""
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickflow.operators import as_of
-from wickflow.schemas import DASHBOARD_REQUESTS, SIGNAL_TABLE
-from wickflow.sources.bar_store import read_history
+from wickflow import schemas
+from wickflow.functions.times import utc_date
+from wickflow.operators import as_of, serving
+from wickflow.schemas import DASHBOARD_REQUESTS, LIVE_SIGNALS, OHLCV, SIGNAL_TABLE, TEXT, TIME
+from wickflow.sources.bar_store import BAR_TABLE_PREFIX, read_history
 from wickflow.sources.tables import open_table
 
+_CHART_BARS = schemas.struct(symbol=TEXT, bar_time=TIME, market=TEXT, **schemas.doubles(*OHLCV))
+_DAYS_GROW_BY = 8
+
 
 def serve_charts(spark: SparkSession, *, requests: str, source: str) -> DataFrame:
     """Answer a table of dashboard requests with charts of the bars at ``source``."""
-    return as_of.chart_requests(open_table(spark, requests).read(DASHBOARD_REQUESTS), read_history(spark, source))
+    asked = open_table(spark, requests).read(DASHBOARD_REQUESTS)
+    return as_of.chart_requests(asked, read_history(spark, source, last_day=_last_day(spark, asked, source)))
 
 
 def serve_signals(spark: SparkSession, *, requests: str, source: str) -> DataFrame:
     """Answer a table of dashboard requests with recent rows of the signal table at ``source``."""
-    signals = open_table(spark, source).read(SIGNAL_TABLE)
-    return as_of.signal_requests(open_table(spark, requests).read(DASHBOARD_REQUESTS), signals)
+    asked = open_table(spark, requests).read(DASHBOARD_REQUESTS)
+    signals = open_table(spark, source).read(LIVE_SIGNALS, last_day=_last_day(spark, asked, source))
+    return as_of.signal_requests(asked, signals.fillna(0, "bar_id"))
+
+
+def read_page(
+    spark: SparkSession, *, bars: str, signals: str, symbol: str, bar_limit: int = 60, signal_limit: int = 20
+) -> DataFrame:
+    """Fetch one symbol's newest bars, oldest first, and its newest signals, newest first.
+
+    ``bars`` is a table of current bars, or with ``table:`` a bar table. Only the last days that the page
+    needs are opened, and their files are sorted by symbol, so the scan skips most other symbols' rows.
+    """
+    bar_table, signal_table = open_table(spark, bars.removeprefix(BAR_TABLE_PREFIX)), open_table(spark, signals)
+    is_wanted = F.col("symbol") == symbol
+
+    def chart(first_day: dt.date | None) -> DataFrame:
+        if bars.startswith(BAR_TABLE_PREFIX):
+            history = read_history(spark, bars, first_day)
+        else:
+            history = bar_table.read(_CHART_BARS, first_day).withColumn("bar_id", F.lit(0))
+        return serving.latest_bars(history.where(is_wanted), bar_limit)
+
+    def recent_signals(first_day: dt.date | None) -> DataFrame:
+        return serving.latest_signals(signal_table.read(SIGNAL_TABLE, first_day).where(is_wanted), signal_limit)
+
+    upper = _from_last_days(chart, bar_table.days(), bar_limit)
+    lower = _from_last_days(recent_signals, signal_table.days(), signal_limit)
+    return upper.selectExpr("'bar' AS section", "bar_no AS row_no", "bar_time", *OHLCV).unionByName(
+        lower.selectExpr("'signal' AS section", "signal_no AS row_no", *serving.SIGNAL_VALUES), allowMissingColumns=True
+    )
+
+
+def _from_last_days(newest: Callable[[dt.date | None], DataFrame], days: list[dt.date], count: int) -> DataFrame:
+    """The ``count`` newest rows, from ever more of the last days until there are enough."""
+    width = 1
+    while width < len(days):
+        if (rows := newest(days[-width])).count() >= count:
+            return rows
+        width *= _DAYS_GROW_BY
+    return newest(None)
+
+
+def _last_day(spark: SparkSession, requests: DataFrame, location: str) -> dt.date | None:
+    """The last of a table's days that any request can see; None if it is not stored by day."""
+    if not (days := open_table(spark, location.removeprefix(BAR_TABLE_PREFIX)).days()):
+        return None
+    newest = F.max(utc_date("requested_at"))
+    return requests.agg(F.when(newest < days[-1], F.greatest(newest, F.lit(days[0])))).first()[0]

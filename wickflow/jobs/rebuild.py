@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from wickflow import schemas
 from wickflow.operators import quality
 from wickflow.operators.detectors import BUILT_IN
-from wickflow.operators.messages import CLEAN_TOPICS, from_clean_messages
+from wickflow.operators.messages import from_clean_messages
 from wickflow.operators.series import Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, reach, score, signal_rows
 from wickflow.sources.tables import open_table
@@ -13,7 +13,7 @@ from wickflow.sources.topics import FolderTopics
 from wickflow.streaming.ingest import ingest_feeds
 from wickflow.streaming.process import process_raw
 from wickflow.streaming.runs import StreamRun
-from wickflow.workspace import cached
+from wickflow.workspace import Scratch
 
 REBUILT_SIGNALS = schemas.struct(**schemas.SIGNAL, close=schemas.DOUBLE)
 
@@ -33,15 +33,16 @@ def rebuild(
     ingest_feeds(spark, run.stage("ingest"), stock_source=stock_source, crypto_source=crypto_source, target=raw)
     process_raw(spark, run.stage("process"), source=raw, target=bar_table, clean_topics=clean)
 
-    published = from_clean_messages(FolderTopics(spark, clean).read(CLEAN_TOPICS.values()))
-    with cached(quality.screen(published)) as screened:
+    published = from_clean_messages(FolderTopics(spark, clean).read(run.topics.clean.values()))
+    with Scratch() as scratch:
+        screened = scratch.table(quality.screen(published), "clean-bars")
         run.stage("score").side_output(spark, "quarantine").publish(quality.rejected(screened))
         series = Series.of(
             quality.accepted(screened),
             ["market", "symbol"],
             "bar_time",
             before=reach(BUILT_IN),
-            version=["message_id", "item_index"],
+            version=["source_id", "item_index"],
         )
         signals = signal_rows(score(series).frame(), carry=[*SIGNAL_ORIGIN, "close"])
         open_table(spark, signal_table).load(signals, ["market", *schemas.SIGNAL_KEY])

@@ -1,28 +1,31 @@
 """Building, repairing and exporting the signal table."""
 
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickflow.models.sentiment import Judge, ngram_judge, sentiment_signals
+from wickflow.models.sentiment import Judge, ngram_judge, prompted_judge, sentiment_signals
 from wickflow.operators import backup, quality
-from wickflow.operators.bars import current_bars
+from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.detectors import BUILT_IN, Detector
 from wickflow.operators.series import Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, all_signals, reach, score, signal_rows
-from wickflow.operators.skew import narrow_to
-from wickflow.schemas import BACKFILL_BARS, OHLCV, SIGNAL_KEY, SIGNAL_TABLE
+from wickflow.operators.skew import KeyProfile, lookup_join
+from wickflow.operators.slices import hours_around, within_hours
+from wickflow.schemas import BACKFILL_BARS, BAR_KEY, OHLCV, SIGNAL_KEY, SIGNAL_TABLE
 from wickflow.sources.bar_store import read_history
 from wickflow.sources.export import write_export
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch, materialize
 
 
 def backfill_signals(
     spark: SparkSession, *, source: str, target: str, detectors: Sequence[Detector] = BUILT_IN
 ) -> None:
-    """Score all stored bars in time order and write the signal table. A rerun replaces its rows."""
+    """Score all stored bars in time order and store their signals. Other signals in the table stay."""
     open_table(spark, target).load(all_signals(read_history(spark, source), detectors), SIGNAL_KEY)
 
 
@@ -32,38 +35,55 @@ def repair_signals(
     """Bring the signal table up to date with backfilled bars, and return the signals that changed.
 
     A changed bar can alter only its own signals and those of the bars that have it in their history.
-    Only those are compared with the table, and only the ones that differ are written. The result has
+    Only the hours around it are scored, and only signals that differ are written. The result has
     ``old_direction``, which is null for a signal that is new.
     """
-    table = open_table(spark, target)
-    screened = quality.screen(open_table(spark, backfill).read(BACKFILL_BARS))
-    history = narrow_to(read_history(spark, source), screened.select("symbol"))
-    merged = backup.merge_bars(current_bars(history), backup.backup_bars(screened))
-    fresh = materialize(_signals_near_changes(merged, detectors), "fresh-signals")
-
+    table, history = open_table(spark, target), usable(read_history(spark, source))
     values = F.struct(*(name for name in SIGNAL_TABLE.names if name not in SIGNAL_KEY))
-    stored = table.read_for_merge(SIGNAL_TABLE, fresh).select(*SIGNAL_KEY, values.alias("old"))
-    differing = fresh.join(stored, list(SIGNAL_KEY), "left").where(~values.eqNullSafe(F.col("old")))
-    old_direction = F.col("old.direction").alias("old_direction")
-    changes = materialize(differing.select(*SIGNAL_TABLE.names, old_direction), "changed-signals")
-    table.merge(changes.drop("old_direction"), SIGNAL_KEY)
+    with Scratch() as scratch:
+        fetched = backup.backup_bars(quality.screen(open_table(spark, backfill).read(BACKFILL_BARS)))
+        fetched = scratch.table(fetched, "backup-bars")
+        met = current_bars(lookup_join(history, fetched.select(*BAR_KEY), BAR_KEY, "semi", spread_by=["bar_id"]))
+        changed = backup.merge_bars(met, fetched, keep_unmatched=False).where(backup.is_changed())
+        changed = scratch.table(changed.select(*SIGNAL_ORIGIN, *OHLCV), "changed-bars")
+        fresh = scratch.table(_signals_near(changed, history, detectors, scratch), "fresh-signals")
+        stored = table.read_around(SIGNAL_TABLE, fresh)
+        stored = lookup_join(stored, fresh.select(*SIGNAL_KEY), SIGNAL_KEY, "semi", spread_by=SIGNAL_KEY)
+        compared = fresh.join(stored.select(*SIGNAL_KEY, values.alias("old")), list(SIGNAL_KEY), "left")
+        differing = compared.where(~values.eqNullSafe(F.col("old"))).withColumn("old_direction", F.col("old.direction"))
+        changes = materialize(differing.select(*SIGNAL_TABLE.names, "old_direction"), "changed-signals")
+    if not changes.isEmpty():
+        table.merge(changes.drop("old_direction"), MergeRule(SIGNAL_KEY))
     return changes
 
 
-def _signals_near_changes(merged: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    bars = materialize(merged.select(*SIGNAL_ORIGIN, *OHLCV, "merge_action"), "merged-bars")
-    series = Series.of(bars, ["symbol"], "bar_time", before=reach(detectors))
-    affected = F.bool_or(backup.is_changed()).over(series.preceding(series.before, include_current=True))
-    scored = score(series.with_columns(affected=affected), detectors).frame()
-    return signal_rows(scored.where("affected"), detectors)
+def _signals_near(changed: DataFrame, history: DataFrame, detectors: Sequence[Detector], scratch: Scratch) -> DataFrame:
+    """The signals of the changed bars and of those that have one in their history."""
+    depth = reach(detectors)
+    history = lookup_join(history, changed.select("symbol").distinct(), ["symbol"], "semi", spread_by=["bar_id"])
+    marks = changed.selectExpr("symbol", "bar_time AS time", f"{depth} AS before", f"{depth} AS after")
+    hours = scratch.table(hours_around(history, marks, has_versions=True), "touched-hours")
+    around = within_hours(history, hours).select(*changed.columns, "bar_id", F.lit(False).alias("is_changed"))
+    bars = around.unionByName(changed.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
+    row_count = hours.select("rows").union(changed.select(F.lit(1))).agg(F.sum("rows")).first()[0] or 0
+    profile = KeyProfile.measure(bars, ["symbol"], "bar_time", row_count=row_count)
+    series = Series.of(bars, ["symbol"], "bar_time", before=depth, version=["is_changed", "bar_id"], profile=profile)
+    affected = F.bool_or("is_changed").over(series.preceding(depth, include_current=True))
+    return signal_rows(score(series.with_columns(affected=affected), detectors).frame().where("affected"), detectors)
+
 
+def add_sentiment(
+    spark: SparkSession, *, source: str, target: str, text_model: str | None = None, judge: Judge | None = None
+) -> None:
+    """Merge a language model's opinion of every symbol's recent bars into the signal table.
 
-def add_sentiment(spark: SparkSession, *, source: str, target: str, judge: Judge | None = None) -> None:
-    """Merge every symbol's current sentiment into the signal table, by default from the n-gram judge."""
+    ``text_model`` names a function as ``module:function``. It runs on the executors, gets a list of
+    prompts and returns the replies. Without one, an n-gram model is learned from the stored bars.
+    """
     history = read_history(spark, source)
-    # Stored first, so that the judge is asked only once however often the merge reads its answers.
-    opinions = materialize(sentiment_signals(history, judge or ngram_judge(history)), "sentiment")
-    open_table(spark, target).merge(opinions, SIGNAL_KEY)
+    if judge is None:
+        judge = prompted_judge(pkgutil.resolve_name(text_model), text_model) if text_model else ngram_judge(history)
+    open_table(spark, target).merge(sentiment_signals(history, judge), MergeRule(SIGNAL_KEY))
 
 
 def export_signals(spark: SparkSession, *, source: str, target: str) -> None:

@@ -1,10 +1,11 @@
-"""Training the classifiers, and scoring later bars with a saved model."""
+"""Training models, and applying a saved one to later bars."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickflow.models import recurrent
 from wickflow.models.logistic import LogisticModel
 from wickflow.models.surveillance import fraud_examples, risk_examples
 from wickflow.schemas import BAR_KEY, BAR_REVIEWS
@@ -41,3 +42,13 @@ def score_fraud(
     bars, _ = fraud_examples(read_history(spark, source), verdicts)
     fraud_score = LogisticModel.load(spark, model).probability().alias("fraud_score")
     return bars.where(F.col("bar_time") >= since).select(*BAR_KEY, "is_fraud", fraud_score)
+
+
+def train_sequence_model(spark: SparkSession, *, source: str, model: str) -> None:
+    """Train the recurrent network on all stored bars, and save its weights."""
+    recurrent.save(spark, recurrent.train(read_history(spark, source)), model)
+
+
+def forecast_sequences(spark: SparkSession, *, source: str, model: str, steps: int = 5) -> DataFrame:
+    """Forecast every symbol's next closes with a saved recurrent network."""
+    return recurrent.forecast(read_history(spark, source), recurrent.load(spark, model), steps)

@@ -5,22 +5,21 @@ that symbol's whole past. Instead, requests are sorted in among the symbol's row
 then tells each request which row numbers it wants, and an equi-join on pages of rows fetches them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickflow.functions.times import HOUR, MINUTE, floor_divide, period_number
+from wickflow.functions.times import floor_divide
 from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.series import MAX, SUM, Series
 from wickflow.operators.serving import PREVIEW_ROWS, SIGNAL_VALUES
 from wickflow.operators.skew import KeyProfile, is_worth_splitting, narrow_to, salted_join
-from wickflow.schemas import BAR_KEY, OHLCV
+from wickflow.operators.slices import hours_around, within_hours
+from wickflow.schemas import BAR_KEY, OHLCV, SIGNAL_KEY
 from wickflow.workspace import materialize
 
 DEFAULT_BAR_LIMIT = 120
 DEFAULT_SIGNAL_LIMIT = 20
 
-# With fewer rows than this per request, so many are wanted that picking them out first does not pay.
-_SPARSE_ROWS_PER_REQUEST = 1_000
 _PAGE_ROWS = 32
 _PAGE = ("symbol", "page")
 _MOMENT = ("symbol", "requested_at")
@@ -52,29 +51,13 @@ def _asking(requests: DataFrame, limit: str, default_limit: int) -> DataFrame:
     return limited.where(F.col("limit") > 0)
 
 
-def _within_reach(rows: DataFrame, asking: DataFrame, row_count: int, request_count: int) -> DataFrame:
-    """Leave out the hours of a symbol that no request can reach back to, so that they are never sorted.
-
-    An hour has at least as many distinct rows as minutes with any, and a bit mask counts those
-    before the shuffle. The windows here see one row per symbol and hour.
-    """
-    if row_count < _SPARSE_ROWS_PER_REQUEST * request_count or not is_worth_splitting(rows.sparkSession, row_count):
-        return rows
-    hourly = rows.withColumn("hour", period_number("bar_time", HOUR))
-    minute = F.pmod(period_number("bar_time", MINUTE), F.lit(60)).cast("int")
-    stocked = hourly.select("symbol", "hour", F.call_function("shiftleft", F.lit(1).cast("long"), minute).alias("bit"))
-    asked = asking.select("symbol", period_number("requested_at", HOUR).alias("hour"), "limit")
-    by_symbol = Window.partitionBy("symbol")
-    oldest_wanted = F.col("so_far") - F.col("minutes") - F.col("limit")
-    hours = (
-        stocked.unionByName(asked, allowMissingColumns=True)
-        .groupBy("symbol", "hour")
-        .agg(F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(0)).alias("minutes"), F.max("limit").alias("limit"))
-        .withColumn("so_far", F.sum("minutes").over(by_symbol.orderBy("hour")))
-        .withColumn("reach", F.min(oldest_wanted).over(by_symbol.orderBy(F.desc("hour"))))
-        .where(F.col("so_far") > F.col("reach"))
-    )
-    return narrow_to(hourly, materialize(hours.select("symbol", "hour"), "wanted-hours")).drop("hour")
+def _within_reach(rows: DataFrame, asking: DataFrame, row_count: int, *, has_versions: bool) -> tuple[DataFrame, int]:
+    """A large table without the symbols and hours that no request can reach, and how many rows that leaves."""
+    if not is_worth_splitting(rows.sparkSession, row_count):
+        return rows, row_count
+    marks = asking.selectExpr("symbol", "requested_at AS time", "limit AS before", "0 AS after")
+    hours = materialize(hours_around(rows, marks, has_versions=has_versions), "wanted-hours")
+    return within_hours(rows, hours), hours.agg(F.sum("rows")).first()[0] or 0
 
 
 def _fetch_newest(numbered: Series, asking: DataFrame, request_count: int) -> DataFrame:
@@ -102,8 +85,9 @@ def _fetch_newest(numbered: Series, asking: DataFrame, request_count: int) -> Da
 
 def chart_requests(requests: DataFrame, history: DataFrame, default_limit: int = DEFAULT_BAR_LIMIT) -> DataFrame:
     """For every request its newest bars, oldest first, with the preview rows and the latest change marked."""
-    asking, request_count, row_count = _asking(requests, "bar_limit", default_limit), requests.count(), history.count()
-    bars = _within_reach(usable(history).select(*BAR_KEY, "bar_id", *OHLCV), asking, row_count, request_count)
+    asking, request_count = _asking(requests, "bar_limit", default_limit), requests.count()
+    bars = usable(history).select(*BAR_KEY, "bar_id", *OHLCV)
+    bars, row_count = _within_reach(bars, asking, history.count(), has_versions=True)
     timeline = _timeline(bars, "bar_time", asking, row_count + request_count, version=["bar_id"])
     counted = timeline.running(
         include_current=False,
@@ -126,14 +110,21 @@ def chart_requests(requests: DataFrame, history: DataFrame, default_limit: int =
 
 
 def signal_requests(requests: DataFrame, signals: DataFrame, default_limit: int = DEFAULT_SIGNAL_LIMIT) -> DataFrame:
-    """For every request its newest signals, newest first; one bar's signals go in order of their type."""
-    asking = _asking(requests, "signal_limit", default_limit)
-    request_count, row_count = requests.count(), signals.count()
-    rows = _within_reach(signals.select("symbol", *SIGNAL_VALUES), asking, row_count, request_count)
-    timeline = _timeline(rows, "bar_time", asking, row_count + request_count, ties=[F.desc("signal_type")])
+    """For every request its newest signals, newest first; one bar's signals go in order of their type.
+
+    Only the signals' keys are sorted and numbered. Their values are fetched last, for those that are wanted.
+    """
+    asking, request_count = _asking(requests, "signal_limit", default_limit), requests.count()
+    # The live job scores every version of a bar, and tells them apart by id.
+    version = [name for name in signals.columns if name == "bar_id"]
+    key, ties = [*SIGNAL_KEY, *version], [F.desc("signal_type"), *version]
+    keys, row_count = _within_reach(signals.select(*key), asking, signals.count(), has_versions=False)
+    timeline = _timeline(keys, "bar_time", asking, row_count + request_count, ties=ties)
     chosen = _fetch_newest(timeline.running(row_no=(SUM, _is_row().cast("long"))), asking, request_count)
     signal_no = (F.col("last_no") - F.col("row_no") + 1).cast("int")
-    return chosen.select("request_id", signal_no.alias("signal_no"), "symbol", *SIGNAL_VALUES)
+    chosen = materialize(chosen.select("request_id", signal_no.alias("signal_no"), *key), "wanted-signals")
+    answers = salted_join(chosen, narrow_to(signals, chosen.select(*key)), key, spread_by=["request_id"])
+    return answers.select("request_id", "signal_no", "symbol", *SIGNAL_VALUES)
 
 
 def price_as_known(requests: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ corrections add versions under a greater ``bar_id``. The *current* bar of a symb
 usable version with the greatest ``bar_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,10 @@ from wickflow.functions.times import EXCHANGE_ZONE, in_trading_session
 from wickflow.operators.relational import greatest_per_group
 from wickflow.operators.series import Series
 from wickflow.operators.skew import KeyProfile
-from wickflow.schemas import BAR_HISTORY, BAR_KEY, BAR_NUMBERS, OHLCV
+from wickflow.schemas import BAR_HISTORY, BAR_KEY, BAR_NUMBERS, OHLCV, PROVENANCE
 
 BAR_VALUES = (*BAR_NUMBERS, "trades", "vwap", "bar_interval")
 
-_ITEMS_PER_FRAME = 2**20
-
 
 def is_usable() -> Column:
     """Whether a stored row can be scored: it has a symbol, a time, a market and finite numbers."""
@@ -65,31 +65,26 @@ def arrival_series(history: DataFrame, *, before: int = 0) -> Series:
     return Series.of(usable(history), ["symbol"], "bar_id", before=before, version=["bar_time"], profile=profile)
 
 
-def newest_bars(history: DataFrame, count: int, order: str = "bar_time") -> DataFrame:
-    """Each symbol's ``count`` newest current bars, or with ``order="bar_id"`` its last arrivals.
+def newest_bars(history: DataFrame, count: int, order: str = "bar_time", key: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Each symbol's ``count`` newest current bars, or its last ones in another ``order``.
 
     Ranking first leaves little to shuffle. It keeps all repeats of a bar, though, so a history in
     which those pile up is rid of them before.
     """
 
     def without_repeats(rows: DataFrame) -> DataFrame:
-        return greatest_per_group(rows, ["symbol", order], "bar_id")
+        return greatest_per_group(rows, [*key, order], "bar_id")
 
-    if symbol_profile(history, order).piled_up:
-        return greatest_per_group(without_repeats(usable(history)), ["symbol"], order, count=count)
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc(order)))
+    if KeyProfile.measure(usable(history), key, order, row_count=history.count()).piled_up:
+        return greatest_per_group(without_repeats(usable(history)), key, order, count=count)
+    age = F.dense_rank().over(Window.partitionBy(*key).orderBy(F.desc(order)))
     return without_repeats(usable(history).withColumn("age", age).where(F.col("age") <= count).drop("age"))
 
 
 def as_history(bars: DataFrame) -> DataFrame:
-    """View rows of the bar table, or of the clean topics, as a history ordered by their message ids."""
-    in_frame = F.try_add(F.try_multiply("message_id", F.lit(_ITEMS_PER_FRAME)), "item_index")
-    checked = F.coalesce(
-        F.when(F.col("item_index") < _ITEMS_PER_FRAME, in_frame),
-        F.raise_error("a frame's id and item index do not fit into one bar_id"),
-    )
-    bar_id = F.when(F.isnull("item_index"), F.col("message_id")).otherwise(checked)
-    return bars.withColumns({"bar_id": bar_id, "received_at": F.col("broker_time")}).select(*BAR_HISTORY.names)
+    """View rows of the bar table, or of the clean topics, as a history ordered by message id, with their provenance."""
+    renamed = bars.withColumnsRenamed({"message_id": "bar_id", "broker_time": "received_at"})
+    return renamed.select(*BAR_HISTORY.names, *PROVENANCE)
 
 
 def compact(history: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wickflow.functions import json_tokens as js
 from wickflow.functions.numbers import any_of
-from wickflow.functions.times import ISO_MILLIS_RANGE, iso_text_of_millis, utc_date
+from wickflow.functions.times import ISO_MILLIS_RANGE, in_trading_session, iso_text_of_millis, utc_date
 from wickflow.operators.messages import token
+from wickflow.operators.quality import with_bar_time
 from wickflow.operators.relational import with_columns_once
 from wickflow.schemas import WIRE_BAR
 
@@ -129,6 +130,18 @@ def _outcomes(
     )
 
 
+def only_market_hours(outcomes: DataFrame, zone: str) -> DataFrame:
+    """Pass over the stock bars outside regular trading hours, and reject as ``bad_time`` those that may be either."""
+    is_stock_bar = F.col("is_bar") & (F.col("feed") == "stock")
+    untimed = is_stock_bar & F.isnull("bar_time")
+    judged = {
+        "reject_reason": F.when(untimed, "bad_time").otherwise(F.col("reject_reason")),
+        "rejected_text": F.when(untimed, F.to_json(F.struct(*WIRE_BAR))).otherwise(F.col("rejected_text")),
+        "is_bar": F.when(is_stock_bar, in_trading_session("bar_time", zone).eqNullSafe(True)).otherwise(F.col("is_bar")),
+    }
+    return with_bar_time(outcomes).withColumns(judged).drop("bar_time")
+
+
 def decoded_bars(outcomes: DataFrame, *, emit_open: bool = False) -> DataFrame:
     """The bars among the outcomes; candles in progress only with ``emit_open``."""
     bars = outcomes.where(F.col("is_bar") & (F.col("closed") | F.lit(emit_open)))

@@ -1,6 +1,7 @@
 """Bars as keyed JSON messages: encoding, routing and decoding, for the raw and the clean topics."""
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,6 @@ from wickflow.functions.numbers import all_finite
 from wickflow.operators import quality
 from wickflow.operators.relational import with_columns_once
 
-RAW_TOPICS = {"stock": "raw.stocks", "crypto": "raw.crypto"}
-CLEAN_TOPICS = {"stock": "clean.stocks", "crypto": "clean.crypto"}
-UNKNOWN_TOPIC = "unknown"
 UNKNOWN_KEY = "UNKNOWN"
 
 # Columns that go by another name in a payload.
@@ -23,6 +21,27 @@ _WIRE_NAMES = {"time_text": "timestamp", "bar_interval": "interval", "broker_tim
 _CLEAN_BAR = {"broker_time": schemas.TIME, **schemas.WIRE_BAR, **schemas.CANDLE_FEATURES}
 
 
+@dataclass(frozen=True)
+class TopicNames:
+    """What the topics are called. Valid bars of any other market go to ``fallback``."""
+
+    raw_stock: str = "raw.stocks"
+    raw_crypto: str = "raw.crypto"
+    clean_stock: str = "clean.stocks"
+    clean_crypto: str = "clean.crypto"
+    fallback: str = "unknown"
+
+    @property
+    def raw(self) -> dict[str, str]:
+        """The raw topic of each market."""
+        return {"stock": self.raw_stock, "crypto": self.raw_crypto}
+
+    @property
+    def clean(self) -> dict[str, str]:
+        """The clean topic of each market."""
+        return {"stock": self.clean_stock, "crypto": self.clean_crypto}
+
+
 def wire_key(column: str) -> str:
     """The payload key of a bar column."""
     return _WIRE_NAMES.get(column, column)
@@ -76,9 +95,9 @@ def _topic(topics: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(F.col("market") == market, topic) for market, topic in topics.items()))
 
 
-def clean_topic(fallback: str = UNKNOWN_TOPIC) -> Column:
-    """The clean topic of a bar's market, or ``fallback`` for any other market."""
-    return F.coalesce(_topic(CLEAN_TOPICS), F.lit(fallback))
+def clean_topic(names: TopicNames = TopicNames()) -> Column:
+    """The clean topic of a bar's market, or the fallback."""
+    return F.coalesce(_topic(names.clean), F.lit(names.fallback))
 
 
 def _envelopes(bars: DataFrame, topic: Column, fields: dict) -> DataFrame:
@@ -91,24 +110,26 @@ def _envelopes(bars: DataFrame, topic: Column, fields: dict) -> DataFrame:
     return bars.withColumns({"topic": topic, "message_key": key, "payload": payload}).select(*schemas.ENVELOPE.names)
 
 
-def to_raw_messages(bars: DataFrame) -> DataFrame:
+def to_raw_messages(bars: DataFrame, origin: str, names: TopicNames = TopicNames()) -> DataFrame:
     """Encode wire bars for their market's raw topic. Bars of other markets have none and are left out.
 
-    The bars bring ``message_id``, ``item_index`` and ``broker_time``. Null fields are not written.
+    The bars bring ``source_id``, ``item_index`` and ``broker_time``; the topic will give the message
+    its id. Null fields are not written.
     """
-    routable = bars.where(F.col("market").isin(*RAW_TOPICS))
-    return _envelopes(routable, _topic(RAW_TOPICS), schemas.WIRE_BAR)
+    routable = bars.where(F.col("market").isin(*names.raw))
+    stamped = routable.withColumns({"message_id": F.lit(None).cast("long"), "origin": F.lit(origin)})
+    return _envelopes(stamped, _topic(names.raw), schemas.WIRE_BAR)
 
 
-def to_clean_messages(enriched: DataFrame, fallback_topic: str = UNKNOWN_TOPIC) -> DataFrame:
-    """Encode enriched bars for the clean topics, keeping the raw message's id and broker time."""
-    return _envelopes(enriched, clean_topic(fallback_topic), _CLEAN_BAR)
+def to_clean_messages(enriched: DataFrame, names: TopicNames = TopicNames()) -> DataFrame:
+    """Encode enriched bars for the clean topics, keeping the raw message's id, broker time and provenance."""
+    return _envelopes(enriched, clean_topic(names), _CLEAN_BAR)
 
 
 def _unpack(messages: DataFrame, fields: dict) -> DataFrame:
     payload_schema = schemas.struct(**{wire_key(name): data_type for name, data_type in fields.items()})
     bar = F.inline(F.array(F.from_json("payload", payload_schema))).alias(*fields)
-    return messages.select("message_id", "item_index", "topic", "message_key", bar)
+    return messages.select("message_id", *schemas.PROVENANCE, "topic", "message_key", bar)
 
 
 def from_published_messages(messages: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickflow.jobs import dashboard
+from wickflow.jobs import bar_table, dashboard
 from wickflow.operators import as_of, correlation, market, serving, watchlists
 from wickflow.plans.signals import backfill_signal_table, build_signal_table
 from wickflow.sources.inputs import input_path, read_input
+from wickflow.workspace import scratch_folder
 
 
 def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,13 @@ def serve_signal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.serve_signals(spark, requests=requests, source=build_signal_table(spark, data_dir))
 
 
+def read_symbol_page(spark: SparkSession, data_dir: str, symbol: str = "ZORVUSD") -> DataFrame:
+    """One symbol's newest bars and signals, fetched from stored tables of all symbols."""
+    bars = scratch_folder(spark, "current-bars")
+    bar_table.load_current_bars(spark, source=input_path(data_dir, "bar_history"), target=bars)
+    return dashboard.read_page(spark, bars=bars, signals=build_signal_table(spark, data_dir), symbol=symbol)
+
+
 def price_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close that every page load could show, and what became of it."""
     requests = read_input(spark, data_dir, "dashboard_requests")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickflow.operators import bars, indicators, resample
-from wickflow.plans.scratch import drain, read_with_open_part
+from wickflow.plans.scratch import drain
 from wickflow.sources.inputs import input_path, read_input
 from wickflow.sources.tables import open_table
 from wickflow.streaming import scoring, shaping
@@ -53,4 +53,4 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles from the live stream, the unfinished ones too."""
     target = drain(spark, shaping.build_candles, input_path(data_dir, "bar_history"))
-    return read_with_open_part(spark, target, shaping.CANDLES)
+    return open_table(spark, target).read(shaping.CANDLES)

@@ -16,8 +16,10 @@ from wickflow.schemas import INT, LONG, TEXT, WIRE_BAR
 from wickflow.sources.inputs import input_path, read_input, spread
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import FolderTopics
+from wickflow.streaming.chain import run_chain
 from wickflow.streaming.ingest import CANDLE_TABLE, ingest_feeds, track_open_candles
 from wickflow.streaming.runs import StreamRun
+from wickflow.streaming.scoring import TRACED_SIGNALS
 from wickflow.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -27,11 +29,11 @@ def _frame_sources(data_dir: str, feeds: tuple[str, ...] = ("stock", "crypto"))
     return {f"{feed}_source": input_path(data_dir, f"{feed}_frames") for feed in feeds}
 
 
-def _ingested(spark: SparkSession, **inputs: str) -> DataFrame:
+def _ingested(spark: SparkSession, **inputs: str | bool) -> DataFrame:
     home = scratch_folder(spark, "ingest")
     ingest_feeds(spark, StreamRun(home), target=f"{home}/topics", **inputs)
     published = from_published_messages(FolderTopics(spark, f"{home}/topics").read())
-    return published.withColumnRenamed("message_id", "frame_id")
+    return published.drop("message_id", "origin").withColumnRenamed("source_id", "frame_id")
 
 
 def ingest_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,11 @@ def ingest_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, **_frame_sources(data_dir, ("stock",)))
 
 
+def ingest_market_hours_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the stock feed publishes when it keeps to regular trading hours."""
+    return _ingested(spark, **_frame_sources(data_dir, ("stock",)), market_hours=True)
+
+
 def ingest_crypto_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished bars that the crypto feed's frames put on the raw crypto topic."""
     return _ingested(spark, **_frame_sources(data_dir, ("crypto",))).drop("item_index")
@@ -77,7 +84,7 @@ def publish_backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log.info("bars published: %s", counts)
     published = FolderTopics(spark, topics).read()
-    return published.select(F.col("message_id").alias("backfill_id"), "topic", "message_key", "payload")
+    return published.select(F.col("source_id").alias("backfill_id"), "topic", "message_key", "payload")
 
 
 def rebuild_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +95,16 @@ def rebuild_from_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     signals = open_table(spark, f"{home}/signals").read(REBUILT_SIGNALS)
     return signals.select(*SIGNAL_ORIGIN, "close", "signal_type", "direction", "confidence", "predicted_price")
+
+
+def run_live_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live signal table after both feeds, and then the backup feed, have gone through every stage."""
+    run = StreamRun(scratch_folder(spark, "chain"))
+    places = {name: f"{run.home}/{name}" for name in ("raw_topics", "clean_topics", "bar_table", "signal_table")}
+    run_chain(spark, run, **_frame_sources(data_dir), **places)
+    backfill = input_path(data_dir, "backfill_bars")
+    cleaning.publish_backfill(spark, source=backfill, target=places["raw_topics"], label="backfill")
+    run_chain(spark, run, **_frame_sources(data_dir), **places)
+    verdict = ("signal_type", "direction", "confidence", "predicted_price")
+    signals = open_table(spark, places["signal_table"]).read(TRACED_SIGNALS).fillna(0, "item_index")
+    return signals.select("market", *schemas.PROVENANCE, *schemas.BAR_KEY, "close", *verdict)

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wickflow.jobs import signal_table, training
-from wickflow.models import candle_shapes, pooled_returns, recurrent, scaling, seasonal, volume_smoothing
+from wickflow.models import candle_shapes, pooled_returns, scaling, seasonal, volume_smoothing
+from wickflow.plans.signals import build_signal_table
 from wickflow.schemas import SIGNAL_TABLE
 from wickflow.sources.inputs import input_path, read_input
 from wickflow.sources.tables import open_table
@@ -13,6 +14,8 @@ from wickflow.workspace import scratch_folder
 
 # Bars from this instant on are held out from training.
 TEST_FROM = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+# Names the ``text_model`` of ``jobs.signal_table.add_sentiment``.
+TEXT_MODEL_SETTING = "spark.wickflow.textModel"
 
 
 def normalised_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +61,13 @@ def seasonal_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's next five closes, from a recurrent network trained on all bars."""
-    history = read_input(spark, data_dir, "bar_history")
-    return recurrent.forecast(history, recurrent.train(history))
+    places = dict(source=input_path(data_dir, "bar_history"), model=scratch_folder(spark, "sequence-model"))
+    training.train_sequence_model(spark, **places)
+    return training.forecast_sequences(spark, **places)
 
 
 def sentiment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment rows that the built-in n-gram language model adds to a signal table."""
-    target = scratch_folder(spark, "signals")
-    signal_table.add_sentiment(spark, source=input_path(data_dir, "bar_history"), target=target)
-    return open_table(spark, target).read(SIGNAL_TABLE)
+    """The rows that the session's text model, or else an n-gram model, adds to a filled signal table."""
+    source, target = input_path(data_dir, "bar_history"), build_signal_table(spark, data_dir)
+    signal_table.add_sentiment(spark, source=source, target=target, text_model=spark.conf.get(TEXT_MODEL_SETTING, None))
+    return open_table(spark, target).read(SIGNAL_TABLE).where("signal_type = 'sentiment'")

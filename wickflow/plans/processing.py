@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickflow.jobs.bar_table import dedupe_archive
 from wickflow.operators import audits, message_checks, messages, quality
 from wickflow.plans.scratch import drain, read_with_open_part
-from wickflow.schemas import BAR_KEY, BAR_TABLE, ENRICHED_BAR, WIRE_BAR
+from wickflow.schemas import BAR_KEY, BAR_TABLE, ENRICHED_BAR, LONG, PROVENANCE, TEXT, WIRE_BAR, struct
 from wickflow.sources.archive import Archive
 from wickflow.sources.inputs import input_path, read_input, spread
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import FolderTopics
 from wickflow.streaming import consumers, monitors, process
+from wickflow.streaming.runs import StreamRun
 from wickflow.workspace import scratch_folder
 
 
@@ -67,10 +69,27 @@ def process_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, target).read(BAR_TABLE).select("message_id", *ENRICHED_BAR)
 
 
+def process_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every raw message ends up when the main job also feeds the archive, once that is rid of repeats."""
+    run = StreamRun(scratch_folder(spark, "process"))
+    places = {name: f"{run.home}/{name}" for name in ("target", "clean_topics", "archive")}
+    process.process_raw(spark, run, source=input_path(data_dir, "raw_messages"), **places)
+    dedupe_archive(spark, target=places["archive"])
+
+    stored = open_table(spark, places["target"]).read(BAR_TABLE).select("message_id", *BAR_KEY)
+    rejected = run.side_output(spark, "quarantine").read(struct(message_id=LONG, reject_reason=TEXT))
+    routed = FolderTopics(spark, places["clean_topics"]).read().selectExpr("message_id", "topic AS clean_topic")
+    archived = Archive(spark, places["archive"]).read().selectExpr(
+        "bar_id AS message_id", "nullif(market, '') AS archive_market", "make_date(year, month, day) AS archive_date"
+    )
+    fates = stored.unionByName(rejected, allowMissingColumns=True)
+    return routed.join(fates, "message_id", "right").join(archived, "message_id", "left")
+
+
 def publish_clean_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched bars on the clean topics, as a subscriber decodes them."""
     topics = drain(spark, process.publish_clean, input_path(data_dir, "raw_messages"))
-    return messages.from_clean_messages(FolderTopics(spark, topics).read()).drop("item_index")
+    return messages.from_clean_messages(FolderTopics(spark, topics).read()).drop(*PROVENANCE)
 
 
 def archive_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +128,4 @@ def stream_live_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price board after its consumer has read the clean topics."""
     topics = drain(spark, process.publish_clean, input_path(data_dir, "raw_messages"))
     board = drain(spark, consumers.publish_live_prices, topics)
-    return open_table(spark, board).read(consumers.PRICE_BOARD).drop("item_index")
+    return open_table(spark, board).read(consumers.PRICE_BOARD)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wickflow.functions.times import MINUTE
 from wickflow.jobs import signal_table
 from wickflow.operators import evaluation, market, signals
+from wickflow.operators.backtest import backtest
 from wickflow.operators.detectors import BUILT_IN, Detector, History, TrendDetector, Verdict
 from wickflow.operators.resample import candle_series
 from wickflow.plans.scratch import drain
-from wickflow.schemas import SIGNAL_KEY, SIGNAL_TABLE
+from wickflow.schemas import LIVE_SIGNALS, SIGNAL_KEY, SIGNAL_TABLE
 from wickflow.sources import export
 from wickflow.sources.inputs import input_path, read_input
 from wickflow.sources.tables import open_table
@@ -101,7 +102,7 @@ def export_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table as the live job writes it, in the order of arrival."""
     target = drain(spark, scoring.score_signals, input_path(data_dir, "bar_history"))
-    return open_table(spark, target).read(scoring.LIVE_SIGNALS)
+    return open_table(spark, target).read(LIVE_SIGNALS)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,11 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.signal_forward_returns(read_input(spark, data_dir, "bar_history"))
 
 
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, return and worst drawdown of following the trend and the prediction signals, per symbol."""
+    return backtest(read_input(spark, data_dir, "bar_history"))
+
+
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that 27 settings of the anomaly detector would have raised."""
     return evaluation.anomaly_threshold_sweep(read_input(spark, data_dir, "bar_history"))

@@ -50,10 +50,11 @@ RAW_MESSAGES = struct(
     payload=TEXT,
 )
 
-# A message on any topic. Bars cut from one frame share its id and differ in item_index.
-ENVELOPE = struct(
-    message_id=LONG, item_index=INT, broker_time=TIME, message_key=TEXT, payload=TEXT, topic=TEXT
-)
+# Where a message comes from: the ``live`` or the ``backup`` feed, its id there, and its place in that frame.
+PROVENANCE = dict(origin=TEXT, source_id=LONG, item_index=INT)
+
+# A message on any topic.
+ENVELOPE = struct(message_id=LONG, broker_time=TIME, message_key=TEXT, payload=TEXT, topic=TEXT, **PROVENANCE)
 
 BAR_HISTORY = struct(
     bar_id=LONG,
@@ -100,7 +101,7 @@ ENRICHED_BAR = dict(
     bar_interval=TEXT,
 )
 
-BAR_TABLE = struct(message_id=LONG, item_index=INT, broker_time=TIME, **ENRICHED_BAR)
+BAR_TABLE = struct(message_id=LONG, broker_time=TIME, **ENRICHED_BAR, **PROVENANCE)
 
 SIGNAL = dict(
     symbol=TEXT,
@@ -114,6 +115,8 @@ SIGNAL = dict(
 )
 
 SIGNAL_TABLE = struct(**SIGNAL)
+# The live job scores every version of a bar.
+LIVE_SIGNALS = struct(bar_id=LONG, **SIGNAL)
 
 INPUT_TABLES = {
     "stock_frames": FRAMES,

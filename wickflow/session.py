@@ -26,9 +26,9 @@ _ONE_MACHINE = {
 }
 
 
-def cluster_session(name: str = "wickflow") -> SparkSession:
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that takes its master and resources from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_EVERYWHERE).getOrCreate()
+    return SparkSession.builder.appName("wickflow").config(map={**_EVERYWHERE, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,6 +38,11 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     return builder.config(map={**_EVERYWHERE, **_ONE_MACHINE, **sizing, **(settings or {})}).getOrCreate()
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, without it."""
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block. A streaming query copies them when it starts."""

@@ -1,10 +1,10 @@
 """The long-term archive: enriched bars as Parquet, in folders by market, year, month and UTC day."""
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wickflow import schemas
 from wickflow.functions.candles import candle_features
@@ -13,7 +13,7 @@ from wickflow.operators.relational import greatest_per_group
 from wickflow.schemas import BAR_KEY
 from wickflow.sources.files import Folder
 from wickflow.sources.partitions import PartitionedFolder, folder_label
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch, materialize
 
 PARTITIONS = ("market", "year", "month", "day")
 
@@ -30,7 +30,7 @@ _STORED = schemas.struct(
 
 
 def _market_label(market: Column) -> Column:
-    return folder_label(market, "[a-z][a-z0-9_]{0,39}")
+    return F.coalesce(folder_label(market, "[a-z][a-z0-9_]{0,39}"), F.lit("~none"))
 
 
 def _to_stored(bars: DataFrame) -> DataFrame:
@@ -53,31 +53,27 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._days = PartitionedFolder(self._folder, _STORED, PARTITIONS)
+        self._days = PartitionedFolder(self._folder, _STORED, PARTITIONS, BAR_KEY)
 
     def write(self, bars: DataFrame) -> None:
         """Store whole days of bars, in place of what their folders held."""
-        self._refuse_if_streamed()
         self._days.overwrite(_to_stored(bars))
 
-    def stream_writer(self, bars: DataFrame) -> DataStreamWriter:
-        """A sink that appends each streamed bar once. Bars arrive roughly by day, so it needs no shuffle."""
-        return _to_stored(bars).writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", self._folder.path)
+    def append_once(self, bars: DataFrame, label: str) -> None:
+        """Add a batch of bars, repeats included, unless one of this label has been added before."""
+        self._days.recover()
+        self._days.append_once(_to_stored(bars), label)
 
     def read(self) -> DataFrame:
         """All archived bars."""
-        return _from_stored(self._read_root())
+        return _from_stored(self._days.read_all())
 
     def read_range(self, market: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """One market's bars from ``first_day`` to ``last_day`` inclusive. No other folder is opened."""
         label = self._spark.range(1, numPartitions=1).select(_market_label(F.lit(market))).first()[0]
-        if self._is_streamed():
-            rows = self._read_root()
-        else:
-            days = (first_day + dt.timedelta(offset) for offset in range((last_day - first_day).days + 1))
-            rows = self._days.read([f"market={label}/{_day_folder(day.year, day.month, day.day)}" for day in days])
-        in_range = F.make_date("year", "month", "day").between(first_day, last_day)
-        return _from_stored(rows.where((F.col("market") == label) & in_range))
+        days = (first_day + dt.timedelta(offset) for offset in range((last_day - first_day).days + 1))
+        folders = [f"market={label}/{_day_folder(day.year, day.month, day.day)}" for day in days]
+        return _from_stored(self._days.read(folders))
 
     def repair(self, late_bars: DataFrame) -> DataFrame:
         """Fold in bars, one per symbol and time, that are new or have a greater ``bar_id`` than the archived one.
@@ -85,41 +81,40 @@ class Archive:
         Only folders that gain or lose a bar are rewritten. Returns ``bars_added`` and
         ``bars_removed`` for each of them; a correction with another market does one of each.
         """
-        self._refuse_if_streamed()
         self._days.recover()
         late = _to_stored(late_bars)
         days = late.select(*PARTITIONS[1:]).distinct().collect()
         markets = self._folder.names("market=")
         archived = self._days.read([f"{market}/{_day_folder(*day)}" for market in markets for day in days])
-        old = archived.select(*BAR_KEY, F.struct("bar_id", "market", "market_name").alias("old"))
+        old = archived.groupBy(*BAR_KEY).agg(F.max(F.struct("bar_id", "market", "market_name")).alias("old"))
         is_news = F.isnull("old") | (F.col("bar_id") > F.col("old.bar_id"))
         news = materialize(late.join(old, list(BAR_KEY), "left").where(is_news), "archive-news")
 
         gains = news.select(*PARTITIONS, "market_name", F.lit(True).alias("added"))
         losses = news.where(F.isnotnull("old")).select("old.market", *PARTITIONS[1:], "old.market_name", F.lit(False))
         moves = gains.union(losses)
-
-        def repaired(stored: DataFrame) -> DataFrame:
-            bars = stored.where(F.isnotnull("bar_id"))
-            # A folder is only replaced if it gets a row. One that lost all bars gets a blank, which reads skip.
-            balance = bars.select(*PARTITIONS, F.lit(True).alias("added")).unionByName(moves.drop("market_name"))
-            left = balance.groupBy(*PARTITIONS).agg(F.sum(F.when(F.col("added"), 1).otherwise(-1)).alias("bars"))
-            blanks = left.where(F.col("bars") == 0).drop("bars")
-            current = greatest_per_group(bars.unionByName(news.drop("old")), BAR_KEY, "bar_id")
-            return current.unionByName(blanks, allowMissingColumns=True)
-
-        self._days.rewrite(moves, repaired)
+        self._rewrite(moves, lambda bars: greatest_per_group(bars.unionByName(news.drop("old")), BAR_KEY, "bar_id"))
         return moves.groupBy(
             F.col("market_name").alias("market"), F.make_date("year", "month", "day").alias("bar_date")
         ).agg(F.count_if("added").alias("bars_added"), F.count_if(~F.col("added")).alias("bars_removed"))
 
-    def _read_root(self) -> DataFrame:
-        return self._spark.read.schema(_STORED).parquet(self._folder.path)
-
-    def _is_streamed(self) -> bool:
-        """Whether a stream's commit log, and not the folder listing, says which files count."""
-        return (self._folder / "_spark_metadata").exists()
+    def drop_superseded(self) -> None:
+        """Keep of each symbol and time the bar with the greatest ``bar_id``. Folders without others stay untouched."""
+        self._days.recover()
+        place = [*BAR_KEY, "market"]
+        held = self._days.read_all().where(F.isnotnull("bar_id")).groupBy(*BAR_KEY, *PARTITIONS)
+        held = held.agg(F.count("*").alias("versions"), F.max("bar_id").alias("newest"))
+        held = held.withColumn("beaten", F.col("newest") < F.max("newest").over(Window.partitionBy(*BAR_KEY)))
+        with Scratch() as scratch:
+            outdated = scratch.table(held.where("beaten OR versions > 1"), "outdated-bars")
+            beaten = outdated.where("beaten")
+            self._rewrite(outdated, lambda bars: greatest_per_group(bars, place, "bar_id").join(beaten, place, "anti"))
+
+    def _rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        def changed(stored: DataFrame) -> DataFrame:
+            bars = change(stored.where(F.isnotnull("bar_id")))
+            # A folder is only replaced if it gets a row. One that lost all bars gets a blank, which reads skip.
+            blanks = touched.select(*PARTITIONS).distinct().subtract(bars.select(*PARTITIONS).distinct())
+            return bars.unionByName(blanks, allowMissingColumns=True)
 
-    def _refuse_if_streamed(self) -> None:
-        if self._is_streamed():
-            raise ValueError(f"{self._folder.path} belongs to a stream, whose commit log would miss rewritten files")
+        self._days.rewrite(self._days.subfolders_of(touched), changed)

@@ -1,11 +1,14 @@
 """Reading bars, wherever they are kept, as a history in the sense of ``operators.bars``."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wickflow.operators import quality
 from wickflow.operators.bars import as_history
-from wickflow.operators.messages import CLEAN_TOPICS, from_clean_messages
-from wickflow.schemas import BAR_HISTORY, BAR_TABLE
+from wickflow.operators.messages import TopicNames, from_clean_messages
+from wickflow.schemas import BAR_HISTORY, BAR_TABLE, PROVENANCE, struct
 from wickflow.sources.inputs import stream_files
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import open_topics
@@ -14,18 +17,25 @@ from wickflow.sources.topics import open_topics
 BAR_TABLE_PREFIX = "table:"
 CLEAN_TOPICS_PREFIX = "topics:"
 
+_TRACED_HISTORY = StructType([*BAR_HISTORY, *struct(**PROVENANCE)])
+
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
+def read_history(
+    spark: SparkSession, location: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
     """A stored history, or with ``table:`` the bar table; either may be in a folder or a database."""
+    table = open_table(spark, location.removeprefix(BAR_TABLE_PREFIX))
     if location.startswith(BAR_TABLE_PREFIX):
-        return as_history(open_table(spark, location.removeprefix(BAR_TABLE_PREFIX)).read(BAR_TABLE))
-    return open_table(spark, location).read(BAR_HISTORY)
+        return as_history(table.read(BAR_TABLE, first_day, last_day)).drop(*PROVENANCE)
+    return table.read(BAR_HISTORY, first_day, last_day)
 
 
-def stream_history(spark: SparkSession, location: str, batch_limit: int | None = None) -> DataFrame:
-    """Stream the files of a stored history, or with ``topics:`` both markets' clean topics."""
+def stream_history(
+    spark: SparkSession, location: str, batch_limit: int | None = None, names: TopicNames = TopicNames()
+) -> DataFrame:
+    """Stream the files of a stored history, or with ``topics:`` both markets' clean topics, with any provenance."""
     if location.startswith(CLEAN_TOPICS_PREFIX):
         topics = open_topics(spark, location.removeprefix(CLEAN_TOPICS_PREFIX))
-        bars = from_clean_messages(topics.subscribe(CLEAN_TOPICS.values(), batch_limit))
+        bars = from_clean_messages(topics.subscribe(names.clean.values(), batch_limit))
         return as_history(quality.with_bar_time(bars))
-    return stream_files(spark, location, BAR_HISTORY, batch_limit)
+    return stream_files(spark, location, _TRACED_HISTORY, batch_limit)

@@ -2,18 +2,26 @@
 
 Executors fill a staging table in parallel, and one transaction then moves its rows to the target.
 Only standard SQL is used. The database's JDBC jar must be on Spark's class path.
+
+Session settings ``spark.wickflow.jdbc.<name>`` are connection properties, such as ``user``, ``password``
+and ``driver``. Two are read here: ``maxConnections``, and ``keyWidth``, the longest text in a key.
 """
 
+import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wickflow.workspace import cached
+from wickflow.functions.times import within_days
+from wickflow.session import settings_under
+from wickflow.sources.revisions import REVISION, MergeRule
+
+JDBC_SETTINGS = "spark.wickflow.jdbc."
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -27,18 +35,35 @@ def _quoted(name: str) -> str:
 class DatabaseTable:
     """A table behind a JDBC URL, created on first write. See ``tables.Table`` for the methods."""
 
-    def __init__(self, spark: SparkSession, url: str, name: str, max_connections: int = 16):
+    def __init__(self, spark: SparkSession, url: str, name: str):
         self._spark = spark
         self._url = url
         self._name = name
         self._table = _quoted(name)
-        self._max_connections = max_connections
+        self._properties = settings_under(spark, JDBC_SETTINGS)
+        self._max_connections = int(self._properties.pop("maxConnections", 16))
+        self._key_width = int(self._properties.pop("keyWidth", 1024))
 
     def exists(self) -> bool:
         return self._has_table(self._name)
 
-    def read(self, schema: StructType) -> DataFrame:
-        return self._scan().select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    def read(self, schema: StructType, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        rows = self._scan().where(within_days("bar_time", first_day, last_day))
+        rows = rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
+        # Even a needless cast of a text would keep filters on it from reaching the database.
+        differing = [field for field in schema if field.dataType != rows.schema[field.name].dataType]
+        casts = {field.name: F.col(field.name).cast(field.dataType) for field in differing}
+        return rows.withColumns(casts).select(*schema.names)
+
+    def read_around(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        if not self.exists():
+            return candidates.limit(0).to(schema)
+        span = candidates.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+        return self.read(schema).where(F.col("bar_time").between(first, last))
+
+    def days(self) -> list[dt.date]:
+        return []
 
     def create(self, rows: DataFrame) -> None:
         if self.exists():
@@ -46,44 +71,49 @@ class DatabaseTable:
         self.publish(rows)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        ledger = f"{self._name}_batches"
-        if not self._has_table(ledger):
-            self._transact(f'CREATE TABLE {_quoted(ledger)} ("label" VARCHAR(200) NOT NULL PRIMARY KEY)')
-        literal = "'" + label.replace("'", "''") + "'"
-        if self._first_value(f'SELECT 1 FROM {_quoted(ledger)} WHERE "label" = {literal}'):
-            return
-        with self._staged(rows) as (_, insert):
-            self._transact(f"INSERT INTO {_quoted(ledger)} VALUES ({literal})", insert)
+        if record := self._record_of_new(label):
+            with self._staged(rows) as (_, insert):
+                self._transact(record, insert)
+
+    append_by_day = append_once
 
     def load(self, rows: DataFrame, key: Sequence[str]) -> None:
-        with self._staged(rows, key) as (staging, insert):
-            same_key = " AND ".join(f"{staging}.{name} = {self._table}.{name}" for name in map(_quoted, key))
-            self._transact(f"DELETE FROM {self._table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})", insert)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
-        if not (combine and self.exists()):
-            self.load(changes, key)
-            return
-        with cached(self.read_for_merge(changes.schema, changes).join(changes, list(key), "semi")) as stored:
-            self.load(combine(stored, changes), key)
+        self.merge(rows, MergeRule(key))
 
-    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
-        span = candidates.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-        return self.read(schema).where(F.col("bar_time").between(first, last))
+    def merge(self, changes: DataFrame, rule: MergeRule, label: str | None = None) -> None:
+        records = [self._record_of_new(label)] if label else []
+        if not all(records):
+            return
+        if (rule.order or rule.totals) and self.exists():
+            stored = self.read_around(changes.schema, changes) if "bar_time" in rule.key else self.read(changes.schema)
+            stored = stored.join(changes, list(rule.key), "semi").withColumn(REVISION, F.lit(0))
+            changes = rule.resolve(changes.withColumn(REVISION, F.lit(1)).unionByName(stored)).drop(REVISION)
+        with self._staged(changes, rule.key) as (staging, insert):
+            same_key = " AND ".join(f"{staging}.{name} = {self._table}.{name}" for name in map(_quoted, rule.key))
+            delete = f"DELETE FROM {self._table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+            self._transact(*records, delete, insert)
 
     def publish(self, rows: DataFrame) -> None:
         with self._staged(rows) as (_, insert):
             self._transact(f"DELETE FROM {self._table}", insert)
 
+    def compact(self) -> None:
+        """A database looks after its own storage."""
+
+    def _record_of_new(self, label: str) -> str | None:
+        """The statement that enters a batch in the table's ledger; None if it is there already."""
+        ledger = f"{self._name}_batches"
+        if not self._has_table(ledger):
+            self._transact(f'CREATE TABLE {_quoted(ledger)} ("label" VARCHAR(200) NOT NULL PRIMARY KEY)')
+        literal = "'" + label.replace("'", "''") + "'"
+        if self._first_value(f'SELECT 1 FROM {_quoted(ledger)} WHERE "label" = {literal}'):
+            return None
+        return f"INSERT INTO {_quoted(ledger)} VALUES ({literal})"
+
     def _scan(self) -> DataFrame:
         """The whole table, read over several connections when it has a time to split by."""
         reader = self._spark.read.format("jdbc").options(url=self._url, dbtable=self._table, fetchsize=10_000)
+        reader = reader.options(**self._properties)
         whole = reader.load()
         if "bar_time" not in whole.columns:
             return whole
@@ -99,14 +129,16 @@ class DatabaseTable:
         staging = _quoted(f"staging_{uuid.uuid4().hex}")
         # Some databases store Spark's strings in a type that cannot be compared.
         texts = [name for name in key if isinstance(rows.schema[name].dataType, StringType)]
-        options = {"createTableColumnTypes": ", ".join(f"{name} VARCHAR(1024)" for name in texts)} if texts else {}
+        options = {"numPartitions": self._max_connections, **self._properties}
+        if texts:
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({self._key_width})" for name in texts)
         rows.limit(0).write.options(**options).jdbc(self._url, self._table, mode="ignore")
         # A task that commits and is then lost runs again. Its rows repeat their numbers; the first copy counts.
         numbered = rows.withColumn("staged_row", F.monotonically_increasing_id())
         numbered.limit(0).write.options(**options).jdbc(self._url, staging)
         try:
             self._transact(f'ALTER TABLE {staging} ADD COLUMN "staged_copy" BIGINT GENERATED ALWAYS AS IDENTITY')
-            numbered.write.option("numPartitions", self._max_connections).jdbc(self._url, staging, mode="append")
+            numbered.write.options(**options).jdbc(self._url, staging, mode="append")
             columns = ", ".join(map(_quoted, rows.columns))
             first_copies = f'"staged_copy" IN (SELECT MIN("staged_copy") FROM {staging} GROUP BY "staged_row")'
             yield staging, f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging} WHERE {first_copies}"
@@ -114,7 +146,13 @@ class DatabaseTable:
             self._transact(f"DROP TABLE {staging}")
 
     def _connect(self):
-        return closing(self._spark._jvm.java.sql.DriverManager.getConnection(self._url))
+        jvm, properties = self._spark._jvm, self._spark._jvm.java.util.Properties()
+        for name, value in self._properties.items():
+            if name == "driver":
+                jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(value)
+            else:
+                properties.setProperty(name, value)
+        return closing(jvm.java.sql.DriverManager.getConnection(self._url, properties))
 
     def _first_value(self, query: str) -> str | None:
         with self._connect() as connection:

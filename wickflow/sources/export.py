@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wickflow.functions.times import utc_date
 from wickflow.schemas import SIGNAL_TABLE
 from wickflow.sources.files import Folder
-from wickflow.sources.partitions import folder_label, partition_writer
+from wickflow.sources.partitions import folder_label, partition_writer, replacing
+from wickflow.workspace import materialize
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": False}
 
@@ -14,15 +15,21 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 def write_export(signals: DataFrame, path: str) -> None:
     """Write whole signals, replacing the files of the days they cover.
 
-    Folders carry safe labels; the exact market and symbol are in every record.
+    Folders carry safe labels; the exact market and symbol are in every record. A folder of such a day
+    that has no signal any more is left with one empty line.
     """
     folders = {
         "market_label": folder_label(F.col("market"), "[a-z][a-z0-9_]{0,39}"),
         "symbol_label": folder_label(F.col("symbol"), "[A-Z0-9][A-Z0-9_-]{0,79}"),
         "bar_date": utc_date("bar_time"),
     }
-    rows = signals.select(*SIGNAL_TABLE.names).withColumns(folders)
-    partition_writer(rows, Folder(rows.sparkSession, path), list(folders)).options(**_JSON_OPTIONS).json(path)
+    spark, record = signals.sparkSession, F.to_json(F.struct(*SIGNAL_TABLE.names), _JSON_OPTIONS)
+    lines, folder = signals.withColumns({**folders, "value": record}).select(*folders, "value"), Folder(spark, path)
+    if folder.holds("market_label="):
+        earlier = spark.read.schema(lines.schema).text(path).join(lines.select("bar_date").distinct(), "bar_date")
+        emptied = earlier.select(*folders).distinct().subtract(lines.select(*folders).distinct())
+        lines = lines.unionByName(materialize(emptied, "emptied-folders").withColumn("value", F.lit("")))
+    replacing(partition_writer(lines, list(folders)), folder, "market_label").text(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _BATCH = "batch="
 # Spark's readers skip names that start with an underscore.
 _DRAFT = "_draft-"
+CLAIMS = "_claims"
 
 
 class Folder:
@@ -20,7 +22,10 @@ class Folder:
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = object.__new__(Folder)
+        # Deriving the handles takes one call to the JVM, where looking them up takes ten.
+        vars(child).update(vars(self), path=f"{self.path}/{name}", _handle=self._handle.suffix(f"/{name}"))
+        return child
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -38,20 +43,40 @@ class Folder:
         """Whether any name in this folder starts with ``prefix``."""
         return len(self._entries(prefix)) > 0
 
-    def touch(self) -> None:
-        """Create an empty file at this path."""
-        self._files.createNewFile(self._handle)
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._handle).getLength() if self.exists() else 0
+
+    def make(self) -> None:
+        """Create a folder at this path, unless there is one."""
+        self._files.mkdirs(self._handle)
+
+    def touch(self) -> bool:
+        """Create an empty file at this path; False if something is there already."""
+        return self._files.createNewFile(self._handle)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = Folder(self.spark, self._handle.getParent().toString()) / f"{_DRAFT}{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._handle)) as stream:
+            stream.write(text.encode())
+        draft._rename(self)
 
     def holds_batches(self) -> bool:
-        """Whether :meth:`append_batch` writes here."""
-        return self.holds(_DRAFT) or self.holds(_BATCH)
+        """Whether :meth:`append_batch` writes here, or is going to."""
+        return any(map(self.holds, (CLAIMS, _DRAFT, _BATCH)))
 
     def append_batch(self, rows: DataFrame, label: str) -> None:
         """Add a batch of rows, unless one of this label is there."""
-        self.write_once(f"{_BATCH}{label}", rows)
+        self.write_once(f"{_BATCH}{label}", rows.write)
 
-    def write_once(self, name: str, rows: DataFrame) -> "WrittenFolder | None":
-        """Store ``rows`` as the Parquet subfolder ``name``; None if that exists already.
+    def write_once(self, name: str, writer: DataFrameWriter) -> "WrittenFolder | None":
+        """Store a writer's rows as the Parquet subfolder ``name``; None if that exists already.
 
         The rows go to a hidden folder that is then renamed, so readers see all of them or none.
         Like Spark's own checkpoints, this needs a file system with atomic renames.
@@ -60,11 +85,23 @@ class Folder:
         if target.exists():
             return None
         draft = self / f"{_DRAFT}{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
-        if not self._files.rename(draft._handle, target._handle):
-            raise OSError(f"could not publish {draft.path} as {target.path}")
+        writer.parquet(draft.path)
+        draft._rename(target)
         return WrittenFolder(self.spark, target.path)
 
+    def move_into(self, target: "Folder") -> None:
+        """Add the data files under this folder to the same places under ``target``."""
+        for name in self.names("[a-z]"):
+            entry, place = self / name, target / name
+            if place.exists():
+                entry.move_into(place)
+            else:
+                entry._rename(place)
+
+    def _rename(self, target: "Folder") -> None:
+        if not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not publish {self.path} as {target.path}")
+
     def _entries(self, prefix: str) -> Sequence:
         return self._files.globStatus((self / f"{prefix}*")._handle) or []
 

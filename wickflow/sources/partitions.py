@@ -1,4 +1,4 @@
-"""Parquet folders whose partitions are replaced one by one."""
+"""Parquet folders whose partitions are added to or replaced one by one."""
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +12,8 @@ from wickflow.sources.inputs import no_rows
 
 _PENDING = "_pending"
 _APPLIED = "_APPLIED"
+_BATCHES = "_batches"
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 def folder_label(text: Column, plain: str) -> Column:
@@ -24,52 +26,72 @@ def folder_label(text: Column, plain: str) -> Column:
     return F.when(text.rlike(rf"\A{plain}\z"), text).otherwise(digested)
 
 
-def partition_writer(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces just the partitions of ``folder`` that ``rows`` fall into.
+def partition_writer(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of files sorted by ``order``, so that a filter on those columns skips most of each file.
 
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    if not folder.exists():
-        return writer
+    balanced = rows.hint("rebalance", *partition_by)
+    return balanced.sortWithinPartitions(*partition_by, *order).write.partitionBy(*partition_by)
+
+
+def replacing(writer: DataFrameWriter, folder: Folder, first_level: str) -> DataFrameWriter:
+    """Make a writer replace just those partitions of ``folder`` that it has rows for."""
+    if not folder.holds(f"{first_level}="):
+        return writer.mode("append")
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 class PartitionedFolder:
     """A Parquet folder with one writer at a time. Partition values must be plain folder names."""
 
-    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str]):
+    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str], order: Sequence[str]):
         self.folder = folder
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.order = order
 
     def subfolders_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        partitions = rows.select(*self.partition_by).distinct().collect()
+        partitions = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct().collect()
         return ["/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions]
 
     def read(self, subfolders: Sequence[str]) -> DataFrame:
         """The rows under some subfolders, without listing any other. Missing ones are empty."""
         return self._read_paths(self._existing(subfolders))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all partitions."""
+        return self._read_saved(self.folder)
+
+    def fragmented(self) -> list[str]:
+        """The subfolders whose rows would fit into far fewer files."""
+        folders = {name: self.folder / name for name in self.folder.names(f"{self.partition_by[0]}=")}
+        return [name for name, each in folders.items() if len(each.names("part-")) > 1 + each.size() / _SMALL_FILE_BYTES]
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add a batch. It is saved whole under its label first, so a retry only moves the files that are left."""
+        (self.folder / _BATCHES).write_once(label, self._writer(rows))
+        (self.folder / _BATCHES / label).move_into(self.folder)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. The rows must not come from this folder."""
         self.recover()
         self._apply(rows)
 
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions named in ``touched`` by ``change(their rows)``.
+    def rewrite(self, subfolders: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by ``change(their rows)``.
 
         Swapping a partition is not atomic, and a failure midway could lose its old rows. So the
         new contents are first saved whole, and :meth:`recover` applies them again if need be.
         """
         self.recover()
-        paths = self._existing(self.subfolders_of(touched))
+        paths = self._existing(subfolders)
         rows = change(self._read_paths(paths))
         if not paths:
             self._apply(rows)
             return
-        saved = (self.folder / _PENDING).write_once(f"rows-{uuid.uuid4().hex}", rows)
+        saved = (self.folder / _PENDING).write_once(f"rows-{uuid.uuid4().hex}", rows.write)
         self._apply(self._read_saved(saved))
         (saved / _APPLIED).touch()
         saved.discard()
@@ -94,5 +116,8 @@ class PartitionedFolder:
     def _read_saved(self, saved: Folder) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(saved.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return partition_writer(rows.select(*self.schema.names), self.partition_by, self.order)
+
     def _apply(self, rows: DataFrame) -> None:
-        partition_writer(rows.select(*self.schema.names), self.folder, self.partition_by).parquet(self.folder.path)
+        replacing(self._writer(rows), self.folder, self.partition_by[0]).parquet(self.folder.path)

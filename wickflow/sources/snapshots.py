@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wickflow.sources.files import Folder, WrittenFolder
 
 _PREFIX = "version="
-# Enough for a retried batch and for a reader that is still busy with an older version.
+# Enough for a reader that is still busy with an older version.
 _VERSIONS_KEPT = 3
 
 
@@ -18,22 +18,17 @@ class Snapshots:
         self._folder = folder
         self._written: deque[WrittenFolder] = deque()
 
-    def latest(self, before: float = float("inf")) -> Folder | None:
-        """The folder of the greatest version below ``before``, if there is one."""
-        earlier = [version for version in self.versions() if version < before]
-        return self._folder / f"{_PREFIX}{max(earlier)}" if earlier else None
-
-    def write(self, rows: DataFrame, version: int | None = None) -> Folder:
-        """Store ``version``, by default the next one. A version that exists stays as it is."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        name = f"{_PREFIX}{version}"
-        if written := self._folder.write_once(name, rows):
+    def latest(self) -> Folder | None:
+        """The folder of the greatest version, if there is one."""
+        versions = self._versions()
+        return self._folder / f"{_PREFIX}{max(versions)}" if versions else None
+
+    def write(self, rows: DataFrame) -> None:
+        """Store the next version."""
+        if written := self._folder.write_once(f"{_PREFIX}{max(self._versions(), default=-1) + 1}", rows.write):
             self._written.append(written)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.popleft().discard()
-        return self._folder / name
 
-    def versions(self) -> list[int]:
-        """The numbers of the stored versions."""
+    def _versions(self) -> list[int]:
         return [int(name.removeprefix(_PREFIX)) for name in self._folder.names(_PREFIX)]

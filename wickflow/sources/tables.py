@@ -1,30 +1,35 @@
 """Tables that jobs write to, in a folder or a database.
 
 A location is a path on any Hadoop file system, or a JDBC URL followed by ``#table_name``. A table
-is written in one of four ways, always the same one:
+is written in one of these ways, always the same one:
 
 * ``create``: once, for the result of a batch job.
-* ``append_once``: batch by batch, ignoring a batch that is offered again.
-* ``load`` and ``merge``: with one row per key. The key includes ``bar_time``.
-* ``publish``: as a whole, again and again, for small tables such as a price board.
+* ``append_once``: batch by batch, for logs and for tables that another job streams.
+* ``append_by_day``: batch by batch, for large tables that are read by time and symbol.
+* ``load`` and ``merge``: by key.
+* ``publish``: as a whole, again and again, for small reports.
 """
 
-import functools
+import datetime as dt
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from dataclasses import asdict, replace
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from wickflow.functions.times import utc_date
-from wickflow.operators.relational import greatest_per_group
+from wickflow.functions.times import utc_date, within_days
 from wickflow.sources.database import DatabaseTable
 from wickflow.sources.files import Folder
 from wickflow.sources.partitions import PartitionedFolder
+from wickflow.sources.revisions import REVISION, MergeRule, Revisions
 from wickflow.sources.snapshots import Snapshots
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+_DAY = "bar_date"
+_LAYOUT = "_layout.json"
 
 
 class Table(Protocol):
@@ -33,8 +38,14 @@ class Table(Protocol):
     def exists(self) -> bool:
         """Whether anything has been written yet."""
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The columns of ``schema``."""
+    def read(self, schema: StructType, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        """The columns of ``schema``, null if not stored; if wanted only where ``bar_time`` is within some UTC days."""
+
+    def read_around(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        """At least the rows at the times of ``candidates``, once any interrupted write is finished."""
+
+    def days(self) -> list[dt.date]:
+        """In order, the days that can be read without the others; none if the table is not stored by day."""
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table, failing if there is one."""
@@ -42,21 +53,21 @@ class Table(Protocol):
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add all of ``rows`` or none, unless a batch of this label has been added before."""
 
-    def load(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the complete rows of some days. Loading them again leaves one row per key."""
-
-    def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
-        """Insert or replace rows by key. ``changes`` has one row per key and is read more than once.
+    def append_by_day(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`append_once`, but a reader may see some days of a batch a moment before the others."""
 
-        ``combine(stored, changes)`` may decide instead; it returns one row for every key it is given.
-        """
+    def load(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace many rows by a key that includes ``bar_time``. Rows of other keys stay."""
 
-    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
-        """The stored rows around the times of ``candidates``, once any interrupted merge is finished."""
+    def merge(self, changes: DataFrame, rule: MergeRule, label: str | None = None) -> None:
+        """Insert or update rows by ``rule``, at a cost that follows ``changes``. A batch that is retried counts once."""
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the table's whole content at once."""
 
+    def compact(self) -> None:
+        """Make reading cheaper without changing what is read. No job may write meanwhile."""
+
 
 def open_table(spark: SparkSession, location: str) -> Table:
     """The table at a path, or at ``jdbc:...#name``."""
@@ -66,61 +77,172 @@ def open_table(spark: SparkSession, location: str) -> Table:
     return FolderTable(Folder(spark, location))
 
 
+class _Layout(NamedTuple):
+    """The columns of a table that is appended to by day, or else merged into by ``rule``."""
+
+    schema: StructType
+    rule: MergeRule | None
+
+    @property
+    def time(self) -> str | None:
+        """The column that decides a row's day folder, if any does."""
+        key = self.rule.key if self.rule else ["bar_time"]
+        return next((name for name in key if isinstance(self.schema[name].dataType, TimestampType)), None)
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their day."""
+        return rows.withColumn(_DAY, utc_date(self.time))
+
+
 class FolderTable:
-    """A Parquet table with a subfolder per appended batch, per UTC day or per published version."""
+    """A Parquet table with a subfolder per appended batch, per published version or per UTC day.
+
+    Day folders are sorted by symbol and time. Merged rows first go to ``_changes``, where reads find
+    them, and move into their days once there are enough to be worth rewriting those.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder
         self._versions = Snapshots(folder)
+        self._changes = Revisions(folder / "_changes")
 
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def read(self, schema: StructType) -> DataFrame:
-        source = self._versions.latest() or self._folder
-        return self._folder.spark.read.schema(schema).parquet(source.path).select(*schema.names)
+    def read(self, schema: StructType, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        if layout := self._layout():
+            bounds = (first_day or dt.date.min).isoformat(), (last_day or dt.date.max).isoformat()
+            rows = self._current(layout, (lambda day: bounds[0] <= day <= bounds[1]) if first_day or last_day else None)
+        else:
+            rows = self._folder.spark.read.schema(schema).parquet((self._versions.latest() or self._folder).path)
+        return _columns(rows.where(within_days("bar_time", first_day, last_day)), schema)
+
+    def read_around(self, schema: StructType, candidates: DataFrame) -> DataFrame:
+        if not (layout := self._layout()):
+            return self.read(schema) if self.exists() else _columns(candidates.limit(0), schema)
+        self._days(layout).recover()
+        return _columns(self._current(layout, _days_of(layout.dated(candidates)).__contains__), schema)
+
+    def days(self) -> list[dt.date]:
+        return [dt.date.fromisoformat(day) for day in self._day_names() if len(day) == 10 and day >= "0001"]
 
     def create(self, rows: DataFrame) -> None:
         rows.write.parquet(self._folder.path)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        self._require_layout("batch")
+        self._allow_only("batch=")
         self._folder.append_batch(rows, label)
 
+    def append_by_day(self, rows: DataFrame, label: str) -> None:
+        layout = self._declare(rows.schema, None)
+        self._days(layout).append_once(layout.dated(rows), label)
+
     def load(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._days(rows.schema).overwrite(_dated(rows))
+        if self._day_names() or self._changes.last_label():
+            self.merge(rows, MergeRule(key))
+            self.compact()
+        else:
+            layout = self._declare(rows.schema, MergeRule(key))
+            self._days(layout).overwrite(layout.dated(rows).withColumn(REVISION, F.lit(0).cast("long")))
+
+    def merge(self, changes: DataFrame, rule: MergeRule, label: str | None = None) -> None:
+        layout = self._declare(changes.schema, rule)
+        if label and label == self._changes.last_label():
+            return
+        if self._changes.are_many():
+            self._tidy(layout)
+        self._changes.append(_columns(changes, layout.schema), label or uuid.uuid4().hex)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            return _dated(combine(stored.drop("bar_date"), changes))
+    def publish(self, rows: DataFrame) -> None:
+        self._allow_only("version=")
+        self._versions.write(rows)
 
-        combine = combine or functools.partial(_replace_by_key, key=key)
-        self._days(changes.schema).rewrite(_dated(changes), merged)
+    def compact(self) -> None:
+        layout = self._layout()
+        if layout and not layout.rule:
+            days = self._days(layout)
+            days.rewrite(days.fragmented(), lambda stored: stored)
+        elif layout and self._changes.last_label():
+            self._tidy(layout, thoroughly=True)
+
+    def _tidy(self, layout: _Layout, thoroughly: bool = False) -> None:
+        """Move the changes into their days if they have a quarter of those days' size, or else gather them."""
+        changes = self._changes.read(layout.schema)
+        if not layout.time:
+            self._changes.summarise(layout.rule.resolve(changes))
+            return
+        days = self._days(layout)
+        touched = days.subfolders_of(layout.dated(changes))
+        size = sum(Folder(self._folder.spark, path).size() for path in changes.inputFiles())
+        if thoroughly or 4 * size >= sum((self._folder / name).size() for name in touched):
+            days.rewrite(touched, lambda stored: _changed(layout, stored, layout.dated(changes)))
+            changes = changes.limit(0)
+        self._changes.summarise(changes.hint("rebalance"))
+
+    def _current(self, layout: _Layout, is_wanted: Callable[[str], bool] | None) -> DataFrame:
+        """The rows of all days or of the wanted ones. Only days with changes are shuffled."""
+        changes = self._changes.read(layout.schema)
+        if not layout.time:
+            return layout.rule.resolve(changes)
+        days, changes = self._days(layout), layout.dated(changes)
+        touched = sorted(filter(is_wanted, _days_of(changes) if self._changes.last_label() else ()))
+        if is_wanted:
+            wanted = list(filter(is_wanted, self._day_names()))
+            stored = days.read([f"{_DAY}={day}" for day in wanted]).where(_on_days(wanted))
+        else:
+            stored = days.read_all()
+        if not touched:
+            return stored
+        changed = _changed(layout, stored.where(_on_days(touched)), changes.where(_on_days(touched)))
+        return stored.where(~_on_days(touched)).unionByName(changed)
+
+    def _day_names(self) -> list[str]:
+        return [name.removeprefix(f"{_DAY}=") for name in self._folder.names(f"{_DAY}=")]
+
+    def _days(self, layout: _Layout) -> PartitionedFolder:
+        schema = StructType(list(layout.schema))
+        schema = schema.add(REVISION, "long") if layout.rule else schema
+        order = [name for name in ("symbol", layout.time) if name in schema.names]
+        return PartitionedFolder(self._folder, schema.add(_DAY, "date"), [_DAY], order)
+
+    def _layout(self) -> _Layout | None:
+        if not (self._folder / _LAYOUT).exists():
+            return None
+        schema, rule = json.loads((self._folder / _LAYOUT).read_text())
+        return _Layout(StructType.fromJson(schema), rule and MergeRule(**rule))
+
+    def _declare(self, schema: StructType, rule: MergeRule | None) -> _Layout:
+        """Record how the table is written, which readers need to know, or check it against the record."""
+        rule = rule and MergeRule(*map(list, asdict(rule).values()))
+        if not (layout := self._layout()):
+            self._allow_only(None)
+            (self._folder / _LAYOUT).write_text(json.dumps([schema.toNullable().jsonValue(), rule and asdict(rule)]))
+        elif layout.rule != rule:
+            raise ValueError(f"{self._folder.path} is written by {layout.rule or 'appending'}")
+        return layout or _Layout(schema.toNullable(), rule)
+
+    def _allow_only(self, prefix: str | None) -> None:
+        """Refuse to write to a table in another way than before, which would leave it unreadable."""
+        if any(self._folder.holds(other) for other in ("part-", "batch=", "version=", _LAYOUT) if other != prefix):
+            raise ValueError(f"{self._folder.path} holds a table that is written in another way")
 
-    def read_for_merge(self, schema: StructType, candidates: DataFrame) -> DataFrame:
-        days = self._days(schema)
-        days.recover()
-        return days.read(days.subfolders_of(_dated(candidates))).select(*schema.names)
 
-    def publish(self, rows: DataFrame) -> None:
-        self._require_layout("version")
-        self._versions.write(rows)
+def _changed(layout: _Layout, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows with the changes applied that they do not hold yet."""
+    rule = replace(layout.rule, key=[_DAY, *layout.rule.key])
+    both = stored.withColumn("_held", F.col(REVISION)).unionByName(changes, allowMissingColumns=True)
+    is_held = F.isnull("_held") & (F.col(REVISION) <= F.max("_held").over(Window.partitionBy(*rule.key)))
+    return rule.resolve(both.withColumn("_held", is_held.eqNullSafe(True)).where("NOT _held").drop("_held"))
 
-    def _days(self, schema: StructType) -> PartitionedFolder:
-        self._require_layout("bar_date")
-        return PartitionedFolder(self._folder, StructType(list(schema)).add("bar_date", "date"), ["bar_date"])
 
-    def _require_layout(self, layout: str) -> None:
-        """Refuse to write to a table in another way than before, which would leave it unreadable."""
-        others = ["part-", *(f"{other}=" for other in ("batch", "bar_date", "version") if other != layout)]
-        if any(map(self._folder.holds, others)):
-            raise ValueError(f"{self._folder.path} holds a table that is not laid out by {layout}")
+def _days_of(dated: DataFrame) -> set[str]:
+    return {row[0] for row in dated.select(F.col(_DAY).cast("string")).distinct().collect()}
 
 
-def _replace_by_key(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    both = stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
-    return greatest_per_group(both, key, "_new").drop("_new")
+def _on_days(days: Sequence[str]) -> Column:
+    return F.col(_DAY).cast("string").isin(days)
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bar_date", utc_date("bar_time"))
+def _columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``; null for those that ``rows`` lack."""
+    return rows.to(schema.toNullable())

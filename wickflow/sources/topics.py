@@ -1,35 +1,55 @@
 """Message topics, on Kafka or in a folder. Both carry rows of ``schemas.ENVELOPE``.
 
-A location is ``kafka://host:port[,host:port]`` or a path. The id of a message orders it among those
-of its key: on Kafka it is the offset, and in a folder it is the id that the producer gave it.
+A location is ``kafka://host:port[,host:port]`` or a path. The topics give every message its
+``message_id``, so producers need not agree on their own ids, which travel along as ``source_id``.
+
+Session settings ``spark.wickflow.kafka.<name>`` are handed to the Kafka clients as ``<name>``.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickflow.operators.messages import RAW_TOPICS
-from wickflow.schemas import ENVELOPE
-from wickflow.sources.files import Folder
+from wickflow import schemas
+from wickflow.operators.messages import TopicNames
+from wickflow.operators.series import SUM, Series
+from wickflow.operators.skew import KeyProfile
+from wickflow.schemas import ENVELOPE, PROVENANCE
+from wickflow.session import settings_under
+from wickflow.sources.files import CLAIMS, Folder
 from wickflow.sources.inputs import stream_files
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_SETTINGS = "spark.wickflow.kafka."
+
+_PRODUCER_DEFAULTS = {"acks": "all", "retries": "5", "compression.type": "gzip", "linger.ms": "10"}
+_SENDING_ORDER = ("source_id", "item_index")
+_IDS_PER_CLAIM = 2**32
+_KAFKA_PARTITIONS = 2**16
 
 
 class Topics(Protocol):
     """A set of topics that jobs publish and subscribe to."""
 
-    def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
-        """Stream topics from their start, ``batch_limit`` files or offsets at a time.
+    # The columns that tell which of two messages came later.
+    arrival_order: Sequence[str]
+
+    def prepare(self) -> None:
+        """Let subscribers start before anything is published."""
+
+    def subscribe(self, names: Collection[str], batch_limit: int | None = None) -> DataFrame:
+        """Stream topics from their start, ``batch_limit`` files or offsets at a time."""
 
-        Without ``names`` these are the raw topics: on Kafka the two of that name, and in a folder
-        all that it holds. Clean topics therefore need a folder of their own.
-        """
+    def subscribe_raw(self, names: TopicNames, batch_limit: int | None = None) -> DataFrame:
+        """Stream the raw topics. In a folder these are all that it holds, so clean topics need their own."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Send a batch of messages, each to the topic that its row names."""
+        """Send a batch of new messages in the order of their ``source_id`` and ``item_index``."""
+
+    def forward(self, messages: DataFrame, label: str) -> None:
+        """Send messages that come from other topics, in the order that they had there. Folders keep their ids."""
 
 
 def open_topics(spark: SparkSession, location: str) -> Topics:
@@ -42,18 +62,46 @@ def open_topics(spark: SparkSession, location: str) -> Topics:
 class FolderTopics:
     """Topics as Parquet files. A batch appears at once, and only once however often it is published."""
 
+    arrival_order = ("message_id",)
+
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._next_claim: int | None = None
+
+    def prepare(self) -> None:
+        (self._folder / CLAIMS).make()
 
     def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
         return self._only(stream_files(self._folder.spark, self._folder.path, ENVELOPE, batch_limit), names)
 
+    def subscribe_raw(self, names: TopicNames, batch_limit: int | None = None) -> DataFrame:
+        return self.subscribe(None, batch_limit)
+
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """All messages published so far."""
         return self._only(self._folder.spark.read.schema(ENVELOPE).parquet(self._folder.path), names)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        self._folder.append_batch(messages, label)
+        count, (order, *ties) = messages.count(), _SENDING_ORDER
+        profile = KeyProfile.measure(messages, [], order, row_count=count)
+        series = Series.of(messages, [], order, ties=[*ties, "topic"], profile=profile)
+        numbered = series.running(message_id=(SUM, F.lit(1))).frame()
+        self.forward(numbered.withColumn("message_id", F.col("message_id") + self._claim_ids(count)), label)
+
+    def forward(self, messages: DataFrame, label: str) -> None:
+        self._folder.append_batch(messages.select(*ENVELOPE.names), label)
+
+    def _claim_ids(self, count: int) -> int:
+        """Reserve the ``count`` ids after the returned one. Each range is a file that only one publisher can create."""
+        claims = self._folder / CLAIMS
+        if self._next_claim is None:
+            self._next_claim = max((int(name.removeprefix("range-")) for name in claims.names("range-")), default=0) + 1
+        first = self._next_claim
+        while self._next_claim - first <= count // _IDS_PER_CLAIM:
+            if not (claims / f"range-{self._next_claim}").touch():
+                first = self._next_claim + 1
+            self._next_claim += 1
+        return first * _IDS_PER_CLAIM
 
     @staticmethod
     def _only(messages: DataFrame, names: Collection[str] | None) -> DataFrame:
@@ -64,41 +112,61 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on Kafka, through Spark's connector. A retried batch is delivered again, as resent bars."""
 
+    # Offsets order only the messages of one partition, and a key may occur in several.
+    arrival_order = ("broker_time", "message_id")
+
     def __init__(self, spark: SparkSession, servers: str):
         self._spark = spark
-        self._servers = {"kafka.bootstrap.servers": servers}
+        self._client = {"bootstrap.servers": servers, **settings_under(spark, KAFKA_SETTINGS)}
 
-    def subscribe(self, names: Collection[str] | None, batch_limit: int | None = None) -> DataFrame:
-        names = names or RAW_TOPICS.values()
-        reader = self._spark.readStream.format("kafka").options(
-            subscribe=",".join(names), startingOffsets="earliest", failOnDataLoss=False
-        )
+    def prepare(self) -> None:
+        """Kafka's topics are created by its administrator."""
+
+    def subscribe(self, names: Collection[str], batch_limit: int | None = None) -> DataFrame:
+        names = sorted(set(names))
+        options = dict(subscribe=",".join(names), startingOffsets="earliest", failOnDataLoss=False, includeHeaders=True)
         if batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return from_kafka_records(reader.load(**self._servers))
+            options["maxOffsetsPerTrigger"] = batch_limit
+        records = self._spark.readStream.format("kafka").load(**options, **_client_options(self._client))
+        return from_kafka_records(records, names)
+
+    def subscribe_raw(self, names: TopicNames, batch_limit: int | None = None) -> DataFrame:
+        return self.subscribe(names.raw.values(), batch_limit)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        producer = {"kafka.acks": "all", "kafka.compression.type": "gzip", "kafka.linger.ms": 10}
-        to_kafka_records(messages).write.format("kafka").save(**self._servers, **producer)
+        self._send(to_kafka_records(messages, _SENDING_ORDER))
+
+    def forward(self, messages: DataFrame, label: str) -> None:
+        self._send(to_kafka_records(messages, self.arrival_order))
+
+    def _send(self, records: DataFrame) -> None:
+        records.write.format("kafka").save(**_client_options(_PRODUCER_DEFAULTS | self._client))
+
+
+def _client_options(settings: dict[str, str]) -> dict[str, str]:
+    return {f"kafka.{name}": value for name, value in settings.items()}
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Envelopes in the columns of Spark's Kafka sink.
 
     Offsets are all the order that Kafka keeps, so each key is sent by one task, in order. That costs
     no parallelism that the broker could use: it appends all of a key's messages to one partition.
     """
-    ordered = messages.repartition("topic", "message_key").sortWithinPartitions("message_id", "item_index")
-    return ordered.select("topic", F.col("message_key").alias("key"), F.col("payload").alias("value"))
+    header = F.struct(F.lit("source").alias("key"), F.to_json(F.struct(*PROVENANCE)).cast("binary").alias("value"))
+    ordered = messages.repartition("topic", "message_key").sortWithinPartitions(*order)
+    return ordered.select("topic", "message_key", "payload", F.array(header)).toDF("topic", "key", "value", "headers")
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as envelopes."""
+def from_kafka_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows of Spark's Kafka source as envelopes. The id is unique to an offset, partition and one of the ``names``."""
+    place = F.col("offset") * _KAFKA_PARTITIONS + F.col("partition")
+    source = F.get(F.filter("headers", lambda header: header["key"] == "source"), 0)["value"].cast("string")
     return records.select(
-        F.col("offset").alias("message_id"),
-        F.lit(None).cast("int").alias("item_index"),
+        (place * len(names) + F.array_position(F.lit(list(names)), F.col("topic"))).alias("message_id"),
         F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
         "topic",
+        F.inline_outer(F.array(F.from_json(source, schemas.struct(**PROVENANCE)))),
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickflow import schemas
-from wickflow.operators.messages import CLEAN_TOPICS, from_clean_messages
+from wickflow.operators.messages import from_clean_messages
 from wickflow.operators.quality import with_bar_time
-from wickflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME
+from wickflow.schemas import DOUBLE, FLAG, LONG, TEXT, TIME
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import open_topics
-from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
+from wickflow.streaming.runs import Batch, StreamRun
 
 # Gets a batch of enriched bars, again after a failure, and returns those that it cannot use, if any.
 Consumer = Callable[[Batch], DataFrame | None]
@@ -20,7 +21,6 @@ PRICE_BOARD = schemas.struct(
     topic=TEXT,
     symbol=TEXT,
     message_id=LONG,
-    item_index=INT,
     bar_time=TIME,
     price=DOUBLE,
     is_bullish=FLAG,
@@ -34,7 +34,7 @@ def consume_clean_bars(
     *,
     source: str,
     consumer: Consumer,
-    topics: Collection[str] = tuple(CLEAN_TOPICS.values()),
+    topics: Collection[str] | None = None,
 ) -> None:
     """Hand every bar of the clean topics to ``consumer``. What it returns goes to the side output ``quarantine``."""
     quarantine = run.side_output(spark, "quarantine")
@@ -44,24 +44,19 @@ def consume_clean_bars(
         if refused is not None:
             quarantine.append_once(refused, batch.label)
 
-    run.each_batch(from_clean_messages(open_topics(spark, source).subscribe(topics, run.batch_limit)), deliver)
+    messages = open_topics(spark, source).subscribe(topics or run.topics.clean.values(), run.batch_limit)
+    run.each_batch(from_clean_messages(messages), deliver)
 
 
-def price_board(spark: SparkSession, run: StreamRun, target: str) -> Consumer:
+def price_board(spark: SparkSession, target: str) -> Consumer:
     """A consumer that publishes each symbol's newest price. A late bar never moves the board back."""
-    table, board = open_table(spark, target), CarriedRows(spark, run, PRICE_BOARD)
-    quote = F.struct("bar_time", "message_id", "item_index", "price", "is_bullish")
+    table, rule = open_table(spark, target), MergeRule(["topic", "symbol"], ["bar_time", "message_id"], ["bars_seen"])
+    newest = F.max(F.struct(*rule.order, "price", "is_bullish")).alias("newest")
 
     def update(batch: Batch) -> DataFrame:
         bars = with_bar_time(batch.rows)
-        quotes = bars.where(F.isnotnull("bar_time")).withColumn("bars_seen", F.lit(1)).select(*PRICE_BOARD.names)
-        merged = (
-            board.before(batch)
-            .unionByName(quotes)
-            .groupBy("topic", "symbol")
-            .agg(F.max(quote).alias("newest"), F.sum("bars_seen").alias("bars_seen"))
-        )
-        table.publish(board.leave(batch, merged.select("*", "newest.*")))
+        quotes = bars.where(F.isnotnull("bar_time")).groupBy(*rule.key).agg(newest, F.count("*").alias("bars_seen"))
+        table.merge(quotes.select(*rule.key, "newest.*", "bars_seen"), rule, batch.label)
         return bars.where(F.isnull("bar_time")).withColumn("reject_reason", F.lit("bad_time"))
 
     return update
@@ -69,4 +64,4 @@ def price_board(spark: SparkSession, run: StreamRun, target: str) -> Consumer:
 
 def publish_live_prices(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Keep the dashboard's price board current from the clean topics."""
-    consume_clean_bars(spark, run, source=source, consumer=price_board(spark, run, target))
+    consume_clean_bars(spark, run, source=source, consumer=price_board(spark, target))

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickflow import schemas
+from wickflow.functions.times import FIXED_SESSION_ZONE
 from wickflow.operators import frames, quality
 from wickflow.operators.messages import to_raw_messages
 from wickflow.operators.skew import lookup_join
 from wickflow.operators.watchlists import subscription
 from wickflow.sources.inputs import stream_files
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import open_topics
 from wickflow.streaming.runs import Batch, StreamRun
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -52,68 +54,63 @@ def ingest_feeds(
     crypto_source: str | None = None,
     watchlists: str | None = None,
     emit_open: bool = False,
+    market_hours: bool = False,
+    session_zone: str = FIXED_SESSION_ZONE,
 ) -> Counter:
     """Decode the frames of one or both feeds and publish their bars to the raw topics.
 
-    With a ``watchlists`` table only the symbols on it are published. Undecodable frames and items
-    go to the side output ``quarantine``. Returns how many bars of each feed this run published.
+    With a ``watchlists`` table only the symbols on it are published, and with ``market_hours`` only
+    those stock bars that start in regular trading hours on the clock of ``session_zone``. Undecodable
+    frames and items go to the side output ``quarantine``. Returns how many bars of each feed this run
+    published.
     """
     sources = {feed: path for feed, path in (("stock", stock_source), ("crypto", crypto_source)) if path}
     if not sources:
         raise ValueError("name the frames of at least one feed")
-    subscribed = None
-    if watchlists:
-        symbols = open_table(spark, watchlists).read(schemas.struct(symbol=schemas.TEXT))
-        subscribed = materialize(subscription(symbols), "subscription")
-        if subscribed.isEmpty():
-            raise ValueError("the watchlists name no symbol")
     topics, quarantine, published = open_topics(spark, target), run.side_output(spark, "quarantine"), Counter()
 
     def publish(batch: Batch) -> None:
         bars = frames.decoded_bars(batch.rows, emit_open=emit_open)
         if subscribed is not None:
             bars = lookup_join(bars, subscribed, ["symbol"], "semi", spread_by=["frame_id"])
-        stamped = bars.withColumnsRenamed({"frame_id": "message_id", "received_at": "broker_time"})
-        topics.publish(to_raw_messages(stamped), batch.label)
+        stamped = bars.withColumnsRenamed({"frame_id": "source_id", "received_at": "broker_time"})
+        topics.publish(to_raw_messages(stamped, "live", run.topics), batch.label)
         quarantine.append_once(frames.rejected_frames(batch.rows), batch.label)
         published.update(dict(bars.groupBy("market").count().collect()))
         log.info("bars published up to batch %d: %s", batch.number, dict(published))
 
     def decode(landed: DataFrame) -> DataFrame:
-        return frames.decode_feeds({feed: landed.where(F.col("feed") == feed) for feed in sources})
+        outcomes = frames.decode_feeds({feed: landed.where(F.col("feed") == feed) for feed in sources})
+        return frames.only_market_hours(outcomes, session_zone) if market_hours else outcomes
 
-    run.each_batch(_frame_stream(spark, run, sources), publish, decode=decode)
+    with Scratch() as scratch:
+        subscribed = scratch.table(_subscription(spark, watchlists), "subscription") if watchlists else None
+        run.each_batch(_frame_stream(spark, run, sources), publish, decode=decode)
     return published
 
 
+def _subscription(spark: SparkSession, watchlists: str) -> DataFrame:
+    symbols = subscription(open_table(spark, watchlists).read(schemas.struct(symbol=schemas.TEXT)))
+    if symbols.isEmpty():
+        raise ValueError("the watchlists name no symbol")
+    return symbols
+
+
 def track_open_candles(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Keep the best version of every crypto candle, finished or not, and count its updates.
 
     A final version beats one in progress; then more trades win, then the later frame. No update is
-    too late, so the table itself serves as the state.
+    too late. Undecodable frames go to the side output ``quarantine``.
     """
-    table = open_table(spark, target)
-    version = F.struct("closed", "trades", "frame_id", *schemas.OHLCV)
-
-    def best_versions(updates: DataFrame, label) -> DataFrame:
-        return (
-            updates.groupBy(*CANDLE_KEY)
-            .agg(F.max(version).alias("best"), F.sum("update_count").alias("update_count"), label.alias("last_batch"))
-            .select(*CANDLE_KEY, "best.*", "update_count", "last_batch")
-        )
+    table, quarantine = open_table(spark, target), run.side_output(spark, "quarantine")
+    rule = MergeRule(CANDLE_KEY, order=["closed", "trades", "frame_id"], totals=["update_count"])
+    best = F.max(F.struct(*rule.order, *schemas.OHLCV)).alias("best")
 
     def merge(batch: Batch) -> None:
-        this_batch = F.col("last_batch") == batch.label
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            # A candle that bears this batch's label has counted it in an earlier attempt.
-            uncounted = changes.join(stored.where(this_batch), list(CANDLE_KEY), "anti")
-            return best_versions(stored.unionByName(uncounted), F.max_by("last_batch", this_batch))
-
-        table.merge(best_versions(batch.rows, F.lit(batch.label)), CANDLE_KEY, combine)
-
-    def decode(landed: DataFrame) -> DataFrame:
-        updates = quality.with_bar_time(frames.decoded_bars(frames.decode_crypto_frames(landed), emit_open=True))
-        return updates.withColumn("update_count", F.lit(1)).select(*CANDLE_TABLE.names)
+        updates = quality.with_bar_time(frames.decoded_bars(batch.rows, emit_open=True))
+        candles = updates.groupBy(*CANDLE_KEY).agg(best, F.count("*").alias("update_count"))
+        table.merge(candles.select(*CANDLE_KEY, "best.*", "update_count"), rule, batch.label)
+        quarantine.append_once(frames.rejected_frames(batch.rows), batch.label)
 
-    run.each_batch(stream_files(spark, source, schemas.FRAMES, run.batch_limit), merge, decode=decode)
+    landed = stream_files(spark, source, schemas.FRAMES, run.batch_limit)
+    run.each_batch(landed, merge, decode=frames.decode_crypto_frames)

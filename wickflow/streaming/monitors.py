@@ -1,23 +1,26 @@
-"""Watching the feeds, with Spark's own stateful operators: counts, silences and disagreements."""
+"""Watching the feeds: counts, silences and disagreements.
 
-from collections.abc import Iterator
+No watermark is used, because Spark drops the rows behind one without a trace. A row that comes too
+far out of order to be counted goes, whole, to the job's side output ``late``.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickflow import schemas
+from wickflow.functions.times import HOUR, MINUTE, elapsed, period_number
 from wickflow.operators import backup, messages, quality
 from wickflow.operators.bars import usable
-from wickflow.schemas import LONG, TEXT, TIME
-from wickflow.session import session_settings
-from wickflow.sources.bar_store import stream_history
+from wickflow.operators.skew import lookup_join, salted_join
+from wickflow.schemas import BAR_KEY, FLAG, LONG, TEXT, TIME
 from wickflow.sources.inputs import stream_files
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
-from wickflow.streaming.process import raw_stream
-from wickflow.streaming.runs import Batch, StreamRun, open_part
+from wickflow.streaming.runs import Batch, CarriedRows, StreamRun, open_part
 
-SESSIONS = schemas.struct(topic=TEXT, message_key=TEXT, first_time=TIME, last_time=TIME, message_count=LONG)
+_SESSION = dict(topic=TEXT, message_key=TEXT, first_time=TIME, last_time=TIME, message_count=LONG)
+
+SESSIONS = schemas.struct(**_SESSION)
 MISMATCHES = schemas.struct(
     bar_id=LONG,
     backfill_id=LONG,
@@ -26,105 +29,122 @@ MISMATCHES = schemas.struct(
     **schemas.doubles("live_close", "backup_close", "live_volume", "backup_volume"),
 )
 
-# How far the arrival times of a source may step back from one batch to the next.
-_DISORDER = "10 minutes"
-# Merging sessions before the shuffle keeps a dominant key's messages from all going to one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# Hours of waiting bars belong on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _append(run: StreamRun, stream: DataFrame, target: str, defaults: dict[str, str]) -> None:
-    """Append a stateful stream to a table, with ``defaults`` for settings that the session leaves open."""
-    spark = stream.sparkSession
-    table = open_table(spark, target)
-    if spark.sparkContext.master.startswith("local["):
-        # State partitions are never merged, and on one machine more of them than cores is pure overhead.
-        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+# ``feed`` stands for a topic and key, and unlike them is never null. Its sessions up to ``final_until`` are final.
+_OPEN_SESSIONS = schemas.struct(feed=TEXT, **_SESSION, final_until=TIME)
+_VERSIONS = schemas.struct(
+    symbol=TEXT, bar_time=TIME, is_live=FLAG, id=LONG, arrived_at=TIME, **schemas.doubles("close", "volume")
+)
+_MARKETS_SHOWN = 100
 
-    def store(batch: Batch) -> None:
-        # Even when its output is stored already, a retried batch has to run to commit its state.
-        batch.rows.count()
-        table.append_once(batch.rows, batch.label)
 
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
-        run.each_batch(stream, store)
+def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: str | None = None) -> None:
+    """Publish the running count of parsed bars per market after every batch; without a target, print the largest."""
 
+    def report(batch: Batch) -> None:
+        if table:
+            table.publish(batch.rows)
+        else:
+            batch.rows.orderBy(F.desc("bar_count")).show(_MARKETS_SHOWN, truncate=80)
 
-def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: str | None = None) -> None:
-    """Publish the running count of parsed bars per market after every batch; without a target, print it."""
-    counts = messages.market_counts(raw_stream(spark, run, source))
-    if target is None:
-        run.each_batch(counts, lambda batch: batch.rows.show(batch.rows.count(), False), output_mode="complete")
-    else:
-        table = open_table(spark, target)
-        run.each_batch(counts, lambda batch: table.publish(batch.rows), output_mode="complete", cache=False)
+    table = target and open_table(spark, target)
+    run.each_batch(messages.market_counts(run.raw_messages(spark, source)), report, output_mode="complete", cache=False)
 
 
-def track_feed_sessions(spark: SparkSession, run: StreamRun, *, source: str, target: str, gap_minutes: int = 5) -> None:
+def track_feed_sessions(
+    spark: SparkSession, run: StreamRun, *, source: str, target: str, gap_minutes: int = 5, disorder_hours: int = 24
+) -> None:
     """Record each key's stretches of traffic on the raw topics; a longer silence than the gap ends one.
 
-    Ended sessions are appended to ``target``. When the job returns, the others are in the companion
-    table ``<target>_open``; while it runs, :func:`open_sessions` shows them.
+    Sessions within ``disorder_hours`` of their key's newest message are in the companion table
+    ``<target>_open``, where late messages still extend and join them. Older ones are appended to ``target``.
     """
-    sessions = (
-        raw_stream(spark, run, source)
-        .withWatermark("broker_time", _DISORDER)
-        .groupBy("topic", "message_key", F.session_window("broker_time", f"{gap_minutes} minutes"))
-        .agg(F.min("broker_time"), F.max("broker_time"), F.count("*"))
-        .drop("session_window")
-    )
-    _append(run, sessions.toDF(*SESSIONS.names), target, _MERGE_BEFORE_SHUFFLE)
-    if open_table(spark, target).exists():
-        open_table(spark, open_part(target)).publish(open_sessions(spark, run))
+    final, recent, late = open_table(spark, target), open_table(spark, open_part(target)), run.side_output(spark, "late")
+    rule, gap = MergeRule(["feed"]), gap_minutes * MINUTE
+    carried, same_feed = CarriedRows(spark, run, _OPEN_SESSIONS, rule), Window.partitionBy("feed")
+    in_time = F.isnotnull("broker_time") & ~(elapsed("final_until", "broker_time") <= gap).eqNullSafe(True)
+    is_final = elapsed("last_time", F.max("last_time").over(same_feed)) > disorder_hours * HOUR + gap
+    final_until = F.max(F.greatest("final_until", F.when(F.col("is_final"), F.col("last_time")))).over(same_feed)
+
+    def store(batch: Batch) -> None:
+        rows = batch.rows.withColumn("feed", F.to_json(F.array("topic", "message_key")))
+        with carried.before(batch, rows.select("feed")) as earlier:
+            limits = earlier.select("feed", "final_until").dropna().distinct()
+            rows = lookup_join(rows, limits, ["feed"], "left", spread_by=["message_id"])
+            late.append_once(rows.where(~in_time).select(*schemas.ENVELOPE.names), batch.label)
+            sessions = _sessions(rows.where(in_time), earlier, gap).withColumn("is_final", is_final)
+            final.append_once(sessions.where("is_final").select(*_SESSION), batch.label)
+            still_open = carried.leave(batch, sessions.withColumn("final_until", final_until).where("NOT is_final"))
+        recent.merge(still_open.drop("final_until"), rule, batch.label)
+
+    run.each_batch(run.raw_messages(spark, source), store, cache=False)
+
 
+def _sessions(rows: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
+    """Earlier sessions joined with new messages.
 
-def open_sessions(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The sessions that may still grow, read from the checkpoint of :func:`track_feed_sessions`."""
-    state = spark.read.format("statestore").load(run.checkpoint).select("value.*")
-    return state.drop("session_window").toDF(*SESSIONS.names)
+    The messages of one period as long as the gap are in one session. They are counted together
+    before the shuffle, so the window sees no more rows of a dominant key than of any other.
+    """
+    feed = ["feed", "topic", "message_key"]
+    periods = rows.groupBy(*feed, period_number("broker_time", max(gap, 1)).alias("period")).agg(
+        F.min("broker_time"), F.max("broker_time"), F.count("*"), F.max("final_until")
+    )
+    ordered = Window.partitionBy("feed").orderBy("first_time")
+    reached = F.max("last_time").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = earlier.union(periods.drop("period")).withColumn("opens", elapsed(reached, "first_time") > gap)
+    sessions = stretches.withColumn("number", F.count_if("opens").over(ordered)).groupBy(*feed, "number")
+    merged = sessions.agg(F.min("first_time"), F.max("last_time"), F.sum("message_count"), F.max("final_until"))
+    return merged.drop("number").toDF(*_OPEN_SESSIONS.names)
 
 
 def alert_on_mismatches(
-    spark: SparkSession, run: StreamRun, *, source: str, backup_source: str, target: str, max_hours_apart: int = 6
+    spark: SparkSession,
+    run: StreamRun,
+    *,
+    source: str,
+    backup_source: str,
+    target: str,
+    max_hours_apart: int = 6,
+    disorder_hours: int = 6,
 ) -> None:
     """Append an alert whenever a live bar and a backup bar of the same symbol and time disagree.
 
     Every version of a bar is matched with the other feed's versions that arrive within
-    ``max_hours_apart`` of it, and is forgotten once both feeds have moved past that.
+    ``max_hours_apart`` of it. A version is late once both feeds are ``disorder_hours`` past its arrival.
     """
-    live = _live_versions(stream_history(spark, source, run.batch_limit))
-    fetched = _backup_versions(stream_files(spark, backup_source, schemas.BACKFILL_BARS, run.batch_limit))
-    apart, received_at = F.expr(f"INTERVAL {max_hours_apart} HOURS"), F.col("received_at")
-    same_bar = (F.col("symbol") == F.col("backup_symbol")) & (F.col("bar_time") == F.col("backup_bar_time"))
-    in_time = F.col("fetched_at").between(received_at - apart, received_at + apart)
-    closes_differ = F.abs(F.col("live_close") - F.col("backup_close")) >= quality.PRICE_TOLERANCE
-    volumes_differ = F.col("live_volume") != F.col("backup_volume")
-    alerts = live.join(fetched, same_bar & in_time).where(closes_differ | volumes_differ)
-    _append(run, alerts.select(*MISMATCHES.names), target, _STATE_ON_DISK)
-
-
-def _live_versions(history: DataFrame) -> DataFrame:
-    values = (F.col(name).alias(f"live_{name}") for name in ("close", "volume"))
-    live = usable(history).select("bar_id", *schemas.BAR_KEY, "received_at", *values)
-    thinned = live.mapInArrow(_drop_nearby_copies, live.schema)
-    return thinned.withWatermark("received_at", _DISORDER).dropDuplicates(["symbol", "bar_id", "received_at"])
+    table, late = open_table(spark, target), run.side_output(spark, "late")
+    rule, apart = MergeRule([*BAR_KEY, "is_live", "id"]), max_hours_apart * HOUR
+    waiting = CarriedRows(spark, run, _VERSIONS, rule)
 
+    def is_behind(versions: DataFrame, by: int) -> Column:
+        """Whether a version arrived so long before the feed that has come less far."""
+        newest = [row[1] for row in versions.groupBy("is_live").agg(F.max(F.unix_micros("arrived_at"))).collect()]
+        return F.unix_micros("arrived_at") < min(newest) - by if len(newest) == 2 else F.lit(False)
 
-def _backup_versions(backfill: DataFrame) -> DataFrame:
-    values = (F.col(name).alias(f"backup_{name}") for name in (*schemas.BAR_KEY, "close", "volume"))
-    trusted = backup.trusted(quality.screen(backfill))
-    return trusted.select("backfill_id", "fetched_at", *values).withWatermark("fetched_at", _DISORDER)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which a streaming ``dropDuplicates`` does not do itself."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    def store(batch: Batch) -> None:
+        known, disorder = waiting.all_versions(batch).select(*_VERSIONS.names), disorder_hours * HOUR
+        is_late = is_behind(known, disorder)
+        late.append_once(batch.rows.where(is_late), batch.label)
+        arrived = batch.rows.where(~is_late).select(*_VERSIONS.names).distinct()
+        with waiting.before(batch, arrived.select(*BAR_KEY), expired=is_behind(known, disorder + apart)) as earlier:
+            new = waiting.leave(batch, arrived.join(earlier, list(rule.key), "anti"))
+            alerts = _mismatches(new, new.unionByName(earlier), apart).union(_mismatches(earlier, new, apart))
+            table.append_once(alerts, batch.label)
+
+    live = usable(run.bars(spark, source)).withColumnsRenamed({"bar_id": "id", "received_at": "arrived_at"})
+    fetched = backup.trusted(quality.screen(stream_files(spark, backup_source, schemas.BACKFILL_BARS, run.batch_limit)))
+    fetched = fetched.withColumnsRenamed({"backfill_id": "id", "fetched_at": "arrived_at"})
+    feeds = live.withColumn("is_live", F.lit(True)), fetched.withColumn("is_live", F.lit(False))
+    run.each_batch(feeds[0].unionByName(feeds[1], allowMissingColumns=True), store, cache=False)
+
+
+def _mismatches(with_live: DataFrame, with_backup: DataFrame, apart: int) -> DataFrame:
+    """The alerts between the live versions of one table and the backup versions of another."""
+    live = with_live.where("is_live").drop("is_live").toDF(*BAR_KEY, "bar_id", "received_at", "live_close", "live_volume")
+    fetched = with_backup.where("NOT is_live").drop("is_live")
+    fetched = fetched.toDF(*BAR_KEY, "backfill_id", "fetched_at", "backup_close", "backup_volume")
+    closes_differ = F.abs(F.col("live_close") - F.col("backup_close")) >= quality.PRICE_TOLERANCE
+    volumes_differ = F.col("live_volume") != F.col("backup_volume")
+    matches = salted_join(live, fetched, BAR_KEY, spread_by=["bar_id"])
+    in_time = F.abs(elapsed("received_at", "fetched_at")) <= apart
+    return matches.where(in_time & (closes_differ | volumes_differ)).select(*MISMATCHES.names)

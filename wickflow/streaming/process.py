@@ -10,9 +10,10 @@ from wickflow.operators import messages, quality
 from wickflow.operators.bars import as_history
 from wickflow.operators.relational import greatest_per_group
 from wickflow.sources.archive import Archive
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import FolderTopics, Topics, open_topics
-from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
+from wickflow.streaming.runs import Batch, StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +21,6 @@ MARKET_COUNTS = schemas.struct(market=schemas.TEXT, bar_count=schemas.LONG)
 _MARKETS_LOGGED = 10
 
 
-def raw_stream(spark: SparkSession, run: StreamRun, source: str) -> DataFrame:
-    """The raw topics, from their start."""
-    return open_topics(spark, source).subscribe(None, run.batch_limit)
-
-
 def _clean_topics(spark: SparkSession, location: str, source: str) -> Topics:
     topics = open_topics(spark, location)
     if isinstance(topics, FolderTopics) and location.rstrip("/") == source.rstrip("/"):
@@ -36,28 +32,31 @@ def _storable_bars(raw: DataFrame) -> DataFrame:
     return messages.bar_table_rows(messages.screen_messages(raw))
 
 
-def process_raw(spark: SparkSession, run: StreamRun, *, source: str, target: str, clean_topics: str) -> None:
-    """Parse, validate and enrich raw messages for the bar table ``target`` and the clean topics.
+def process_raw(
+    spark: SparkSession, run: StreamRun, *, source: str, target: str, clean_topics: str, archive: str | None = None
+) -> None:
+    """Parse, validate and enrich raw messages for the bar table ``target``, the clean topics and any ``archive``.
 
     Messages are parsed once for all outputs, and the job fails if any output does. The side outputs
     are ``quarantine``, for messages that yield no stored bar, and the running ``market_counts``.
     """
     table, topics = open_table(spark, target), _clean_topics(spark, clean_topics, source)
-    quarantine = run.side_output(spark, "quarantine")
-    counts = CarriedRows(spark, run, MARKET_COUNTS, "market_counts")
+    quarantine, counts = run.side_output(spark, "quarantine"), run.side_output(spark, "market_counts")
 
     def store(batch: Batch) -> None:
-        table.append_once(messages.bar_table_rows(batch.rows), batch.label)
-        topics.publish(messages.to_clean_messages(quality.enrich(batch.rows)), batch.label)
+        bars = messages.bar_table_rows(batch.rows)
+        table.append_by_day(bars, batch.label)
+        if archive:
+            Archive(spark, archive).append_once(as_history(bars), batch.label)
+        topics.forward(messages.to_clean_messages(quality.enrich(batch.rows), run.topics), batch.label)
         quarantine.append_once(messages.rejected_messages(batch.rows), batch.label)
-        parsed = batch.rows.where(F.isnotnull("symbol")).select("market", F.lit(1).alias("bar_count"))
-        totals = counts.before(batch).unionByName(parsed).groupBy("market").agg(F.sum("bar_count").alias("bar_count"))
-        stored = counts.leave(batch, totals)
+        parsed = batch.rows.where(F.isnotnull("symbol")).groupBy("market").agg(F.count("*").alias("bar_count"))
+        counts.merge(parsed, MergeRule(["market"], totals=["bar_count"]), batch.label)
         if log.isEnabledFor(logging.INFO):
-            largest = dict(stored.orderBy(F.desc("bar_count")).take(_MARKETS_LOGGED))
+            largest = dict(counts.read(MARKET_COUNTS).orderBy(F.desc("bar_count")).take(_MARKETS_LOGGED))
             log.info("bars parsed up to batch %d, by market: %s", batch.number, largest)
 
-    run.each_batch(raw_stream(spark, run, source), store, decode=messages.screen_messages)
+    run.each_batch(run.raw_messages(spark, source), store, decode=messages.screen_messages)
 
 
 def publish_clean(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
@@ -65,15 +64,19 @@ def publish_clean(spark: SparkSession, run: StreamRun, *, source: str, target: s
     topics = _clean_topics(spark, target, source)
 
     def publish(batch: Batch) -> None:
-        topics.publish(messages.to_clean_messages(quality.enrich(batch.rows)), batch.label)
+        topics.forward(messages.to_clean_messages(quality.enrich(batch.rows), run.topics), batch.label)
 
-    run.each_batch(raw_stream(spark, run, source), publish, decode=messages.parse_bars, cache=False)
+    run.each_batch(run.raw_messages(spark, source), publish, decode=messages.parse_bars, cache=False)
 
 
 def archive_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
     """Append the valid bars of the raw topics to the archive, each under the day of its own time."""
-    bars = _storable_bars(raw_stream(spark, run, source))
-    run.execute(Archive(spark, target).stream_writer(as_history(bars)))
+    archive = Archive(spark, target)
+
+    def store(batch: Batch) -> None:
+        archive.append_once(as_history(batch.rows), batch.label)
+
+    run.each_batch(run.raw_messages(spark, source), store, decode=_storable_bars, cache=False)
 
 
 def upsert_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str) -> None:
@@ -81,12 +84,9 @@ def upsert_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str
 
     The winner does not depend on the order of batches, so resends, retries and replays change nothing.
     """
-    table = open_table(spark, target)
-
-    def last_messages(bars: DataFrame) -> DataFrame:
-        return greatest_per_group(bars, schemas.BAR_KEY, "message_id", "item_index")
+    table, rule = open_table(spark, target), MergeRule(schemas.BAR_KEY, open_topics(spark, source).arrival_order)
 
     def merge(batch: Batch) -> None:
-        table.merge(last_messages(batch.rows), schemas.BAR_KEY, lambda old, new: last_messages(old.unionByName(new)))
+        table.merge(greatest_per_group(batch.rows, rule.key, *rule.order), rule, batch.label)
 
-    run.each_batch(raw_stream(spark, run, source), merge, decode=_storable_bars)
+    run.each_batch(run.raw_messages(spark, source), merge, decode=_storable_bars, cache=False)

@@ -1,23 +1,26 @@
 """How a streaming job runs: its checkpoint, its pace, its side outputs and the rows it carries along."""
 
-import logging
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wickflow.operators.messages import TopicNames
+from wickflow.operators.skew import lookup_join
+from wickflow.sources.bar_store import stream_history
 from wickflow.sources.files import Folder
-from wickflow.sources.inputs import no_rows, spread
-from wickflow.sources.snapshots import Snapshots
+from wickflow.sources.inputs import spread
+from wickflow.sources.revisions import REVISION, MergeRule, Revisions
 from wickflow.sources.tables import Table, open_table
+from wickflow.sources.topics import open_topics
 from wickflow.workspace import cached
 
-log = logging.getLogger(__name__)
-
-_WATCH_SECONDS = 30
+# So few keys are named in a filter, with which the scan skips most carried rows unread.
+_KEYS_IN_FILTER = 10
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class StreamRun:
     home: str
     every_seconds: float | None = None
     batch_limit: int | None = None
+    topics: TopicNames = TopicNames()
 
     @property
     def checkpoint(self) -> str:
@@ -55,15 +59,29 @@ class StreamRun:
         """A table in the job's home."""
         return open_table(spark, f"{self.home}/{name}")
 
+    def raw_messages(self, spark: SparkSession, source: str) -> DataFrame:
+        """The raw topics at ``source``, from their start."""
+        return open_topics(spark, source).subscribe_raw(self.topics, self.batch_limit)
+
+    def bars(self, spark: SparkSession, source: str) -> DataFrame:
+        """The bars at a location for ``sources.bar_store.stream_history``."""
+        return stream_history(spark, source, self.batch_limit, self.topics)
+
+    def stop_stages(self, spark: SparkSession) -> None:
+        """Stop the running jobs whose homes lie within this one."""
+        for query in spark.streams.active:
+            if (query.name or "").startswith(f"{self.home}/"):
+                query.stop()
+
     def execute(self, writer: DataStreamWriter) -> None:
         """Run a query to its end, raising its error if it fails."""
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
-        query = writer.option("checkpointLocation", self.checkpoint).start()
+        query = writer.queryName(self.home).option("checkpointLocation", self.checkpoint).start()
         try:
-            _watch(query)
+            query.awaitTermination()
         finally:
             query.stop()
 
@@ -92,44 +110,46 @@ class StreamRun:
         self.execute(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
 
-def _watch(query: StreamingQuery) -> None:
-    """Wait for a query to end, and warn of rows behind its watermark, which Spark drops without a word."""
-    warned_up_to, has_ended = -1, False
-    while not has_ended:
-        has_ended = query.awaitTermination(_WATCH_SECONDS)
-        for progress in query.recentProgress:
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > warned_up_to:
-                log.warning("batch %d dropped %d rows that came too far out of order", progress.batchId, dropped)
-                warned_up_to = progress.batchId
-
-
 class CarriedRows:
-    """Rows that one batch leaves for the next, such as each symbol's last 20 bars.
+    """Rows that batches leave for later ones, by key, such as each symbol's last 20 bars.
 
     Putting them in front of a batch lets it use the batch operators, which split a dominant symbol
-    over many tasks; per-key state functions would give it to one. They are stored by batch number,
-    so a retried batch starts from the same rows. The newest can be read as the side output ``name``.
+    over many tasks; per-key state functions would give it to one. A batch shuffles and writes only
+    the rows of its own keys, and a retried batch starts from the same rows.
     """
 
-    def __init__(self, spark: SparkSession, run: StreamRun, schema: StructType, name: str = "carried"):
-        self._spark = spark
-        self._schema = schema
-        self._snapshots = Snapshots(Folder(spark, run.home) / name)
-
-    def before(self, batch: Batch) -> DataFrame:
-        """What the previous batch left."""
-        if max(self._snapshots.versions(), default=0) > batch.number:
+    def __init__(self, spark: SparkSession, run: StreamRun, schema: StructType, rule: MergeRule):
+        self._schema, self._rule = schema, rule
+        self._revisions = Revisions(Folder(spark, run.home) / "carried")
+
+    def all_versions(self, batch: Batch) -> DataFrame:
+        """Whatever earlier batches left, replaced rows included, for an aggregate such as the latest time."""
+        return self._revisions.read(self._schema, without=batch.label)
+
+    @contextmanager
+    def before(self, batch: Batch, keys: DataFrame, expired: Column | None = None) -> Iterator[DataFrame]:
+        """The current rows that match ``keys``, whose first column is text. ``expired`` ones are dropped in time."""
+        last = self._revisions.last_label()
+        if last is None:
+            yield self.all_versions(batch).drop(REVISION)
+            return
+        if last.rpartition("-")[0] != batch.label.rpartition("-")[0]:
             raise ValueError("the job's home is ahead of its checkpoint; use a new home to replay from the start")
-        folder = self._snapshots.latest(before=batch.number)
-        return self._read(folder) if folder else no_rows(self._spark, self._schema)
+        if last != batch.label and self._revisions.are_many():
+            current = self._rule.resolve(self.all_versions(batch))
+            current = current if expired is None else current.where(~expired.eqNullSafe(True))
+            self._revisions.summarise(current.sortWithinPartitions(*keys.columns))
+        rows, name = self.all_versions(batch), keys.columns[0]
+        if len(few := keys.select(name).distinct().take(_KEYS_IN_FILTER + 1)) <= _KEYS_IN_FILTER:
+            rows = rows.where(F.col(name).isin([row[name] for row in few]))
+        if len(few) > _KEYS_IN_FILTER or len(keys.columns) > 1:
+            rows = lookup_join(rows, keys.distinct(), keys.columns, "semi", spread_by=self._schema.names)
+        with cached(self._rule.resolve(rows).select(*self._schema.names)) as current:
+            yield current
 
     def leave(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Store what this batch leaves, and return it as stored."""
-        return self._read(self._snapshots.write(rows.select(*self._schema.names), batch.number))
-
-    def _read(self, folder: Folder) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder.path)
+        """Store ``rows`` in place of the earlier rows of their keys, and return them as stored."""
+        return self._revisions.append(rows.to(self._schema), batch.label)
 
 
 def open_part(location: str) -> str:

@@ -7,7 +7,7 @@ a market closure does not restart its warm-up.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,16 +19,18 @@ from wickflow.operators.series import MAX, Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, next_close_forecasts, reach, score, signal_rows
 from wickflow.operators.skew import lookup_join, thin_copies
 from wickflow.schemas import BAR_HISTORY, DOUBLE, INT, LONG, TEXT, TIME
-from wickflow.sources.bar_store import stream_history
-from wickflow.sources.tables import open_table
+from wickflow.sources.revisions import MergeRule
+from wickflow.sources.tables import Table, open_table
 from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
 from wickflow.workspace import cached
 
 _BAR = dict(symbol=TEXT, bar_time=TIME, market=TEXT, bar_id=LONG, **schemas.doubles(*schemas.OHLCV))
 _INDICATOR_STATE = {**schemas.doubles(*indicators.STATE_COLUMNS), "changes_seen": INT}
+_VERSION = schemas.struct(symbol=TEXT, bar_time=TIME, bar_id=LONG)
+_BY_SYMBOL = MergeRule(["symbol"])
 _BEFORE_ALL_IDS = -(2**63)
 
-LIVE_SIGNALS = schemas.struct(bar_id=LONG, **schemas.SIGNAL)
+TRACED_SIGNALS = schemas.struct(bar_id=LONG, **schemas.SIGNAL, close=DOUBLE, **schemas.PROVENANCE)
 ALERTS = schemas.struct(
     symbol=TEXT, bar_time=TIME, market=TEXT, bar_id=LONG, anomaly_type=TEXT, volume_ratio=DOUBLE, price_ratio=DOUBLE
 )
@@ -48,30 +50,58 @@ def _after(carried: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def score_signals(
-    spark: SparkSession, run: StreamRun, *, source: str, target: str, detectors: Sequence[Detector] = BUILT_IN
+    spark: SparkSession,
+    run: StreamRun,
+    *,
+    source: str,
+    target: str,
+    per_market: bool = False,
+    detectors: Sequence[Detector] = BUILT_IN,
 ) -> None:
     """Score every arriving bar against the bars that arrived before it, and append its signals.
 
-    A late or corrected bar is scored as the newest. Unusable rows, and ids that an earlier batch has
-    passed, go to the side output ``quarantine``. A batch's signals are stored all together or not at all.
+    A late, corrected or backfilled bar is scored as the newest, whatever its id. With ``per_market`` a
+    symbol has a history in each market. Unusable rows, and copies of bars that an earlier batch has
+    scored, go to the side output ``quarantine``. A bar's signals are stored together or not at all.
     """
     table, quarantine = open_table(spark, target), run.side_output(spark, "quarantine")
-    recent, depth = CarriedRows(spark, run, BAR_HISTORY), max(reach(detectors), 1)
+    key, depth = ["symbol", "market"] if per_market else ["symbol"], max(reach(detectors), 1)
+    recent = CarriedRows(spark, run, StructType([*BAR_HISTORY, *schemas.struct(arrival=LONG, top_id=LONG)]), MergeRule(key))
+    carry = ["bar_id", *SIGNAL_ORIGIN, "close", *schemas.PROVENANCE]
 
     def store(batch: Batch) -> None:
-        earlier = recent.before(batch)
-        last_ids = earlier.groupBy("symbol").agg(F.max("bar_id").alias("last_id"))
-        arrived = lookup_join(bars.usable(batch.rows), last_ids, ["symbol"], "left", spread_by=["bar_id"])
-        is_replay = (F.col("bar_id") <= F.col("last_id")).eqNullSafe(True)
-        replays = arrived.where(is_replay).select(*BAR_HISTORY.names, F.lit("replayed").alias("reject_reason"))
-        quarantine.append_once(bars.unusable(batch.rows).unionByName(replays), batch.label)
-
-        history = _after(earlier, arrived.where(~is_replay))
-        scored = score(bars.arrival_series(history, before=depth), detectors).frame().where("is_new")
-        table.append_once(signal_rows(scored, detectors, ["bar_id", *SIGNAL_ORIGIN]), batch.label)
-        recent.leave(batch, bars.newest_bars(history, depth, "bar_id"))
-
-    run.each_batch(stream_history(spark, source, run.batch_limit), store)
+        arrived = bars.usable(batch.rows)
+        with recent.before(batch, arrived.select(*key)) as earlier:
+            top_ids = earlier.select(*key, "top_id").distinct()
+            new, replays = _split_replays(arrived, top_ids, earlier, table)
+            rejects = bars.unusable(batch.rows).unionByName(replays.withColumn("reject_reason", F.lit("replayed")))
+            quarantine.append_once(rejects, batch.label)
+
+            new = new.withColumns({"arrival": F.col("bar_id"), "is_new": F.lit(True)})
+            history = new.unionByName(earlier.drop("top_id"), allowMissingColumns=True)
+            same_key, newest = Window.partitionBy(*key), bars.newest_bars(history, depth, "arrival", key)
+            marks = {
+                "arrival": F.row_number().over(same_key.orderBy("arrival")) + _BEFORE_ALL_IDS,
+                "top_id": F.greatest("top_id", F.max("bar_id").over(same_key)),
+            }
+            recent.leave(batch, newest.join(top_ids, key, "left").withColumns(marks))
+
+            # The signals come last: a retry that finds them would take its own bars for replays.
+            scored = score(Series.of(history, key, "arrival", before=depth, version=["bar_time"]), detectors)
+            table.append_by_day(signal_rows(scored.frame().where("is_new"), detectors, carry), batch.label)
+
+    run.each_batch(run.bars(spark, source), store)
+
+
+def _split_replays(arrived: DataFrame, top_ids: DataFrame, earlier: DataFrame, table: Table) -> list[DataFrame]:
+    """The bars that are new, and those scored before. Only ids up to a symbol's highest so far are looked up."""
+    doubtful = lookup_join(arrived, top_ids, top_ids.columns[:-1], "inner", spread_by=["bar_id"]).where("bar_id <= top_id")
+    if doubtful.isEmpty():
+        return [arrived, arrived.limit(0)]
+    version = _VERSION.names
+    known = earlier.select(*version).unionByName(table.read_around(_VERSION, doubtful))
+    found = lookup_join(known, doubtful.select(*version).distinct(), version, "semi", spread_by=version).distinct()
+    return [lookup_join(arrived, found, version, how, spread_by=version) for how in ("anti", "semi")]
 
 
 def _mark_late(rows: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -96,15 +126,15 @@ def _each_timely_batch(
     advance: Callable[[Batch, DataFrame, CarriedRows], None],
 ) -> None:
     """Set aside the rows that do not advance their symbol's time, and hand on the rest behind the carried ones."""
-    carried, late = CarriedRows(spark, run, state), run.side_output(spark, "late")
+    carried, late = CarriedRows(spark, run, state, _BY_SYMBOL), run.side_output(spark, "late")
 
     def split(batch: Batch) -> None:
-        earlier = carried.before(batch)
-        with cached(_mark_late(batch.rows, earlier)) as marked:
+        rows = batch.rows.select(*BAR_HISTORY.names)
+        with carried.before(batch, rows.select("symbol")) as earlier, cached(_mark_late(rows, earlier)) as marked:
             late.append_once(marked.where(F.col("late_copies") > 0).drop("on_time"), batch.label)
             advance(batch, _after(earlier, marked.where("on_time")), carried)
 
-    run.each_batch(stream_history(spark, source, run.batch_limit), split, cache=False)
+    run.each_batch(run.bars(spark, source), split, cache=False)
 
 
 def alert_on_anomalies(
@@ -141,11 +171,12 @@ def add_indicators(spark: SparkSession, run: StreamRun, *, source: str, target:
 def forecast_next_close(
     spark: SparkSession, run: StreamRun, *, source: str, target: str, predictor: LinePredictor = LinePredictor()
 ) -> None:
-    """Publish each symbol's line forecast for its next bar. Late bars and corrections take their proper place."""
-    table, windows = open_table(spark, target), CarriedRows(spark, run, schemas.struct(**_BAR))
+    """Keep each symbol's line forecast for its next bar. Late bars and corrections take their proper place."""
+    table, windows = open_table(spark, target), CarriedRows(spark, run, schemas.struct(**_BAR), _BY_SYMBOL)
 
-    def publish(batch: Batch) -> None:
-        newest = bars.newest_bars(_after(windows.before(batch), batch.rows), predictor.window_size)
-        table.publish(next_close_forecasts(windows.leave(batch, newest), predictor))
+    def update(batch: Batch) -> None:
+        with windows.before(batch, batch.rows.select("symbol")) as earlier:
+            newest = windows.leave(batch, bars.newest_bars(_after(earlier, batch.rows), predictor.window_size))
+        table.merge(next_close_forecasts(newest, predictor), _BY_SYMBOL, batch.label)
 
-    run.each_batch(stream_history(spark, source, run.batch_limit), publish, cache=False)
+    run.each_batch(run.bars(spark, source), update, cache=False)

@@ -6,6 +6,7 @@ the result does not depend on how the stream is cut into batches.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickflow import schemas
 from wickflow.functions.times import MINUTE, elapsed, floor_time, shift_time
@@ -13,25 +14,30 @@ from wickflow.operators.bars import usable
 from wickflow.operators.relational import greatest_per_group, top_per_group
 from wickflow.operators.resample import to_candles
 from wickflow.schemas import BAR_HISTORY, BAR_KEY, LONG, TEXT, TIME
-from wickflow.sources.bar_store import stream_history
+from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import open_table
-from wickflow.streaming.runs import Batch, CarriedRows, StreamRun, open_part
+from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
 
 CANDLES = schemas.struct(
     symbol=TEXT, market=TEXT, bucket_start=TIME, **schemas.doubles(*schemas.OHLCV), trades=LONG, bar_count=LONG
 )
 
-_PASSED_KEYS = schemas.struct(symbol=TEXT, bar_time=TIME, received_at=TIME)
+_KEY = schemas.struct(symbol=TEXT, bar_time=TIME)
+# Carried rows note the horizon of their batch: the earliest ``bar_time`` that could still arrive in time.
+_PASSED_KEYS = schemas.struct(symbol=TEXT, bar_time=TIME, horizon=TIME)
+_WAITING_BARS = StructType([*BAR_HISTORY, *schemas.struct(bucket_start=TIME, horizon=TIME)])
 
 
 def _prompt(bars: DataFrame, max_delay: int) -> DataFrame:
     return bars.where(elapsed("bar_time", "received_at") <= max_delay)
 
 
-def _horizon(bars: DataFrame, max_delay: int) -> Column:
-    """The earliest ``bar_time`` that can still arrive in time after ``bars``; null without bars."""
-    newest = bars.agg(F.unix_micros(F.max("received_at"))).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("long") - max_delay)
+def _horizons(carried: CarriedRows, batch: Batch, max_delay: int) -> list[Column]:
+    """The horizon before the batch and after it; null until a bar has arrived."""
+    own = batch.rows.select(shift_time("received_at", -max_delay).alias("own"))
+    both = carried.all_versions(batch).select("horizon").unionByName(own, allowMissingColumns=True)
+    found = both.agg(F.unix_micros(F.max("horizon")), F.unix_micros(F.max(F.coalesce("horizon", "own")))).first()
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in found]
 
 
 def dedupe_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str, max_delay_minutes: int = 60) -> None:
@@ -40,22 +46,20 @@ def dedupe_bars(spark: SparkSession, run: StreamRun, *, source: str, target: str
     Only the keys that can still come again are carried along. Should ``received_at`` ever step back
     beyond them, the bars concerned are looked up in the target itself.
     """
-    table, seen = open_table(spark, target), CarriedRows(spark, run, _PASSED_KEYS)
+    table, seen = open_table(spark, target), CarriedRows(spark, run, _PASSED_KEYS, MergeRule(BAR_KEY))
     max_delay, key = max_delay_minutes * MINUTE, list(BAR_KEY)
 
     def store(batch: Batch) -> None:
-        known = seen.before(batch)
-        passed = top_per_group(batch.rows, key, ["bar_id"], 1).join(known, key, "anti")
-        forgotten = F.col("bar_time") < _horizon(known, max_delay)
-        if not batch.rows.where(forgotten).isEmpty():
-            passed = passed.join(table.read(_PASSED_KEYS).where(forgotten), key, "anti")
-        table.append_once(passed.select(*BAR_HISTORY.names), batch.label)
+        before, after = _horizons(seen, batch, max_delay)
+        forgotten, keys = F.col("bar_time") < before, batch.rows.select(*key)
+        with seen.before(batch, keys, expired=forgotten) as known:
+            passed = top_per_group(batch.rows, key, ["bar_id"], 1).join(known, key, "anti")
+            if not keys.where(forgotten).isEmpty():
+                passed = passed.join(table.read(_KEY).where(forgotten), key, "anti")
+            table.append_once(passed.select(*BAR_HISTORY.names), batch.label)
+        seen.leave(batch, keys.where(F.col("bar_time") >= after).distinct().withColumn("horizon", after))
 
-        keys = known.unionByName(batch.rows.select(*_PASSED_KEYS.names))
-        still_open = keys.where(F.col("bar_time") >= _horizon(keys, max_delay))
-        seen.leave(batch, still_open.groupBy(*key).agg(F.max("received_at").alias("received_at")))
-
-    run.each_batch(_prompt(stream_history(spark, source, run.batch_limit), max_delay), store, cache=False)
+    run.each_batch(_prompt(run.bars(spark, source), max_delay), store, cache=False)
 
 
 def build_candles(
@@ -63,28 +67,25 @@ def build_candles(
 ) -> None:
     """Roll bars up to candles, letting corrections that arrive in time replace their bar.
 
-    A candle is appended to ``target`` once no bar can change it; until then it is in the companion
-    table ``<target>_open``. Bars must come in ``received_at`` order. Any that do not, and so miss
-    their candle, go to the side output ``late``.
+    Each batch updates the candles in ``target`` that its bars fall into. Bars must come in
+    ``received_at`` order. Any that do not, and so miss their candle, go to the side output ``late``.
     """
-    finished, unfinished = open_table(spark, target), open_table(spark, open_part(target))
-    waiting, late = CarriedRows(spark, run, BAR_HISTORY), run.side_output(spark, "late")
-    width, max_delay = minutes * MINUTE, max_delay_minutes * MINUTE
-
-    def settled_after(bars: DataFrame) -> Column:
-        return (shift_time(floor_time("bar_time", width), width) <= _horizon(bars, max_delay)).eqNullSafe(True)
-
-    def candles(bars: DataFrame) -> DataFrame:
-        return to_candles(greatest_per_group(bars, BAR_KEY, "bar_id"), width)
+    # All markets' candles of a bucket are replaced together, since a correction may move a bar between them.
+    rule, width, max_delay = MergeRule(["symbol", "bucket_start"]), minutes * MINUTE, max_delay_minutes * MINUTE
+    table, late = open_table(spark, target), run.side_output(spark, "late")
+    waiting = CarriedRows(spark, run, _WAITING_BARS, rule)
 
     def store(batch: Batch) -> None:
-        earlier = waiting.before(batch)
-        was_settled = settled_after(earlier)
-        if not (missed := batch.rows.where(was_settled)).isEmpty():
+        before, after = _horizons(waiting, batch, max_delay)
+        rows = batch.rows.select(*BAR_HISTORY.names).withColumn("bucket_start", floor_time("bar_time", width))
+        end = shift_time("bucket_start", width)
+        was_settled = (end <= before).eqNullSafe(True)
+        if not (missed := rows.where(was_settled)).isEmpty():
             late.append_once(missed, batch.label)
-        bars = earlier.unionByName(batch.rows.where(~was_settled))
-        is_settled = settled_after(bars)
-        finished.append_once(candles(bars.where(is_settled)), batch.label)
-        unfinished.publish(candles(waiting.leave(batch, bars.where(~is_settled).distinct())))
+        rows = rows.where(~was_settled)
+        with waiting.before(batch, rows.select(*rule.key), expired=was_settled) as earlier:
+            bars = greatest_per_group(earlier.drop("horizon").unionByName(rows), BAR_KEY, "bar_id")
+            table.merge(to_candles(bars, width), rule, batch.label)
+            waiting.leave(batch, bars.where(end > after).withColumn("horizon", after))
 
-    run.each_batch(_prompt(usable(stream_history(spark, source, run.batch_limit)), max_delay), store, cache=False)
+    run.each_batch(_prompt(usable(run.bars(spark, source)), max_delay), store, cache=False)
