@@ -68,7 +68,8 @@ def test_a_lower_id_is_a_replay_only_if_it_was_scored(spark, tmp_path):
         source = land(tmp_path / "bars", rows, BAR_HISTORY)
     run = StreamRun(f"{tmp_path}/home", batch_limit=1)
     scoring.score_signals(spark, run, source=source, target=f"{tmp_path}/signals")
-    counts = dict(open_table(spark, f"{tmp_path}/signals").read(schemas.LIVE_SIGNALS).groupBy("bar_id").count().collect())
+    signals = open_table(spark, f"{tmp_path}/signals").read(schemas.LIVE_SIGNALS)
+    counts = dict(signals.groupBy("bar_id").count().collect())
     assert counts == {number: 1 if 100 <= number < 110 else 3 for number in (5, 6, *range(100, 130))}
     replayed = run.side_output(spark, "quarantine").read(schemas.struct(bar_id=LONG))
     assert sorted(row.bar_id for row in replayed.collect()) == [5, 100, 129]
@@ -80,15 +81,17 @@ def test_a_continuous_chain_ends_as_a_whole(spark, tmp_path):
     with ThreadPoolExecutor() as threads:
         job = threads.submit(chain.run_chain, spark, run, stock_source=frames, **places)
         deadline = time.monotonic() + 120
-        while not (job.done() or (tmp_path / "home/score/checkpoint/commits/0").exists() or time.monotonic() > deadline):
+        scored = tmp_path / "home/score/checkpoint/commits/0"
+        while not (job.done() or scored.exists() or time.monotonic() > deadline):
             time.sleep(0.2)
         spark.streams.active[0].stop()
         job.result()
-    assert not spark.streams.active and open_table(spark, places["signal_table"]).read(schemas.LIVE_SIGNALS).count() == 1
+    assert not spark.streams.active
+    assert open_table(spark, places["signal_table"]).read(schemas.LIVE_SIGNALS).count() == 1
 
     (tmp_path / "file").write_text("")
     with pytest.raises(StreamingQueryException):
-        chain.run_chain(spark, run.stage("again"), stock_source=frames, **places | {"bar_table": f"{tmp_path}/file/bars"})
+        chain.run_chain(spark, run.stage("again"), stock_source=frames, archive=f"{tmp_path}/file/archive", **places)
     assert not spark.streams.active
 
 
@@ -152,7 +155,8 @@ def test_a_batch_of_one_bar_leaves_idle_symbols_alone(spark, tmp_path, job):
     def message(row):
         wire = {name: row[name] for name in ("symbol", "market", *PRICES, "volume")}
         payload = json.dumps({**wire, "timestamp": row["bar_time"].isoformat()})
-        return dict(message_id=row["bar_id"], broker_time=row["received_at"], message_key=row["symbol"], payload=payload)
+        sent = dict(message_id=row["bar_id"], broker_time=row["received_at"])
+        return dict(sent, message_key=row["symbol"], payload=payload)
 
     def rows_written_for(bars):
         takes_messages = job in (process.upsert_bars, monitors.track_feed_sessions, price_board)
@@ -179,12 +183,14 @@ def test_kafka_messages_keep_content_order_and_provenance(spark):
 
 
 def test_kafka_gets_the_callers_options_and_equal_offsets_stay_apart(spark, monkeypatch):
-    places = [(topic, partition, 7, START, None, None, None) for topic in ("coins", "raw.stocks") for partition in (0, 1)]
+    places = [(topic, number, 7, START, None, None, None) for topic in ("coins", "raw.stocks") for number in (0, 1)]
     columns = "key binary, value binary, headers array<struct<key: string, value: binary>>"
-    records, calls = spark.createDataFrame(places, f"topic string, partition int, offset long, timestamp timestamp, {columns}"), []
+    records = spark.createDataFrame(places, f"topic string, partition int, offset long, timestamp timestamp, {columns}")
+    calls = []
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: calls.append(options) or records)
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
-    with session_settings(spark, {"spark.wickflow.kafka.retries": "9", "spark.wickflow.kafka.security.protocol": "SSL"}):
+    settings = {"spark.wickflow.kafka.retries": "9", "spark.wickflow.kafka.security.protocol": "SSL"}
+    with session_settings(spark, settings):
         kafka = topics.open_topics(spark, "kafka://broker.invalid:9092")
     received = kafka.subscribe_raw(TopicNames(raw_crypto="coins"), batch_limit=50)
     kafka.forward(received, "a-0")

@@ -94,7 +94,8 @@ def test_ingest(spark, replay):
     replay(ingest.ingest_feeds, FRAMES, target=replay.target, emit_open=True)
     stocks, crypto = (plain_messages.decode_frames(feed, replay.rows(f"{feed}_frames")) for feed in ("stock", "crypto"))
     messages = FolderTopics(spark, replay.target).read()
-    published = from_published_messages(messages).drop("message_id", "origin").withColumnRenamed("source_id", "frame_id")
+    published = from_published_messages(messages).drop("message_id", "origin")
+    published = published.withColumnRenamed("source_id", "frame_id")
     assert_same(published, stocks[0] + crypto[0], "topic frame_id item_index")
     rejects = replay.side_output("quarantine", feed=TEXT, frame_id=LONG, item_index=schemas.INT, reject_reason=TEXT)
     assert_same(rejects, stocks[1] + crypto[1], "feed frame_id item_index")

@@ -12,7 +12,8 @@ from wickflow.session import session_settings
 from wickflow.workspace import Scratch
 
 # AAA climbs by 1 a minute for ten bars. Then comes one of four times the volume, and one of three times the range.
-CLIMB = [*(bar(n, 100 + n) for n in range(10)), bar(10, 108, volume=400.0), bar(11, 114, open=109.0, high=115.0, low=109.0)]
+CLIMB = [bar(n, 100 + n) for n in range(10)]
+CLIMB += [bar(10, 108, volume=400.0), bar(11, 114, open=109.0, high=115.0, low=109.0)]
 # BBB misses minutes 1 and 2. Minute 3 comes late and twice, and then minute 0 is corrected.
 RAGGED = [
     bar(0, 10, symbol="BBB", bar_id=20),
@@ -106,7 +107,7 @@ def tables(tmp_path_factory):
 @pytest.mark.parametrize("query, condition, columns, expected", CASES, ids=[case[0].__name__ for case in CASES])
 def test_worked_case(spark, tables, query, condition, columns, expected):
     rows = rows_of(query(spark, tables).where(condition).select(*columns.split()))
-    approximate = [[pytest.approx(value) if type(value) in (int, float) else value for value in row] for row in expected]
+    approximate = [[pytest.approx(each) if type(each) in (int, float) else each for each in row] for row in expected]
     assert sorted(list(row.values()) for row in rows) == approximate
 
 

@@ -30,9 +30,8 @@ def backtest(history: DataFrame) -> DataFrame:
         peaks[f"{name}_peak"] = MAX, F.greatest(f"{name}_equity", F.lit(0.0))
     traded = steps.running(**folds).checkpointed().running(**peaks).frame()
     held = _settled(F.log(F.max_by("close", "bar_time") / F.min_by("close", "bar_time")))
-    symbols = traded.groupBy("symbol").agg(
-        F.count("gain").alias("steps"), F.array(*map(_outcome, HOLDS_ON)).alias("outcomes"), held.alias("hold_log_return")
-    )
+    outcomes = F.array(*map(_outcome, HOLDS_ON)).alias("outcomes")
+    symbols = traded.groupBy("symbol").agg(F.count("gain").alias("steps"), outcomes, held.alias("hold_log_return"))
     return symbols.where("steps > 0").select("symbol", F.inline("outcomes"), "hold_log_return")
 
 

@@ -59,7 +59,8 @@ def watched_pairs(watchlists: DataFrame, spans: DataFrame, scratch: Scratch) ->
     distinct = scratch.table(distinct.select("watchlist_id"), "distinct-lists")
     members = scratch.table(lookup_join(members, distinct, ["watchlist_id"], "semi", spread_by=["symbol"]), "lists")
     profile = KeyProfile.measure(members, ["watchlist_id"], work_per_row=_MEETINGS_PER_MEMBER)
-    met = salted_join(_side(members, "a"), _side(members, "b"), ["watchlist_id"], spread_by=["symbol_a"], profile=profile)
+    sides = _side(members, "a"), _side(members, "b")
+    met = salted_join(*sides, ["watchlist_id"], spread_by=["symbol_a"], profile=profile)
     return met.where((F.col("symbol_a") < F.col("symbol_b")) & _overlap()).select("symbol_a", "symbol_b")
 
 

@@ -137,7 +137,7 @@ def only_market_hours(outcomes: DataFrame, zone: str) -> DataFrame:
     judged = {
         "reject_reason": F.when(untimed, "bad_time").otherwise(F.col("reject_reason")),
         "rejected_text": F.when(untimed, F.to_json(F.struct(*WIRE_BAR))).otherwise(F.col("rejected_text")),
-        "is_bar": F.when(is_stock_bar, in_trading_session("bar_time", zone).eqNullSafe(True)).otherwise(F.col("is_bar")),
+        "is_bar": F.col("is_bar") & (~is_stock_bar | in_trading_session("bar_time", zone).eqNullSafe(True)),
     }
     return with_bar_time(outcomes).withColumns(judged).drop("bar_time")
 

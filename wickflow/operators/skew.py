@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructType, TimestampType
 
 MIN_CHUNK_ROWS_SETTING = "spark.wickflow.minChunkRows"
 BROADCAST_BYTES_SETTING = "spark.wickflow.broadcastBytes"
@@ -181,10 +181,10 @@ def salted_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns and arrays against the broadcast allowance."""
+    """Measure a table against the broadcast allowance."""
     allowance = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    texts += [F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    texts += [F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, (ArrayType, StructType))]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(rows.columns) + 1)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= allowance
 

@@ -20,13 +20,14 @@ def hours_around(rows: DataFrame, marks: DataFrame, *, has_versions: bool) -> Da
     marked = marks.select("symbol", period_number("time", HOUR).alias("hour"), "before", "after")
     stock = F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(0)) if has_versions else F.count("bit")
     hours = stocked.unionByName(marked, allowMissingColumns=True).groupBy("symbol", "hour").agg(
-        stock.alias("stock"), F.count("bit").alias("rows"), F.max("before").alias("before"), F.max("after").alias("after")
+        stock.alias("stock"), F.count("bit").alias("rows"), *(F.max(side).alias(side) for side in ("before", "after"))
     )
     forwards, backwards = (Window.partitionBy("symbol").orderBy(order) for order in ("hour", F.desc("hour")))
     start, end = F.col("end") - F.col("stock"), F.col("end")
     wanted_by_later = end > F.min(start - F.col("before")).over(backwards)
     wanted_by_earlier = start < F.max(end + F.col("after")).over(forwards)
-    judged = hours.withColumn("end", F.sum("stock").over(forwards)).withColumn("wanted", wanted_by_later | wanted_by_earlier)
+    counted = hours.withColumn("end", F.sum("stock").over(forwards))
+    judged = counted.withColumn("wanted", wanted_by_later | wanted_by_earlier)
     return judged.where("wanted AND rows > 0").select("symbol", "hour", "rows")
 
 

@@ -67,7 +67,8 @@ class PartitionedFolder:
     def fragmented(self) -> list[str]:
         """The subfolders whose rows would fit into far fewer files."""
         folders = {name: self.folder / name for name in self.folder.names(f"{self.partition_by[0]}=")}
-        return [name for name, each in folders.items() if len(each.names("part-")) > 1 + each.size() / _SMALL_FILE_BYTES]
+        needed = {name: 1 + folder.size() / _SMALL_FILE_BYTES for name, folder in folders.items()}
+        return [name for name, folder in folders.items() if len(folder.names("part-")) > needed[name]]
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add a batch. It is saved whole under its label first, so a retry only moves the files that are left."""

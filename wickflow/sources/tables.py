@@ -60,7 +60,7 @@ class Table(Protocol):
         """Insert or replace many rows by a key that includes ``bar_time``. Rows of other keys stay."""
 
     def merge(self, changes: DataFrame, rule: MergeRule, label: str | None = None) -> None:
-        """Insert or update rows by ``rule``, at a cost that follows ``changes``. A batch that is retried counts once."""
+        """Insert or update rows by ``rule``, at a cost that follows ``changes``. A retried batch counts once."""
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the table's whole content at once."""

@@ -58,7 +58,8 @@ def track_feed_sessions(
     Sessions within ``disorder_hours`` of their key's newest message are in the companion table
     ``<target>_open``, where late messages still extend and join them. Older ones are appended to ``target``.
     """
-    final, recent, late = open_table(spark, target), open_table(spark, open_part(target)), run.side_output(spark, "late")
+    final, recent = open_table(spark, target), open_table(spark, open_part(target))
+    late = run.side_output(spark, "late")
     rule, gap = MergeRule(["feed"]), gap_minutes * MINUTE
     carried, same_feed = CarriedRows(spark, run, _OPEN_SESSIONS, rule), Window.partitionBy("feed")
     in_time = F.isnotnull("broker_time") & ~(elapsed("final_until", "broker_time") <= gap).eqNullSafe(True)
@@ -140,7 +141,8 @@ def alert_on_mismatches(
 
 def _mismatches(with_live: DataFrame, with_backup: DataFrame, apart: int) -> DataFrame:
     """The alerts between the live versions of one table and the backup versions of another."""
-    live = with_live.where("is_live").drop("is_live").toDF(*BAR_KEY, "bar_id", "received_at", "live_close", "live_volume")
+    live = with_live.where("is_live").drop("is_live")
+    live = live.toDF(*BAR_KEY, "bar_id", "received_at", "live_close", "live_volume")
     fetched = with_backup.where("NOT is_live").drop("is_live")
     fetched = fetched.toDF(*BAR_KEY, "backfill_id", "fetched_at", "backup_close", "backup_volume")
     closes_differ = F.abs(F.col("live_close") - F.col("backup_close")) >= quality.PRICE_TOLERANCE

@@ -26,6 +26,8 @@ from wickflow.workspace import cached
 
 _BAR = dict(symbol=TEXT, bar_time=TIME, market=TEXT, bar_id=LONG, **schemas.doubles(*schemas.OHLCV))
 _INDICATOR_STATE = {**schemas.doubles(*indicators.STATE_COLUMNS), "changes_seen": INT}
+# ``arrival`` orders the bars, and ``top_id`` is the highest id that their symbol has had.
+_RECENT_BARS = StructType([*BAR_HISTORY, *schemas.struct(arrival=LONG, top_id=LONG)])
 _VERSION = schemas.struct(symbol=TEXT, bar_time=TIME, bar_id=LONG)
 _BY_SYMBOL = MergeRule(["symbol"])
 _BEFORE_ALL_IDS = -(2**63)
@@ -66,7 +68,7 @@ def score_signals(
     """
     table, quarantine = open_table(spark, target), run.side_output(spark, "quarantine")
     key, depth = ["symbol", "market"] if per_market else ["symbol"], max(reach(detectors), 1)
-    recent = CarriedRows(spark, run, StructType([*BAR_HISTORY, *schemas.struct(arrival=LONG, top_id=LONG)]), MergeRule(key))
+    recent = CarriedRows(spark, run, _RECENT_BARS, MergeRule(key))
     carry = ["bar_id", *SIGNAL_ORIGIN, "close", *schemas.PROVENANCE]
 
     def store(batch: Batch) -> None:
@@ -95,7 +97,8 @@ def score_signals(
 
 def _split_replays(arrived: DataFrame, top_ids: DataFrame, earlier: DataFrame, table: Table) -> list[DataFrame]:
     """The bars that are new, and those scored before. Only ids up to a symbol's highest so far are looked up."""
-    doubtful = lookup_join(arrived, top_ids, top_ids.columns[:-1], "inner", spread_by=["bar_id"]).where("bar_id <= top_id")
+    compared = lookup_join(arrived, top_ids, top_ids.drop("top_id").columns, "inner", spread_by=["bar_id"])
+    doubtful = compared.where("bar_id <= top_id")
     if doubtful.isEmpty():
         return [arrived, arrived.limit(0)]
     version = _VERSION.names
