@@ -38,7 +38,8 @@ def test_forward_backward_equals_the_sum_over_all_paths():
     for number in (0, 2, 3, 4):
         places = np.arange(offsets[number], offsets[number + 1])
         paths = np.array(list(itertools.product(range(3), repeat=len(places))))
-        weights = start[paths[:, 0]] * evidence[places, paths].prod(1) * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        moves = start[paths[:, 0]] * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        weights = moves * evidence[places, paths].prod(1)
         assert np.isclose(found.log_totals[number], np.log(weights.sum()))
         for path, share in zip(paths, weights / weights.sum()):
             states[places, path] += share
@@ -74,7 +75,8 @@ def test_a_training_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     texts = [prose(number, number) for number in range(120)]
     labels = spark.range(200).selectExpr("id AS doc_id", "nullif(id % 3, 2) AS mark")
     bound = SampleBound(rows=40, total_bytes=5000, text_bytes=500)
-    samples = [labelled_sample(documents(spark, texts, parts), labels, "mark", bound, "doc_id", "text") for parts in (1, 5)]
+    tables = documents(spark, texts, 1), documents(spark, texts, 5)
+    samples = [labelled_sample(docs, labels, "mark", bound, "doc_id", "text") for docs in tables]
     chosen, marks = (column.to_pylist() for column in samples[0])
     assert samples[0] == samples[1]
     assert 4500 < sum(map(len, chosen)) <= 5000 and max(map(len, chosen)) <= 500

@@ -36,7 +36,8 @@ def test_scores_equal_the_sum_over_all_state_paths(spark, model):
         words = [*words_of(texts[row["doc_id"]]), None]
         symbols = model.symbols.of(markov._tokens(pa.array([texts[row["doc_id"]]], pa.string()))[0])
         paths = np.array(list(itertools.product(range(3), repeat=len(words))))
-        weights = start[paths[:, 0]] * emissions[symbols, paths].prod(1) * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        moves = start[paths[:, 0]] * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        weights = moves * emissions[symbols, paths].prod(1)
         within = math.prod((counts[word] + 0.5) / model.symbols.weights[symbol] for word, symbol in zip(words, symbols))
         assert row["score"] == pytest.approx(math.log10(weights.sum() * within))
         assert (row["n_tokens"], row["n_known"]) == (len(words), sum(word in counts for word in words))

@@ -49,7 +49,8 @@ class Chains:
             backward = following.dot(transitions.T)
             states[before] *= backward
             ahead[before] *= backward
-        return Expectations(states.take(self._places, axis=0, out=ahead, mode="clip"), pairs * transitions, self._log_totals(scales))
+        in_order = states.take(self._places, axis=0, out=ahead, mode="clip")
+        return Expectations(in_order, pairs * transitions, self._log_totals(scales))
 
     def _forward(self, weights: np.ndarray, start: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """Turn evidence into forward probabilities in place, and return what each row was divided by."""

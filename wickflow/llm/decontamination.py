@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickflow.llm.columns import annotate, cut_spans, document_key, spare_name
+from wickflow.llm.grouping import join_verdicts
 from wickflow.llm.words import NOT_ALPHANUMERIC, Words, split_words, texts_of
-from wickflow.operators.skew import salted_join
-from wickflow.workspace import Scratch
+from wickflow.workspace import Scratch, materialize
 
 _SPAN = "struct<start_word: int, end_word: int, start_byte: int, end_byte: int>"
 
@@ -230,20 +230,20 @@ def _search(docs: DataFrame, benchmark: DataFrame, limits: Limits, doc_id: str,
     fields = f"{found} struct<n_words: long, longest_match: long, spans: array<{_SPAN}>, item_ids: array<string>>"
 
     def scan(shard: int) -> DataFrame:
-        finder = WindowFinder(items.where(F.pmod(F.xxhash64("item_id", "text"), shard_count) == shard).toArrow(), limits)
+        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), shard_count) == shard)
+        finder = WindowFinder(dealt.toArrow(), limits)
         return annotate(docs, text, fields, lambda texts: [finder(texts)])
 
     if shard_count == 1:
         return scan(0)
-    key, merged, row = (spare_name(docs, name) for name in ("_key", "_merged", "_row"))
+    key, tables = spare_name(docs, "_key"), []
     with Scratch() as scratch:
-        scans = (scan(shard).select(document_key(doc_id, text).alias("key"), f"{found}.*") for shard in range(shard_count))
-        # The first scan also supplies the word counts of documents that nothing hits.
-        tables = [scratch.table(rows.where("size(spans) > 0") if later else rows, "hits") for later, rows in enumerate(scans)]
-        combined = _merge_shards(reduce(DataFrame.unionByName, tables).distinct()).toDF(key, merged)
-        combined = scratch.keep(scratch.table(combined, "overlaps"))
-    keyed = docs.withColumns({key: document_key(doc_id, text), row: F.monotonically_increasing_id()})
-    return salted_join(keyed, combined, [key], spread_by=[row]).drop(key, row).withColumnRenamed(merged, found)
+        for shard in range(shard_count):
+            hits = scan(shard).select(document_key(doc_id, text).alias("key"), f"{found}.*")
+            # The first scan also supplies the word counts of documents that nothing hits.
+            tables.append(scratch.table(hits.where("size(spans) > 0") if shard else hits, "hits"))
+        merged = materialize(_merge_shards(reduce(DataFrame.union, tables).distinct()).toDF(key, found), "overlaps")
+    return join_verdicts(docs.withColumn(key, document_key(doc_id, text)), merged, key, "inner").drop(key)
 
 
 def _merge_shards(hits: DataFrame) -> DataFrame:

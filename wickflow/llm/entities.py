@@ -95,7 +95,8 @@ def parse(mention: Column) -> Column:
 
     def case(earlier: Column, form: Form) -> Column:
         whole = rf"\A({form.head})({form.core})({form.tail})\z"
-        parts = (F.regexp_extract(mention, whole, group).alias(name) for group, name in enumerate(("head", "core", "tail"), 1))
+        groups = enumerate(("head", "core", "tail"), 1)
+        parts = (F.regexp_extract(mention, whole, group).alias(name) for group, name in groups)
         return earlier.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), *parts))
 
     return reduce(case, _FORMS + _NAME_FORMS, F)
@@ -111,6 +112,7 @@ def spell_like(kind: Column, core: Column, other: Column) -> Column:
     """The identity ``other``, with the separators or capitals of ``core``."""
     characters = F.split(other, "")
     spaced = F.zip_with(F.split(core, "[0-9A-Z]"), characters, lambda gap, new: F.concat_ws("", gap, new))
-    cased = F.zip_with(F.split(core, ""), characters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
+    capitals = F.transform(F.split(core, ""), lambda old: old != F.lower(old))
+    cased = F.zip_with(capitals, characters, lambda capital, new: F.when(capital, F.upper(new)).otherwise(new))
     respelled = F.when(kind.isin(*NUMBERED), spaced).when(kind.isin(*CASELESS), cased).otherwise(characters)
     return F.array_join(respelled, "")

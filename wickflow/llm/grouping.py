@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickflow.operators.skew import fits_broadcast
 from wickflow.workspace import Scratch
 
 _MIN_LANE_ROWS = 200
@@ -16,6 +17,15 @@ _MAX_LARGE_GROUPS = 100_000
 _OUTPUT_ROWS = 10_000
 
 
+def join_verdicts(docs: DataFrame, verdicts: DataFrame, key: str, how: str) -> DataFrame:
+    """Join documents to a stored table with at most one row for each, and leave them in place if it measures small.
+
+    The ``key`` includes the id, so copies of a text do not meet. Should whole rows repeat in bulk,
+    Spark's adaptive execution splits their partition, as neither side comes partitioned.
+    """
+    return docs.join(F.broadcast(verdicts) if fits_broadcast(verdicts) else verdicts, key, how)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored table that has one row per ``key`` and counts their number in ``size``.
 
@@ -53,20 +63,37 @@ def in_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def covering_tiles(blocked: DataFrame) -> DataFrame:
-    """The ``block`` and ``tiles`` of each member, such that any two meet in a tile unless both are settled."""
+    """The ``tiles`` of each member, such that any two meet in one unless both are settled.
+
+    A tile holds two blocks or one. A member's ``block`` is the number of the tile that its block has alone.
+    """
     draw, open_blocks = F.xxhash64("key"), F.col("open_blocks")
     block = F.when(F.col("settled"), open_blocks + F.pmod(draw, F.col("blocks") - open_blocks))
     block = block.otherwise(F.pmod(draw, open_blocks))
     partners = F.sequence(F.lit(0), F.when(F.col("settled"), open_blocks).otherwise(F.col("blocks")) - 1)
-    tiles = F.transform(partners, lambda other: F.xxhash64("group", F.least(block, other), F.greatest(block, other)))
-    return blocked.select("key", block.alias("block"), tiles.alias("tiles"))
 
+    def tile(other: Column) -> Column:
+        return F.xxhash64("group", F.least(block, other), F.greatest(block, other))
+
+    return blocked.select("key", tile(block).alias("block"), F.transform(partners, tile).alias("tiles"))
+
+
+def scattered_tiles(blocked: DataFrame, deals: int, seed: int = 0) -> DataFrame:
+    """Like :func:`covering_tiles` at linear cost: a group of several blocks is only dealt ``deals`` times at random."""
+
+    def tile(deal: Column) -> Column:
+        return F.xxhash64("group", deal, F.pmod(F.xxhash64("key", deal, F.lit(seed)), "blocks"))
 
-def scattered_tiles(blocked: DataFrame, deals: int) -> DataFrame:
-    """Like :func:`covering_tiles` at linear cost: a group of several blocks is only dealt at random ``deals`` times."""
     numbers = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, deals).otherwise(1))
-    tiles = F.transform(numbers, lambda deal: F.xxhash64("group", deal, F.pmod(F.xxhash64("key", deal), "blocks")))
-    return blocked.select("key", F.lit(0).cast("long").alias("block"), tiles.alias("tiles"))
+    return blocked.select("key", F.transform(numbers, tile).alias("tiles"))
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a symmetric matrix of links: the first row of each component, beside each of its other rows."""
+    rows = roots = np.arange(len(linked))
+    while ((least := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
+        roots = least[least]
+    return roots[roots != rows], rows[roots != rows]
 
 
 def compare_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], Sequence], schema: StructType) -> DataFrame:

@@ -86,7 +86,8 @@ class ByteNetwork:
             update, reset, slopes = gates[:, :units], gates[:, units:], by_input[step]
             by_state = from_readout[step] + carried
             by_candidate = by_state * update * (1 - np.abs(candidate)) ** 2
-            slopes[:] = np.concatenate([by_state * (candidate - states[step]), by_candidate * recalled, by_candidate], 1)
+            by_update, by_reset = by_state * (candidate - states[step]), by_candidate * recalled
+            np.concatenate([by_update, by_reset, by_candidate], axis=1, out=slopes)
             slopes[:, : 2 * units] *= 0.5 * (1 - np.abs(2 * gates - 1)) ** 2
             by_memory[step] = slopes
             by_memory[step, :, 2 * units :] *= reset
@@ -189,7 +190,7 @@ def train(
     text: str = "text",
 ) -> LanguageModel:
     """Fit a network of ``units`` each way on a sample of the documents with a language, within ``bound``."""
-    labelled = docs.select(F.xxhash64(doc_id, label).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
+    labelled = docs.select(F.xxhash64(doc_id, label), text, label).toDF("id", "text", "label")
     sample, marks = labelled_sample(labelled, labelled, "label", bound, "id", "text")
     languages, classes = np.unique(marks.cast(pa.string()).to_pylist(), return_inverse=True)
     random, texts = np.random.default_rng(0), texts_of(sample)

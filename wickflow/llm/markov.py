@@ -100,7 +100,8 @@ class MarkovModel:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "likelihoods")
 
         # A rare token first counts as unseen. Those in the table then gain what their counts add.
-        uses = salted_join(scored.select("row", F.explode("rare").alias("token")), self.rare, ["token"], spread_by=["row"])
+        uses = scored.select("row", F.explode("rare").alias("token"))
+        uses = salted_join(uses, self.rare, ["token"], spread_by=["row"])
         gain = F.log10(F.col("count") / PSEUDO_COUNT + 1)
         gains = uses.groupBy("row").agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
         scored = scored.withColumn("rare", F.size("rare")).join(gains, "row", "left").fillna(0, ["seen", "gain"])
@@ -114,7 +115,9 @@ class MarkovModel:
         )
 
 
-def train(docs: DataFrame, states: int = 8, passes: int = 3, max_symbols: int = 2**16, text: str = "text") -> MarkovModel:
+def train(
+    docs: DataFrame, states: int = 8, passes: int = 3, max_symbols: int = 2**16, text: str = "text"
+) -> MarkovModel:
     """Count all tokens of ``docs``, and run ``passes`` of Baum-Welch over all of them.
 
     The states are first told apart on about 200,000 tokens, which saves dozens of passes. Long texts
@@ -212,7 +215,7 @@ def _corpus_counts(runs: DataFrame, parameters: Parameters) -> tuple[Parameters,
 
     partial = runs.mapInArrow(count, ", ".join(["row long", *(f"{name} float" for name in names)]))
     with Scratch() as scratch:
-        summed = scratch.table(partial.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)), "counts").toArrow()
+        summed = scratch.table(partial.groupBy("row").sum(*names).toDF("row", *names), "counts").toArrow()
     totals = np.zeros(shape)
     totals[summed["row"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
     return Parameters(totals[1], totals[2 : 2 + states], totals[2 + states :]), float(totals[0, 0])

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickflow.llm.columns import annotate, cut_spans, document_key, spare_name
-from wickflow.llm.grouping import join_groups
-from wickflow.operators.skew import salted_join
+from wickflow.llm.grouping import join_groups, join_verdicts
 from wickflow.workspace import Scratch
 
 LINES = re.compile(rb"\n\s*\n|\n")
@@ -44,7 +43,7 @@ def remove_repeats(
     Null texts stay null, blank units stay, and a text that loses everything becomes empty. Rows equal
     in id and text are one document and get equal results. A digest decides between other ties.
     """
-    key, row = spare_name(docs, "_key"), spare_name(docs, "_row")
+    key = spare_name(docs, "_key")
     rank = F.col(doc_id) if rank is None else rank
     order = F.struct(F.isnull(rank).alias("unranked"), rank.alias("rank"), F.col(doc_id).alias("id"))
     texts = docs.select(order.alias("order"), document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
@@ -62,8 +61,8 @@ def remove_repeats(
         later = join_groups(dealt, firsts, "digest", spread_by="row").where("key != first.key OR start != first.start")
         spans = scratch.keep(scratch.table(_runs(later, min_words), "repeats")).toDF(key, "removed_spans")
 
-    keyed = docs.drop("removed_spans").withColumns({key: document_key(doc_id, text), row: F.monotonically_increasing_id()})
-    marked = salted_join(keyed, spans, [key], "left", spread_by=[row]).drop(key, row)
+    keyed = docs.drop("removed_spans").withColumn(key, document_key(doc_id, text))
+    marked = join_verdicts(keyed, spans, key, "left").drop(key)
     removed = F.coalesce("removed_spans", F.array())
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut_spans(marked, text, removed).withColumns({"removed_spans": removed, "removed_chars": length})
@@ -75,7 +74,8 @@ def _units(data: bytes, separator: re.Pattern) -> Iterator[tuple]:
     for end_byte in [*(found.end() for found in separator.finditer(data)), len(data)]:
         unit = data[start_byte:end_byte].decode(errors="replace")
         if words := unicodedata.normalize("NFKC", unit).casefold().split():
-            yield xxhash.xxh3_128_digest(" ".join(words).encode()), start, start + len(unit), start_byte, end_byte, len(words)
+            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
+            yield digest, start, start + len(unit), start_byte, end_byte, len(words)
         start, start_byte = start + len(unit), end_byte
 
 

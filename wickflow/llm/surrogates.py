@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from wickflow.llm import entities
 from wickflow.llm.columns import document_key, spare_name
+from wickflow.llm.grouping import join_groups, join_verdicts
 from wickflow.operators.relational import with_columns_once
-from wickflow.operators.skew import lookup_join
 from wickflow.workspace import Scratch
 
 _DRAWS_PER_ROUND = 4
 _ROUNDS_IN_FORMAT = 3
 
 # Characters that may stand in for each other: digits, then vowels and consonants by script.
-_LOWER_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+_LOWER_ALPHABETS = "aeiou bcdfghjklmnpqrstvwxyz аеиоуыэюя бвгджзклмнпрстфхцчш αεηιουω βγδζθκλμνξπρστφχψ".split()
 _ALPHABETS = ("0123456789", *_LOWER_ALPHABETS, *(letters.upper() for letters in _LOWER_ALPHABETS))
 # What stands in for a script's other letters.
 _OTHER_LETTERS = {"Latin": "áàäéèêíóöúü", "Cyrillic": "ёйщь", "Greek": "άέήίόύώ"}
@@ -44,19 +44,19 @@ def replace_entities(
     Texts without entities, null ones among them, are unchanged. Equal texts get equal results. The
     plan holds values derived from ``key``, so guard event logs as you guard the key.
     """
-    helpers = [spare_name(docs, name) for name in ("_document", "_row", "_names", "_fills", "_kinds")]
-    document, row, names, fills, kinds = helpers
+    helpers = [spare_name(docs, name) for name in ("_document", "_names", "_fills", "_kinds")]
+    document, names, fills, kinds = helpers
     with Scratch() as scratch:
-        mentions = _mentions(docs.select(document_key(doc_id, text).alias("document"), F.col(text).alias("text")), scratch)
-        table = surrogate_table(mentions, key, scratch)
-        replaced = lookup_join(mentions, table, ["kind", "identity"], "inner", spread_by=["document", "place"])
+        mentions = _mentions(docs.select(document_key(doc_id, text), text).toDF("document", "text"), scratch)
+        entity = F.concat_ws(":", "kind", "identity").alias("entity")
+        table = surrogate_table(mentions, key, scratch).select(entity, "size", "surrogate")
+        replaced = join_groups(mentions.select("*", entity), table, "entity", spread_by="document")
         core = entities.spell_like(F.col("kind"), F.col("core"), F.col("surrogate"))
         ordered = F.sort_array(F.collect_list(F.struct("place", "kind", F.concat("head", core, "tail").alias("fill"))))
         edits = replaced.groupBy("document").agg(F.max("names"), ordered["fill"], ordered["kind"])
         edits = scratch.keep(scratch.table(edits.toDF(document, names, fills, kinds), "surrogates"))
 
-    keyed = docs.withColumns({document: document_key(doc_id, text), row: F.monotonically_increasing_id()})
-    edited = lookup_join(keyed, edits, [document], "left", spread_by=[row])
+    edited = join_verdicts(docs.withColumn(document, document_key(doc_id, text)), edits, document, "left")
     between = F.split(F.col(text), entities.mention_pattern(F.col(names)))
     rewritten = F.array_join(F.zip_with(between, fills, lambda plain, fill: F.concat_ws("", plain, fill)), "")
     edited = edited.withColumn(text, F.when(F.col(fills).isNull(), F.col(text)).otherwise(rewritten))
@@ -66,13 +66,13 @@ def replace_entities(
 
 
 def surrogate_table(found: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """A different ``surrogate`` for each distinct ``kind`` and ``identity`` of ``found``.
+    """A different ``surrogate`` for each distinct ``kind`` and ``identity`` of ``found``, and its number of rows.
 
     Given names are rotated within their list, which cannot collide. Other entities draw until they
     get a free value, and the least identity wins a contested one. If a format has so few values that
     twelve draws fail, further draws grow longer.
     """
-    real = scratch.table(found.select("kind", "identity").distinct(), "entities")
+    real = scratch.table(found.groupBy("kind", "identity").agg(F.count("*").alias("size")), "entities")
     is_given = F.col("kind") == "given_name"
     settled = real.where(is_given).withColumn("surrogate", _rotated_names(key)[F.col("identity")])
     pending = real.where(~is_given)
@@ -80,12 +80,13 @@ def surrogate_table(found: DataFrame, key: bytes, scratch: Scratch) -> DataFrame
         if pending.isEmpty():
             return settled
         draws = pending.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_ROUND))))
-        draws = with_columns_once(draws, {"seed": _hmac(key, F.concat_ws(":", "kind", F.lit(number), "draw", "identity"))})
-        draws = with_columns_once(draws, {"surrogate": _candidate(max(0, number + 1 - _ROUNDS_IN_FORMAT))}).drop("seed")
-        taken = real.toDF("kind", "surrogate").union(settled.select("kind", "surrogate"))
+        seed = _hmac(key, F.concat_ws(":", "kind", F.lit(number), "draw", "identity"))
+        candidate = _candidate(extra=max(0, number + 1 - _ROUNDS_IN_FORMAT))
+        draws = with_columns_once(with_columns_once(draws, {"seed": seed}), {"surrogate": candidate})
+        taken = settled.select("kind", "surrogate").union(real.select("kind", "identity"))
         free = draws.join(taken, ["kind", "surrogate"], "anti").groupBy("kind", "surrogate")
-        won = free.agg(F.min(F.struct("identity", "draw")).alias("winner")).select("kind", "surrogate", "winner.*")
-        won = won.groupBy("kind", "identity").agg(F.min_by("surrogate", "draw").alias("surrogate"))
+        won = free.agg(F.min(F.struct("identity", "draw", "size")).alias("best")).select("kind", "surrogate", "best.*")
+        won = won.groupBy("kind", "identity", "size").agg(F.min_by("surrogate", "draw").alias("surrogate"))
         won = scratch.table(won, "drawn")
         settled = settled.unionByName(won)
         pending = scratch.table(pending.join(won, ["kind", "identity"], "anti"), "pending")
@@ -129,7 +130,7 @@ def _candidate(extra: int) -> Column:
         F.when(kind == "ipv4", _address(original, extra))
         .when(kind == "card", _with_luhn_digit(F.concat(F.left(original, F.lit(1)), F.substr(drawn, F.lit(3)))))
         .when(kind == "iban", _with_iban_digits(F.left(original, F.lit(2)), F.substr(drawn, F.lit(5))))
-        .when(kind.isin("phone", "national_id"), F.concat(_draw(F.lit(-1), 2, 8).cast("string"), F.substr(drawn, F.lit(2))))
+        .when(kind.isin("phone", "national_id"), F.overlay(drawn, _draw(F.lit(-1), 2, 8).cast("string"), 1))
         .otherwise(drawn)
     )
 
