@@ -190,9 +190,7 @@ def _distinct_sets(
     # A partner must have ``percent`` of a set's shingles. To find enough that nobody else has, and so
     # to prove that there is none, a slice of the shingle domain will usually do.
     sliced = scratch.table(_with_sets(texts, scheme, min(1.0, (100 - scheme.percent) / 60)), "slices")
-    holders = sliced.where(takes_part).select(key, F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
-    own = scratch.table(alone.groupBy("key").agg(F.count("*").alias("own")), "own-shingles")
+    own = _own_counts(sliced.where(takes_part).select(key, F.explode("shingles").alias("shingle")), scratch)
 
     row = F.monotonically_increasing_id()
     digest = F.when(takes_part, F.col("digest")).otherwise(F.col("row").cast("string").cast("binary"))
@@ -210,6 +208,15 @@ def _distinct_sets(
     return rows, classes, scratch.table(sets, "shingles")
 
 
+def _own_counts(holdings: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many shingles each ``key`` alone holds. This is the largest shuffle, so it is done half at a time."""
+    halves = []
+    for half in ("shingle < 0", "shingle >= 0"):
+        holders = holdings.where(half).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+        halves.append(scratch.table(holders.where("key = last").groupBy("key").count(), "own-shingles"))
+    return DataFrame.union(*halves).groupBy("key").agg(F.sum("count").alias("own"))
+
+
 def _with_sets(texts: DataFrame, scheme: PartEnum, domain_share: float = 1.0) -> DataFrame:
     """Replace the text by the digest and size of its set, and its shingles within a share of the domain."""
 
