@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickflow.llm.columns import annotate, spare_name
-from wickflow.llm.grouping import compare_tiles, covering_tiles, in_blocks, join_groups, scattered_tiles
+from wickflow.llm.grouping import (
+    compare_tiles,
+    covering_tiles,
+    in_blocks,
+    join_groups,
+    join_verdicts,
+    scattered_tiles,
+    spanning_links,
+)
 from wickflow.llm.ragged import from_lists, offsets_of, owners_of, portions, ranges, sums, to_lists
 from wickflow.llm.words import mix, split_words, texts_of
 from wickflow.operators.components import component_roots
-from wickflow.operators.skew import lookup_join
 from wickflow.workspace import Scratch, materialize
 
 _BLOCK_SETS = 256
@@ -127,7 +134,7 @@ def similarity_classes(
         rows, classes, sets = _distinct_sets(docs, scheme, doc_id, text, scratch)
         roots = _connect(_candidate_groups(sets, scheme, scratch), sets, scheme, scratch)
         rooted = roots.select("high.*", F.col("low.id").alias("root"))
-        classes = classes.join(rooted, ["id", "key"], "left").select("digest", "size", "root", F.col("id").alias("first"))
+        classes = classes.join(rooted, ["id", "key"], "left").selectExpr("digest", "size", "root", "id AS first")
         rows, classes = scratch.keep(rows), scratch.keep(scratch.table(classes, "classes"))
     return join_groups(rows, classes, "digest", spread_by="row", how="left").select(
         F.col("id").alias(doc_id),
@@ -171,12 +178,10 @@ def drop_near_duplicates(
     classes = similarity_classes(named, scheme, name, text)
     verdicts = classes.groupBy(name).agg(F.count_if(F.col(name) == F.col("component_id")).alias(copies))
     exceptions = materialize(verdicts.where(F.col(copies) != 1), "duplicates")
-    dealt = named.withColumn(copies, F.monotonically_increasing_id())
-    single = lookup_join(dealt, exceptions.select(name), [name], "anti", spread_by=[copies])
-    repeated = exceptions.where(F.col(copies) > 1).select(name)
+    kept, repeated = join_verdicts(named, exceptions, name, "anti"), exceptions.where(F.col(copies) > 1)
     if not repeated.isEmpty():
-        single = single.unionByName(lookup_join(dealt, repeated, [name], "semi", spread_by=[copies]).dropDuplicates([name]))
-    return single.drop(name, copies)
+        kept = kept.unionByName(join_verdicts(named, repeated, name, "semi").dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def _distinct_sets(
@@ -201,8 +206,7 @@ def _distinct_sets(
 
     reachable = 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= scheme.percent * F.col("n_shingles")
     wanted = scratch.table(classes.join(own, "key", "left").where(reachable).select("id", "key"), "suspects")
-    dealt = texts.withColumn("row", row)
-    chosen = lookup_join(dealt, wanted.select("id"), ["id"], "semi", spread_by=["row"])
+    chosen = join_verdicts(texts, wanted.select("id"), "id", "semi")
     sets = _with_sets(chosen, scheme).select("id", key, "shingles").dropDuplicates(["id", "key"])
     sets = sets.join(wanted, ["id", "key"], "semi").select("key", F.struct("id", "key").alias("node"), "shingles")
     return rows, classes, scratch.table(sets, "shingles")
@@ -272,16 +276,12 @@ def _connect(members: DataFrame, sets: DataFrame, scheme: PartEnum, scratch: Scr
     second compares those outside their group's largest component with the whole group.
     """
 
-    def spanning_links(tile: pa.RecordBatch) -> list:
+    def connect_tile(tile: pa.RecordBatch) -> list:
         nodes, overlaps, unions = _overlaps(tile)
-        linked, roots = 100 * overlaps >= scheme.percent * unions, np.arange(len(nodes))
-        while ((least := np.where(linked, roots, len(roots)).min(axis=1)) < roots).any():
-            roots = least[least]
-        others = np.flatnonzero(roots != np.arange(len(roots)))
-        return [nodes.take(roots[others]), nodes.take(others)]
+        return [nodes.take(ends) for ends in spanning_links(100 * overlaps >= scheme.percent * unions)]
 
     def links_within(tiles: DataFrame) -> DataFrame:
-        return compare_tiles(tiles.join(sets, "key"), spanning_links, _link_schema(sets))
+        return compare_tiles(tiles.join(sets, "key"), connect_tile, _link_schema(sets))
 
     blocked = scratch.table(in_blocks(members, scratch), "blocks")
     roots = component_roots(scratch.table(links_within(scattered_tiles(blocked, deals=2)).distinct(), "links"))
@@ -290,7 +290,7 @@ def _connect(members: DataFrame, sets: DataFrame, scheme: PartEnum, scratch: Scr
         return roots
 
     rooted = roots.select(F.col("high.key").alias("key"), F.col("low.key").alias("root"))
-    placed = crowded.join(rooted, "key", "left").select("group", "key", "share", F.coalesce("root", "key").alias("root"))
+    placed = crowded.join(rooted, "key", "left").selectExpr("group", "key", "share", "coalesce(root, key) AS root")
     placed = scratch.table(placed, "placed")
     parts = placed.groupBy("group", "root").count().groupBy("group")
     cores = parts.agg(F.max(F.struct("count", "root"))["root"].alias("core"), F.sum("count").alias("size"))
