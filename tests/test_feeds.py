@@ -106,7 +106,8 @@ def test_rebuild(spark, data_dir):
 
 def test_live_chain(spark, data_dir):
     live = [{**bar, "origin": "live", "source_id": bar["frame_id"]} for bar in published(data_dir, *FEEDS)]
-    fetched = [row for row in read_rows(data_dir, "backfill_bars") if row["market"] in FEEDS]
+    fetched = read_rows(data_dir, "backfill_bars")
+    fetched = [row for row in fetched if row["market"] in FEEDS and row["symbol"] is not None]
     fetched = [{**row, "origin": "backup", "source_id": row["backfill_id"], "item_index": 0} for row in fetched]
     ordered = sorted(live + fetched, key=lambda bar: (bar["origin"] == "backup", bar["source_id"], bar["item_index"]))
     usable = plain_series.arrivals([{**bar, "bar_id": number} for number, bar in enumerate(plain.enrich(ordered))])
