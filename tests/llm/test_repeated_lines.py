@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import read_rows, rows_of
 from wickflow.llm import queries
 from wickflow.llm.repeated_lines import PARAGRAPHS, remove_repeats
@@ -34,7 +34,7 @@ def test_the_first_occurrence_stays_and_offsets_point_into_the_original(spark):
     result = remove_repeats(documents(spark, texts), min_words=1)
     assert texts_of(result) == ["Größe one\nshared  Line\nown\n", "星 é\r\nﬁn\nlast", ""]
     (row,) = rows_of(result.where("doc_id = 1"))
-    assert row["removed_spans"] == [dict(start=5, end=21, start_byte=8, end_byte=24, words=2)]
+    assert row["removed_spans"] == [dict(start=5, end=21, start_byte=8, end_byte=24)]
     assert row["removed_chars"] == 16
 
 
@@ -51,7 +51,19 @@ def test_paragraphs_and_a_rank_of_the_callers(spark):
 
 def test_a_line_that_most_documents_hold_stays_once(spark, routes):
     texts = [f"{prose(number, 8)}\n{prose('footer', 60)}" for number in range(700)]
-    assert texts_of(remove_repeats(documents(spark, texts))) == list(one_pass(texts))
+    assert texts_of(remove_repeats(documents(spark, texts), passage_words=None)) == list(one_pass(texts))
+
+
+def test_a_long_passage_is_cut_from_within_a_line_and_a_short_one_is_not(spark):
+    passages = [prose(f"passage {number}", length) for number, length in enumerate([29, 50, 51, 200] * 10)]
+    texts = [f"é{copy} {passage} {copy}" for copy in "ab" for passage in passages]
+    rows = sorted(rows_of(remove_repeats(documents(spark, [*texts, "echo " * 500]))), key=lambda row: row["doc_id"])
+    assert [row["text"] for row in rows[:40]] == texts[:40] and 30 <= len(rows.pop()["text"].split()) < 75
+    for row, text, passage in zip(rows[40:], texts[40:], passages):
+        removed = "".join(text[span["start"] : span["end"]] for span in row["removed_spans"])
+        assert removed.strip() in passage and row["text"] == text.replace(removed, "")
+        length = len(passage.split())
+        assert len(removed.split()) >= max(30, length - 40) if length >= 50 else not removed
 
 
 def test_odd_rows(spark):
@@ -62,6 +74,21 @@ def test_odd_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_query_equals_one_pass_in_order(spark, sample_dir):
+def test_the_sample_equals_one_pass_in_order(spark, sample_dir):
     texts = texts_of(read_rows(sample_dir, "documents"))
-    assert texts_of(queries.documents_without_repeats(spark, sample_dir)) == list(one_pass(texts)) != texts
+    assert texts_of(remove_repeats(documents(spark, texts), passage_words=None)) == list(one_pass(texts)) != texts
+
+
+def test_the_query_shortens_just_the_documents_with_something_seen_before(spark, sample_dir):
+    texts, seen = texts_of(read_rows(sample_dir, "documents")), set()
+
+    def repeats(words, length):
+        runs, before = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)], len(seen)
+        seen.update(runs)
+        return len(seen) < before + len(runs)
+
+    results = texts_of(queries.documents_without_repeats(spark, sample_dir))
+    for text, by_lines, result in zip(texts, one_pass(texts), results, strict=True):
+        may_be_cut, must_be_cut = repeats(words_of(text), 30), repeats(words_of(text), 50)
+        assert len(result) <= len(by_lines) and (may_be_cut or result == by_lines)
+        assert not must_be_cut or len(words_of(result)) < len(words_of(text))

@@ -2,12 +2,17 @@
 
 Units are normalised and hashed, and only their digests are shuffled. The first occurrence of a digest
 is found by a partial aggregate, so a line that a third of the corpus holds is no burden.
+
+A passage that is pasted into the middle of a line changes no whole line. So that it is caught too, some
+stretches of words are units as well. Their own hashes choose them, wherever they stand, as in Schleimer,
+Wilkerson and Aiken, "Winnowing" (2003).
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -15,76 +20,134 @@ from pyspark.sql import functions as F
 
 from wickflow.llm.columns import annotate, cut_spans, document_key, spare_name
 from wickflow.llm.grouping import join_groups, join_verdicts
-from wickflow.workspace import Scratch
+from wickflow.llm.ragged import to_lists
+from wickflow.llm.words import Texts, mix, split_words, texts_of
+from wickflow.workspace import Scratch, materialize
 
 LINES = re.compile(rb"\n\s*\n|\n")
 PARAGRAPHS = re.compile(rb"\n\s*\n")
 
-_SPAN = "start: int, end: int, start_byte: int, end_byte: int, words: int"
+_SPAN = ("start", "end", "start_byte", "end_byte")
+_UNIT = "digest: long, check: int, words: int, start: int, end: int, start_byte: int, end_byte: int"
 
 
 def remove_repeats(
     docs: DataFrame,
     separator: re.Pattern = LINES,
     min_words: int = 5,
+    passage_words: int | None = 50,
     rank: Column | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Keep the first occurrence of each unit of text, and cut out the others with the separator after them.
 
-    Units are equal if they differ only in case, spacing and Unicode compatibility forms. The first
+    Lines are equal if they differ only in case, spacing and Unicode compatibility forms. The first
     is that with the least ``rank`` (by default the id, nulls last), then id, then place in its text.
-    Short lines repeat by chance, so a run of repeated units stays if it has under ``min_words`` words.
+    Short lines repeat by chance, so a run of repeated ones stays if it has under ``min_words`` words.
+
+    A repeat of ``passage_words`` words or more is cut even within lines, but for some words at its
+    ends; one of under three fifths of that length is not. None leaves it at whole units.
 
     Every row is returned with its shortened text, ``removed_chars`` and ``removed_spans``. A span has
-    its ``start`` and ``end`` in the original text, in characters and in bytes, and its ``words``.
+    its ``start`` and ``end`` in the original text, in characters and in bytes.
 
     Null texts stay null, blank units stay, and a text that loses everything becomes empty. Rows equal
     in id and text are one document and get equal results. A digest decides between other ties.
     """
-    key = spare_name(docs, "_key")
-    rank = F.col(doc_id) if rank is None else rank
+    key, rank = spare_name(docs, "_key"), F.col(doc_id) if rank is None else rank
     order = F.struct(F.isnull(rank).alias("unranked"), rank.alias("rank"), F.col(doc_id).alias("id"))
-    texts = docs.select(order.alias("order"), document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(order, document_key(doc_id, text), text).toDF("order", "key", "text")
 
     def split(chunk: pa.Array) -> list:
-        return [[list(_units(data or b"", separator)) for data in chunk.cast(pa.large_binary()).to_pylist()]]
+        return [_units(texts_of(chunk), separator, passage_words)]
 
-    units = annotate(texts, "text", f"units array<struct<digest: binary, {_SPAN}>>", split)
     with Scratch() as scratch:
-        units = scratch.table(units.select("order", "key", F.inline("units")), "units")
-        place = F.struct("order", "key", "start")
-        firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-        firsts = scratch.table(firsts.where("size > 1"), "first-units")
-        dealt = units.withColumn("row", F.monotonically_increasing_id())
-        later = join_groups(dealt, firsts, "digest", spread_by="row").where("key != first.key OR start != first.start")
-        spans = scratch.keep(scratch.table(_runs(later, min_words), "repeats")).toDF(key, "removed_spans")
+        hashed = annotate(texts, "text", f"units array<struct<{_UNIT}>>", split).drop("text")
+        hashed = scratch.table(hashed.withColumn("row", F.monotonically_increasing_id()), "units")
+        spans = materialize(_runs(_later_units(hashed, scratch), min_words), "repeats").toDF(key, "removed_spans")
 
     keyed = docs.drop("removed_spans").withColumn(key, document_key(doc_id, text))
-    marked = join_verdicts(keyed, spans, key, "left").drop(key)
-    removed = F.coalesce("removed_spans", F.array())
+    marked, removed = join_verdicts(keyed, spans, key, "left").drop(key), F.coalesce("removed_spans", F.array())
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut_spans(marked, text, removed).withColumns({"removed_spans": removed, "removed_chars": length})
 
 
-def _units(data: bytes, separator: re.Pattern) -> Iterator[tuple]:
-    """The digest, ranges and word count of each unit that is not blank."""
-    start = start_byte = 0
-    for end_byte in [*(found.end() for found in separator.finditer(data)), len(data)]:
-        unit = data[start_byte:end_byte].decode(errors="replace")
-        if words := unicodedata.normalize("NFKC", unit).casefold().split():
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-            yield digest, start, start + len(unit), start_byte, end_byte, len(words)
-        start, start_byte = start + len(unit), end_byte
+def _later_units(hashed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The units that an equal one precedes. Digests are counted first, so that only repeated ones carry a rank."""
+    units = hashed.select("row", F.inline("units"))
+    counts = scratch.table(units.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1"), "digests")
+    repeated = join_groups(units, counts, "digest", spread_by="row").join(hashed.drop("units"), "row")
+    repeated = scratch.table(repeated.drop("size").withColumn("unit", F.struct("digest", "check")), "repeated-units")
+    firsts = repeated.groupBy("unit").agg(F.min(F.struct("order", "key", "end")), F.count("*"))
+    firsts = scratch.table(firsts.toDF("unit", "first", "size"), "first-units")
+    return join_groups(repeated, firsts, "unit", spread_by="row").where("key != first.key OR start >= first.end")
 
 
 def _runs(units: DataFrame, min_words: int) -> DataFrame:
-    """Merge each document's adjacent units into spans, and list those that are long enough."""
-    ordered = Window.partitionBy("key").orderBy("start")
-    units = units.select("key", "start", "end", "start_byte", "end_byte", "words").distinct()
-    units = units.withColumn("opens", ~F.lag("end").over(ordered).eqNullSafe(F.col("start")))
+    """Merge each document's adjacent and overlapping units into spans, and list those that are long enough."""
+    ordered = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    units = units.select("key", "words", *_SPAN).distinct().withColumn("opens", F.col("start") > reached)
     runs = units.withColumn("run", F.count_if("opens").over(ordered)).groupBy("key", "run")
-    span = F.struct(F.min("start"), F.max("end"), F.min("start_byte"), F.max("end_byte"), F.sum("words"))
-    spans = runs.agg(span.cast(f"struct<{_SPAN}>").alias("span")).where(F.col("span.words") >= min_words)
+    span = F.struct(*((F.min if name.startswith("start") else F.max)(name).alias(name) for name in _SPAN))
+    spans = runs.agg(span.alias("span"), F.sum("words").alias("words")).where(F.col("words") >= min_words)
     return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _units(texts: Texts, separator: re.Pattern, passage_words: int | None) -> pa.Array:
+    """The units of each text, with offsets from its start."""
+    found = _lines(texts, separator)
+    if passage_words:
+        found = np.concatenate([found, _stretches(texts, passage_words)])
+    starts, ends, words, digests, checks = found[np.argsort(found[:, 0])].T
+    origins = texts.offsets[np.searchsorted(texts.offsets, starts, side="right") - 1]
+    continuations = np.flatnonzero(np.frombuffer(texts.data, np.uint8) >> 6 == 2)
+    start, end, origin = (places - np.searchsorted(continuations, places) for places in (starts, ends, origins))
+    numbers = checks, words, start - origin, end - origin, starts - origins, ends - origins
+    fields = [digests, *(values.astype(np.int32) for values in numbers)]
+    units = pa.StructArray.from_arrays(fields, ["digest", "check", "words", *_SPAN])
+    return to_lists(units, np.searchsorted(starts, texts.offsets))
+
+
+def _lines(texts: Texts, separator: re.Pattern) -> np.ndarray:
+    """For each line or paragraph that is not blank: its byte range, its word count and two hashes."""
+    places, digests, offsets = [], [], texts.offsets.tolist()
+    for start, last in zip(offsets, offsets[1:]):
+        for end in [*(found.end() for found in separator.finditer(texts.data, start, last)), last]:
+            line = texts.data[start:end].decode(errors="replace")
+            if words := unicodedata.normalize("NFKC", line).casefold().split():
+                places.append((start, end, len(words)))
+                digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
+            start = end
+    hashes = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+    return np.hstack([np.array(places, np.int64).reshape(-1, 3), hashes])
+
+
+def _stretches(texts: Texts, passage_words: int) -> np.ndarray:
+    """The same for the stretch with the least hash in every passage."""
+    words, length = split_words(texts), -(-3 * passage_words // 5)
+    choices = passage_words - length + 1
+    if len(words.hashes) < passage_words:
+        return np.zeros((0, 5), np.int64)
+    hashes = _sliding(words.hashes, length, lambda left, right: mix(left) + right)
+    # No passage may choose a stretch that runs into the next text, so those get a hash that marks them.
+    places, unfit = np.arange(len(hashes)), np.iinfo(np.int64).min
+    hashes = np.where(places + length > np.repeat(words.offsets[1:], np.diff(words.offsets))[places], unfit, hashes)
+    least = np.pad(_sliding(hashes, choices, np.minimum), choices - 1, constant_values=unfit)
+    is_new = (np.diff(hashes, prepend=unfit) != 0) | (places % choices == 0)
+    chosen = np.flatnonzero((hashes == _sliding(least, choices, np.maximum)) & (hashes != unfit) & is_new)
+    last = chosen + length - 1
+    ends = words.ends[last] + (np.frombuffer(texts.data + b"\0", np.uint8)[words.ends[last]] == ord(" "))
+    ends = np.minimum(ends, texts.offsets[np.searchsorted(words.offsets, last, side="right")])
+    checks = words.hashes[chosen] - mix(words.hashes[last])
+    return np.column_stack([words.starts[chosen], ends, np.full(len(chosen), length), hashes[chosen], checks])
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` consecutive values, by doubling the reach in each step."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = combine(values[:-step], values[step:]), reach + step
+    return values
