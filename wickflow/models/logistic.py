@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wickflow import schemas
 from wickflow.functions.numbers import clamp
 from wickflow.sources.tables import open_table
-from wickflow.workspace import materialize
+from wickflow.workspace import Scratch
 
 _INTERCEPT = "intercept"
 _WEIGHT_TABLE = schemas.struct(feature=schemas.TEXT, weight=schemas.DOUBLE)
@@ -40,9 +40,10 @@ class LogisticModel:
         )
         labelled = examples.where(F.isnotnull(label))
         rows = labelled.select(F.array(*features).alias("values"), F.col(label).cast("double").alias("label"))
-        stored = materialize(rows.union(blanks), "examples")
-        vectors = stored.select(array_to_vector("values").alias("features"), "label")
-        fitted = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(vectors)
+        with Scratch() as scratch:
+            stored = scratch.table(rows.union(blanks), "examples")
+            vectors = stored.select(array_to_vector("values").alias("features"), "label")
+            fitted = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
