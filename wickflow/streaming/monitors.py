@@ -44,7 +44,7 @@ def count_markets(spark: SparkSession, run: StreamRun, *, source: str, target: s
         if table:
             table.publish(batch.rows)
         else:
-            batch.rows.orderBy(F.desc("bar_count")).show(_MARKETS_SHOWN, truncate=80)
+            batch.rows.orderBy(F.desc("bar_count")).show(_MARKETS_SHOWN, truncate=False)
 
     table = target and open_table(spark, target)
     run.each_batch(messages.market_counts(run.raw_messages(spark, source)), report, output_mode="complete", cache=False)
