@@ -24,7 +24,8 @@ _RATE = 1.0
 _FACTOR_RATE = 0.2
 # A term gets half its full scale at this G statistic, which chance gives to one term in 100,000.
 _TELLING_STATISTIC = 20
-_LEAST_SCALE = 0.02
+# Any other term has a scale between these two, and is halfway when so many texts have it.
+_LEAST_SCALE, _COMMON_SCALE, _COMMON_TEXTS = 0.02, 0.15, 300
 
 
 class Terms(NamedTuple):
@@ -127,7 +128,8 @@ def _telling_terms(terms: Terms, toxic: np.ndarray, max_terms: int) -> tuple[np.
     """The buckets to learn, and a scale for each that grows with the evidence that it depends on the label.
 
     A text has far more terms than a sample has texts. Without the scales, the machine would
-    memorise the toxic ones by their rare words.
+    memorise the toxic ones by their rare words. Common words cannot be used for that, so they keep
+    enough scale to learn pairs whose terms tell nothing alone.
     """
     codes, buckets = pd.factorize(terms.numbers)
     in_toxic = np.repeat(toxic, np.diff(terms.offsets))
@@ -137,7 +139,9 @@ def _telling_terms(terms: Terms, toxic: np.ndarray, max_terms: int) -> tuple[np.
     repeated = np.flatnonzero(seen.sum(axis=0) > 1)
     kept = repeated[np.argsort(-(statistic + np.log(seen.sum(axis=0)))[repeated], kind="stable")[:max_terms]]
     scales = statistic[kept] ** 2 / (statistic[kept] ** 2 + _TELLING_STATISTIC**2)
-    return buckets[kept], np.maximum(scales, _LEAST_SCALE).astype(np.float32)
+    holders = seen.sum(axis=0)[kept]
+    floors = _LEAST_SCALE + (_COMMON_SCALE - _LEAST_SCALE) * holders / (holders + _COMMON_TEXTS)
+    return buckets[kept], np.maximum(scales, floors).astype(np.float32)
 
 
 def _descend(model: ToxicityModel, terms: Terms, toxic: np.ndarray, batches: np.ndarray) -> None:
