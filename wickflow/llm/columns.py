@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -12,6 +12,13 @@ from pyspark.sql.types import StructType
 from wickflow.llm.ragged import portions
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send 4 MB at a time to Python, unless the session names a size. Both sides hold several copies of a batch."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -35,6 +42,7 @@ def annotate(
 
     Only the text travels to Python, and only once, however the new columns are used.
     """
+    prefer_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

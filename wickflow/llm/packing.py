@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickflow.llm.columns import chunks
+from wickflow.llm.columns import CHUNK_BYTES, chunks, prefer_small_batches
 from wickflow.llm.ragged import offsets_of, ranges
 from wickflow.llm.tokens import Encoder
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 _ID_BYTES = 4
-_CHUNK_BYTES = 2 * 2**20
 _SEQUENCE_BITS = 33
 
 
@@ -111,6 +110,7 @@ def pack(
     Which documents share a sequence depends on the rows of each partition, but not on their order,
     so a task that is run again gives the same result.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     schema = StructType([*StructType().add("id", rows.schema["id"].dataType), *StructType.fromDDL(_PIECE)])
 
@@ -151,7 +151,7 @@ def _pools(
     encode, names, ids, lengths = None, [], [], []
     for batch in batches:
         encode, done = encode or Encoder(tokenizer), 0
-        for texts in chunks(batch["text"], min(_CHUNK_BYTES, 2 * pool_tokens)):
+        for texts in chunks(batch["text"], min(CHUNK_BYTES, 2 * pool_tokens)):
             encoded, offsets = encode(texts)
             names.append(batch["id"][done : done + len(texts)])
             ids.append(np.insert(encoded, offsets[1:], end_id))

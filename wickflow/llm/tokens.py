@@ -45,6 +45,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache is of no use here, and a worker would keep it after every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter else {}
         added = self._tokenizer.get_added_tokens_decoder().values()
