@@ -47,6 +47,12 @@ class Form(NamedTuple):
     head: str = ""
     tail: str = ""
 
+    @property
+    def pattern(self) -> str:
+        """The form within a text. A number also counts when a word is glued to its end."""
+        end = r"(?!\p{LC}{0,64}+\p{N})" if self.kind in ("phone", "card", "national_id", "ipv4") else _END
+        return "".join(f"(?:{part})" for part in (self.head, self.core, self.tail) if part) + end
+
 
 _FORMS = (
     Form("email", r"[\p{LC}\p{N}_][\p{LC}\p{N}._%+-]{0,63}+@(?:[\p{LC}\p{N}-]{1,63}+\.){1,8}", tail=r"\p{LC}{2,24}"),
@@ -83,11 +89,11 @@ def person_names(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """What to look for in a text with these :func:`person_names`, which count wherever they recur in it."""
-    forms = "|".join(f"(?:{form.head})(?:{form.core})(?:{form.tail})".replace("(?:)", "") for form in _FORMS)
+    forms = "|".join(form.pattern for form in _FORMS)
     # Most words are passed over at once: a plain word before a space starts no form but that of a secret.
-    plain_word = r"(?![\p{LC}]++[.,]?\s(?![=:]))"
-    known = F.when(names != "", F.concat(F.lit("|"), names)).otherwise("")
-    return F.concat(F.lit(f"{_START}(?:{plain_word}(?:{forms})"), known, F.lit(f"){_END}"))
+    plain_word = r"(?!\p{LC}\p{Ll}*+[.,]?\s(?![=:]))"
+    known = F.when(names != "", F.concat(F.lit("|(?:"), names, F.lit(f"){_END}"))).otherwise("")
+    return F.concat(F.lit(f"{_START}(?:{plain_word}(?:{forms})"), known, F.lit(")"))
 
 
 def parse(mention: Column) -> Column:
