@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickflow.llm.chains import Chains
-from wickflow.llm.columns import annotate, chunks
+from wickflow.llm.columns import annotate, chunks, prefer_small_batches
 from wickflow.llm.ragged import from_lists, offsets_of, portions, ranges, sums, to_lists
 from wickflow.llm.words import split_words, texts_of
 from wickflow.operators.skew import salted_join
@@ -124,6 +124,7 @@ def train(
     are learned in runs of 2,048 tokens. Repeated rows count each time. A model trained on no rows gives
     every text the probability 1.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(text).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token long, count long")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
