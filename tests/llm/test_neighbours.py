@@ -27,14 +27,16 @@ def table(spark, vectors, labels):
     return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "label": labels}))
 
 
-def test_clusters_far_larger_than_a_list_are_found_whole(spark, monkeypatch):
+@pytest.mark.parametrize("listed_links", [8, 64])
+def test_clusters_far_larger_than_a_list_are_found_whole(spark, monkeypatch, listed_links):
     monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 40)
     draw = np.random.default_rng(0)
     centres = np.repeat(draw.normal(size=(402, 32)), [200, 30, *[2] * 100, *[1] * 300], axis=0)
     vectors = centres + draw.normal(0, 0.1, centres.shape)
     vectors = draw.permutation(np.concatenate([vectors, np.tile(vectors[210], (300, 1)), 3 * vectors[-5:]]))
     vectors, labels = vectors.astype(np.float32), (draw.random(len(vectors)) < 0.2).astype(int)
-    result = duplicate_classes(table(spark, vectors, labels), Descent(settled=0, recall=1), within="label")
+    descent = Descent(listed_links=listed_links, settled=0, recall=1)
+    result = duplicate_classes(table(spark, vectors, labels), descent, within="label")
     assert_same(result.drop("audit_recall"), all_pairs(vectors, labels), "vec_id")
 
 

@@ -6,47 +6,54 @@ that share a neighbour are compared with each other and the lists keep the best.
 filled with links is doubled, since more may lie beyond it. Rounds go on until the links stop growing
 and a brute-force audit of some vectors shows enough recall.
 
-Equal vectors are one node, so exact copies cost nothing. Links between different vectors are all stored.
+Equal vectors are one node, so exact copies cost nothing. Nor are the pairs of a large cluster ever
+stored: its lists stop growing, every tile leaves a spanning forest of the links that it has seen, and
+the links of the crowded vectors are then counted exactly, block by block within their component.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickflow.llm.grouping import compare_tiles, covering_tiles, in_blocks, join_groups, scattered_tiles
-from wickflow.llm.ragged import to_lists
+from wickflow.llm.grouping import compare_tiles, covering_tiles, in_blocks, join_groups, scattered_tiles, spanning_links
+from wickflow.llm.ragged import portions, to_lists
 from wickflow.operators.components import component_roots
 from wickflow.operators.relational import top_per_group
+from wickflow.sources.inputs import no_rows
 from wickflow.workspace import Scratch
 
 _LOG = logging.getLogger(__name__)
 
+_ENTRY = "key long, other long, cosine double"
 _BLOCK_VECTORS = 256
 _BUCKET_VECTORS = 64
 _AUDIT_ROWS = 2048
 _NO_FLOOR = -2.0
+# In place of a cosine, this marks a link of a spanning forest.
+_SPANNING = 2.0
 
 
 @dataclass(frozen=True)
 class Descent:
     """Vectors link at a cosine of ``threshold`` or more. The rest says how hard the links are looked for.
 
-    Lists start with ``neighbours`` places, filled from ``projections`` random partitions. The search ends
-    when a round adds under the share ``settled`` of links and ``probes`` audited vectors have on average
-    the share ``recall`` of theirs, or else after ``max_rounds``, with a warning.
+    Lists start with ``neighbours`` places, filled from ``projections`` random partitions, and hold up to
+    ``listed_links`` links. The search ends when a round adds under the share ``settled`` of links and
+    ``probes`` audited vectors list on average the share ``recall`` of those that they could, or else
+    after ``max_rounds``, with a warning.
     """
 
     threshold: float = 0.98
     neighbours: int = 5
     projections: int = 6
+    listed_links: int = 64
     settled: float = 0.001
     probes: int = 1000
     recall: float = 0.99
@@ -71,15 +78,13 @@ def duplicate_classes(
     """
     with Scratch() as scratch:
         rows, points = _distinct_points(vectors, vec_id, embedding, within, scratch)
-        graph, recall = _neighbour_graph(points, descent, scratch)
-        links = graph.where(F.col("cosine") >= descent.threshold)
-        links = links.select(F.least("key", "other").alias("low"), F.greatest("key", "other").alias("high"))
-        links = scratch.table(links.distinct(), "links")
-        ends = links.toDF("key", "other").union(links.select("high", "low"))
-        copies = points.select(F.col("key").alias("other"), "size")
-        degrees = ends.join(copies, "other").groupBy("key").agg(F.sum("size").alias("degree"))
-        classes = points.select("digest", "key", "size").join(degrees, "key", "left")
-        classes = classes.join(component_roots(links).toDF("root", "key"), "key", "left")
+        graph, forests, recall = _neighbour_graph(points, descent, scratch)
+        links = graph.where(F.col("cosine") >= descent.threshold).select("key", "other")
+        nodes = points.drop("vector").join(component_roots(forests).toDF("root", "key"), "key", "left")
+        settled = F.coalesce("count", F.lit(0)) < descent.listed_links
+        nodes = nodes.join(links.groupBy("key").count(), "key", "left").withColumn("settled", settled)
+        nodes = scratch.table(nodes, "nodes")
+        classes = nodes.join(_degrees(nodes, links, points, descent, scratch), "key", "left")
         rows, classes = scratch.keep(rows), scratch.keep(scratch.table(classes, "classes"))
     component = F.coalesce("root", "key", "id")
     return join_groups(rows, classes, "digest", spread_by="id", how="left").select(
@@ -115,35 +120,39 @@ def _distinct_points(
     return tables
 
 
-def _neighbour_graph(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
-    """The final lists as rows of ``key``, ``other`` and ``cosine``, and their audited recall."""
+def _neighbour_graph(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[DataFrame, DataFrame, float]:
+    """The final lists as rows of ``key``, ``other`` and ``cosine``, the spanning links, and the audited recall."""
     largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_VECTORS)))
     true_counts = _true_link_counts(points, descent)
-    graph, link_count, recall = None, 0, 0.0
+    graph = no_rows(points.sparkSession, StructType.fromDDL(f"{_ENTRY}, fresh boolean, last boolean"))
+    forests, link_count, recall = graph.select("other", "key"), 0, 0.0
     for number in range(descent.max_rounds + 1):
         with Scratch() as step:
-            plans = [] if graph is None else [covering_tiles(in_blocks(_neighbourhoods(graph, descent, step), step))]
-            if graph is None or number > 1 and recall < descent.recall:
-                plans.append(scattered_tiles(in_blocks(_buckets(points, descent, bits, number, step), step), deals=1))
-            earlier, earlier_count = graph, link_count
-            graph = scratch.table(_improved(graph, reduce(DataFrame.union, plans), points, descent), "neighbours")
-        scratch.free(earlier)
-        link_count, recall = _audit(graph, true_counts, descent)
-        _LOG.info("round %d: %d links, audited recall %.4f", number, link_count, recall)
+            groups = _neighbourhoods(graph, descent)
+            if number == 0 or number > 1 and recall < descent.recall:
+                groups = groups.union(_buckets(points, descent, bits, number))
+            members = step.table(groups, "members").withColumns({"share": _share(), "settled": F.lit(False)})
+            tiles = scattered_tiles(in_blocks(members, step), deals=2, seed=number)
+            found = step.table(_candidates(tiles, points, graph, descent), "candidates")
+            earlier, is_spanning = (graph, forests), F.col("cosine") == _SPANNING
+            graph = scratch.table(_improved(graph, found.where(~is_spanning), descent), "neighbours")
+            forests = scratch.table(forests.union(found.where(is_spanning).select("other", "key")).distinct(), "links")
+        scratch.free(*earlier)
+        earlier_count, (link_count, recall) = link_count, _audit(graph, true_counts, descent)
+        _LOG.info("round %d: %d listed links, audited recall %.4f", number, link_count, recall)
         if number and recall >= descent.recall and link_count - earlier_count <= descent.settled * link_count:
             break
     if recall < descent.recall:
         _LOG.warning("the audited recall is only %.3f after %d rounds", recall, descent.max_rounds)
-    return graph, recall
+    return graph, forests.toDF("low", "high"), recall
 
 
-def _members(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    stored = scratch.table(rows.select("group", "key"), "members")
-    return stored.withColumns({"share": F.lit(1 / _BLOCK_VECTORS), "settled": F.lit(False)})
+def _share() -> Column:
+    return F.lit(1 / _BLOCK_VECTORS)
 
 
-def _buckets(points: DataFrame, descent: Descent, bits: int, seed: int, scratch: Scratch) -> DataFrame:
+def _buckets(points: DataFrame, descent: Descent, bits: int, seed: int) -> DataFrame:
     """Groups of vectors that lie on the same sides of ``bits`` random planes, once for each projection."""
     count = descent.projections
 
@@ -159,10 +168,10 @@ def _buckets(points: DataFrame, descent: Descent, bits: int, seed: int, scratch:
 
     projected = points.select("key", "scope", "vector").mapInArrow(project, "key long, scope long, cells array<long>")
     cells = projected.select("key", "scope", F.posexplode("cells"))
-    return _members(cells.withColumn("group", F.xxhash64("scope", "pos", "col")), scratch)
+    return cells.select(F.xxhash64("scope", "pos", "col").alias("group"), "key")
 
 
-def _neighbourhoods(graph: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
+def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
     """Groups of each vector, its list, and the closest vectors that list it, if any of these is new.
 
     Linked vectors have nearly the same neighbours, so theirs are merged under the least of them.
@@ -174,42 +183,64 @@ def _neighbourhoods(graph: DataFrame, descent: Descent, scratch: Scratch) -> Dat
     own = Window.partitionBy("key")
     leader = F.least("key", F.min(F.when(F.col("cosine") >= descent.threshold, F.col("other"))).over(own))
     edges = edges.withColumns({"group": leader, "changed": F.max("fresh").over(own)}).where("changed")
-    return _members(edges.select("group", F.explode(F.array("key", "other")).alias("key")).distinct(), scratch)
+    return edges.select("group", F.explode(F.array("key", "other")).alias("key")).distinct()
 
 
-def _improved(graph: DataFrame | None, tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """The lists after comparing the members of each tile. ``fresh`` marks new entries, ``last`` a full list's worst."""
+def _candidates(tiles: DataFrame, points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """From each tile: a spanning forest, and for each member the entries that could improve its list."""
 
     def closest(tile: pa.RecordBatch) -> list:
-        keys, blocks, floors = (tile[name].to_numpy() for name in ("key", "block", "floor"))
-        units = _unit_rows(tile["vector"])
+        keys, units = tile["key"].to_numpy(), _unit_rows(tile["vector"])
         cosines = units @ units.T
-        # Two blocks are compared with each other only, since each also has a tile of its own.
-        apart = keys if (blocks == blocks[0]).all() else blocks
-        cosines[apart[:, None] == apart] = _NO_FLOOR
-        wanted = cosines >= descent.threshold
-        np.put_along_axis(wanted, np.argsort(-cosines, axis=1, kind="stable")[:, : descent.neighbours], True, axis=1)
-        rows, columns = np.nonzero(wanted & (cosines > floors[:, None]))
-        return [keys[rows], keys[columns], cosines[rows, columns]]
-
-    known = points.select("key", "vector")
-    if graph is None:
-        known = known.withColumn("floor", F.lit(_NO_FLOOR))
-    else:
-        floors = graph.where("last").select("key", F.col("cosine").alias("floor"))
-        known = known.join(floors, "key", "left").fillna(_NO_FLOOR, "floor")
-    entries = compare_tiles(tiles.join(known, "key"), closest, StructType.fromDDL("key long, other long, cosine double"))
-    entries = entries.withColumn("fresh", F.lit(True))
-    if graph is not None:
-        entries = entries.union(graph.select("key", "other", "cosine", F.lit(False)))
-    entries = entries.groupBy("key", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+        np.fill_diagonal(cosines, _NO_FLOOR)
+        linked = cosines >= descent.threshold
+        wanted = linked & (linked.cumsum(axis=1) <= descent.listed_links)
+        nearest = np.argsort(np.where(linked, np.inf, -cosines), axis=1, kind="stable")[:, : descent.neighbours]
+        wanted[np.arange(len(keys))[:, None], nearest] = True
+        rows, columns = np.nonzero(wanted & (cosines > tile["floor"].to_numpy()[:, None]))
+        roots, others = spanning_links(linked)
+        found = np.concatenate([cosines[rows, columns], np.full(len(roots), _SPANNING)])
+        return [keys[np.concatenate([rows, others])], keys[np.concatenate([columns, roots])], found]
 
-    own = Window.partitionBy("key")
-    links = F.count_if(F.col("cosine") >= descent.threshold).over(own)
-    doublings = F.greatest(F.ceil(F.log2((links + 1) / descent.neighbours)), F.lit(0))
-    place = F.row_number().over(own.orderBy(F.desc("cosine"), "other"))
-    ranked = entries.withColumns({"places": descent.neighbours * F.pow(2, doublings), "place": place})
-    return ranked.where("place <= places").select(*entries.columns, F.expr("place = places AS last"))
+    floors = graph.where("last").select("key", F.col("cosine").alias("floor"))
+    known = points.select("key", "vector").join(floors, "key", "left").fillna(_NO_FLOOR, "floor")
+    return compare_tiles(tiles.join(known, "key"), closest, StructType.fromDDL(_ENTRY))
+
+
+def _improved(graph: DataFrame, found: DataFrame, descent: Descent) -> DataFrame:
+    """The lists with the best of the entries found. ``fresh`` marks new ones, and ``last`` a full list's worst.
+
+    Of too many links a list keeps those to the least ids, so that a cluster agrees on its least member.
+    """
+    entries = found.withColumn("fresh", F.lit(True)).union(graph.select(*found.columns, F.lit(False)))
+    entries = entries.groupBy("key", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    own, is_link = Window.partitionBy("key"), F.col("cosine") >= descent.threshold
+    rank = F.row_number().over(own.orderBy(F.desc(F.least("cosine", F.lit(descent.threshold))), "other"))
+    ranked = entries.withColumns({"links": F.count_if(is_link).over(own), "rank": rank})
+    listed = F.least("links", F.lit(descent.listed_links))
+    places = descent.neighbours * F.pow(2, F.greatest(F.ceil(F.log2((listed + 1) / descent.neighbours)), F.lit(0)))
+    last_rank = F.when(is_link, listed).otherwise(F.col("links") + places - listed)
+    is_last = ~is_link & (F.col("rank") == last_rank)
+    return ranked.where(F.col("rank") <= last_rank).select(*entries.columns, is_last.alias("last"))
+
+
+def _degrees(nodes: DataFrame, links: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
+    """How many ids each node links to: by the lists between settled nodes, and else by counting in tiles."""
+
+    def count_links(tile: pa.RecordBatch) -> list:
+        keys, blocks, units = tile["key"].to_numpy(), tile["block"].to_numpy(), _unit_rows(tile["vector"])
+        # A block's own pairs are counted in the tile that it has alone.
+        sides = keys if blocks[0] == tile["tile"][0].as_py() else blocks
+        linked = (units @ units.T >= descent.threshold) & (sides[:, None] != sides)
+        return [keys, linked @ tile["size"].to_numpy()]
+
+    members = nodes.select(F.coalesce("root", "key").alias("group"), "key", _share().alias("share"), "settled")
+    tiles = covering_tiles(in_blocks(members, scratch)).join(points.select("key", "size", "vector"), "key")
+    counted = compare_tiles(tiles, count_links, StructType.fromDDL("key long, size long"))
+    settled = nodes.where("settled").select("key", "size")
+    pairs = links.join(settled, "key").join(settled.toDF("other", "other_size"), "other")
+    ends = pairs.select("other", "key", "size").union(pairs.select("key", "other", "other_size")).distinct()
+    return counted.union(ends.select("other", "size")).groupBy("key").agg(F.sum("size").alias("degree"))
 
 
 def _true_link_counts(points: DataFrame, descent: Descent) -> dict[int, int]:
@@ -222,7 +253,7 @@ def _true_link_counts(points: DataFrame, descent: Descent) -> dict[int, int]:
         probes[scope] = alike["key"].to_numpy(), _unit_rows(alike["vector"].combine_chunks())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[first : first + _AUDIT_ROWS] for batch in batches for first in range(0, len(batch), _AUDIT_ROWS)):
+        for block in (batch[rows] for batch in batches for rows in portions(np.ones(len(batch)), _AUDIT_ROWS)):
             scopes = block["scope"].to_numpy()
             for scope in probes.keys() & set(scopes.tolist()):
                 (keys, units), alike = probes[scope], block.filter(scopes == scope)
@@ -230,14 +261,15 @@ def _true_link_counts(points: DataFrame, descent: Descent) -> dict[int, int]:
                 linked &= keys[:, None] != alike["key"].to_numpy()
                 yield pa.record_batch([keys, linked.sum(axis=1)], ["key", "links"])
 
-    return dict(points.mapInArrow(count, "key long, links long").where("links > 0").groupBy("key").sum("links").collect())
+    counts = points.mapInArrow(count, "key long, links long").where("links > 0")
+    return dict(counts.groupBy("key").sum("links").collect())
 
 
 def _audit(graph: DataFrame, true_counts: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The number of links in all lists, and the mean share of its links that a probe has found."""
+    """The number of links in all lists, and the mean share that a probe lists of those that it could."""
     probe = F.when(F.col("key").isin(list(true_counts)), F.col("key"))
     found = dict(graph.where(F.col("cosine") >= descent.threshold).groupBy(probe).count().collect())
-    shares = [min(1.0, found.get(key, 0) / count) for key, count in true_counts.items()]
+    shares = [min(1.0, found.get(key, 0) / min(count, descent.listed_links)) for key, count in true_counts.items()]
     return sum(found.values()), math.fsum(shares) / len(shares) if shares else 1.0
 
 
