@@ -13,7 +13,7 @@ from wickflow.operators.detectors import BUILT_IN, Detector
 from wickflow.operators.series import Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, all_signals, reach, score, signal_rows
 from wickflow.operators.skew import KeyProfile, lookup_join
-from wickflow.operators.slices import hours_around, within_hours
+from wickflow.operators.slices import periods_around, within_periods
 from wickflow.schemas import BACKFILL_BARS, BAR_KEY, OHLCV, SIGNAL_KEY, SIGNAL_TABLE
 from wickflow.sources.bar_store import read_history
 from wickflow.sources.export import write_export
@@ -35,7 +35,7 @@ def repair_signals(
     """Bring the signal table up to date with backfilled bars, and return the signals that changed.
 
     A changed bar can alter only its own signals and those of the bars that have it in their history.
-    Only the hours around it are scored, and only signals that differ are written. The result has
+    Only the periods around it are scored, and only signals that differ are written. The result has
     ``old_direction``, which is null for a signal that is new.
     """
     table, history = open_table(spark, target), usable(read_history(spark, source))
@@ -62,10 +62,10 @@ def _signals_near(changed: DataFrame, history: DataFrame, detectors: Sequence[De
     depth = reach(detectors)
     history = lookup_join(history, changed.select("symbol").distinct(), ["symbol"], "semi", spread_by=["bar_id"])
     marks = changed.selectExpr("symbol", "bar_time AS time", f"{depth} AS before", f"{depth} AS after")
-    hours = scratch.table(hours_around(history, marks, has_versions=True), "touched-hours")
-    around = within_hours(history, hours).select(*changed.columns, "bar_id", F.lit(False).alias("is_changed"))
+    periods = scratch.table(periods_around(history, marks, has_versions=True), "touched-periods")
+    around = within_periods(history, periods).select(*changed.columns, "bar_id", F.lit(False).alias("is_changed"))
     bars = around.unionByName(changed.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
-    row_count = hours.select("rows").union(changed.select(F.lit(1))).agg(F.sum("rows")).first()[0] or 0
+    row_count = periods.select("rows").union(changed.select(F.lit(1))).agg(F.sum("rows")).first()[0] or 0
     profile = KeyProfile.measure(bars, ["symbol"], "bar_time", row_count=row_count)
     series = Series.of(bars, ["symbol"], "bar_time", before=depth, version=["is_changed", "bar_id"], profile=profile)
     affected = F.bool_or("is_changed").over(series.preceding(depth, include_current=True))

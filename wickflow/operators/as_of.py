@@ -12,8 +12,8 @@ from wickflow.functions.times import floor_divide
 from wickflow.operators.bars import current_bars, usable
 from wickflow.operators.series import MAX, SUM, Series
 from wickflow.operators.serving import PREVIEW_ROWS, SIGNAL_VALUES
-from wickflow.operators.skew import KeyProfile, is_worth_splitting, narrow_to, salted_join
-from wickflow.operators.slices import hours_around, within_hours
+from wickflow.operators.skew import KeyProfile, fits_broadcast, is_worth_splitting, narrow_to, salted_join
+from wickflow.operators.slices import periods_around, within_periods
 from wickflow.schemas import BAR_KEY, OHLCV, SIGNAL_KEY
 from wickflow.workspace import materialize
 
@@ -52,12 +52,12 @@ def _asking(requests: DataFrame, limit: str, default_limit: int) -> DataFrame:
 
 
 def _within_reach(rows: DataFrame, asking: DataFrame, row_count: int, *, has_versions: bool) -> tuple[DataFrame, int]:
-    """A large table without the symbols and hours that no request can reach, and how many rows that leaves."""
+    """A large table without the symbols and periods that no request can reach, and how many rows that leaves."""
     if not is_worth_splitting(rows.sparkSession, row_count):
         return rows, row_count
     marks = asking.selectExpr("symbol", "requested_at AS time", "limit AS before", "0 AS after")
-    hours = materialize(hours_around(rows, marks, has_versions=has_versions), "wanted-hours")
-    return within_hours(rows, hours), hours.agg(F.sum("rows")).first()[0] or 0
+    periods = materialize(periods_around(rows, marks, has_versions=has_versions), "wanted-periods")
+    return within_periods(rows, periods), periods.agg(F.sum("rows")).first()[0] or 0
 
 
 def _fetch_newest(numbered: Series, asking: DataFrame, request_count: int) -> DataFrame:
@@ -123,7 +123,10 @@ def signal_requests(requests: DataFrame, signals: DataFrame, default_limit: int
     chosen = _fetch_newest(timeline.running(row_no=(SUM, _is_row().cast("long"))), asking, request_count)
     signal_no = (F.col("last_no") - F.col("row_no") + 1).cast("int")
     chosen = materialize(chosen.select("request_id", signal_no.alias("signal_no"), *key), "wanted-signals")
-    answers = salted_join(chosen, narrow_to(signals, chosen.select(*key)), key, spread_by=["request_id"])
+    if fits_broadcast(chosen):
+        answers = signals.join(F.broadcast(chosen), key)
+    else:
+        answers = salted_join(chosen, narrow_to(signals, chosen.select(*BAR_KEY)), key, spread_by=["request_id"])
     return answers.select("request_id", "signal_no", "symbol", *SIGNAL_VALUES)
 
 

@@ -3,35 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickflow.functions.times import HOUR, MINUTE, period_number
+from wickflow.functions.times import MINUTE, period_number
 from wickflow.operators.skew import lookup_join
 
+_PERIOD_MINUTES = 10
+_PERIOD = _PERIOD_MINUTES * MINUTE
 
-def hours_around(rows: DataFrame, marks: DataFrame, *, has_versions: bool) -> DataFrame:
-    """The hours of each symbol that hold the ``before`` rows up to a mark's ``time`` and the ``after`` rows past it.
 
-    Returns ``symbol``, ``hour`` and the hour's number of ``rows``. Where rows may be versions of one
-    bar, an hour is only known to have a bar for each minute with any, which a bit mask counts before
-    the shuffle. The windows here see one row per symbol and hour.
+def periods_around(rows: DataFrame, marks: DataFrame, *, has_versions: bool) -> DataFrame:
+    """The ten-minute periods that hold the ``before`` rows up to a mark's ``time`` and the ``after`` rows past it.
+
+    Returns ``symbol``, ``period`` and the period's number of ``rows``. Where rows may be versions of one
+    bar, a period is only known to have a bar for each minute with any, which a bit mask counts before
+    the shuffle. The windows here see one row per symbol and period.
     """
-    minute = F.pmod(period_number("bar_time", MINUTE), F.lit(60)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
-    stocked = rows.select("symbol", period_number("bar_time", HOUR).alias("hour"), bit.alias("bit"))
-    marked = marks.select("symbol", period_number("time", HOUR).alias("hour"), "before", "after")
+    minute = F.pmod(period_number("bar_time", MINUTE), F.lit(_PERIOD_MINUTES)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1), minute)
+    stocked = rows.select("symbol", period_number("bar_time", _PERIOD).alias("period"), bit.alias("bit"))
+    marked = marks.select("symbol", period_number("time", _PERIOD).alias("period"), "before", "after")
     stock = F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(0)) if has_versions else F.count("bit")
-    hours = stocked.unionByName(marked, allowMissingColumns=True).groupBy("symbol", "hour").agg(
+    periods = stocked.unionByName(marked, allowMissingColumns=True).groupBy("symbol", "period").agg(
         stock.alias("stock"), F.count("bit").alias("rows"), *(F.max(side).alias(side) for side in ("before", "after"))
     )
-    forwards, backwards = (Window.partitionBy("symbol").orderBy(order) for order in ("hour", F.desc("hour")))
+    forwards, backwards = (Window.partitionBy("symbol").orderBy(order) for order in ("period", F.desc("period")))
     start, end = F.col("end") - F.col("stock"), F.col("end")
     wanted_by_later = end > F.min(start - F.col("before")).over(backwards)
     wanted_by_earlier = start < F.max(end + F.col("after")).over(forwards)
-    counted = hours.withColumn("end", F.sum("stock").over(forwards))
+    counted = periods.withColumn("end", F.sum("stock").over(forwards))
     judged = counted.withColumn("wanted", wanted_by_later | wanted_by_earlier)
-    return judged.where("wanted AND rows > 0").select("symbol", "hour", "rows")
+    return judged.where("wanted AND rows > 0").select("symbol", "period", "rows")
 
 
-def within_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
-    """The rows in a stored table of :func:`hours_around`."""
-    hourly, key = rows.withColumn("hour", period_number("bar_time", HOUR)), ["symbol", "hour"]
-    return lookup_join(hourly, hours.select(*key), key, "semi", spread_by=["bar_time"]).drop("hour")
+def within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """The rows in a stored table of :func:`periods_around`."""
+    placed, key = rows.withColumn("period", period_number("bar_time", _PERIOD)), ["symbol", "period"]
+    return lookup_join(placed, periods.select(*key), key, "semi", spread_by=["bar_time"]).drop("period")

@@ -23,6 +23,8 @@ _ONE_MACHINE = {
     # Windows cost more per byte than Spark assumes when it merges small shuffle partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs want throughput more than short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
