@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickflow.llm.columns import CHUNK_BYTES, chunks, prefer_small_batches
-from wickflow.llm.ragged import offsets_of, ranges
+from wickflow.llm.ragged import offsets_of, portions, ranges
 from wickflow.llm.tokens import Encoder
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 _ID_BYTES = 4
+_TOKENS_PER_BATCH = 2**17
 _SEQUENCE_BITS = 33
 
 
@@ -119,9 +120,11 @@ def pack(
         for names, ids, lengths in _pools(batches, tokenizer, end_id, packer.pool_tokens):
             document, start, length, sequence, offset = packer.place(lengths).T
             firsts = offsets_of(lengths)[document] + start
-            pieces = [ids[first : first + count].tobytes() for first, count in zip(firsts.tolist(), length.tolist())]
             placed = [start, length, lengths[document], first_sequence + sequence, offset, packer.cost(length)]
-            yield pa.record_batch([names.take(document), *placed, pa.array(pieces, pa.binary())], schema.names)
+            for part in portions(length, _TOKENS_PER_BATCH):
+                pieces = [ids[first : first + count].tobytes() for first, count in zip(firsts[part], length[part])]
+                columns = [names.take(document[part]), *(column[part] for column in placed), pa.array(pieces)]
+                yield pa.record_batch(columns, schema.names)
             first_sequence += sequence.max() + 1
 
     pieces = rows.sortWithinPartitions("id", "text").mapInArrow(pack_partition, schema)
@@ -148,17 +151,18 @@ def _pools(
     batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, pool_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The documents' names, their ids end to end, and their lengths, for one pool after another."""
-    encode, names, ids, lengths = None, [], [], []
+    encode, names, ids, lengths = None, [], bytearray(), []
     for batch in batches:
         encode, done = encode or Encoder(tokenizer), 0
         for texts in chunks(batch["text"], min(CHUNK_BYTES, 2 * pool_tokens)):
             encoded, offsets = encode(texts)
-            names.append(batch["id"][done : done + len(texts)])
-            ids.append(np.insert(encoded, offsets[1:], end_id))
+            # Unlike a slice, these copies do not keep the batch's texts in memory.
+            names.append(batch["id"].take(done + np.arange(len(texts))))
+            ids += np.insert(encoded, offsets[1:], end_id).data
             lengths.append(np.diff(offsets) + 1)
             done += len(texts)
-            if sum(map(len, ids)) >= pool_tokens:
-                yield pa.concat_arrays(names), np.concatenate(ids), np.concatenate(lengths)
-                names, ids, lengths = [], [], []
+            if len(ids) >= _ID_BYTES * pool_tokens:
+                yield pa.concat_arrays(names), np.frombuffer(ids, "<u4"), np.concatenate(lengths)
+                names, ids, lengths = [], bytearray(), []
     if names:
-        yield pa.concat_arrays(names), np.concatenate(ids), np.concatenate(lengths)
+        yield pa.concat_arrays(names), np.frombuffer(ids, "<u4"), np.concatenate(lengths)
