@@ -14,6 +14,7 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -189,36 +190,38 @@ def _distinct_sets(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Tables of all rows with the digest of their set, of the distinct sets, and of those that may have a partner."""
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    key = F.xxhash64("digest").alias("key")
+    holder, number = F.xxhash64("digest").alias("holder"), F.monotonically_increasing_id()
     takes_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
 
     # A partner must have ``percent`` of a set's shingles. To find enough that nobody else has, and so
     # to prove that there is none, a slice of the shingle domain will usually do.
     sliced = scratch.table(_with_sets(texts, scheme, min(1.0, (100 - scheme.percent) / 60)), "slices")
-    own = _own_counts(sliced.where(takes_part).select(key, F.explode("shingles").alias("shingle")), scratch)
+    own = _own_counts(sliced.where(takes_part).select(holder, F.explode("shingles").alias("shingle")), scratch)
 
-    row = F.monotonically_increasing_id()
+    # A row that takes no part gets a digest of its own, so that such rows never pile up under one.
     digest = F.when(takes_part, F.col("digest")).otherwise(F.col("row").cast("string").cast("binary"))
-    rows = scratch.table(sliced.drop("shingles").withColumn("row", row).withColumn("digest", digest), "rows")
+    rows = scratch.table(sliced.drop("shingles").withColumn("row", number).withColumn("digest", digest), "rows")
     scratch.free(sliced)
     classes = rows.where(takes_part).groupBy("digest", "n_shingles")
-    classes = scratch.table(classes.agg(F.min("id").alias("id"), F.count("*").alias("size"), key), "sets")
+    classes = classes.agg(F.min("id").alias("id"), F.count("*").alias("size"), holder)
+    classes = scratch.table(classes.withColumn("key", number), "sets")
 
     reachable = 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= scheme.percent * F.col("n_shingles")
-    wanted = scratch.table(classes.join(own, "key", "left").where(reachable).select("id", "key"), "suspects")
-    chosen = join_verdicts(texts, wanted.select("id"), "id", "semi")
-    sets = _with_sets(chosen, scheme).select("id", key, "shingles").dropDuplicates(["id", "key"])
-    sets = sets.join(wanted, ["id", "key"], "semi").select("key", F.struct("id", "key").alias("node"), "shingles")
-    return rows, classes, scratch.table(sets, "shingles")
+    wanted = classes.join(own, "holder", "left").where(reachable)
+    wanted = scratch.table(wanted.select("id", "digest", "key"), "suspects")
+    sets = _with_sets(join_verdicts(texts, wanted.select("id"), "id", "semi"), scheme)
+    sets = sets.dropDuplicates(["id", "digest"]).join(wanted, ["id", "digest"])
+    return rows, classes, scratch.table(sets.select("key", F.struct("id", "key").alias("node"), "shingles"), "shingles")
 
 
 def _own_counts(holdings: DataFrame, scratch: Scratch) -> DataFrame:
-    """How many shingles each ``key`` alone holds. This is the largest shuffle, so it is done half at a time."""
-    halves = []
-    for half in ("shingle < 0", "shingle >= 0"):
-        holders = holdings.where(half).groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last"))
-        halves.append(scratch.table(holders.where("key = last").groupBy("key").count(), "own-shingles"))
-    return DataFrame.union(*halves).groupBy("key").agg(F.sum("count").alias("own"))
+    """How many shingles each ``holder`` alone has. This is the largest shuffle, so it is done a third at a time."""
+    counts = []
+    for third in range(3):
+        shingles = holdings.where(F.pmod("shingle", 3) == third).groupBy("shingle")
+        alone = shingles.agg(F.min("holder").alias("holder"), F.max("holder").alias("last")).where("holder = last")
+        counts.append(scratch.table(alone.groupBy("holder").count(), "own-shingles"))
+    return reduce(DataFrame.union, counts).groupBy("holder").agg(F.sum("count").alias("own"))
 
 
 def _with_sets(texts: DataFrame, scheme: PartEnum, domain_share: float = 1.0) -> DataFrame:
