@@ -98,6 +98,15 @@ def test_pairs_of_terms_are_learned_that_no_weights_can_express(spark):
     assert accuracy(rank=0) < 0.65 and accuracy(rank=8) > 0.97
 
 
+def test_an_insult_is_known_in_unseen_forms_and_in_capitals(spark):
+    # A made-up insult, with another ending in every text.
+    texts = [prose(number, 12, 50) + f" gräzz{number}" * (number % 2) for number in range(200)]
+    docs = documents(spark, texts).withColumn("toxic", F.col("doc_id") % 2)
+    unseen = documents(spark, [f"{prose('new', 12, 50)} {word}" for word in ("gräzzlich", "GRÄZZEN", "grazie")])
+    scores = toxicity.train(docs, docs).score(unseen).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scores] == [True, True, False]
+
+
 def test_toxicity_on_held_out_documents(spark, large_sample_dir):
     result, truth = queries.toxicity_scores(spark, large_sample_dir), read_rows(large_sample_dir, "labels")
     # Junk documents keep a toxic label even where the junk has overwritten every insult.

@@ -3,6 +3,8 @@
 See Rendle, "Factorization Machines" (2010). Besides a weight, each term has a short vector, and each
 pair of terms in a text adds the product of their vectors. So an insult beside the name of a group can
 count for more than both do alone. All pairs are summed in time linear in the number of terms.
+
+Terms are words and their beginnings, so an insult is also known in forms that no labelled text holds.
 """
 
 from dataclasses import dataclass
@@ -16,9 +18,10 @@ from pyspark.sql import DataFrame
 from wickflow.llm.columns import annotate, chunks
 from wickflow.llm.ragged import offsets_of, owners_of, ranges, sums
 from wickflow.llm.training import SampleBound, labelled_sample, sigmoid
-from wickflow.llm.words import NOT_ALPHANUMERIC, split_words, texts_of
+from wickflow.llm.words import NOT_ALPHANUMERIC, hash_ranges, mix, split_words, texts_of
 
 _HASH_BITS = 26
+_STEM_BYTES = (4, 6)
 _BATCH_TEXTS = 32
 _RATE = 1.0
 _FACTOR_RATE = 0.2
@@ -43,10 +46,20 @@ class Terms(NamedTuple):
 
 
 def hashed_terms(texts: pa.Array) -> Terms:
-    """The hash bucket of each distinct word. Its value grows with its count, and shrinks slowly in longer texts."""
-    words = split_words(texts_of(texts), NOT_ALPHANUMERIC)
-    buckets = words.hashes & (2**_HASH_BITS - 1)
-    entries, counts = np.unique(owners_of(words.offsets) << _HASH_BITS | buckets, return_counts=True)
+    """The hash bucket of each distinct word and stem, in any case.
+
+    A term's value grows with its count, and shrinks slowly in longer texts.
+    """
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    folded = texts_of(pa.array([text.decode(errors="replace").casefold() for text in encoded], pa.large_string()))
+    words = split_words(folded, NOT_ALPHANUMERIC)
+    owners, hashes = [owners_of(words.offsets)], [words.hashes]
+    for length in _STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts >= length)
+        owners.append(owners[0][long])
+        hashes.append(mix(hash_ranges(folded.data, words.starts[long], words.starts[long] + length)))
+    buckets = np.concatenate(hashes) & (2**_HASH_BITS - 1)
+    entries, counts = np.unique(np.concatenate(owners) << _HASH_BITS | buckets, return_counts=True)
     rows = entries >> _HASH_BITS
     values = np.sqrt(counts / np.sqrt(np.diff(words.offsets))[rows]).astype(np.float32)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
