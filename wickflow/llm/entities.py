@@ -4,14 +4,17 @@ A mention has a *head* and a *tail* that give nothing away, such as a country co
 domain, around a *core* that does. Its *identity* is the core without differences of spelling.
 """
 
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NameLists = Mapping[Hashable, Sequence[str]]
+
 # Common given names, by script and gender.
-GIVEN_NAMES = {
+GIVEN_NAMES: NameLists = {
     ("latin", "female"): (
         "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane Jennifer "
         "Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sophie Susan"
@@ -28,35 +31,44 @@ GIVEN_NAMES = {
 # Forms of address that a name follows, and endings of surnames that show gender or origin.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
 _SURNAME_ENDINGS = "ski ska ов ова ев ева ин ина ский ская ος ου ης η".split()
+# Small words within surnames, and words that end the name of a street.
+_PARTICLES = "al bin da de del della den der di du la le van von".split()
+_STREETS = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+# How access keys of common services begin.
+_KEY_PREFIXES = "A[KS]IA AIza gh[opsu]_ github_pat_ glpat- [rs]k_(?:live|test)_ sk- xox[abp]-".split()
 
 _START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _SURNAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{'|'.join(_TITLES)})\.? |(?=(?:{_GIVEN}) {_SURNAME}{_END}))"
-    rf"(?!(?:{'|'.join(_TITLES)}){_END})((?:(?:{_GIVEN}) ){{0,3}}{_SURNAME}){_END}"
-)
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", "[0-9A-Fa-f]"
 
 
 class Form(NamedTuple):
-    """One way to write a kind of entity, as Java regular expressions without capturing groups."""
+    """One way to write a kind of entity, as Java regular expressions without capturing groups.
+
+    If ``cue`` is given, the form counts only right after it.
+    """
 
     kind: str
     core: str
     head: str = ""
     tail: str = ""
+    cue: str = ""
 
     @property
     def pattern(self) -> str:
         """The form within a text. A number also counts when a word is glued to its end."""
         end = r"(?!\p{LC}{0,64}+\p{N})" if self.kind in ("phone", "card", "national_id", "ipv4") else _END
-        return "".join(f"(?:{part})" for part in (self.head, self.core, self.tail) if part) + end
+        cue = f"(?<={self.cue})" if self.cue else ""
+        return cue + "".join(f"(?:{part})" for part in (self.head, self.core, self.tail) if part) + end
 
 
 _FORMS = (
     Form("email", r"[\p{LC}\p{N}_][\p{LC}\p{N}._%+-]{0,63}+@(?:[\p{LC}\p{N}-]{1,63}+\.){1,8}", tail=r"\p{LC}{2,24}"),
-    Form("secret", r"[A-Za-z0-9_-]{16,}+", head=r"A[KS]IA|gh[opsu]_|sk-|xox[abp]-"),
+    Form("secret", r"[A-Za-z0-9_-]{16,}+", head="|".join(_KEY_PREFIXES)),
+    Form("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", head="eyJ"),
+    Form("secret", r"[^\s/@]{1,128}+", head=r"[a-z][a-z0-9+]{1,20}+://[^\s:/@]{0,64}+:", tail=r"@[\w.-]*\w"),
+    Form("secret", r"[A-Za-z0-9+/][A-Za-z0-9+/=\s]{31,}+", head=r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+"),
     Form(
         "secret",
         r"""[^\s"']{5,}[^\s"'.,;]""",
@@ -70,21 +82,36 @@ _FORMS = (
     Form("hex_address", rf"{_HEX}{{4}}:(?:{_HEX}{{1,4}}+:){{0,5}}(?::{_HEX}{{1,4}}+){{1,6}}"),
     Form("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", head=r"(?:\+1[ .-]?)?"),
     Form("phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}", head=r"\+(?:[17]|\d{2})[ .-]?"),
+    Form("street", r"[1-9]\d{0,4}+[A-Za-z]?(?: \p{Lu}\p{Ll}{1,30}+){1,3}?", tail=f" (?:{'|'.join(_STREETS)})"),
+    Form(
+        "birth_date",
+        rf"{_YEAR}-{_MONTH}-{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}|{_MONTH}/{_DAY}/{_YEAR}",
+        cue=r"\b(?i:born|born on|birthday|date of birth|DOB):? ",
+    ),
+    Form("secret", r"(?=\S{0,64}\d)[\w.~+/-]{15,}\w", cue="Bearer "),
 )
-_NAME_FORMS = (
-    Form("given_name", _GIVEN),
-    Form("surname", r"\p{Lu}.+?", tail="|".join([*_SURNAME_ENDINGS, ""])),
-)
+_SURNAME_FORM = Form("surname", r"\p{Lu}.+?", tail="|".join([*_SURNAME_ENDINGS, ""]))
 
 # Kinds whose identity ignores separators, and those whose identity ignores case.
 NUMBERED = ("phone", "card", "national_id", "iban")
 CASELESS = ("email", "hex_address", "surname")
 
 
-def person_names(text: Column) -> Column:
-    """The words of all names in a text that a title or a known given name introduces, joined by bars."""
-    names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    return F.array_join(F.sort_array(F.array_distinct(F.split(names, " ")), asc=False), "|")
+def person_names(text: Column, given_names: NameLists) -> Column:
+    """The words of all names in a text that a title or a known given name introduces, joined by bars.
+
+    A name may hold one given name that is not listed. Initials and particles are passed over.
+    """
+    given, title, particle = _any_name(given_names), f"(?:{'|'.join(_TITLES)})", f"(?:{'|'.join(_PARTICLES)})"
+    word = f"(?!{title}{_END}){_SURNAME}"
+    person = (
+        rf"(?=\p{{Lu}}\p{{Ll}}++\.? (?:\p{{Lu}}|{particle} )){_START}"
+        rf"(?:{title}\.? |(?={given} (?:\p{{Lu}}\. ?){{0,3}}(?:{particle} ){{0,2}}{word}{_END}))"
+        rf"((?:{given} ){{0,3}}(?:{word} )?(?:\p{{Lu}}\. ?){{0,3}}(?:{particle} ){{0,2}}{word}){_END}"
+    )
+    names = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
+    words = F.array_distinct(F.regexp_extract_all(names, F.lit(_SURNAME), 0))
+    return F.array_join(F.sort_array(words, asc=False), "|")
 
 
 def mention_pattern(names: Column) -> Column:
@@ -96,7 +123,7 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:{plain_word}(?:{forms})"), known, F.lit(")"))
 
 
-def parse(mention: Column) -> Column:
+def parse(mention: Column, given_names: NameLists) -> Column:
     """The ``kind``, ``head``, ``core`` and ``tail`` of a match of :func:`mention_pattern`."""
 
     def case(earlier: Column, form: Form) -> Column:
@@ -105,20 +132,40 @@ def parse(mention: Column) -> Column:
         parts = (F.regexp_extract(mention, whole, group).alias(name) for group, name in groups)
         return earlier.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), *parts))
 
-    return reduce(case, _FORMS + _NAME_FORMS, F)
+    return reduce(case, (*_FORMS, Form("given_name", _any_name(given_names)), _SURNAME_FORM), F)
 
 
 def identity(kind: Column, core: Column) -> Column:
     """What all spellings of an entity have in common."""
     bare = F.regexp_replace(core, "[^0-9A-Z]", "")
-    return F.when(kind.isin(*NUMBERED), bare).when(kind.isin(*CASELESS), F.lower(core)).otherwise(core)
+    plain = F.when(kind.isin(*NUMBERED), bare).when(kind.isin(*CASELESS), F.lower(core))
+    return plain.when(kind == "birth_date", _iso_date(core)).otherwise(core)
 
 
 def spell_like(kind: Column, core: Column, other: Column) -> Column:
-    """The identity ``other``, with the separators or capitals of ``core``."""
+    """The identity ``other``, with the separators, capitals or order of ``core``."""
     characters = F.split(other, "")
     spaced = F.zip_with(F.split(core, "[0-9A-Z]"), characters, lambda gap, new: F.concat_ws("", gap, new))
     capitals = F.transform(F.split(core, ""), lambda old: old != F.lower(old))
     cased = F.zip_with(capitals, characters, lambda capital, new: F.when(capital, F.upper(new)).otherwise(new))
     respelled = F.when(kind.isin(*NUMBERED), spaced).when(kind.isin(*CASELESS), cased).otherwise(characters)
-    return F.array_join(respelled, "")
+    order = F.when(core.contains("."), "$3.$2.$1").when(core.contains("/"), "$2/$3/$1").otherwise("$0")
+    date = F.regexp_replace(other, F.lit(r"(\d+)-(\d+)-(\d+)"), order)
+    return F.when(kind == "birth_date", date).otherwise(F.array_join(respelled, ""))
+
+
+def _any_name(given_names: NameLists) -> str:
+    names = [name for alike in given_names.values() for name in alike]
+    if min(map(len, given_names.values()), default=0) < 2 or len(set(names)) < len(names):
+        raise ValueError("each list of given names needs two or more, and no name may be listed twice")
+    if not all(name.isalpha() and name[0].isupper() and name[1:].islower() for name in names):
+        raise ValueError("a given name is a capital followed by small letters")
+    return f"(?:{'|'.join(names)})"
+
+
+def _iso_date(written: Column) -> Column:
+    """A day beyond the end of its month counts on into the next."""
+    ordered = F.regexp_replace(written, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
+    numbers = F.split(F.regexp_replace(ordered, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2"), "-")
+    year, month, day = (F.get(numbers, place).try_cast("int") for place in range(3))
+    return F.date_add(F.make_date(year, month, F.lit(1)), day - 1).cast("string")

@@ -2,7 +2,7 @@
 
 A surrogate is drawn from an HMAC of the entity's identity, so nobody can trace or repeat it without
 the key. It keeps the format: digits stay digits, letters keep their script, case and being a vowel,
-check digits are valid, and given names and the endings of surnames keep their gender.
+check digits are valid, given names and the endings of surnames keep their gender, and dates their year.
 
 All mentions of an entity get one surrogate, throughout the corpus. A draw is refused if it equals
 any real entity in the corpus or another's surrogate, so different entities stay different.
@@ -33,13 +33,19 @@ _OTHER_LETTERS = {"Latin": "áàäéèêíóöúü", "Cyrillic": "ёйщь", "Gr
 
 
 def replace_entities(
-    docs: DataFrame, key: bytes, report: str | None = None, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    key: bytes,
+    report: str | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    given_names: entities.NameLists = entities.GIVEN_NAMES,
 ) -> DataFrame:
     """Return every row with surrogates in its text. If ``report`` names a column, it lists their kinds in order.
 
-    It finds e-mail, IP and MAC addresses, phone, card, bank account and US social security numbers,
-    passwords and access keys, and names that follow a title or start with a common given name. Once
-    a text has introduced a name, its words are also replaced where they stand alone.
+    It finds street, e-mail, IP and MAC addresses, phone, card, bank account and US social security
+    numbers, dates of birth, passwords, tokens and keys, and names that follow a title or start with one
+    of the ``given_names``. These come in lists of one script and gender, whose members stand in for each
+    other. Once a text has introduced a name, its words are also replaced where they stand alone.
 
     Texts without entities, null ones among them, are unchanged. Equal texts get equal results. The
     plan holds values derived from ``key``, so guard event logs as you guard the key.
@@ -47,9 +53,10 @@ def replace_entities(
     helpers = [spare_name(docs, name) for name in ("_document", "_names", "_fills", "_kinds")]
     document, names, fills, kinds = helpers
     with Scratch() as scratch:
-        mentions = _mentions(docs.select(document_key(doc_id, text), text).toDF("document", "text"), scratch)
+        texts = docs.select(document_key(doc_id, text), text).toDF("document", "text")
+        mentions = _mentions(texts, given_names, scratch)
         entity = F.concat_ws(":", "kind", "identity").alias("entity")
-        table = surrogate_table(mentions, key, scratch).select(entity, "size", "surrogate")
+        table = surrogate_table(mentions, key, given_names, scratch).select(entity, "size", "surrogate")
         replaced = join_groups(mentions.select("*", entity), table, "entity", spread_by="document")
         core = entities.spell_like(F.col("kind"), F.col("core"), F.col("surrogate"))
         ordered = F.sort_array(F.collect_list(F.struct("place", "kind", F.concat("head", core, "tail").alias("fill"))))
@@ -65,17 +72,18 @@ def replace_entities(
     return edited.drop(*helpers)
 
 
-def surrogate_table(found: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
+def surrogate_table(found: DataFrame, key: bytes, given_names: entities.NameLists, scratch: Scratch) -> DataFrame:
     """A different ``surrogate`` for each distinct ``kind`` and ``identity`` of ``found``, and its number of rows.
 
-    Given names are rotated within their list, which cannot collide. Other entities draw until they
-    get a free value, and the least identity wins a contested one. If a format has so few values that
-    twelve draws fail, further draws grow longer.
+    A large corpus holds every given name and date, so these are rotated within their list or year,
+    which cannot collide. Other entities draw until they get a free value, and the least identity wins a
+    contested one. If a format has so few values that twelve draws fail, further draws grow longer.
     """
     real = scratch.table(found.groupBy("kind", "identity").agg(F.count("*").alias("size")), "entities")
-    is_given = F.col("kind") == "given_name"
-    settled = real.where(is_given).withColumn("surrogate", _rotated_names(key)[F.col("identity")])
-    pending = real.where(~is_given)
+    is_given, is_date = F.col("kind") == "given_name", F.col("kind") == "birth_date"
+    rotated = F.when(is_given, _rotated_names(key, given_names)[F.col("identity")]).otherwise(_rotated_date(key))
+    settled = real.where(is_given | is_date).withColumn("surrogate", rotated)
+    pending = real.where(~is_given & ~is_date)
     for number in count():
         if pending.isEmpty():
             return settled
@@ -92,13 +100,13 @@ def surrogate_table(found: DataFrame, key: bytes, scratch: Scratch) -> DataFrame
         pending = scratch.table(pending.join(won, ["kind", "identity"], "anti"), "pending")
 
 
-def _mentions(texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _mentions(texts: DataFrame, given_names: entities.NameLists, scratch: Scratch) -> DataFrame:
     """A table of each document's mentions in order. The first also carries the document's names."""
-    named = with_columns_once(texts, {"names": entities.person_names(F.col("text"))})
+    named = with_columns_once(texts, {"names": entities.person_names(F.col("text"), given_names)})
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
     found = named.select("document", "names", F.posexplode(matches).alias("place", "mention"))
     found = found.withColumn("names", F.when(F.col("place") == 0, F.col("names"))).distinct()
-    parsed = with_columns_once(found, {"mention": entities.parse(F.col("mention"))})
+    parsed = with_columns_once(found, {"mention": entities.parse(F.col("mention"), given_names)})
     parsed = parsed.select("document", "names", "place", "mention.*")
     return scratch.table(parsed.withColumn("identity", entities.identity(F.col("kind"), F.col("core"))), "mentions")
 
@@ -110,27 +118,36 @@ def _hmac(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def _rotated_names(key: bytes) -> Column:
+def _rotated_names(key: bytes, given_names: entities.NameLists) -> Column:
     """A map from each given name to the next of its script and gender, in an order that the key decides."""
     successors = {}
-    for names in entities.GIVEN_NAMES.values():
+    for names in given_names.values():
         ring = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         successors.update(zip(ring, ring[1:] + ring[:1]))
     return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))
 
 
+def _rotated_date(key: bytes) -> Column:
+    """Another day of the year of ``identity``, at a distance that the key decides for each year."""
+    day = F.col("identity").try_cast("date")
+    first = F.trunc(day, "year")
+    days = F.datediff(F.add_months(first, 12), first)
+    shift = F.pmod(F.xxhash64(_hmac(key, first.cast("string"))), days - 1) + 1
+    return F.date_add(first, F.pmod(F.datediff(day, first) + shift, days).cast("int")).cast("string")
+
+
 def _candidate(extra: int) -> Column:
     """A value in the format of ``identity`` that ``seed`` decides, with ``extra`` more characters."""
     kind, original = F.col("kind"), F.col("identity")
-    padded = F.concat(original, F.when(kind == "surname", ("an" * extra)[:extra]).otherwise("0" * extra))
-    padded = F.when(kind == "email", F.concat(F.lit("x" * extra), original)).otherwise(padded)
+    ending = F.when(kind.isin("surname", "street"), ("an" * extra)[:extra]).otherwise("0" * extra)
+    padded = F.when(kind == "email", F.concat(F.lit("x" * extra), original)).otherwise(F.concat(original, ending))
     hexadecimal = (kind == "hex_address") | (kind == "secret") & original.rlike("^[0-9a-f]+$")
     drawn = F.when(hexadecimal, _redrawn(padded, ("0123456789", "abcdef"))).otherwise(_redrawn(padded, _ALPHABETS))
     return (
         F.when(kind == "ipv4", _address(original, extra))
         .when(kind == "card", _with_luhn_digit(F.concat(F.left(original, F.lit(1)), F.substr(drawn, F.lit(3)))))
         .when(kind == "iban", _with_iban_digits(F.left(original, F.lit(2)), F.substr(drawn, F.lit(5))))
-        .when(kind.isin("phone", "national_id"), F.overlay(drawn, _draw(F.lit(-1), 2, 8).cast("string"), 1))
+        .when(kind.isin("phone", "national_id", "street"), F.overlay(drawn, _draw(F.lit(-1), 2, 8).cast("string"), 1))
         .otherwise(drawn)
     )
 
