@@ -62,8 +62,15 @@ def test_a_long_passage_is_cut_from_within_a_line_and_a_short_one_is_not(spark):
     for row, text, passage in zip(rows[40:], texts[40:], passages):
         removed = "".join(text[span["start"] : span["end"]] for span in row["removed_spans"])
         assert removed.strip() in passage and row["text"] == text.replace(removed, "")
-        length = len(passage.split())
-        assert len(removed.split()) >= max(30, length - 40) if length >= 50 else not removed
+        assert removed == (f"{passage} " if len(passage.split()) >= 50 else "")
+
+
+def test_a_passage_over_several_lines_goes_whole_wherever_it_stands(spark, routes):
+    passage = "\n".join(prose(f"line {number}", length) for number, length in enumerate([7, 40, 9]))
+    sides = [(prose(f"before {n}", n % 30), prose(f"after {n}", n % 7 * 5)) for n in range(1, 500)]
+    texts = [f"{before} é{n} {passage} {n} {after}" for n, (before, after) in enumerate(sides)] + [passage]
+    expected = [texts[0], *(text.replace(f"{passage} ", "") for text in texts[1:-1]), ""]
+    assert texts_of(remove_repeats(documents(spark, texts))) == expected
 
 
 def test_odd_rows(spark):

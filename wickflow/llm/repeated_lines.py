@@ -4,31 +4,35 @@ Units are normalised and hashed, and only their digests are shuffled. The first
 is found by a partial aggregate, so a line that a third of the corpus holds is no burden.
 
 A passage that is pasted into the middle of a line changes no whole line. So that it is caught too, some
-stretches of words are units as well. Their own hashes choose them, wherever they stand, as in Schleimer,
-Wilkerson and Aiken, "Winnowing" (2003).
+stretches of words are units as well. A second, smaller pass takes every stretch beside the ends of what
+the first has found, in the copy and in its original, and so follows a passage to its last word.
 """
 
 import re
 import unicodedata
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickflow.llm.columns import annotate, cut_spans, document_key, spare_name
+from wickflow.llm.columns import CHUNK_BYTES, annotate, cut_spans, document_key, spare_name
 from wickflow.llm.grouping import join_groups, join_verdicts
-from wickflow.llm.ragged import to_lists
-from wickflow.llm.words import Texts, mix, split_words, texts_of
+from wickflow.llm.passages import Passages
+from wickflow.llm.ragged import portions, to_lists
+from wickflow.llm.words import Texts, texts_of
 from wickflow.workspace import Scratch, materialize
 
 LINES = re.compile(rb"\n\s*\n|\n")
 PARAGRAPHS = re.compile(rb"\n\s*\n")
 
 _SPAN = ("start", "end", "start_byte", "end_byte")
-_UNIT = "digest: long, check: int, words: int, start: int, end: int, start_byte: int, end_byte: int"
+_NUMBERS = ("check", "words", "word", *_SPAN)
+_UNITS = "array<struct<digest: long, " + ", ".join(f"{name}: int" for name in _NUMBERS) + ">>"
+# A stretch has the number of its first ``word``, and a line has this in its place.
+_LINE = -1
 
 
 def remove_repeats(
@@ -46,8 +50,9 @@ def remove_repeats(
     is that with the least ``rank`` (by default the id, nulls last), then id, then place in its text.
     Short lines repeat by chance, so a run of repeated ones stays if it has under ``min_words`` words.
 
-    A repeat of ``passage_words`` words or more is cut even within lines, but for some words at its
-    ends; one of under three fifths of that length is not. None leaves it at whole units.
+    A repeat of ``passage_words`` words or more is cut even within lines, from its first word to its
+    last; only where different repeats overlap in earlier texts can some words at an end stay. One of
+    under three fifths of that length is not cut. None leaves it at whole units.
 
     Every row is returned with its shortened text, ``removed_chars`` and ``removed_spans``. A span has
     its ``start`` and ``end`` in the original text, in characters and in bytes.
@@ -58,14 +63,19 @@ def remove_repeats(
     key, rank = spare_name(docs, "_key"), F.col(doc_id) if rank is None else rank
     order = F.struct(F.isnull(rank).alias("unranked"), rank.alias("rank"), F.col(doc_id).alias("id"))
     texts = docs.select(order, document_key(doc_id, text), text).toDF("order", "key", "text")
+    passages = Passages(passage_words) if passage_words else None
 
     def split(chunk: pa.Array) -> list:
-        return [_units(texts_of(chunk), separator, passage_words)]
+        encoded = texts_of(chunk)
+        lines = _lines(encoded, separator)
+        return [_units(encoded, np.concatenate([lines, passages.chosen_stretches(encoded)]) if passages else lines)]
 
     with Scratch() as scratch:
-        hashed = annotate(texts, "text", f"units array<struct<{_UNIT}>>", split).drop("text")
-        hashed = scratch.table(hashed.withColumn("row", F.monotonically_increasing_id()), "units")
-        spans = materialize(_runs(_later_units(hashed, scratch), min_words), "repeats").toDF(key, "removed_spans")
+        later = _later_units(annotate(texts, "text", f"units {_UNITS}", split).drop("text"), scratch)
+        if passages:
+            fringes = join_verdicts(texts, scratch.table(_fringes(later, passages), "fringes"), "key", "inner")
+            later = later.union(_later_units(_fringe_units(fringes, passages), scratch))
+        spans = materialize(_runs(later, min_words), "repeats").toDF(key, "removed_spans")
 
     keyed = docs.drop("removed_spans").withColumn(key, document_key(doc_id, text))
     marked, removed = join_verdicts(keyed, spans, key, "left").drop(key), F.coalesce("removed_spans", F.array())
@@ -74,14 +84,45 @@ def remove_repeats(
 
 
 def _later_units(hashed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The units that an equal one precedes. Digests are counted first, so that only repeated ones carry a rank."""
-    units = hashed.select("row", F.inline("units"))
-    counts = scratch.table(units.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1"), "digests")
-    repeated = join_groups(units, counts, "digest", spread_by="row").join(hashed.drop("units"), "row")
-    repeated = scratch.table(repeated.drop("size").withColumn("unit", F.struct("digest", "check")), "repeated-units")
-    firsts = repeated.groupBy("unit").agg(F.min(F.struct("order", "key", "end")), F.count("*"))
-    firsts = scratch.table(firsts.toDF("unit", "first", "size"), "first-units")
-    return join_groups(repeated, firsts, "unit", spread_by="row").where("key != first.key OR start >= first.end")
+    """A table of the units that an equal one precedes. Digests are counted first, so only repeated ones are ranked."""
+    with Scratch() as step:
+        hashed = step.table(hashed.withColumn("row", F.monotonically_increasing_id()), "units")
+        units = hashed.select("row", F.inline("units"))
+        counts = step.table(units.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1"), "digests")
+        repeated = join_groups(units, counts, "digest", spread_by="row").join(hashed.drop("units"), "row")
+        repeated = step.table(repeated.drop("size").withColumn("unit", F.struct("digest", "check")), "repeated-units")
+        step.free(hashed, counts)
+        firsts = repeated.groupBy("unit").agg(F.min(F.struct("order", "key", "end", "word")), F.count("*"))
+        firsts = step.table(firsts.toDF("unit", "first", "size"), "first-units")
+        later = join_groups(repeated, firsts, "unit", spread_by="row").where("key != first.key OR start >= first.end")
+        original = F.struct("first.key", "first.word").alias("original")
+        return scratch.table(later.select("key", "words", "word", *_SPAN, original), "later-units")
+
+
+def _fringes(later: DataFrame, passages: Passages) -> DataFrame:
+    """By document, the ``first_words`` of the fringes beside each run of repeated stretches and beside its original."""
+    ordered, word = Window.partitionBy("key").orderBy("word"), F.col("word")
+    opens = F.coalesce(word - F.lag(word).over(ordered) > passages.length, F.lit(True))
+    closes = F.coalesce(F.lead(word).over(ordered) - word > passages.length, F.lit(True))
+    shifts = F.array(F.when(opens, -passages.reach), F.when(closes, 0))
+    ends = later.where(word != _LINE).withColumn("shift", shifts).withColumn("shift", F.explode("shift"))
+    places = ends.dropna(subset="shift").select("shift", F.inline(F.array(F.struct("key", "word"), "original")))
+    places = places.select("key", (word + F.col("shift")).alias("word")).distinct()
+    return places.groupBy("key").agg(F.collect_list("word").alias("first_words"))
+
+
+def _fringe_units(fringes: DataFrame, passages: Passages) -> DataFrame:
+    """Replace each text and its ``first_words`` by all stretches in its fringes."""
+
+    @F.arrow_udf(_UNITS)
+    def units(texts: pa.Array, first_words: pa.Array) -> pa.Array:
+        found = []
+        for portion in portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            encoded = texts_of(texts[portion])
+            found.append(_units(encoded, passages.stretches_from(encoded, first_words[portion])))
+        return pa.concat_arrays(found)
+
+    return fringes.select("order", "key", units(F.col("text").cast("string"), "first_words").alias("units"))
 
 
 def _runs(units: DataFrame, min_words: int) -> DataFrame:
@@ -95,59 +136,27 @@ def _runs(units: DataFrame, min_words: int) -> DataFrame:
     return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _units(texts: Texts, separator: re.Pattern, passage_words: int | None) -> pa.Array:
-    """The units of each text, with offsets from its start."""
-    found = _lines(texts, separator)
-    if passage_words:
-        found = np.concatenate([found, _stretches(texts, passage_words)])
-    starts, ends, words, digests, checks = found[np.argsort(found[:, 0])].T
+def _units(texts: Texts, found: np.ndarray) -> pa.Array:
+    """Rows of lines or stretches as the units of each text, with offsets from its start."""
+    starts, ends, words, first_words, digests, checks = found[np.argsort(found[:, 0])].T
     origins = texts.offsets[np.searchsorted(texts.offsets, starts, side="right") - 1]
     continuations = np.flatnonzero(np.frombuffer(texts.data, np.uint8) >> 6 == 2)
     start, end, origin = (places - np.searchsorted(continuations, places) for places in (starts, ends, origins))
-    numbers = checks, words, start - origin, end - origin, starts - origins, ends - origins
+    numbers = checks, words, first_words, start - origin, end - origin, starts - origins, ends - origins
     fields = [digests, *(values.astype(np.int32) for values in numbers)]
-    units = pa.StructArray.from_arrays(fields, ["digest", "check", "words", *_SPAN])
+    units = pa.StructArray.from_arrays(fields, ["digest", *_NUMBERS])
     return to_lists(units, np.searchsorted(starts, texts.offsets))
 
 
 def _lines(texts: Texts, separator: re.Pattern) -> np.ndarray:
-    """For each line or paragraph that is not blank: its byte range, its word count and two hashes."""
+    """A row like that of a stretch for each line or paragraph that is not blank."""
     places, digests, offsets = [], [], texts.offsets.tolist()
     for start, last in zip(offsets, offsets[1:]):
         for end in [*(found.end() for found in separator.finditer(texts.data, start, last)), last]:
             line = texts.data[start:end].decode(errors="replace")
             if words := unicodedata.normalize("NFKC", line).casefold().split():
-                places.append((start, end, len(words)))
+                places.append((start, end, len(words), _LINE))
                 digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
             start = end
     hashes = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-    return np.hstack([np.array(places, np.int64).reshape(-1, 3), hashes])
-
-
-def _stretches(texts: Texts, passage_words: int) -> np.ndarray:
-    """The same for the stretch with the least hash in every passage."""
-    words, length = split_words(texts), -(-3 * passage_words // 5)
-    choices = passage_words - length + 1
-    if len(words.hashes) < passage_words:
-        return np.zeros((0, 5), np.int64)
-    hashes = _sliding(words.hashes, length, lambda left, right: mix(left) + right)
-    # No passage may choose a stretch that runs into the next text, so those get a hash that marks them.
-    places, unfit = np.arange(len(hashes)), np.iinfo(np.int64).min
-    hashes = np.where(places + length > np.repeat(words.offsets[1:], np.diff(words.offsets))[places], unfit, hashes)
-    least = np.pad(_sliding(hashes, choices, np.minimum), choices - 1, constant_values=unfit)
-    is_new = (np.diff(hashes, prepend=unfit) != 0) | (places % choices == 0)
-    chosen = np.flatnonzero((hashes == _sliding(least, choices, np.maximum)) & (hashes != unfit) & is_new)
-    last = chosen + length - 1
-    ends = words.ends[last] + (np.frombuffer(texts.data + b"\0", np.uint8)[words.ends[last]] == ord(" "))
-    ends = np.minimum(ends, texts.offsets[np.searchsorted(words.offsets, last, side="right")])
-    checks = words.hashes[chosen] - mix(words.hashes[last])
-    return np.column_stack([words.starts[chosen], ends, np.full(len(chosen), length), hashes[chosen], checks])
-
-
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the reach in each step."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = combine(values[:-step], values[step:]), reach + step
-    return values
+    return np.hstack([np.array(places, np.int64).reshape(-1, 4), hashes])
