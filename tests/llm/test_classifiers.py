@@ -1,5 +1,6 @@
 """The quality, toxicity and language models: gradients, held-out accuracy and odd rows."""
 
+import collections
 import itertools
 import random
 
@@ -14,6 +15,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import read_rows, rows_of
 from wickflow.llm import language, quality, queries, toxicity
 from wickflow.llm.chains import Chains
+from wickflow.llm.training import SampleBound, labelled_sample
 
 
 def assert_gradients(loss, parameters, gradients):
@@ -38,6 +40,14 @@ def recalls(pairs):
     return {label: np.mean([guess == label for truth, guess in pairs if truth == label]) for label, _ in pairs}
 
 
+def test_a_balanced_sample_keeps_rare_labels(spark, routes):
+    label = "CASE WHEN id < 5 THEN 'rare' WHEN id < 500 THEN 'some' ELSE 'most' END AS label"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", label)
+    _, marks = labelled_sample(docs, docs, "label", SampleBound(205, 2**20, balanced=True), "doc_id", "text")
+    counts = collections.Counter(marks.to_pylist())
+    assert counts.total() == 205 and counts["rare"] == 5 and 75 < counts["some"] < 125
+
+
 def test_the_random_field_has_the_gradient_of_its_likelihood():
     lines = quality.describe_lines(pa.array(["One line.\n$$ $$\nlast", None, "A | b\n"]))
     draw, count, good = np.random.default_rng(0), lines.features.shape[1], np.array([1, 0, 1, 0])

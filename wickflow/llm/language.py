@@ -183,7 +183,7 @@ class LanguageModel:
 def train(
     docs: DataFrame,
     label: str = "lang",
-    bound: SampleBound = SampleBound(rows=4000, total_bytes=8 * 2**20),
+    bound: SampleBound = SampleBound(rows=4000, total_bytes=8 * 2**20, balanced=True),
     units: int = 8,
     steps: int = 400,
     doc_id: str = "doc_id",

@@ -108,7 +108,7 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    bound: SampleBound = SampleBound(rows=16_000, total_bytes=32 * 2**20, text_bytes=2**14),
+    bound: SampleBound = SampleBound(rows=16_000, total_bytes=32 * 2**20, text_bytes=2**14, balanced=True),
     rank: int = 8,
     max_terms: int = 2**16,
     steps: int = 1500,

@@ -7,16 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickflow.operators.skew import lookup_join
 from wickflow.workspace import Scratch
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a classifier is fitted on: ``rows`` texts of ``text_bytes`` each and ``total_bytes`` in all."""
+    """The most that a classifier is fitted on: ``rows`` texts of ``text_bytes`` each and ``total_bytes`` in all.
+
+    If ``balanced``, the labels share the rows about equally, as far as each has enough, so that a rare one is not lost.
+    """
 
     rows: int
     total_bytes: int
     text_bytes: int = 2**16
+    balanced: bool = False
 
 
 def labelled_sample(
@@ -29,11 +34,18 @@ def labelled_sample(
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     marks = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")).dropna().distinct()
-    chosen = marks.join(texts.select("id").distinct(), "id").orderBy(F.xxhash64("id", "label")).limit(bound.rows)
-    size = F.octet_length("text")
-    examples = texts.where(size.between(1, bound.text_bytes)).join(F.broadcast(chosen), "id")
-    examples = examples.select(F.xxhash64("text", "label").alias("draw"), size.alias("size"), "text", "label")
+    marks = marks.join(texts.select("id").distinct(), "id")
+    draw, size = F.xxhash64("id", "label"), F.octet_length("text")
     with Scratch() as scratch:
+        if bound.balanced:
+            marks = scratch.table(marks, "labels")
+            counts = scratch.table(marks.groupBy("label").count(), "label-counts")
+            marks = lookup_join(marks, counts, ["label"], "inner", spread_by=["id"])
+            # This is about the row's rank within its label, without sorting any label in one task.
+            draw = (draw / 2.0**64 + 0.5) * F.col("count")
+        chosen = marks.orderBy(draw, "id").limit(bound.rows)
+        examples = texts.where(size.between(1, bound.text_bytes)).join(F.broadcast(chosen), "id")
+        examples = examples.select(F.xxhash64("text", "label").alias("draw"), size.alias("size"), "text", "label")
         examples = scratch.table(examples.dropDuplicates(["draw"]), "examples")
         sizes = examples.select("draw", "size").orderBy("draw").limit(bound.rows).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= bound.total_bytes]
