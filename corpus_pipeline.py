@@ -2,8 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder with
 the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS TARGET``. Submit it again to resume it after a failure.
 """
 
+import argparse
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,7 @@ from wickflow.llm.packing import pack
 from wickflow.llm.queries import MIN_QUALITY, TOKENIZER, read_table, surrogate_key
 from wickflow.llm.surrogates import replace_entities
 from wickflow.llm.tokens import read_tokenizer
+from wickflow.sources.files import Folder
 from wickflow.sources.inputs import spread
 from wickflow.workspace import Scratch
 
@@ -66,8 +73,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last_stage(spark, scratch.keep(docs), sf_dir)
 
 
+def write_stages(spark: SparkSession, sf_dir: str, target: str) -> Iterator[tuple[str, str]]:
+    """Store every stage's result under ``target``, and yield its name and folder as soon as it is complete.
+
+    A stage that an earlier call has completed there is not run again, so another corpus or key needs
+    another target. Each attempt writes a folder of its own; a broken one is passed over and left in place.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        home = Folder(spark, target) / name
+        attempts = (home / attempt for attempt in home.names("attempt-"))
+        result = next((attempt for attempt in attempts if (attempt / "_SUCCESS").is_file()), None)
+        if result is None:
+            result = home / f"attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        docs = spark.read.parquet(result.path)
+        yield name, result.path
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and folder."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="the folder for the results of all stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    for name, folder in write_stages(spark, options.corpus, options.target):
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t", flush=True)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts have changed."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

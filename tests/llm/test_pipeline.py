@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +52,24 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample
     assert token_counts(corpus_pipeline.run(spark, sample_dir)) == token_counts(pieces)
 
 
+def test_the_job_resumes_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch, capsys):
+    def halve(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def fail(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("made-up failure").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.main([sample_dir, str(tmp_path)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
+    corpus_pipeline.main([sample_dir, str(tmp_path)])
+
+    first, first_again, second = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    even = sum(row["doc_id"] % 2 == 0 for row in read_rows(sample_dir, "documents"))
+    assert first == first_again and second[:2] == ["second", str(even)]
+
+
 def test_each_stage_takes_odd_rows(spark, sample_dir):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows())).withColumn("score", F.lit(None))
     *filters, (_, packing) = corpus_pipeline.STAGES
