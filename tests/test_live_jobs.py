@@ -21,6 +21,7 @@ from wickflow.plans.scratch import read_with_open_part
 from wickflow.schemas import BACKFILL_BARS, BAR_HISTORY, BAR_TABLE, ENVELOPE, FRAMES, LONG, RAW_MESSAGES, TEXT
 from wickflow.session import session_settings
 from wickflow.sources import topics
+from wickflow.sources.bar_store import stream_history
 from wickflow.sources.tables import open_table
 from wickflow.streaming import chain, consumers, ingest, monitors, process, scoring, shaping
 from wickflow.streaming.runs import StreamRun
@@ -75,6 +76,18 @@ def test_a_lower_id_is_a_replay_only_if_it_was_scored(spark, tmp_path):
     assert sorted(row.bar_id for row in replayed.collect()) == [5, 100, 129]
 
 
+def test_a_symbol_that_moves_to_a_new_kafka_partition_stays_in_order(spark, routes, tmp_path, monkeypatch):
+    ids = [*range(1000, 1012), *range(12)]
+    rows = [bar(number) | dict(bar_id=bar_id, received_at=minute(number)) for number, bar_id in enumerate(ids)]
+    landed, source = land(tmp_path / "bars", rows, BAR_HISTORY), "topics:kafka://made-up:9092"
+    monkeypatch.setattr(StreamRun, "bars", lambda run, spark, source: stream_history(spark, landed))
+    scoring.score_signals(spark, StreamRun(f"{tmp_path}/score"), source=source, target=f"{tmp_path}/signals")
+    signals = open_table(spark, f"{tmp_path}/signals").read(schemas.LIVE_SIGNALS)
+    assert dict(signals.groupBy("bar_id").count().collect()) == dict(zip(ids, [1] * 10 + [3] * 14))
+    scoring.add_indicators(spark, StreamRun(f"{tmp_path}/track"), source=source, target=f"{tmp_path}/indicators")
+    assert open_table(spark, f"{tmp_path}/indicators").read(scoring.INDICATORS).count() == len(ids)
+
+
 def test_a_continuous_chain_ends_as_a_whole(spark, tmp_path):
     run, places = StreamRun(f"{tmp_path}/home", every_seconds=0.2), chain_places(tmp_path)
     frames = land(tmp_path / "frames", [stock_frame(1, START.isoformat())], FRAMES)

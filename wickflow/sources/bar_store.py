@@ -3,15 +3,17 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickflow.operators import quality
 from wickflow.operators.bars import as_history
 from wickflow.operators.messages import TopicNames, from_clean_messages
+from wickflow.operators.series import SUM, Series
 from wickflow.schemas import BAR_HISTORY, BAR_TABLE, PROVENANCE, struct
 from wickflow.sources.inputs import stream_files
 from wickflow.sources.tables import open_table
-from wickflow.sources.topics import open_topics
+from wickflow.sources.topics import KAFKA_SCHEME, open_topics
 
 # Put before a location, these say that it is an output of the processing job and not a stored history.
 BAR_TABLE_PREFIX = "table:"
@@ -39,3 +41,11 @@ def stream_history(
         bars = from_clean_messages(topics.subscribe(names.clean.values(), batch_limit))
         return as_history(quality.with_bar_time(bars))
     return stream_files(spark, location, _TRACED_HISTORY, batch_limit)
+
+
+def with_arrival(bars: DataFrame, location: str) -> DataFrame:
+    """Add ``arrival``, which orders each symbol's bars within one batch of :func:`stream_history`."""
+    if not location.startswith(CLEAN_TOPICS_PREFIX + KAFKA_SCHEME):
+        return bars.withColumn("arrival", F.col("bar_id"))
+    # Kafka's ids come from offsets, which say nothing about the order between partitions.
+    return Series.of(bars, ["symbol"], "received_at", ties=["bar_id"]).running(arrival=(SUM, F.lit(1))).frame()

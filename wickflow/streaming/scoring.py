@@ -1,8 +1,8 @@
 """Live signals, alerts, indicators and forecasts.
 
 ``source`` is a location for ``sources.bar_store.stream_history``. Batches must come in the order of
-arrival; within a batch, rows are put in ``bar_id`` order here. A symbol's history never expires, so
-a market closure does not restart its warm-up.
+arrival; within a batch, rows are put in ``bar_id`` order here, or on Kafka in that of the broker's clock.
+A symbol's history never expires, so a market closure does not restart its warm-up.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from wickflow.operators.series import MAX, Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, next_close_forecasts, reach, score, signal_rows
 from wickflow.operators.skew import lookup_join, thin_copies
 from wickflow.schemas import BAR_HISTORY, DOUBLE, INT, LONG, TEXT, TIME
+from wickflow.sources.bar_store import with_arrival
 from wickflow.sources.revisions import MergeRule
 from wickflow.sources.tables import Table, open_table
 from wickflow.streaming.runs import Batch, CarriedRows, StreamRun
@@ -79,7 +80,7 @@ def score_signals(
             rejects = bars.unusable(batch.rows).unionByName(replays.withColumn("reject_reason", F.lit("replayed")))
             quarantine.append_once(rejects, batch.label)
 
-            new = new.withColumns({"arrival": F.col("bar_id"), "is_new": F.lit(True)})
+            new = with_arrival(new, source).withColumn("is_new", F.lit(True))
             history = new.unionByName(earlier.drop("top_id"), allowMissingColumns=True)
             same_key, newest = Window.partitionBy(*key), bars.newest_bars(history, depth, "arrival", key)
             marks = {
@@ -109,8 +110,8 @@ def _split_replays(arrived: DataFrame, top_ids: DataFrame, earlier: DataFrame, t
 
 def _mark_late(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """The usable rows, with ``on_time`` and the number of ``late_copies`` that each stands for."""
-    profile = bars.symbol_profile(rows, "bar_id")
-    arrivals = thin_copies(bars.usable(rows), profile).withColumn("arrival", F.col("bar_id"))
+    profile = bars.symbol_profile(rows, "arrival")
+    arrivals = thin_copies(bars.usable(rows), profile)
     marks = earlier.select("symbol", "bar_time", F.lit(_BEFORE_ALL_IDS).alias("arrival"))
     both = arrivals.unionByName(marks, allowMissingColumns=True)
     series = Series.of(both, ["symbol"], "arrival", profile=profile)
@@ -132,7 +133,7 @@ def _each_timely_batch(
     carried, late = CarriedRows(spark, run, state, _BY_SYMBOL), run.side_output(spark, "late")
 
     def split(batch: Batch) -> None:
-        rows = batch.rows.select(*BAR_HISTORY.names)
+        rows = with_arrival(batch.rows.select(*BAR_HISTORY.names), source)
         with carried.before(batch, rows.select("symbol")) as earlier, cached(_mark_late(rows, earlier)) as marked:
             late.append_once(marked.where(F.col("late_copies") > 0).drop("on_time"), batch.label)
             advance(batch, _after(earlier, marked.where("on_time")), carried)
