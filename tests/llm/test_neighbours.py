@@ -40,6 +40,30 @@ def test_clusters_far_larger_than_a_list_are_found_whole(spark, monkeypatch, lis
     assert_same(result.drop("audit_recall"), all_pairs(vectors, labels), "vec_id")
 
 
+def test_vectors_at_the_edge_of_a_cluster_of_thousands_keep_all_their_links(spark):
+    draw = np.random.default_rng(0)
+    directions = draw.normal(size=(3000, 63))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+
+    def ring(angle, count):
+        return np.column_stack([np.full(count, np.cos(angle)), np.sin(angle) * directions[:count]])
+
+    # The inner ring is the cluster. A vector further out links only to those next to it in its own direction.
+    vectors = draw.permutation(np.concatenate([ring(0.08, 3000), ring(0.275, 300), ring(0.47, 50)]))
+    n_links = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    assert (n_links <= 2).sum() == 350
+    expected = [dict(vec_id=n, n_links=int(links), component_id=0, kept=n == 0) for n, links in enumerate(n_links)]
+    result = duplicate_classes(table(spark, vectors, np.zeros(len(vectors), int)))
+    assert_same(result.drop("audit_recall"), expected, "vec_id")
+
+
+def test_full_lists_do_not_hide_a_missed_link_from_the_audit(spark):
+    entries = [(key, other, 0.99) for key in range(200) for other in range(200, 264)]
+    graph = spark.createDataFrame(entries, "key long, other long, cosine double")
+    *_, recall = neighbours._audit(graph, dict.fromkeys(range(200), 263) | {300: 1}, Descent())
+    assert recall == 0
+
+
 def test_descent_mends_a_poor_start_and_the_audit_tells_the_truth(spark, caplog):
     angles = np.random.default_rng(0).uniform(0, 2 * np.pi, (1500, 2))
     vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(1500, int)

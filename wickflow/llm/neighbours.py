@@ -8,7 +8,8 @@ and a brute-force audit of some vectors shows enough recall.
 
 Equal vectors are one node, so exact copies cost nothing. Nor are the pairs of a large cluster ever
 stored: its lists stop growing, every tile leaves a spanning forest of the links that it has seen, and
-the links of the crowded vectors are then counted exactly, block by block within their component.
+the links of the crowded vectors are then counted exactly, block by block within their component. Only
+pairs that this count will cover are skipped in a group, so a vector at a cluster's edge meets all of it.
 """
 
 import logging
@@ -47,7 +48,8 @@ class Descent:
     Lists start with ``neighbours`` places, filled from ``projections`` random partitions, and hold up to
     ``listed_links`` links. The search ends when a round adds under the share ``settled`` of links and
     ``probes`` audited vectors list on average the share ``recall`` of those that they could, or else
-    after ``max_rounds``, with a warning.
+    after ``max_rounds``, with a warning. So that a large cluster cannot outweigh the other vectors, the
+    first share is of the links outside full lists, and the second must hold for crowded probes and others alike.
     """
 
     threshold: float = 0.98
@@ -126,26 +128,59 @@ def _neighbour_graph(points: DataFrame, descent: Descent, scratch: Scratch) -> t
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_VECTORS)))
     true_counts = _true_link_counts(points, descent)
     graph = no_rows(points.sparkSession, StructType.fromDDL(f"{_ENTRY}, fresh boolean, last boolean"))
-    forests, link_count, recall = graph.select("other", "key"), 0, 0.0
+    forests, link_count, recall = graph.select("other", "key").toDF("low", "high"), 0, 0.0
+
+    def compare(tiles: DataFrame, lists: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        with Scratch() as step:
+            found = step.table(_candidates(tiles, points, lists, descent), "candidates")
+            is_spanning = F.col("cosine") == _SPANNING
+            lists = scratch.table(_improved(lists, found.where(~is_spanning), descent), "neighbours")
+            links = scratch.table(links.union(found.where(is_spanning).select("other", "key")).distinct(), "links")
+        scratch.free(graph, forests)
+        return lists, links
+
     for number in range(descent.max_rounds + 1):
         with Scratch() as step:
-            groups = _neighbourhoods(graph, descent)
-            if number == 0 or number > 1 and recall < descent.recall:
+            groups = _neighbourhoods(graph, descent, step) if number else _buckets(points, descent, bits, number)
+            if number > 1 and recall < descent.recall:
                 groups = groups.union(_buckets(points, descent, bits, number))
             members = step.table(groups, "members").withColumns({"share": _share(), "settled": F.lit(False)})
-            tiles = scattered_tiles(in_blocks(members, step), deals=2, seed=number)
-            found = step.table(_candidates(tiles, points, graph, descent), "candidates")
-            earlier, is_spanning = (graph, forests), F.col("cosine") == _SPANNING
-            graph = scratch.table(_improved(graph, found.where(~is_spanning), descent), "neighbours")
-            forests = scratch.table(forests.union(found.where(is_spanning).select("other", "key")).distinct(), "links")
-        scratch.free(*earlier)
-        earlier_count, (link_count, recall) = link_count, _audit(graph, true_counts, descent)
+            blocked = step.table(in_blocks(members, step), "blocks")
+            tiles = scattered_tiles(blocked, deals=2, seed=number).withColumn("block", F.col("key"))
+            graph, forests = compare(tiles, graph.withColumn("fresh", F.lit(False)), forests)
+            large = blocked.where("blocks > 1")
+            if not large.isEmpty():
+                roots = component_roots(forests)
+                graph, forests = compare(_remaining_tiles(large, roots, _crowded(graph, descent), step), graph, roots)
+        earlier_count, (link_count, sparse_count, recall) = link_count, _audit(graph, true_counts, descent)
         _LOG.info("round %d: %d listed links, audited recall %.4f", number, link_count, recall)
-        if number and recall >= descent.recall and link_count - earlier_count <= descent.settled * link_count:
+        if number and recall >= descent.recall and link_count - earlier_count <= descent.settled * sparse_count:
             break
     if recall < descent.recall:
         _LOG.warning("the audited recall is only %.3f after %d rounds", recall, descent.max_rounds)
-    return graph, forests.toDF("low", "high"), recall
+    return graph, forests, recall
+
+
+def _crowded(graph: DataFrame, descent: Descent) -> DataFrame:
+    """The ``key`` of each vector whose list is full of links, and the ``leader`` of its neighbourhood."""
+    lists = graph.where(F.col("cosine") >= descent.threshold).groupBy("key")
+    lists = lists.agg(F.count("*").alias("links"), F.least("key", F.min("other")).alias("leader"))
+    return lists.where(F.col("links") >= descent.listed_links).drop("links")
+
+
+def _remaining_tiles(large: DataFrame, roots: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Tiles in which any two members of a group meet, unless both are crowded and in its largest component.
+
+    Being connected is not enough to skip a pair, because vectors that are not crowded count links by their lists.
+    """
+    placed = large.join(roots.toDF("root", "key"), "key", "left").join(crowded, "key", "left")
+    placed = placed.selectExpr("group", "key", "share", "coalesce(root, key) AS root", "leader IS NOT NULL AS crowded")
+    placed = scratch.table(placed, "placed")
+    parts = placed.groupBy("group", "root").count().groupBy("group")
+    cores = parts.agg(F.max(F.struct("count", "root"))["root"].alias("core"), F.sum("count").alias("size"))
+    marked = join_groups(placed, scratch.table(cores, "cores"), "group", spread_by="key")
+    marked = scratch.table(marked.selectExpr("group", "key", "share", "crowded AND root = core AS settled"), "marked")
+    return covering_tiles(in_blocks(marked, scratch))
 
 
 def _share() -> Column:
@@ -171,19 +206,25 @@ def _buckets(points: DataFrame, descent: Descent, bits: int, seed: int) -> DataF
     return cells.select(F.xxhash64("scope", "pos", "col").alias("group"), "key")
 
 
-def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
+def _neighbourhoods(graph: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
     """Groups of each vector, its list, and the closest vectors that list it, if any of these is new.
 
     Linked vectors have nearly the same neighbours, so theirs are merged under the least of them.
-    Otherwise every member of a cluster would have the whole cluster compared once more.
+    Otherwise every member of a cluster would have the whole cluster compared once more. A merged group
+    is taken whole, and is joined by each vector with room for links that lists one of its crowded members.
     """
     backward = graph.select(F.col("other").alias("key"), F.col("key").alias("other"), "cosine", "fresh")
     backward = top_per_group(backward, ["key"], [F.desc("cosine"), "other"], descent.neighbours).drop("rank_no")
     edges = graph.select(*backward.columns).union(backward)
     own = Window.partitionBy("key")
     leader = F.least("key", F.min(F.when(F.col("cosine") >= descent.threshold, F.col("other"))).over(own))
-    edges = edges.withColumns({"group": leader, "changed": F.max("fresh").over(own)}).where("changed")
-    return edges.select("group", F.explode(F.array("key", "other")).alias("key")).distinct()
+    members = edges.withColumn("group", leader).select("group", F.explode(F.array("key", "other")), "fresh")
+    crowded = _crowded(graph, descent)
+    visitors = graph.join(crowded, "key", "anti").join(crowded.toDF("other", "group"), "other")
+    members = visitors.select("group", "key", "fresh").union(members).groupBy("group", "key")
+    members = scratch.table(members.agg(F.max("fresh").alias("fresh")), "neighbourhoods")
+    changed = members.groupBy("group").agg(F.count("*").alias("size"), F.max("fresh").alias("changed")).where("changed")
+    return join_groups(members, scratch.table(changed, "changed"), "group", spread_by="key").select("group", "key")
 
 
 def _candidates(tiles: DataFrame, points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
@@ -191,8 +232,7 @@ def _candidates(tiles: DataFrame, points: DataFrame, graph: DataFrame, descent:
 
     def closest(tile: pa.RecordBatch) -> list:
         keys, units = tile["key"].to_numpy(), _unit_rows(tile["vector"])
-        cosines = units @ units.T
-        np.fill_diagonal(cosines, _NO_FLOOR)
+        cosines = np.where(_own_pairs(tile), units @ units.T, _NO_FLOOR)
         linked = cosines >= descent.threshold
         wanted = linked & (linked.cumsum(axis=1) <= descent.listed_links)
         nearest = np.argsort(np.where(linked, np.inf, -cosines), axis=1, kind="stable")[:, : descent.neighbours]
@@ -207,12 +247,19 @@ def _candidates(tiles: DataFrame, points: DataFrame, graph: DataFrame, descent:
     return compare_tiles(tiles.join(known, "key"), closest, StructType.fromDDL(_ENTRY))
 
 
+def _own_pairs(tile: pa.RecordBatch) -> np.ndarray:
+    """Which pairs a tile answers for. Those within a block belong to the tile that the block has alone."""
+    blocks = tile["block"].to_numpy()
+    sides = tile["key"].to_numpy() if blocks[0] == tile["tile"][0].as_py() else blocks
+    return sides[:, None] != sides
+
+
 def _improved(graph: DataFrame, found: DataFrame, descent: Descent) -> DataFrame:
     """The lists with the best of the entries found. ``fresh`` marks new ones, and ``last`` a full list's worst.
 
     Of too many links a list keeps those to the least ids, so that a cluster agrees on its least member.
     """
-    entries = found.withColumn("fresh", F.lit(True)).union(graph.select(*found.columns, F.lit(False)))
+    entries = found.withColumn("fresh", F.lit(True)).union(graph.select(*found.columns, "fresh"))
     entries = entries.groupBy("key", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     own, is_link = Window.partitionBy("key"), F.col("cosine") >= descent.threshold
     rank = F.row_number().over(own.orderBy(F.desc(F.least("cosine", F.lit(descent.threshold))), "other"))
@@ -228,10 +275,8 @@ def _degrees(nodes: DataFrame, links: DataFrame, points: DataFrame, descent: Des
     """How many ids each node links to: by the lists between settled nodes, and else by counting in tiles."""
 
     def count_links(tile: pa.RecordBatch) -> list:
-        keys, blocks, units = tile["key"].to_numpy(), tile["block"].to_numpy(), _unit_rows(tile["vector"])
-        # A block's own pairs are counted in the tile that it has alone.
-        sides = keys if blocks[0] == tile["tile"][0].as_py() else blocks
-        linked = (units @ units.T >= descent.threshold) & (sides[:, None] != sides)
+        keys, units = tile["key"].to_numpy(), _unit_rows(tile["vector"])
+        linked = (units @ units.T >= descent.threshold) & _own_pairs(tile)
         return [keys, linked @ tile["size"].to_numpy()]
 
     members = nodes.select(F.coalesce("root", "key").alias("group"), "key", _share().alias("share"), "settled")
@@ -265,12 +310,22 @@ def _true_link_counts(points: DataFrame, descent: Descent) -> dict[int, int]:
     return dict(counts.groupBy("key").sum("links").collect())
 
 
-def _audit(graph: DataFrame, true_counts: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The number of links in all lists, and the mean share that a probe lists of those that it could."""
+def _audit(graph: DataFrame, true_counts: dict[int, int], descent: Descent) -> tuple[int, int, float]:
+    """The numbers of links in all lists and in those with room for more, and the recall.
+
+    That is the mean share that a probe lists of the links that it could, among the probes that have
+    enough to fill a list or among the others, whichever is less.
+    """
+    lists = graph.where(F.col("cosine") >= descent.threshold).groupBy("key").count()
     probe = F.when(F.col("key").isin(list(true_counts)), F.col("key"))
-    found = dict(graph.where(F.col("cosine") >= descent.threshold).groupBy(probe).count().collect())
-    shares = [min(1.0, found.get(key, 0) / min(count, descent.listed_links)) for key, count in true_counts.items()]
-    return sum(found.values()), math.fsum(shares) / len(shares) if shares else 1.0
+    sparse = F.when(F.col("count") < descent.listed_links, F.col("count")).otherwise(0)
+    totals = lists.groupBy(probe).agg(F.sum("count"), F.sum(sparse)).collect()
+    found, shares = {key: links for key, links, _ in totals}, {}
+    for key, count in true_counts.items():
+        share = min(1.0, found.get(key, 0) / min(count, descent.listed_links))
+        shares.setdefault(count < descent.listed_links, []).append(share)
+    recall = min((math.fsum(alike) / len(alike) for alike in shares.values()), default=1.0)
+    return sum(found.values()), sum(links for *_, links in totals), recall
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
