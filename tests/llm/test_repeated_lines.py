@@ -16,7 +16,7 @@ def texts_of(result):
     return [row["text"] for row in sorted(rows_of(result), key=lambda row: row["doc_id"])]
 
 
-def one_pass(texts, min_words=5):
+def one_pass(texts, min_words=1):
     seen = set()
 
     def is_repeat(line):
@@ -38,9 +38,17 @@ def test_the_first_occurrence_stays_and_offsets_point_into_the_original(spark):
     assert row["removed_chars"] == 16
 
 
-def test_short_lines_go_only_as_part_of_a_longer_run(spark):
+def test_the_query_cuts_short_lines_and_lines_without_spaces(spark, tmp_path):
+    lines = ["All rights reserved.", "Menu", "这一行没有空格但是在每一篇文章里都会重复出现"]
+    texts = [f"own {number}\n{lines[number % 3]}\nend {number}" for number in range(8)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [*texts[:3], *(f"own {number}\nend {number}" for number in range(3, 8))]
+    assert texts_of(queries.documents_without_repeats(spark, str(tmp_path))) == expected
+
+
+def test_on_request_short_lines_go_only_as_part_of_a_longer_run(spark):
     texts = ["a b\nc d\ne f\n", "x\na b\ny\n", "z\ne f\na b\nc d"]
-    assert texts_of(remove_repeats(documents(spark, texts))) == [*texts[:2], "z\n"]
+    assert texts_of(remove_repeats(documents(spark, texts), min_words=5)) == [*texts[:2], "z\n"]
 
 
 def test_paragraphs_and_a_rank_of_the_callers(spark):
@@ -84,6 +92,8 @@ def test_odd_rows(spark):
 def test_the_sample_equals_one_pass_in_order(spark, sample_dir):
     texts = texts_of(read_rows(sample_dir, "documents"))
     assert texts_of(remove_repeats(documents(spark, texts), passage_words=None)) == list(one_pass(texts)) != texts
+    spared = remove_repeats(documents(spark, texts), min_words=5, passage_words=None)
+    assert texts_of(spared) == list(one_pass(texts, min_words=5)) != texts
 
 
 def test_the_query_shortens_just_the_documents_with_something_seen_before(spark, sample_dir):

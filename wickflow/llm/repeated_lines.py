@@ -38,7 +38,7 @@ _LINE = -1
 def remove_repeats(
     docs: DataFrame,
     separator: re.Pattern = LINES,
-    min_words: int = 5,
+    min_words: int = 1,
     passage_words: int | None = 50,
     rank: Column | None = None,
     doc_id: str = "doc_id",
@@ -48,7 +48,8 @@ def remove_repeats(
 
     Lines are equal if they differ only in case, spacing and Unicode compatibility forms. The first
     is that with the least ``rank`` (by default the id, nulls last), then id, then place in its text.
-    Short lines repeat by chance, so a run of repeated ones stays if it has under ``min_words`` words.
+    Every repeated line goes, however short. To spare chance repeats, a caller may raise ``min_words``: a
+    run of repeated lines with fewer words then stays. Words end at white space, so that suits only scripts with spaces.
 
     A repeat of ``passage_words`` words or more is cut even within lines, from its first word to its
     last; only where different repeats overlap in earlier texts can some words at an end stay. One of
