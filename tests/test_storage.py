@@ -1,6 +1,7 @@
 """Tables, the archive and the export under reruns and failures. The database is an in-process, in-memory Derby."""
 
 import datetime as dt
+import gzip
 import re
 import shutil
 import uuid
@@ -321,6 +322,17 @@ def test_an_export_returns_exactly_and_replaces_its_days(spark, tmp_path):
     assert len({folder.name.lower() for folder in tmp_path.glob("*/symbol_label=*")}) == len(symbols)
 
 
+def test_an_export_is_compressed_and_replaces_plain_files_of_its_days(spark, tmp_path):
+    signals = all_signals(to_frame(spark, [bar(number, 100 + number % 17 / 7) for number in range(200)]))
+    export.write_export(signals, str(tmp_path), compression="none")
+    (plain,) = (path.read_bytes() for path in tmp_path.rglob("part-*"))
+    export.write_export(signals, str(tmp_path))
+    (packed,) = (path.read_bytes() for path in tmp_path.rglob("part-*"))
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert 4 * len(packed) < len(plain)
+    assert_same(export.read_export(spark, str(tmp_path)), signals, "symbol bar_time signal_type", 0)
+
+
 def test_an_export_holds_a_signal_once_after_its_market_has_changed(spark, tmp_path):
     for market in ("crypto", "stock", "stock"):
         export.write_export(all_signals(to_frame(spark, [bar(0, symbol="007", market=market)])), str(tmp_path))

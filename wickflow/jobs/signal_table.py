@@ -86,6 +86,9 @@ def add_sentiment(
     open_table(spark, target).merge(sentiment_signals(history, judge), MergeRule(SIGNAL_KEY))
 
 
-def export_signals(spark: SparkSession, *, source: str, target: str) -> None:
-    """Export a signal table as JSON, in one folder per market, symbol and day."""
-    write_export(open_table(spark, source).read(SIGNAL_TABLE), target)
+def export_signals(spark: SparkSession, *, source: str, target: str, compression: str = "gzip") -> None:
+    """Export a signal table as JSON, in one folder per market, symbol and day.
+
+    The files are gzipped, unless ``compression`` names another codec or is ``none``.
+    """
+    write_export(open_table(spark, source).read(SIGNAL_TABLE), target, compression)

@@ -10,13 +10,16 @@ from wickflow.sources.partitions import folder_label, partition_writer, replacin
 from wickflow.workspace import materialize
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": False}
+# Most of a record is field names, which even the fastest level removes.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def write_export(signals: DataFrame, path: str) -> None:
+def write_export(signals: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write whole signals, replacing the files of the days they cover.
 
     Folders carry safe labels; the exact market and symbol are in every record. A folder of such a day
-    that has no signal any more is left with one empty line.
+    that has no signal any more is left with one empty line. ``compression`` is a codec of Spark's text
+    writer, or ``none`` for plain files.
     """
     folders = {
         "market_label": folder_label(F.col("market"), "[a-z][a-z0-9_]{0,39}"),
@@ -29,7 +32,8 @@ def write_export(signals: DataFrame, path: str) -> None:
         earlier = spark.read.schema(lines.schema).text(path).join(lines.select("bar_date").distinct(), "bar_date")
         emptied = earlier.select(*folders).distinct().subtract(lines.select(*folders).distinct())
         lines = lines.unionByName(materialize(emptied, "emptied-folders").withColumn("value", F.lit("")))
-    replacing(partition_writer(lines, list(folders)), folder, "market_label").text(path)
+    writer = partition_writer(lines, list(folders)).options(**_FAST_GZIP)
+    replacing(writer, folder, "market_label").text(path, compression=compression)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
