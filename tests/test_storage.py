@@ -17,6 +17,8 @@ from tests import plain_messages, plain_series
 from tests.support import START, assert_same, bar, land, plan_of, read_rows, rows_of, run_sql, to_frame, write_tables
 from wickflow.jobs import bar_table, dashboard, signal_table
 from wickflow.operators.signals import all_signals
+from wickflow.operators.skew import MIN_CHUNK_ROWS_SETTING
+from wickflow.operators.slices import narrow_to_hours
 from wickflow.schemas import BAR_HISTORY, BAR_KEY, FRAMES, LIVE_SIGNALS, SIGNAL_TABLE
 from wickflow.session import session_settings
 from wickflow.sources import export, revisions
@@ -266,6 +268,39 @@ def test_a_repaired_signal_table_equals_a_full_rescoring(spark, odd_dir, tmp_pat
     assert data_files(options["target"]) == files
 
 
+def test_signal_repair_does_not_shuffle_stored_details(spark, odd_dir, tmp_path, split, monkeypatch):
+    options = dict(source=input_path(odd_dir, "bar_history"), target=f"{tmp_path}/signals")
+    signal_table.backfill_signals(spark, **options)
+    plans, materialize = [], signal_table.materialize
+
+    def explained(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(signal_table, "materialize", explained)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        signal_table.repair_signals(spark, backfill=input_path(odd_dir, "backfill_bars"), **options)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[-1])
+    assert sorted("details#" in columns for columns in shuffled) == [False, True]
+
+
+def test_a_signal_differs_by_any_value_and_by_the_place_of_a_null(spark):
+    signal = dict(bar_time=START, market="otc", signal_type="trend", direction="UP", confidence=0.5, details="{}")
+    edits = [{}, dict(market="stock"), dict(direction="DOWN"), dict(confidence=0.5 + 2**-53), dict(details="[]")]
+    edits += [dict(predicted_price=0.0), dict(confidence=None, predicted_price=0.5), {}]
+    stored = [{**signal, "symbol": str(number)} for number in range(len(edits) - 1)]
+    fresh = [{**signal, "symbol": str(number), **edit} for number, edit in enumerate(edits)]
+    found = signal_table._differing(to_frame(spark, fresh, SIGNAL_TABLE), to_frame(spark, stored, SIGNAL_TABLE))
+    assert {row.symbol: row.old_direction for row in found.collect()} == {**dict.fromkeys("123456", "UP"), "7": None}
+
+
+def test_narrowing_keeps_only_the_wanted_hours_of_each_symbol(spark):
+    rows = to_frame(spark, [bar(number, symbol=symbol) for number in range(180) for symbol in ("AAA", "BBB")])
+    with session_settings(spark, {MIN_CHUNK_ROWS_SETTING: "1"}):
+        narrowed = narrow_to_hours(rows, to_frame(spark, [bar(70), bar(71)]))
+    assert_same(narrowed.select(*bar(0)), [bar(number) for number in range(60, 120)], "symbol bar_time")
+
+
 def test_sentiment_joins_the_other_signals(spark, odd_dir, tmp_path):
     options = dict(source=input_path(odd_dir, "bar_history"), target=f"{tmp_path}/signals")
     table = open_table(spark, options["target"])

@@ -3,7 +3,7 @@
 import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickflow.models.sentiment import Judge, ngram_judge, prompted_judge, sentiment_signals
@@ -13,7 +13,7 @@ from wickflow.operators.detectors import BUILT_IN, Detector
 from wickflow.operators.series import Series
 from wickflow.operators.signals import SIGNAL_ORIGIN, all_signals, reach, score, signal_rows
 from wickflow.operators.skew import KeyProfile, lookup_join
-from wickflow.operators.slices import periods_around, within_periods
+from wickflow.operators.slices import narrow_to_hours, periods_around, within_periods
 from wickflow.schemas import BACKFILL_BARS, BAR_KEY, OHLCV, SIGNAL_KEY, SIGNAL_TABLE
 from wickflow.sources.bar_store import read_history
 from wickflow.sources.export import write_export
@@ -39,24 +39,34 @@ def repair_signals(
     ``old_direction``, which is null for a signal that is new.
     """
     table, history = open_table(spark, target), usable(read_history(spark, source))
-    values = F.struct(*(name for name in SIGNAL_TABLE.names if name not in SIGNAL_KEY))
     with Scratch() as scratch:
         fetched = backup.backup_bars(quality.screen(open_table(spark, backfill).read(BACKFILL_BARS)))
         fetched = scratch.table(fetched, "backup-bars")
-        met = current_bars(lookup_join(history, fetched.select(*BAR_KEY), BAR_KEY, "semi", spread_by=["bar_id"]))
+        nearby = narrow_to_hours(history, fetched)
+        met = current_bars(lookup_join(nearby, fetched.select(*BAR_KEY), BAR_KEY, "semi", spread_by=["bar_id"]))
         changed = backup.merge_bars(met, fetched, keep_unmatched=False).where(backup.is_changed())
         changed = scratch.table(changed.select(*SIGNAL_ORIGIN, *OHLCV), "changed-bars")
         fresh = scratch.table(_signals_near(changed, history, detectors, scratch), "fresh-signals")
-        stored = table.read_around(SIGNAL_TABLE, fresh)
-        stored = lookup_join(stored, fresh.select(*SIGNAL_KEY), SIGNAL_KEY, "semi", spread_by=SIGNAL_KEY)
-        compared = fresh.join(stored.select(*SIGNAL_KEY, values.alias("old")), list(SIGNAL_KEY), "left")
-        differing = compared.where(~values.eqNullSafe(F.col("old"))).withColumn("old_direction", F.col("old.direction"))
-        changes = materialize(differing.select(*SIGNAL_TABLE.names, "old_direction"), "changed-signals")
+        stored = narrow_to_hours(table.read_around(SIGNAL_TABLE, fresh), fresh)
+        changes = materialize(_differing(fresh, stored), "changed-signals")
     if not changes.isEmpty():
         table.merge(changes.drop("old_direction"), MergeRule(SIGNAL_KEY))
     return changes
 
 
+def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh signals that are not stored as they are. A stored one is shuffled as key, direction and hash only."""
+    old = stored.select(*SIGNAL_KEY, F.col("direction").alias("old_direction"), _values_hash().alias("old_hash"))
+    is_same = F.col("direction").eqNullSafe(F.col("old_direction")) & _values_hash().eqNullSafe(F.col("old_hash"))
+    return fresh.join(old, list(SIGNAL_KEY), "left").where(~is_same).select(*SIGNAL_TABLE.names, "old_direction")
+
+
+def _values_hash() -> Column:
+    """64 bits for all of a signal but its key. The hash skips nulls, so their places are hashed too."""
+    names = [name for name in SIGNAL_TABLE.names if name not in SIGNAL_KEY]
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def _signals_near(changed: DataFrame, history: DataFrame, detectors: Sequence[Detector], scratch: Scratch) -> DataFrame:
     """The signals of the changed bars and of those that have one in their history."""
     depth = reach(detectors)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickflow.functions.times import MINUTE, period_number
-from wickflow.operators.skew import lookup_join
+from wickflow.functions.times import HOUR, MINUTE, period_number
+from wickflow.operators.skew import lookup_join, narrow_to
 
 _PERIOD_MINUTES = 10
 _PERIOD = _PERIOD_MINUTES * MINUTE
@@ -38,3 +38,9 @@ def within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """The rows in a stored table of :func:`periods_around`."""
     placed, key = rows.withColumn("period", period_number("bar_time", _PERIOD)), ["symbol", "period"]
     return lookup_join(placed, periods.select(*key), key, "semi", spread_by=["bar_time"]).drop("period")
+
+
+def narrow_to_hours(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows with a symbol and time of ``wanted``. Its hours fit a broadcast long after its keys do not."""
+    hour = period_number("bar_time", HOUR).alias("_hour")
+    return narrow_to(rows.select("*", hour), wanted.select("symbol", hour)).select(*rows.columns)
