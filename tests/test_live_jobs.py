@@ -212,3 +212,20 @@ def test_kafka_gets_the_callers_options_and_equal_offsets_stay_apart(spark, monk
     shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
     assert calls[0].items() >= {**shared, "subscribe": "coins,raw.stocks", "maxOffsetsPerTrigger": 50}.items()
     assert calls[1].items() >= {**shared, "kafka.retries": "9", "kafka.acks": "all"}.items()
+
+
+def test_a_batch_of_few_uneven_files_is_decoded_evenly(spark, tmp_path):
+    cores, loads = spark.sparkContext.defaultParallelism, []
+    for count in (400, *[1] * cores):
+        source = land(tmp_path / "bars", [bar(number) for number in range(count)], BAR_HISTORY)
+
+    def with_task(rows):
+        return rows.withColumn("task", F.spark_partition_id())
+
+    def note_loads(batch):
+        loads.extend(count for _, count in batch.rows.groupBy("task").count().collect())
+
+    run = StreamRun(f"{tmp_path}/home")
+    run.each_batch(run.bars(spark, source), note_loads, decode=with_task)
+    assert sum(loads) == 400 + cores
+    assert len(loads) == cores and max(loads) < 1.1 * sum(loads) / cores

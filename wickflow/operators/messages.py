@@ -137,9 +137,9 @@ def from_published_messages(messages: DataFrame) -> DataFrame:
     return _unpack(messages, {**schemas.WIRE_BAR, "trades": schemas.LONG})
 
 
-def from_clean_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages of the clean topics into enriched bars."""
-    return _unpack(messages, _CLEAN_BAR)
+def from_clean_messages(messages: DataFrame, without: Collection[str] = ()) -> DataFrame:
+    """Decode messages of the clean topics into enriched bars. The columns in ``without`` are skipped unparsed."""
+    return _unpack(messages, {name: data_type for name, data_type in _CLEAN_BAR.items() if name not in without})
 
 
 def market_counts(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from wickflow.operators import quality
 from wickflow.operators.bars import as_history
 from wickflow.operators.messages import TopicNames, from_clean_messages
 from wickflow.operators.series import SUM, Series
-from wickflow.schemas import BAR_HISTORY, BAR_TABLE, PROVENANCE, struct
+from wickflow.schemas import BAR_HISTORY, BAR_TABLE, CANDLE_FEATURES, PROVENANCE, struct
 from wickflow.sources.inputs import stream_files
 from wickflow.sources.tables import open_table
 from wickflow.sources.topics import KAFKA_SCHEME, open_topics
@@ -38,7 +38,7 @@ def stream_history(
     """Stream the files of a stored history, or with ``topics:`` both markets' clean topics, with any provenance."""
     if location.startswith(CLEAN_TOPICS_PREFIX):
         topics = open_topics(spark, location.removeprefix(CLEAN_TOPICS_PREFIX))
-        bars = from_clean_messages(topics.subscribe(names.clean.values(), batch_limit))
+        bars = from_clean_messages(topics.subscribe(names.clean.values(), batch_limit), without=CANDLE_FEATURES)
         return as_history(quality.with_bar_time(bars))
     return stream_files(spark, location, _TRACED_HISTORY, batch_limit)
 

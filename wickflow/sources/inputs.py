@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from wickflow.schemas import INPUT_TABLES
 from wickflow.sources.files import Folder
 
+# From so many splits a core, short and long ones even out by themselves.
+_ENOUGH_SPLITS_PER_CORE = 4
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the input table ``name``."""
@@ -28,6 +31,17 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
+def deal_evenly(scanned: DataFrame) -> DataFrame:
+    """Like :func:`spread`, for rows that cost far more to decode than to shuffle.
+
+    With only a split or two for each core, most cores would wait for the largest or for one left over.
+    """
+    cores, splits = scanned.sparkSession.sparkContext.defaultParallelism, scanned.rdd.getNumPartitions()
+    if splits >= _ENOUGH_SPLITS_PER_CORE * cores:
+        return scanned
+    return scanned.repartition(cores * max(1, splits // cores))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that Catalyst knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from wickflow.operators.messages import TopicNames
 from wickflow.operators.skew import lookup_join
+from wickflow.session import session_settings
 from wickflow.sources.bar_store import stream_history
 from wickflow.sources.files import Folder
-from wickflow.sources.inputs import spread
+from wickflow.sources.inputs import deal_evenly
 from wickflow.sources.revisions import REVISION, MergeRule, Revisions
 from wickflow.sources.tables import Table, open_table
 from wickflow.sources.topics import open_topics
@@ -21,6 +22,8 @@ from wickflow.workspace import cached
 
 # So few keys are named in a filter, with which the scan skips most carried rows unread.
 _KEYS_IN_FILTER = 10
+# A decoded batch is cached too briefly to repay the search for an encoding of each column.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,8 @@ class StreamRun:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("batches cannot be labelled unless PYSPARK_PIN_THREAD is left on")
-            rows = decode(spread(rows)) if decode else rows
-            with cached(rows) if cache else nullcontext():
+            rows, settings = (decode(deal_evenly(rows)), _PLAIN_CACHE) if decode else (rows, {})
+            with session_settings(rows.sparkSession, settings), cached(rows) if cache else nullcontext():
                 handle(Batch(rows, number, f"{query_id}-{number}"))
 
         self.execute(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
