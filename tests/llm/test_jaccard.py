@@ -84,6 +84,22 @@ def test_no_pair_of_different_sets_is_lost(spark, monkeypatch, scheme):
     assert_same(jaccard.similar_pairs(documents(spark, texts), scheme), expected, "left_id right_id")
 
 
+def test_sets_in_many_tiles_are_not_all_copied_at_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MIN_TURN_SETS", 1, raising=False)
+    draw, turns, compare_tiles = random.Random(1), [], jaccard.compare_tiles
+
+    def counted(members, compare, schema):
+        turns.append(sum(len(row.tiles) for row in members.select("tiles").collect()))
+        return compare_tiles(members, compare, schema)
+
+    monkeypatch.setattr(jaccard, "compare_tiles", counted)
+    texts = [edited(prose(family, 200), 2, draw) for family in range(30) for _ in range(10)]
+    roots = components(range(len(texts)), all_links(texts, PartEnum()))
+    found = jaccard.similarity_classes(documents(spark, texts)).select("doc_id", "component_id")
+    assert_same(found, [dict(doc_id=n, component_id=roots[n]) for n in range(len(texts))], "doc_id")
+    assert max(turns) < 1.25 * len(texts) < sum(turns)
+
+
 def test_odd_rows_get_their_stated_classes(spark):
     found = jaccard.similarity_classes(corpus.with_clashing_columns(documents(spark, odd_rows())))
     expected = [(doc_id, len(shingles(text)), 8 if doc_id == 9 else doc_id) for doc_id, text in odd_rows()]

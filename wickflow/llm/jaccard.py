@@ -12,7 +12,7 @@ a shingle has them all as its one shingle. Shingles are compared by 64-bit hashe
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -38,11 +38,13 @@ from wickflow.llm.grouping import (
 from wickflow.llm.ragged import from_lists, offsets_of, owners_of, portions, ranges, sums, to_lists
 from wickflow.llm.words import mix, split_words, texts_of
 from wickflow.operators.components import component_roots
+from wickflow.operators.skew import fits_broadcast
 from wickflow.workspace import Scratch, materialize
 
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 250_000
 _MATRIX_CELLS = 2**22
+_MIN_TURN_SETS = 50_000
 _SMALLEST_BAND = 8
 
 
@@ -160,8 +162,8 @@ def similar_pairs(
 
     with Scratch() as scratch:
         _, _, sets = _distinct_sets(docs, scheme, doc_id, text, scratch)
-        tiles = covering_tiles(in_blocks(_candidate_groups(sets, scheme, scratch), scratch)).join(sets, "key")
-        found = compare_tiles(tiles, links, _link_schema(sets).add("similarity", "double")).distinct()
+        tiles = covering_tiles(in_blocks(_candidate_groups(sets, scheme, scratch), scratch))
+        found = _compare_sets(tiles, sets, links, _link_schema(sets).add("similarity", "double"), scratch).distinct()
         pairs = found.select(F.col("low.id").alias("left_id"), F.col("high.id").alias("right_id"), "similarity")
         return scratch.keep(scratch.table(pairs, "pairs"))
 
@@ -284,7 +286,7 @@ def _connect(members: DataFrame, sets: DataFrame, scheme: PartEnum, scratch: Scr
         return [nodes.take(ends) for ends in spanning_links(100 * overlaps >= scheme.percent * unions)]
 
     def links_within(tiles: DataFrame) -> DataFrame:
-        return compare_tiles(tiles.join(sets, "key"), connect_tile, _link_schema(sets))
+        return _compare_sets(tiles, sets, connect_tile, _link_schema(sets), scratch)
 
     blocked = scratch.table(in_blocks(members, scratch), "blocks")
     roots = component_roots(scratch.table(links_within(scattered_tiles(blocked, deals=2)).distinct(), "links"))
@@ -303,6 +305,26 @@ def _connect(members: DataFrame, sets: DataFrame, scheme: PartEnum, scratch: Scr
     return component_roots(scratch.table(roots.unionByName(missed).distinct(), "links"))
 
 
+def _compare_sets(
+    tiles: DataFrame, sets: DataFrame, compare: Callable[[pa.RecordBatch], list], schema: StructType, scratch: Scratch
+) -> DataFrame:
+    """What ``compare`` finds in all tiles.
+
+    Every tile gets a copy of its sets, and the larger the corpus, the more tiles a set is in. So the tiles
+    take turns of about one copy per set, and a turn's shuffle files are gone before the next begins.
+    """
+    places = scratch.table(tiles.select("key", F.explode("tiles").alias("tile")), "places")
+    turns = max(1, math.ceil(places.count() / max(sets.count(), _MIN_TURN_SETS)))
+    is_small = fits_broadcast(places)
+
+    def found_in(turn: int) -> DataFrame:
+        due = places.where(F.pmod("tile", turns) == turn).select("key", F.array("tile").alias("tiles"))
+        return compare_tiles(sets.join(F.broadcast(due) if is_small else due, "key"), compare, schema)
+
+    earlier = [scratch.table(found_in(turn), "found") for turn in range(1, turns)]
+    return reduce(DataFrame.union, earlier, found_in(0))
+
+
 def _link_schema(sets: DataFrame) -> StructType:
     node = sets.schema["node"].dataType
     return StructType().add("low", node).add("high", node)
