@@ -226,6 +226,7 @@ def test_a_batch_of_few_uneven_files_is_decoded_evenly(spark, tmp_path):
         loads.extend(count for _, count in batch.rows.groupBy("task").count().collect())
 
     run = StreamRun(f"{tmp_path}/home")
-    run.each_batch(run.bars(spark, source), note_loads, decode=with_task)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        run.each_batch(run.bars(spark, source), note_loads, decode=with_task)
     assert sum(loads) == 400 + cores
     assert len(loads) == cores and max(loads) < 1.1 * sum(loads) / cores
